@@ -37,13 +37,14 @@ class Segment(NamedTuple):
             "else": "true",
         }.get(self.kind, "false")
 
-    def value(self) -> str:
-        """What the piece contributes; a null feature counts as 0."""
-        return f"{double(self.slope)} * coalesce({self.feature}, 0) + {double(self.intercept)}"
-
 
 class Scorecard:
-    """A model as ``CASE`` expressions over columns named after the features."""
+    """A model as expressions over columns named after the features.
+
+    A short ``CASE`` picks each feature's piece, whose coefficients are then looked up in constant
+    arrays. Spelling out every piece's formula would make the generated code too large to compile
+    well, and some fifteen times slower.
+    """
 
     def __init__(self, segments: Iterable[Segment]):
         self.segments = sorted(segments, key=lambda piece: (piece.seq, piece.segment_id))
@@ -60,24 +61,34 @@ class Scorecard:
         """The model as a table of segments."""
         return spark.createDataFrame(self.segments, ddl(MODEL_SEGMENTS))
 
+    def pieces(self) -> dict[str, str]:
+        """The columns that the other expressions need: each feature's first matching piece."""
+        columns = {}
+        for feature in FEATURES:
+            conditions = [*(piece.condition() for piece in self._of(feature)), "true"]
+            cases = " ".join(f"WHEN {when} THEN {nth}" for nth, when in enumerate(conditions))
+            columns[f"piece_{feature}"] = f"CASE {cases} END"
+        return columns
+
     def segment_id(self, feature: str) -> str:
-        """The id of the feature's first matching piece, or null."""
-        branches = [(piece.condition(), f"{piece.segment_id}L") for piece in self._of(feature)]
-        return _first_match(branches, "bigint(NULL)")
+        """The id of the feature's piece; null if none matches."""
+        ids = [f"{piece.segment_id}L" for piece in self._of(feature)]
+        return _of_piece(feature, [*ids, "bigint(NULL)"])
 
     def term(self, feature: str) -> str:
-        """The value of the feature's first matching piece, or 0."""
-        branches = [(piece.condition(), piece.value()) for piece in self._of(feature)]
-        return _first_match(branches, "0D")
+        """What the feature contributes, a null value counting as 0; nothing if no piece matches."""
+        slopes = [double(piece.slope) for piece in self._of(feature)]
+        intercepts = [double(piece.intercept) for piece in self._of(feature)]
+        slope, intercept = (_of_piece(feature, [*values, "0D"]) for values in (slopes, intercepts))
+        return f"({slope} * coalesce({feature}, 0) + {intercept})"
 
     def raw_score(self) -> str:
-        """The sum of the eight terms, always added in the same order."""
-        return "(" + " + ".join(self.term(feature) for feature in FEATURES) + ")"
+        """A generator of the one sum of the terms, so that no later filter computes it again."""
+        return f"explode(array({' + '.join(self.term(feature) for feature in FEATURES)}))"
 
     def _of(self, feature: str) -> list[Segment]:
         return [piece for piece in self.segments if piece.feature == feature]
 
 
-def _first_match(branches: list[tuple[str, str]], default: str) -> str:
-    cases = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
-    return f"CASE {cases} ELSE {default} END" if branches else default
+def _of_piece(feature: str, values: list[str]) -> str:
+    return f"get(array({', '.join(values)}), piece_{feature})"

@@ -1,8 +1,8 @@
 """Point-in-polygon filters and joins.
 
 An *area* is a parsed WKT extent: ``polygons``, ``edges``, ``is_box`` and the four bounds. Many
-areas are joined to many points on grid cells. Each area uses the finest of three grids on which
-it stays small, so a street and a continent can be asked about in the same join.
+areas are joined to many points on grid cells. Large areas use a coarse grid and all others a
+fine one, so a street and a continent can be asked about in the same join.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,11 @@ from platemap.functions import shapes
 from platemap.functions.shapes import BOUNDS
 from platemap.functions.sql import double, named, string, sums
 from platemap.operators.skew import balanced_join, lookup_join
-from platemap.session import materialize
+from platemap.session import materialize, spread
 
 # Cell sides in degrees. Powers of two keep the cell borders exact.
-_GRID_SIDES = (2.0**-7, 2.0**-3, 2.0)
-_MAX_CELLS_ACROSS = 32
+_FINE_SIDE, _COARSE_SIDE = double(2**-6), double(2**-1)
+_MAX_FINE_CELLS_ACROSS = 64
 _CELL = ("grid_x", "grid_y", "side")
 
 AREA_COLUMNS = {
@@ -113,20 +113,15 @@ def _test(bounds_only: bool) -> str:
 
 
 def _on_grids(points: DataFrame) -> DataFrame:
-    sides = ", ".join(map(double, _GRID_SIDES))
-    return points.selectExpr("*", f"explode(array({sides})) AS side").selectExpr(
+    return points.selectExpr("*", f"explode(array({_FINE_SIDE}, {_COARSE_SIDE})) side").selectExpr(
         "*", "floor(longitude / side) AS grid_x", "floor(latitude / side) AS grid_y"
     )
 
 
 def _cover(areas: DataFrame, kept: Sequence[str], bounds_only: bool) -> DataFrame:
     """One row per area and cell that it reaches; ``whole`` if all of the cell is inside."""
-    finest_fit = " ".join(
-        f"WHEN greatest(xmax - xmin, ymax - ymin) <= {double(_MAX_CELLS_ACROSS * side)}"
-        f" THEN {double(side)}"
-        for side in _GRID_SIDES[:-1]
-    )
-    cells = areas.selectExpr("*", f"CASE {finest_fit} ELSE {double(_GRID_SIDES[-1])} END AS side")
+    small = f"greatest(xmax - xmin, ymax - ymin) <= {_MAX_FINE_CELLS_ACROSS} * {_FINE_SIDE}"
+    cells = spread(areas).selectExpr("*", f"IF({small}, {_FINE_SIDE}, {_COARSE_SIDE}) AS side")
     for axis in "xy":
         span = f"sequence(floor({axis}min / side), floor({axis}max / side))"
         cells = cells.selectExpr("*", f"explode({span}) AS grid_{axis}")

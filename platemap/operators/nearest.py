@@ -5,20 +5,27 @@ them bounds how far the probe has to look, and the probe is joined on the grid t
 bound: metres in a crowded centre, hundreds of kilometres for a stray position.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
 from platemap.functions.spaces import Space
 from platemap.functions.sql import double, exprs, named, squared
 from platemap.operators.neighbours import as_other
 from platemap.operators.skew import balanced_join, lookup_join
-from platemap.session import materialize
+from platemap.session import materialize, spread
 
-_ZOOM_FACTOR = 4
+_ZOOM_FACTOR = 3
 _FINEST_DEGREES = 1e-5
 
+# No finer grid is used than the first whose cells all have at most this many targets beyond k.
+_SPARE_TARGETS = 32
+
 # Bounds are widened by about two millimetres, so that ties after rounding are all found.
 _SLACK_DEGREES = 2e-8
 
+_CELL = ("cell", "side")
+
 
 def nearest_candidates(
     probes: DataFrame, targets: DataFrame, space: Space, k: int, limit: float
@@ -33,53 +40,56 @@ def nearest_candidates(
     distances = [limit + 2 * slack]
     while distances[-1] / _ZOOM_FACTOR > _FINEST_DEGREES * space.units_per_degree:
         distances.append(distances[-1] / _ZOOM_FACTOR)
-    sides = [space.cell_side(distance) for distance in distances]
+    grids = {space.cell_side(distance): distance for distance in reversed(distances)}
     axes = named(space.axes())
     probes, targets = probes.selectExpr("*", *axes), targets.selectExpr("*", *axes)
 
+    pyramid = materialize(_pyramid(targets, space, grids).where(f"held >= {k}"))
+    too_full = pyramid.where(f"n_targets > {k + _SPARE_TARGETS}").selectExpr("min(side)").first()[0]
+    sides = list(grids)
+    sides = sides[max(sides.index(too_full) - 1, 0) if too_full else -1 :]
+
     finest_fit = " ".join(
-        f"WHEN bound <= {space.straight(double(distance))} THEN {double(side)}"
-        for distance, side in zip(reversed(distances), reversed(sides))
+        f"WHEN bound <= {space.straight(double(grids[side]))} THEN {double(side)}" for side in sides
     )
     bounded = materialize(
-        _with_enough(probes, targets, space, k, sides).selectExpr(
+        _with_enough(probes, pyramid, space, sides).selectExpr(
             *probes.columns,
             f"least(enough, {space.straight(double(limit))}) + {double(slack)} AS bound",
-            f"CASE {finest_fit} ELSE {double(sides[0])} END AS side",
+            f"CASE {finest_fit} ELSE {double(sides[-1])} END AS side",
         )
     )
-    sides_in_use = bounded.selectExpr("collect_set(side)").first()[0] or sides[:1]
-
-    visits = bounded.selectExpr("*", f"explode({space.cells_around('side', ['side'])}) AS cell")
-    members = as_other(_on_grids(targets, space, sides_in_use), "side", "cell")
+    visits = bounded.selectExpr("*", f"explode({space.cells_around('side')}) AS cell")
+    members = as_other(_on_grids(targets, space, sides), *_CELL)
     gap_squared = space.length_squared("other_{axis} - {axis}")
     return (
-        balanced_join(visits, members, ["cell", "side"])
+        balanced_join(visits, members, _CELL)
         .where(f"{gap_squared} <= {squared('bound')}")
         .selectExpr("* EXCEPT (cell, side, bound)", f"sqrt({gap_squared}) AS straight")
     )
 
 
+def _pyramid(targets: DataFrame, space: Space, sides: Iterable[float]) -> DataFrame:
+    """The number, weight and bounds of the targets in each cell of each grid."""
+    extent = [f"min({axis}) AS low_{axis}" for axis in space.axes()]
+    extent += [f"max({axis}) AS high_{axis}" for axis in space.axes()]
+    cells = _on_grids(targets, space, sides).groupBy(*_CELL)
+    return cells.agg(*exprs("count(*) AS n_targets", "sum(weight) AS held", *extent))
+
+
 def _with_enough(
-    probes: DataFrame, targets: DataFrame, space: Space, k: int, sides: list[float]
+    probes: DataFrame, pyramid: DataFrame, space: Space, sides: Sequence[float]
 ) -> DataFrame:
-    """Add ``enough``: a distance within which the probe has ``k`` targets, or null."""
-    extent = [f"min({a}) AS low_{a}" for a in space.axes()]
-    extent += [f"max({a}) AS high_{a}" for a in space.axes()]
-    pyramid = (
-        _on_grids(targets, space, sides)
-        .groupBy("cell")
-        .agg(*exprs("sum(weight) AS held", *extent))
-        .where(f"held >= {k}")
-    )
+    """Add ``enough``: a distance within which the probe has all the targets it needs, or null."""
+    in_use = pyramid.where(f"side >= {double(sides[0])}")
     farthest = space.length_squared("greatest({axis} - low_{axis}, high_{axis} - {axis})")
     return (
-        lookup_join(_on_grids(probes, space, sides), pyramid, ["cell"], "left")
+        lookup_join(_on_grids(spread(probes), space, sides), in_use, _CELL, "left")
         .groupBy(*probes.columns)
         .agg(*exprs(f"sqrt(min({farthest})) AS enough"))
     )
 
 
-def _on_grids(rows: DataFrame, space: Space, sides: list[float]) -> DataFrame:
+def _on_grids(rows: DataFrame, space: Space, sides: Iterable[float]) -> DataFrame:
     levels = rows.selectExpr("*", f"explode(array({', '.join(map(double, sides))})) AS side")
-    return levels.selectExpr("*", f"{space.cell('side', ['side'])} AS cell")
+    return levels.selectExpr("*", f"{space.cell('side')} AS cell")

@@ -1,21 +1,25 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Rows are counted per key first. A hot key is then split over a small grid of salts, each left row
+Rows per key are estimated first. A hot key is then split over a small grid of salts, each left row
 going to one grid row and each right row to one grid column (Okcan and Riedewald, 2011). Every
 pair still meets exactly once, and a join without hot keys is a plain join.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemap.functions.sql import exprs, sums
+from platemap.functions.sql import sums
 from platemap.session import fits_broadcast, parallelism
 
 ROWS_PER_SALT = 20_000
 PAIRS_PER_SALT = 2_000_000
 
+# Key sizes are estimated from one row in this many. They only steer the plan; all rows are joined.
+SIZING_STEP = 16
+
 # The size bound of the broadcast list of hot keys. A key that misses the list has less than
 # 1 / MAX_HOT_KEYS of the work, and is joined unsalted.
 MAX_HOT_KEYS = 20_000
@@ -35,7 +39,7 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(table, list(keys), how)
     if weights is None:
-        weights = rows.groupBy(*keys).agg(*exprs("count(*) AS weight"))
+        weights = _sizing_rows(rows, keys, "weight").groupBy(*keys).agg(*sums(["weight"]))
     hot = _heaviest(weights.selectExpr(*keys, "weight AS n_left", "1 AS n_right"), keys)
     return salted_join(rows, table, keys, hot, how)
 
@@ -47,8 +51,8 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows or pairs for one task, ready to broadcast; None if none."""
-    sides = left.selectExpr(*keys, "1 AS n_left", "0 AS n_right").unionByName(
-        right.selectExpr(*keys, "0 AS n_left", "1 AS n_right")
+    sides = _sizing_rows(left, [*keys, "0 AS n_right"], "n_left").unionByName(
+        _sizing_rows(right, [*keys, "0 AS n_left"], "n_right")
     )
     return _heaviest(sides.groupBy(*keys).agg(*sums(["n_left", "n_right"])), keys)
 
@@ -88,6 +92,10 @@ def salted_join(
     )
 
 
+def _sizing_rows(rows: DataFrame, items: Sequence[str], weight: str) -> DataFrame:
+    return rows.selectExpr(*items, f"{SIZING_STEP} AS {weight}").sample(1 / SIZING_STEP, seed=0)
+
+
 def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     by_pairs = f"double(n_left) * n_right / {PAIRS_PER_SALT}"
     by_rows = f"(n_left + n_right) / {ROWS_PER_SALT}"
@@ -104,10 +112,11 @@ def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
             f"int(IF(n_right > 1, ceil({salts} / left_salts), 1)) AS right_salts",
         )
     )
-    found = heaviest.toArrow()
-    if not found.num_rows:
+    found = [row.asDict() for row in heaviest.collect()]
+    if not found:
         return None
-    return F.broadcast(sizes.sparkSession.createDataFrame(found, heaviest.schema))
+    spark = sizes.sparkSession
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(found), heaviest.schema))
 
 
 def _task_count(rows: DataFrame) -> int:

@@ -19,7 +19,7 @@ from platemap.operators.neighbours import collapse
 from platemap.operators.ranking import equal_count_class, with_rank
 from platemap.operators.skew import lookup_join
 from platemap.plans.viewports import MARGIN_M, Requests, widened_bounds
-from platemap.session import materialize, materialize_counted
+from platemap.session import concurrently, materialize, materialize_counted
 
 DENSITY_CLASSES = 5
 
@@ -152,9 +152,11 @@ def hotspot_changes(old: DataFrame, new: DataFrame, density: Density = DEFAULT_D
         labels = dbscan_labels(points, density).where("cluster_id > 0")
         return labels.selectExpr("id", f"cluster_id AS {name}")
 
+    before, after = concurrently(
+        old.sparkSession, lambda: members(old, "old_cluster"), lambda: members(new, "new_cluster")
+    )
     return (
-        members(old, "old_cluster")
-        .join(members(new, "new_cluster"), "id", "full")
+        before.join(after, "id", "full")
         .fillna(0)
         .groupBy("old_cluster", "new_cluster")
         .agg(*exprs("count(*) AS n_businesses"))

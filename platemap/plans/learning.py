@@ -19,7 +19,7 @@ from platemap.functions.spaces import GROUND, Reach
 from platemap.functions.sql import double, exprs, named, squared
 from platemap.operators.skew import lookup_join
 from platemap.plans.catchments import surroundings
-from platemap.plans.sites import catchment_inputs
+from platemap.plans.sites import catchment_inputs, with_scores
 from platemap.session import materialize, materialize_counted
 
 # Every fifth id is kept out of fitting, to measure quality on. All rows are scored.
@@ -55,7 +55,7 @@ def fit_site_scorecard(neighbourhoods: DataFrame, radius: float) -> tuple[Scorec
         )
     )
     model = _fit_scorecard(examples.where("NOT held_out"))
-    scored = examples.selectExpr("*", f"{model.raw_score()} AS raw_score")
+    scored = with_scores(examples, model).drop("site_score")
 
     held_out = scored.where("held_out").selectExpr(
         "double(is_chain) AS label", "raw_score", "double(nb_restaurant) AS nb_restaurant"

@@ -8,19 +8,19 @@ from platemap.plans.hotspots import hygiene_hotspots
 from platemap.plans.load import load_feeds
 from platemap.plans.sites import SITE_RADIUS_M, hex_site_scores
 from platemap.plans.upkeep import DEFAULT_TABLE
+from platemap.session import concurrently
 from platemap.sources.warehouse import BucketedTable
 
 
 def publish_layers(table: BucketedTable, model: Scorecard, viewport: str, radius: int) -> None:
     """Replace the tables ``hotspots``, ``sites`` and ``catchments`` once all three are written."""
     establishments = table.read()
-    table.warehouse.publish(
-        {
-            "hotspots": hygiene_hotspots(establishments, viewport),
-            "sites": hex_site_scores(establishments, viewport, radius, model),
-            "catchments": catchment_profile(establishments, viewport, radius),
-        }
-    )
+    layers = {
+        "hotspots": lambda: hygiene_hotspots(establishments, viewport),
+        "sites": lambda: hex_site_scores(establishments, viewport, radius, model),
+        "catchments": lambda: catchment_profile(establishments, viewport, radius),
+    }
+    table.warehouse.publish(dict(zip(layers, concurrently(table.spark, *layers.values()))))
 
 
 def refresh_and_publish(

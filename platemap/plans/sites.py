@@ -63,8 +63,11 @@ def site_layer(grid: FittedGrid, radius: str) -> dict[str, str]:
 
 def with_scores(cells: DataFrame, model: Scorecard) -> DataFrame:
     """Add ``raw_score``, and the grade ``site_score`` where the raw score is promising."""
-    scored = cells.selectExpr("*", f"{model.raw_score()} AS raw_score")
-    return scored.selectExpr("*", f"{GRADE} AS site_score")
+    return (
+        cells.selectExpr("*", *named(model.pieces()))
+        .selectExpr(*cells.columns, f"{model.raw_score()} AS raw_score")
+        .selectExpr("*", f"{GRADE} AS site_score")
+    )
 
 
 class SiteGrid:
@@ -141,6 +144,7 @@ def scorecard_terms(grid: SiteGrid, model: Scorecard) -> DataFrame:
     )
     return (
         grid.busy_cells()
+        .selectExpr("*", *named(model.pieces()))
         .selectExpr("cell_id", f"array({terms}) AS terms")
         .selectExpr("*", "aggregate(terms.term, 0D, (total, term) -> total + term) AS raw_score")
         .selectExpr("cell_id", "inline(terms)", "raw_score")

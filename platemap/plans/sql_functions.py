@@ -64,11 +64,15 @@ def _totals(prefix: str = "") -> str:
 
 
 def _viewport() -> str:
-    """A query for the parsed argument ``view_extent``: one struct, or no row if it is unusable."""
+    """A query for the argument ``view_extent`` as one struct, of nulls if it is unusable.
+
+    Without the ``range`` Spark would inline the query, and parse the text again for every row.
+    """
     return f"""
         SELECT struct(*) AS area FROM (
             SELECT {_items(AREA_COLUMNS)}
-            FROM (SELECT get({shapes.usable_polygons("view_extent")}, 0) AS polygons))"""
+            FROM (SELECT get({shapes.usable_polygons("view_extent")}, 0) AS polygons
+                  FROM range(0, 1, 1, 1)))"""
 
 
 def _search(table: str) -> str:
@@ -99,7 +103,8 @@ def _site_scores(table: str, model: Scorecard) -> str:
             SELECT radius, cell_row, cell_col, {_items(sites.model_inputs("radius"))}
             FROM cells WHERE {sites.BUSY}),
         scored AS (
-            SELECT *, {model.raw_score()} AS raw_score, (SELECT grid FROM extent) AS grid FROM busy)
+            SELECT *, {model.raw_score()} AS raw_score
+            FROM (SELECT *, {_items(model.pieces())}, (SELECT grid FROM extent) AS grid FROM busy))
         SELECT {_items(sites.site_layer(grid, "radius"))} FROM scored WHERE {PROMISING}"""
 
 

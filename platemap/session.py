@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["n"]
 
 
+def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side, so that one's small stages do not idle the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return spark.sparkContext.defaultParallelism

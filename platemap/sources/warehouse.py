@@ -5,22 +5,22 @@ its partitions are then pointed there with ``ALTER TABLE ... SET LOCATION``. A j
 any moment therefore leaves every partition whole, either as it was or as it was meant to become.
 """
 
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platemap.functions.sql import exprs, identifier, string
 from platemap.schemas import Columns, ddl
-from platemap.session import estimated_bytes, new_folder
+from platemap.session import concurrently, estimated_bytes, new_folder, parallelism
 
 ROWS_PER_FILE = 5_000_000
 SMALL_FILE_BYTES = 8 << 20
 
-_BYTES_PER_BUCKET = 512 << 20
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
+_MIN_BUCKET_BYTES, _USUAL_BUCKET_BYTES = 2 << 20, 512 << 20
 
 
 class SchemaMismatchError(ValueError):
@@ -29,8 +29,9 @@ class SchemaMismatchError(ValueError):
 
 def bucket_count(rows: DataFrame) -> int:
     """How many buckets suit a table about as large as the scan ``rows``."""
-    wanted = math.ceil(estimated_bytes(rows) / _BYTES_PER_BUCKET)
-    return min(max(wanted, _MIN_BUCKETS), _MAX_BUCKETS)
+    size = estimated_bytes(rows)
+    for_all_cores = min(size // _MIN_BUCKET_BYTES, 2 * parallelism(rows.sparkSession))
+    return min(max(size // _USUAL_BUCKET_BYTES, for_all_cores, _MIN_BUCKETS), _MAX_BUCKETS)
 
 
 class Warehouse:
@@ -73,8 +74,8 @@ class Warehouse:
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the whole content of tables. None changes until all have been written."""
         folders = {name: self.new_version(name) for name in tables}
-        for name, rows in tables.items():
-            rows.write.parquet(folders[name])
+        writes = (partial(rows.write.parquet, folders[name]) for name, rows in tables.items())
+        concurrently(self.spark, *writes)
         for name, folder in folders.items():
             self.register(name, dict(tables[name].dtypes), folder)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {string(folder)}")
