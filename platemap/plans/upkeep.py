@@ -12,20 +12,17 @@ from platemap.operators.skew import lookup_join
 from platemap.plans.records import NEWEST_FIRST, admit, as_rejects, check_deliveries, first_valid
 from platemap.schemas import ESTABLISHMENTS
 from platemap.session import materialize, parallelism
-from platemap.sources.warehouse import ROWS_PER_FILE, BucketedTable, StagedChange, Warehouse
+from platemap.sources.warehouse import BucketedTable, StagedChange, Warehouse
 
 DEFAULT_TABLE = "establishments"
 
 
 def ensure_table(
-    warehouse: Warehouse,
-    name: str = DEFAULT_TABLE,
-    buckets: int | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    warehouse: Warehouse, name: str = DEFAULT_TABLE, buckets: int | None = None
 ) -> BucketedTable:
     """The establishments table: created if missing, checked and probed, and never dropped."""
     buckets = buckets or parallelism(warehouse.spark)
-    table = BucketedTable(warehouse, name, ESTABLISHMENTS, "url", buckets, rows_per_file)
+    table = BucketedTable(warehouse, name, ESTABLISHMENTS, "url", buckets)
     table.probe()
     return table
 

@@ -3,3 +3,17 @@
 They run the jobs of ``platemap.plans`` and ``platemap.streaming`` with the standard parameters.
 Those that change a table work on a copy in the shared folder and leave the data folder untouched.
 """
+
+TOPICS = (
+    "ingest",
+    "storage",
+    "quality",
+    "search",
+    "viewports",
+    "catchments",
+    "sites",
+    "hotspots",
+    "serving",
+    "learning",
+    "streams",
+)

@@ -18,6 +18,7 @@ JDBC_URL_SETTING = "spark.platemap.jdbc.url"
 JDBC_TABLE_SETTING = "spark.platemap.jdbc.table"
 
 _SMALL_FILES_PER_BUCKET = 8
+_BATCH_ROWS = 100_000
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +92,9 @@ def latitude_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after it has been loaded in small batches and compacted."""
     rows = establishments(spark, data_dir)
-    buckets = bucket_count(rows)
-    batch_size = max(rows.count() // (buckets * _SMALL_FILES_PER_BUCKET), 1)
-    table = upkeep.ensure_table(Warehouse.scratch(spark), buckets=buckets, rows_per_file=batch_size)
-    table.append(rows)
+    table = upkeep.ensure_table(Warehouse.scratch(spark), buckets=bucket_count(rows))
+    batch_size = min(max(rows.count() // (table.buckets * _SMALL_FILES_PER_BUCKET), 1), _BATCH_ROWS)
+    table.stage(rows, range(table.buckets), batch_size).commit()
     table.compact()
     return with_flat_point(table.read(), "pt.srid AS pt_srid")
 

@@ -155,17 +155,11 @@ class BucketedTable(PartitionedTable):
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        columns: Columns,
-        bucket_by: str,
-        buckets: int,
-        rows_per_file: int = ROWS_PER_FILE,
+        self, warehouse: Warehouse, name: str, columns: Columns, bucket_by: str, buckets: int
     ):
         super().__init__(warehouse, name, columns, f"TBLPROPERTIES (buckets = {buckets})")
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect())
-        self.buckets, self.rows_per_file = int(properties["buckets"]), rows_per_file
+        self.buckets = int(properties["buckets"])
         self._bucket = f"int(pmod(xxhash64({bucket_by}), {self.buckets}))"
 
     def buckets_of(self, *row_sets: DataFrame) -> list[int]:
@@ -178,12 +172,13 @@ class BucketedTable(PartitionedTable):
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         in_table_order = self._bucketed(rows).select(*self.spark.table(self.qualified).columns)
-        writer = in_table_order.write.option("maxRecordsPerFile", self.rows_per_file)
-        writer.insertInto(self.qualified)
+        in_table_order.write.insertInto(self.qualified)
 
-    def stage(self, rows: DataFrame, buckets: Sequence[int]) -> StagedChange:
+    def stage(
+        self, rows: DataFrame, buckets: Sequence[int], rows_per_file: int = ROWS_PER_FILE
+    ) -> StagedChange:
         """Write ``rows`` as the future content of ``buckets``."""
-        return self._stage(self._bucketed(rows), buckets, self.rows_per_file)
+        return self._stage(self._bucketed(rows), buckets, rows_per_file)
 
     def stage_merge(self, rows: DataFrame, outdated: DataFrame) -> StagedChange:
         """Stage ``rows`` in place of the stored rows whose unique key is listed in ``outdated``."""
@@ -206,7 +201,7 @@ class BucketedTable(PartitionedTable):
         )
         buckets = sorted(row.part for row in fragmented.collect())
         if buckets:
-            self._stage(self._bucketed(self.read(buckets)), buckets, ROWS_PER_FILE).commit()
+            self.stage(self.read(buckets), buckets).commit()
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small buckets into few files and splits a huge one over many tasks.

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from platemap.queries.crosscheck import statement
 from platemap.schemas import INPUT_TABLES
@@ -15,7 +16,9 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            # DuckDB's own reader trusts Parquet statistics, which overlook NaN.
+            rows = connection.from_arrow(pq.read_table(f"{data_dir}/{table}.parquet"))
+            rows.create(table)
         return connection.sql(statement(name)).to_arrow_table()
 
 
