@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from platemap.functions import shapes
+from platemap.functions.businesses import POSITION
 from platemap.functions.shapes import BOUNDS
 from platemap.functions.sql import double, named, string, sums
-from platemap.operators.skew import balanced_join, lookup_join
-from platemap.session import materialize, spread
+from platemap.operators.skew import balanced_join
+from platemap.session import spread
 
 # Cell sides in degrees. Powers of two keep the cell borders exact.
 _FINE_SIDE, _COARSE_SIDE = double(2**-6), double(2**-1)
@@ -85,8 +86,8 @@ def points_in_areas(
 
     With ``bounds_only`` an area is its bounding box, edges included.
     """
-    pairs = balanced_join(_on_grids(points), _cover(areas, kept, bounds_only), _CELL)
-    return pairs.where(f"whole OR ({_test(bounds_only)})").select(*kept, *points.columns)
+    pairs = balanced_join(_on_grids(spread(points)), _cover(areas, kept, bounds_only), _CELL)
+    return pairs.where(_inside(bounds_only)).select(*kept, *points.columns)
 
 
 def totals_in_areas(
@@ -100,16 +101,19 @@ def totals_in_areas(
 
     A cell wholly inside adds its totals at once, so the work follows an area's rim, not its size.
     """
-    cover, gridded = _cover(areas, [key], bounds_only), _on_grids(places)
-    cell_totals = gridded.groupBy(*_CELL).agg(*sums(measures))
-    inner = lookup_join(cover.where("whole").select(key, *_CELL), cell_totals, _CELL)
-    rim = balanced_join(gridded, cover.where("NOT whole"), _CELL).where(_test(bounds_only))
-    shares = inner.select(key, *measures).union(rim.select(key, *measures))
-    return shares.groupBy(key).agg(*sums(measures))
+    singly = _on_grids(places).selectExpr(*_CELL, "false AS whole", *POSITION, *measures)
+    by_cell = singly.groupBy(*_CELL).agg(*sums(measures)).selectExpr("*", "true AS whole")
+    shares = singly.unionByName(by_cell, allowMissingColumns=True)
+    return (
+        balanced_join(shares, _cover(areas, [key], bounds_only), [*_CELL, "whole"])
+        .where(_inside(bounds_only))
+        .groupBy(key)
+        .agg(*sums(measures))
+    )
 
 
-def _test(bounds_only: bool) -> str:
-    return Area().box_holds() if bounds_only else Area().holds()
+def _inside(bounds_only: bool) -> str:
+    return f"whole OR ({Area().box_holds() if bounds_only else Area().holds()})"
 
 
 def _on_grids(points: DataFrame) -> DataFrame:
@@ -131,11 +135,11 @@ def _cover(areas: DataFrame, kept: Sequence[str], bounds_only: bool) -> DataFram
     columns = list(dict.fromkeys([*kept, *_CELL, *BOUNDS]))
     if bounds_only:
         whole = f"xmin <= {west} AND {east} <= xmax AND ymin <= {south} AND {north} <= ymax"
-        return materialize(cells.selectExpr(*columns, f"{whole} AS whole"))
+        return cells.selectExpr(*columns, f"{whole} AS whole")
 
     # Only the edges level with a cell and not west of it can matter to the points in it.
     relevant = f"e.y1 <= {north} AND e.y2 >= {south} AND greatest(e.x1, e.x2) >= {west}"
-    return materialize(
+    return (
         cells.selectExpr(*columns, "is_box", f"filter(edges, e -> {relevant}) AS edges")
         .selectExpr("*", f"forall(edges, e -> least(e.x1, e.x2) > {east}) AS whole")
         .where(f"NOT whole OR is_box OR {shapes.encloses('edges', west, south)}")

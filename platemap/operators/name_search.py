@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from platemap.functions.sql import string
 from platemap.functions.text import has_wildcard, prefix_regex
 from platemap.operators.skew import balanced_join
-from platemap.session import materialize
+from platemap.session import materialize, spread
 
 _LONGEST_BEGINNING = 12
 _LONGEST_FRAGMENT = 3
@@ -27,7 +27,7 @@ def search_pattern(prefix: str) -> str:
 
 def match_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
     """Each distinct ``pattern`` with each row of ``names`` whose lower-case ``name`` it matches."""
-    clues = materialize(_clues(patterns))
+    clues, names = materialize(_clues(patterns)), spread(names)
     kinds = clues.selectExpr("collect_set(struct(at_start, length(clue)))").first()[0]
     beginnings = [f"left(name, {length})" for at_start, length in kinds if at_start]
     fragments = [

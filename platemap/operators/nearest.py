@@ -59,7 +59,7 @@ def nearest_candidates(
             f"CASE {finest_fit} ELSE {double(sides[-1])} END AS side",
         )
     )
-    visits = bounded.selectExpr("*", f"explode({space.cells_around('side')}) AS cell")
+    visits = spread(bounded).selectExpr("*", f"explode({space.cells_around('side')}) AS cell")
     members = as_other(_on_grids(targets, space, sides), *_CELL)
     gap_squared = space.length_squared("other_{axis} - {axis}")
     return (

@@ -20,7 +20,7 @@ from platemap.functions.sql import double, exprs, squared
 from platemap.operators.neighbours import pairs_within
 from platemap.operators.rings import outline_wkt
 from platemap.operators.skew import balanced_join
-from platemap.session import materialize, parallelism
+from platemap.session import materialize, parallelism, spread
 
 # Dense places meet their neighbours in waves. The first has about this many per grid cell, and
 # each later one is this many times larger, by when few positions still have a gap.
@@ -130,13 +130,13 @@ def places_covered(
     The inside is hatched with lines less than two margins apart. A place is then covered exactly
     if it is within the margin of an edge or of a hatch line, which a grid join can find.
     """
-    segments = materialize(edges.unionByName(_hatching(edges, 1.5 * margin, group)))
+    segments = edges.unionByName(_hatching(edges, 1.5 * margin, group))
     side, padding = double(8 * margin), double(1.001 * margin)
     for axis in "xy":
         first = f"floor((least({axis}1, {axis}2) - {padding}) / {side})"
         last = f"floor((greatest({axis}1, {axis}2) + {padding}) / {side})"
         segments = segments.selectExpr("*", f"explode(sequence({first}, {last})) AS grid_{axis}")
-    gridded = places.selectExpr(
+    gridded = spread(places).selectExpr(
         "*", f"floor(longitude / {side}) AS grid_x", f"floor(latitude / {side}) AS grid_y"
     )
     projected = "(longitude - x1) * (x2 - x1) + (latitude - y1) * (y2 - y1)"

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from platemap.functions.sql import exprs
+from platemap.operators.skew import lookup_join
 from platemap.session import materialize, materialize_counted
 
-# Up to this many rows in all, a plain window is cheaper than ranking range by range.
-PLAIN_WINDOW_ROWS = 20_000
+# Up to this many rows, sorting in one task is cheaper than ranking range by range.
+ROWS_PER_SORT = 20_000
 
 
 def with_rank(
@@ -23,7 +24,7 @@ def with_rank(
     if count is None:
         rows, count = materialize_counted(rows)
     group = f"PARTITION BY {', '.join(within)}" if within else ""
-    if count <= PLAIN_WINDOW_ROWS:
+    if count <= ROWS_PER_SORT:
         return rows.selectExpr(
             "*",
             f"bigint(row_number() OVER ({group} ORDER BY {', '.join(order)})) AS rank",
@@ -58,8 +59,24 @@ def equal_count_class(classes: int) -> str:
     )
 
 
-def exact_median(rows: DataFrame, value: str, within: Sequence[str], row_key: str) -> DataFrame:
-    """The ``median`` of ``value`` per group. ``row_key`` lets a run of equal values be split."""
-    ranked = with_rank(rows.select(*within, value, row_key), [value, row_key], within)
-    middle = ranked.where("rank IN ((group_size + 1) DIV 2, group_size DIV 2 + 1)")
-    return middle.groupBy(*within).agg(*exprs(f"avg({value}) AS median"))
+def exact_medians(rows: DataFrame, values: Sequence[str], key: str, row_key: str) -> DataFrame:
+    """The median of each of the ``values`` per ``key``.
+
+    Spark's ``median`` holds a whole group in memory, so large groups are ranked instead. The
+    unique ``row_key`` lets even a run of equal values be split over tasks.
+    """
+    sizes = rows.groupBy(key).agg(*exprs("count(*) AS weight"))
+    large, n_large = materialize_counted(sizes.where(f"weight > {ROWS_PER_SORT}"))
+    medians = exprs(*(f"median({name}) AS {name}" for name in values))
+    if not n_large:
+        return rows.groupBy(key).agg(*medians)
+
+    in_small, in_large = (lookup_join(rows, large, [key], how, large) for how in ("anti", "semi"))
+    stacked = in_large.unpivot([key, row_key], list(values), "name", "value")
+    of_large = (
+        with_rank(stacked, ["value", row_key], [key, "name"])
+        .where("rank IN ((group_size + 1) DIV 2, group_size DIV 2 + 1)")
+        .groupBy(key)
+        .agg(*exprs(*(f"avg(value) FILTER (WHERE name = '{name}') AS {name}" for name in values)))
+    )
+    return in_small.groupBy(key).agg(*medians).union(of_large)

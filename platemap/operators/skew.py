@@ -1,18 +1,21 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Rows per key are estimated first. A hot key is then split over a small grid of salts, each left row
-going to one grid row and each right row to one grid column (Okcan and Riedewald, 2011). Every
-pair still meets exactly once, and a join without hot keys is a plain join.
+A side that is known to be small is broadcast. Otherwise the rows per key are estimated, and a hot
+key is split over a small grid of salts, each left row going to one grid row and each right row to
+one grid column (Okcan and Riedewald, 2011). Every pair still meets exactly once, and a join
+without hot keys is a plain join.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platemap.functions.sql import sums
-from platemap.session import fits_broadcast, parallelism
+from platemap.schemas import ddl
+from platemap.session import broadcast_limit, estimated_bytes, materialize_sized, parallelism
 
 ROWS_PER_SALT = 20_000
 PAIRS_PER_SALT = 2_000_000
@@ -34,9 +37,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key; ``how`` is inner or any left join.
 
-    ``weights`` saves counting ``rows`` where their ``weight`` per key is already at hand.
+    ``weights`` saves a pass over ``rows`` where their ``weight`` per key is already at hand.
     """
-    if fits_broadcast(table):
+    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
         return rows.join(table, list(keys), how)
     if weights is None:
         weights = _sizing_rows(rows, keys, "weight").groupBy(*keys).agg(*sums(["weight"]))
@@ -45,8 +48,12 @@ def lookup_join(
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which either side may be hot. Both sides are read twice."""
-    return salted_join(left, right, keys, hot_keys(left, right, keys))
+    """Inner join in which either side may be hot. ``right`` is computed once and measured."""
+    right, size = materialize_sized(right)
+    if size <= broadcast_limit(right.sparkSession):
+        return left.join(F.broadcast(right), list(keys))
+    # The hint keeps Spark from broadcasting on its own estimate, which overlooks exploded rows.
+    return salted_join(left, right.hint("merge"), keys, hot_keys(left, right, keys))
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -76,20 +83,16 @@ def salted_join(
 
     def salted(side: DataFrame, own: str, opposite: str) -> DataFrame:
         content = f"xxhash64({', '.join(side.columns)})"
-        return side.join(hot, is_hot, "left").selectExpr(
+        copies = side.join(hot, is_hot, "left").selectExpr(
             *side.columns,
             f"int(pmod({content}, coalesce({own}_salts, 1))) AS {own}_salt",
             f"explode(sequence(0, coalesce({opposite}_salts, 1) - 1)) AS {opposite}_salt",
         )
+        # Pairing is heavy on work but light on bytes, so the task count is not left to coalescing.
+        return copies.repartition(_task_count(side), *salted_keys)
 
-    # Pairing is heavy on work but light on bytes, so the task count is not left to coalescing.
-    tasks = _task_count(left)
-    return (
-        salted(left, "left", "right")
-        .repartition(tasks, *salted_keys)
-        .join(salted(right, "right", "left").repartition(tasks, *salted_keys), salted_keys, how)
-        .drop("left_salt", "right_salt")
-    )
+    joined = salted(left, "left", "right").join(salted(right, "right", "left"), salted_keys, how)
+    return joined.drop("left_salt", "right_salt")
 
 
 def _sizing_rows(rows: DataFrame, items: Sequence[str], weight: str) -> DataFrame:
@@ -99,24 +102,22 @@ def _sizing_rows(rows: DataFrame, items: Sequence[str], weight: str) -> DataFram
 def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     by_pairs = f"double(n_left) * n_right / {PAIRS_PER_SALT}"
     by_rows = f"(n_left + n_right) / {ROWS_PER_SALT}"
-    salts = f"least(ceil(work), {_task_count(sizes)})"
-    heaviest = (
-        sizes.selectExpr("*", f"greatest({by_pairs}, {by_rows}) AS work")
-        .where("work > 1")
-        .orderBy(F.desc("work"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(
-            *keys,
-            f"int(least(ceil(sqrt({salts} * (n_left + 1) / (n_right + 1))), {salts}))"
-            " AS left_salts",
-            f"int(IF(n_right > 1, ceil({salts} / left_salts), 1)) AS right_salts",
-        )
-    )
-    found = [row.asDict() for row in heaviest.collect()]
-    if not found:
+    heavy = sizes.selectExpr("*", f"greatest({by_pairs}, {by_rows}) AS work").where("work > 1")
+    heaviest = heavy.orderBy(F.desc("work")).take(MAX_HOT_KEYS)
+    if not heaviest:
         return None
-    spark = sizes.sparkSession
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(found), heaviest.schema))
+    tasks, types = _task_count(sizes), dict(sizes.dtypes)
+    hot = [{key: size[key] for key in keys} | _salt_grid(size, tasks) for size in heaviest]
+    columns = {key: types[key] for key in keys} | {"left_salts": "int", "right_salts": "int"}
+    return F.broadcast(sizes.sparkSession.createDataFrame(pa.Table.from_pylist(hot), ddl(columns)))
+
+
+def _salt_grid(size: Row, tasks: int) -> dict[str, int]:
+    """The grid that copies the fewest rows. A single right row is never split, as left joins need."""
+    salts = min(math.ceil(size.work), tasks)
+    ideal = math.sqrt(salts * (size.n_left + 1) / size.n_right) if size.n_right > 1 else salts
+    left_salts = min(math.ceil(ideal), salts)
+    return {"left_salts": left_salts, "right_salts": math.ceil(salts / left_salts)}
 
 
 def _task_count(rows: DataFrame) -> int:

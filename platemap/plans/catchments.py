@@ -15,7 +15,7 @@ from platemap.functions.text import name_key
 from platemap.operators.containment import Area, parse_areas, points_in_areas
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize
+from platemap.session import concurrently, materialize
 
 CATCHMENT_RADIUS_M = 200
 
@@ -42,9 +42,15 @@ def surroundings(
     Anchors are rows of ``located``. The search runs once per position, between positions, and
     each anchor then takes itself out of the totals of its position.
     """
-    places = collapse(located, tallies)
-    keys = [*POSITION, *filter(None, [reach.own_distance])]
-    spots = places if anchors is located else collapse(anchors, keys=keys)
+    keys = [*POSITION, reach.own_distance] if reach.own_distance else POSITION
+    if anchors is located:
+        places = spots = collapse(located, tallies)
+    else:
+        places, spots = concurrently(
+            located.sparkSession,
+            lambda: collapse(located, tallies),
+            lambda: collapse(anchors, keys=keys),
+        )
     totals = neighbour_totals(spots.select(*keys), places, reach, list(tallies))
     own = anchors.selectExpr(*dict.fromkeys(["id", *kept, *keys]), *named(tallies))
     return lookup_join(own, totals, keys, weights=spots).selectExpr(

@@ -2,13 +2,14 @@
 
 import itertools
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from platemap.functions.sql import double, exprs, named, squared
 from platemap.operators.skew import lookup_join
 from platemap.plans.catchments import surroundings
 from platemap.plans.sites import catchment_inputs, with_scores
-from platemap.session import materialize, materialize_counted
+from platemap.session import concurrently, materialize, materialize_counted
 
 # Every fifth id is kept out of fitting, to measure quality on. All rows are scored.
 HELD_OUT = "id % 5 = 0"
@@ -56,21 +57,7 @@ def fit_site_scorecard(neighbourhoods: DataFrame, radius: float) -> tuple[Scorec
     )
     model = _fit_scorecard(examples.where("NOT held_out"))
     scored = with_scores(examples, model).drop("site_score")
-
-    held_out = scored.where("held_out").selectExpr(
-        "double(is_chain) AS label", "raw_score", "double(nb_restaurant) AS nb_restaurant"
-    )
-    held_out = materialize(held_out)
-    areas = {
-        name: BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(held_out)
-        for name, score in (("auc", "raw_score"), ("restaurants_only_auc", "nb_restaurant"))
-    }
-    report = held_out.selectExpr(
-        "count(*) AS n_held_out",
-        "count_if(label = 1) AS n_stores",
-        *(f"IF(min(label) < max(label), {double(a)}, NULL) AS {name}" for name, a in areas.items()),
-    )
-    return model, Learned(scored.drop(*FEATURES), report)
+    return model, Learned(scored.drop(*FEATURES), _ranking_quality(scored.where("held_out")))
 
 
 def low_rating_risk(establishments: DataFrame, radius: float = 250) -> Learned:
@@ -172,7 +159,7 @@ def _fit_scorecard(training: DataFrame) -> Scorecard:
     knots = {name: sorted(set(summary[name] or [0.0])) for name in FEATURES}
     inputs = [basis for name in FEATURES for basis in _basis(name, knots[name])]
     balance = f"IF(is_chain, {double(summary.others / summary.stores)}, 1D)"
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    regression = GeneralizedLinearRegression(regParam=_RIDGE, weightCol="weight")
     fitted = regression.fit(_labelled(training, inputs, "is_chain", balance))
 
     weights, ids, segments = iter(fitted.coefficients.tolist()), itertools.count(1), []
@@ -182,11 +169,24 @@ def _fit_scorecard(training: DataFrame) -> Scorecard:
     return Scorecard(segments)
 
 
+def _ranking_quality(held_out: DataFrame) -> DataFrame:
+    """The area under the ROC curve of the model, and of the restaurant density alone."""
+    rankings = {"auc": "raw_score", "restaurants_only_auc": "double(nb_restaurant)"}
+    held_out = materialize(held_out.selectExpr("double(is_chain) AS label", *named(rankings)))
+    evaluators = (BinaryClassificationEvaluator(rawPredictionCol=name) for name in rankings)
+    areas = concurrently(held_out.sparkSession, *(partial(e.evaluate, held_out) for e in evaluators))
+    defined = (f"IF(min(label) < max(label), {double(area)}, NULL)" for area in areas)
+    return held_out.selectExpr(
+        "count(*) AS n_held_out", "count_if(label = 1) AS n_stores", *named(dict(zip(rankings, defined)))
+    )
+
+
 def _basis(feature: str, knots: Sequence[float]) -> Iterator[str]:
     """A flag for null, then a ramp from 0 to 1 between each two knots."""
     yield f"double({feature} IS NULL)"
     for low, high in itertools.pairwise(knots):
-        yield f"least(greatest(({feature} - {double(low)}) / {double(high - low)}, 0D), 1D)"
+        rising = f"(coalesce({feature}, {double(low)}) - {double(low)}) * {double(1 / (high - low))}"
+        yield f"least(greatest({rising}, 0D), 1D)"
 
 
 def _pieces(knots: Sequence[float], weights: Iterator[float], level: float) -> Iterator[tuple]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from platemap.functions.businesses import AWAITING_POINT, LOCATED, LOW_RATED, POSITION
 from platemap.functions.geodesy import ground_distance, in_range
 from platemap.functions.sql import double, exprs, string
-from platemap.operators.ranking import exact_median
+from platemap.operators.ranking import exact_medians
 from platemap.operators.skew import lookup_join
 from platemap.session import materialize, materialize_counted
 
@@ -41,21 +41,16 @@ def misplaced_geocodes(
 ) -> DataFrame:
     """Businesses far from their feed's median position, absolutely and for that feed."""
     points = establishments.where(f"{LOCATED} AND url IS NOT NULL").select("id", "url", *POSITION)
-    coordinates = points.unpivot(["id", "url"], list(POSITION), "axis", "coordinate")
-    centres = materialize(
-        exact_median(coordinates, "coordinate", ["url", "axis"], "id")
-        .groupBy("url")
-        .agg(*exprs(*(f"max(IF(axis = '{a}', median, NULL)) AS centre_{a}" for a in POSITION)))
+    centres = exact_medians(points, POSITION, "url", "id").toDF("url", "centre_lon", "centre_lat")
+    measured = lookup_join(points, materialize(centres), ["url"]).selectExpr(
+        *points.columns, f"{ground_distance('centre_lon', 'centre_lat', *POSITION)} AS distance_m"
     )
-    distance = ground_distance("centre_longitude", "centre_latitude", *POSITION)
-    measured = lookup_join(points, centres, ["url"]).selectExpr(
-        *points.columns, f"{distance} AS distance_m"
-    )
-    spreads = materialize(exact_median(measured, "distance_m", ["url"], "id"))
+    spreads = exact_medians(measured, ["distance_m"], "url", "id").toDF("url", "median_m")
+    far = measured.where(f"distance_m > {double(min_distance_m)}")
     return (
-        lookup_join(measured.where(f"distance_m > {double(min_distance_m)}"), spreads, ["url"])
-        .where(f"distance_m > {double(times_median)} * median")
-        .selectExpr(*measured.columns, "median AS median_m")
+        lookup_join(far, spreads, ["url"])
+        .where(f"distance_m > {double(times_median)} * median_m")
+        .select(*measured.columns, "median_m")
     )
 
 

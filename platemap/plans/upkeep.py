@@ -62,7 +62,7 @@ def upsert_records(table: BucketedTable, feed_records: DataFrame) -> DataFrame:
     newest = first_valid(checked, NEWEST_FIRST).join(known, "id", "left")
     newest = materialize(newest.fillna({"action": "inserted"}))
     record_rejects(table, as_rejects(checked))
-    table.stage_merge(newest, newest.select("id")).commit()
+    table.merge(newest, newest.select("id"))
     return newest.select("id", "action")
 
 

@@ -42,7 +42,7 @@ class Requests:
         requests = self.areas.select("request_id", *self._asked)
         askers = lookup_join(self._log, requests, self._asked, weights=self.areas)
         askers = askers.select("viewport_id", "request_id")
-        return balanced_join(askers, materialize(answers), ["request_id"]).drop("request_id")
+        return balanced_join(askers, answers, ["request_id"]).drop("request_id")
 
 
 def widened_bounds(margin: float) -> list[str]:

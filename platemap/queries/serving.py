@@ -8,7 +8,9 @@ from platemap.plans.sites import SITE_RADIUS_M
 from platemap.plans.sql_functions import register_sql_functions
 from platemap.plans.upkeep import DEFAULT_TABLE
 from platemap.queries.common import COUNTRY, overview, site_model, working_copy
-from platemap.sources.inputs import read_input
+from platemap.schemas import ESTABLISHMENTS
+from platemap.sources.inputs import input_path, read_input
+from platemap.sources.warehouse import Warehouse
 
 
 def refresh_and_publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,8 @@ def refresh_and_publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call each analysis from SQL, and list one measure of each row that it returns."""
-    warehouse = working_copy(spark, data_dir).warehouse
+    warehouse = Warehouse.scratch(spark)
+    warehouse.register(DEFAULT_TABLE, ESTABLISHMENTS, input_path(data_dir, "establishments"))
     register_sql_functions(warehouse, DEFAULT_TABLE, site_model(spark, data_dir), COUNTRY)
 
     def select(source: str) -> DataFrame:

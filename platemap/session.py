@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,9 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows on the way at no extra cost."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr("count(*) AS n")))
-    return stored, observation.get["n"]
+    return _materialize_observing(rows, "count(*)")
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and add up the bytes that the rows take in memory."""
+    row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)
+    return _materialize_observing(rows, f"coalesce(sum({row_bytes}), 0)")
 
 
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
@@ -83,7 +88,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _materialize_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))
+    return stored, observation.get["value"]
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """A value's size in a row. An array's elements are taken to be as large as its first."""
+    match data_type:
+        case StringType() | BinaryType():
+            return f"8L + coalesce(octet_length({value}), 0)"
+        case StructType(fields=fields):
+            return " + ".join(["16L", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in fields)])
+        case ArrayType(elementType=element):
+            return f"24L + coalesce(size({value}), 0) * ({_bytes_of(f'get({value}, 0)', element)})"
+    return "8L"

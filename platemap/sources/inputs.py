@@ -1,13 +1,22 @@
 """Reading the input tables from a data folder."""
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platemap.schemas import INPUT_TABLES, Columns, ddl
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one Parquet file or a folder of them."""
+    folder = data_dir if urlparse(data_dir).scheme else os.path.abspath(data_dir)
+    return f"{folder}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """An input table, with its declared schema."""
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(input_path(data_dir, name))
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -186,6 +186,10 @@ class BucketedTable(PartitionedTable):
         kept = self.read(buckets).join(outdated, outdated.columns, "anti")
         return self.stage(kept.unionByName(rows.select(*self.columns)), buckets)
 
+    def merge(self, rows: DataFrame, outdated: DataFrame) -> None:
+        """``stage_merge`` and commit."""
+        self.stage_merge(rows, outdated).commit()
+
     def files(self) -> DataFrame:
         """``part``, ``file_path`` and ``file_size`` of the files that hold the table's rows."""
         stored = self.spark.table(self.qualified)

@@ -51,7 +51,7 @@ def record_quality(warehouse: Warehouse, buckets: int) -> StreamJob:
 
     def store(counts: DataFrame, batch_id: int) -> None:
         counts = materialize(counts)
-        table.stage_merge(counts, counts.select(*day)).commit()
+        table.merge(counts, counts.select(*day))
 
     return StreamJob(store, table.read, count)
 
@@ -101,7 +101,7 @@ def rating_changes(warehouse: Warehouse, establishments: DataFrame, buckets: int
         changes = restated.where("previous IS NOT NULL AND previous != rating").selectExpr(
             "id", "fetched_at", "previous.ratingvalue AS old_rating", "ratingvalue AS new_rating"
         )
-        table.stage_merge(changes, restated.select("id", "fetched_at")).commit()
+        table.merge(changes, restated.select("id", "fetched_at"))
 
     return StreamJob(store, table.read)
 

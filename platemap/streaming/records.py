@@ -8,7 +8,7 @@ from platemap.functions.hexagons import CELL, HexGrid
 from platemap.functions.sql import double, exprs, named
 from platemap.plans.records import NEWEST_FIRST, as_rejects, check_deliveries, first_valid
 from platemap.schemas import ESTABLISHMENTS, FEED_RECORDS
-from platemap.session import materialize
+from platemap.session import concurrently, materialize
 from platemap.sources.inputs import no_rows
 from platemap.sources.warehouse import BatchLog, BucketedTable, StagedChange, Warehouse
 from platemap.streaming.runner import StreamJob
@@ -42,8 +42,11 @@ def record_upsert(table: BucketedTable) -> StreamJob:
     def store(records: DataFrame, batch_id: int) -> None:
         checked = materialize(check_deliveries(records))
         faulty = as_rejects(checked).join(rejects.before(batch_id), "record_id", "anti")
-        rejects.write(batch_id, faulty)
-        _stage_newer(table, first_valid(checked, NEWEST_FIRST)).commit()
+        concurrently(
+            table.spark,
+            lambda: rejects.write(batch_id, faulty),
+            lambda: _stage_newer(table, first_valid(checked, NEWEST_FIRST)).commit(),
+        )
 
     return StreamJob(store, table.read)
 

@@ -59,7 +59,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(skew, "PAIRS_PER_SALT", 4000)
     monkeypatch.setattr(skew, "SIZING_STEP", 1)
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 60)
-    monkeypatch.setattr(ranking, "PLAIN_WINDOW_ROWS", 0)
+    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 3)
     monkeypatch.setattr(dbscan, "PACKED_POSITIONS", 5)
     monkeypatch.setattr(outlines, "FIRST_WAVE_POSITIONS", 2)
     settings = {

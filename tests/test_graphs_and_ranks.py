@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from platemap.operators.graphs import blocked_nodes, connected_components
-from platemap.operators.ranking import equal_count_class, exact_median, with_rank
+from platemap.operators.ranking import equal_count_class, exact_medians, with_rank
 from tests import brute_force
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -47,5 +47,5 @@ def test_medians_of_odd_even_and_single_groups(spark, as_if_huge):
     values = [(name, value) for name, members in groups.items() for value in members]
     columns = {"id": "int", "g": "string", "v": "double"}
     rows = frame(spark, columns, [(n, *pair) for n, pair in enumerate(values)])
-    medians = dict(exact_median(rows, "v", ["g"], "id").collect())
+    medians = dict(exact_medians(rows, ["v"], "g", "id").collect())
     assert medians == pytest.approx({name: statistics.median(v) for name, v in groups.items()})
