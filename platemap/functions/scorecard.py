@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from platemap.functions.features import FEATURES
@@ -59,7 +60,8 @@ class Scorecard:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a table of segments."""
-        return spark.createDataFrame(self.segments, ddl(MODEL_SEGMENTS))
+        columns = {name: [getattr(s, name) for s in self.segments] for name in Segment._fields}
+        return spark.createDataFrame(pa.table(columns), ddl(MODEL_SEGMENTS)).coalesce(1)
 
     def pieces(self) -> dict[str, str]:
         """The columns that the other expressions need: each feature's first matching piece."""

@@ -17,9 +17,16 @@ from platemap.functions.businesses import POSITION
 from platemap.functions.spaces import Reach
 from platemap.functions.sql import double, exprs, named, squared
 from platemap.operators.graphs import connected_components
-from platemap.operators.neighbours import MAX_SPLITS, SPLIT_FACTOR, as_other, pairs_within
+from platemap.operators.neighbours import (
+    MAX_SPLITS,
+    SPLIT_FACTOR,
+    as_other,
+    in_own_cell,
+    pairs_in_place,
+    pairs_within,
+)
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize, materialize_counted
+from platemap.session import materialize, materialize_counted, tasks_for
 
 PACKED_POSITIONS = 64
 
@@ -35,19 +42,24 @@ def dbscan(
     the smallest core id of its cluster, or null for noise. A border position joins the cluster
     with the smallest key among its core neighbours, so the result does not depend on row order.
     """
-    places = materialize(
+    places, count = materialize_counted(
         points.groupBy(*scope, *POSITION).agg(*exprs("count(*) AS weight", "min(id) AS id"))
     )
     loose, packed = _set_packed_apart(places, reach, min_pts, scope)
     may_crowd = packed is not None
 
-    same_block = ", ".join([*scope, _block(reach)])
+    def neighbours(probes: DataFrame, targets: DataFrame) -> DataFrame:
+        tasks = tasks_for(points.sparkSession, count)
+        probes = in_own_cell(probes, reach, scope).repartition(tasks, "cell")
+        return pairs_in_place(probes, targets, reach, scope, may_crowd)
+
+    same_block = ", ".join(["cell", *scope, _block(reach)])
     roles = (
-        pairs_within(loose, places, reach, scope, may_crowd)
-        .groupBy(*places.columns)
+        neighbours(loose, places)
+        .groupBy("cell", *places.columns)
         .agg(*exprs(f"sum(other_weight) >= {min_pts} AS is_core"))
         .selectExpr(
-            "*",
+            "* EXCEPT (cell)",
             f"IF(is_core, min(IF(is_core, id, NULL)) OVER (PARTITION BY {same_block}), id) AS node",
             "false AS packed",
         )
@@ -57,12 +69,12 @@ def dbscan(
     roles = materialize(roles)
 
     contacts = materialize(
-        pairs_within(roles.where("NOT packed"), roles.where("is_core"), reach, scope, may_crowd)
+        neighbours(roles.where("NOT packed"), roles.where("is_core"))
         .where("NOT is_core OR other_packed OR node < other_node")
-        .groupBy(*scope, "is_core", *exprs("node AS a", "other_node AS b"))
+        .groupBy("cell", *scope, "is_core", *exprs("node AS a", "other_node AS b"))
         .agg(*exprs(f"min({reach.locality()}) AS locality"))
     )
-    edges = contacts.where("is_core").drop("is_core")
+    edges = contacts.where("is_core").drop("cell", "is_core")
     if may_crowd:
         edges = edges.unionByName(_packed_edges(packed, reach, scope))
     components = connected_components(edges, scope)
@@ -120,7 +132,7 @@ def _packed_edges(packed: DataFrame, reach: Reach, scope: Sequence[str]) -> Data
     samples = packed.where("id = node").selectExpr(*scope, *POSITION, "node", "0L AS parent")
     three_steps = replace(reach, distance=3 * reach.distance, own_distance=None)
     undecided, count = materialize_counted(
-        pairs_within(samples, samples, three_steps, scope, may_crowd=False)
+        pairs_within(samples, samples, three_steps, scope)
         .where("node < other_node")
         .selectExpr(*pair, "parent", "other_parent", f"{reach.locality()} AS locality")
     )

@@ -43,9 +43,11 @@ def match_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
     index = listed(True, f"array({', '.join(beginnings)})")
     if fragments:
         index = index.union(listed(False, f"concat({', '.join(fragments)})"))
+    # Compiling a regular expression for a pair costs far more than these two tests.
+    plausible = "startswith(name, beginning) AND contains(name, longest_run)"
     return (
         balanced_join(index, clues, ["clue", "at_start"])
-        .where("IF(regex IS NULL, startswith(name, pattern), name RLIKE regex)")
+        .where(f"IF(regex IS NULL, startswith(name, pattern), {plausible} AND name RLIKE regex)")
         .select("pattern", *names.columns)
     )
 
@@ -57,7 +59,8 @@ def _clues(patterns: DataFrame) -> DataFrame:
         "pattern",
         f"CASE WHEN {has_wildcard('pattern')} THEN {prefix_regex('pattern')} END AS regex",
         f"left({runs}[0], {_LONGEST_BEGINNING}) AS beginning",
-        f"left({longest_run}, {_LONGEST_FRAGMENT}) AS fragment",
+        f"{longest_run} AS longest_run",
+        f"left(longest_run, {_LONGEST_FRAGMENT}) AS fragment",
         "length(beginning) >= length(fragment) AS at_start",
         "IF(at_start, beginning, fragment) AS clue",
-    ).drop("beginning", "fragment")
+    ).drop("fragment")

@@ -37,21 +37,33 @@ def as_other(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def pairs_within(
-    probes: DataFrame,
-    targets: DataFrame,
-    reach: Reach,
-    scope: Sequence[str] = (),
-    may_crowd: bool = True,
+    probes: DataFrame, targets: DataFrame, reach: Reach, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each probe with each target within reach, itself included, as ``other_`` columns.
 
-    Only rows that agree in the ``scope`` columns are paired. A caller that knows that no cell is
-    crowded can save the check with ``may_crowd=False``.
+    Only rows that agree in the numeric ``scope`` columns are paired. The probes are copied to the
+    cells around them, so they should be the smaller side.
     """
-    visits, members = _visits(probes, reach, scope), _members(targets, reach, scope)
-    crowded = hot_keys(visits, members, ["cell"]) if may_crowd else None
-    tests = [reach.holds(), *(f"{name} = other_{name}" for name in scope)]
-    return salted_join(visits, members, ["cell"], crowded).where(" AND ".join(tests)).drop("cell")
+    visits, members = _in_cells_around(probes, reach, scope), in_own_cell(targets, reach, scope)
+    return _paired(visits, members, reach, scope, may_crowd=True).drop("cell")
+
+
+def pairs_in_place(
+    probes: DataFrame, targets: DataFrame, reach: Reach, scope: Sequence[str], may_crowd: bool
+) -> DataFrame:
+    """Like ``pairs_within``, but the targets are copied to probes that are ``in_own_cell``.
+
+    If the probes are partitioned by ``cell``, the pairs can be grouped or windowed by it without
+    ever being shuffled. A caller that knows that no cell is crowded saves the check for that.
+    """
+    copies = _in_cells_around(targets, reach, scope).hint("merge")
+    return _paired(probes, copies, reach, scope, may_crowd)
+
+
+def in_own_cell(rows: DataFrame, reach: Reach, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the space's axes, and the key of the grid ``cell`` that each row lies in."""
+    cell = reach.space.cell(double(reach.cell_side()), scope)
+    return rows.selectExpr("*", *named(reach.space.axes()), f"{cell} AS cell")
 
 
 def neighbour_totals(
@@ -64,8 +76,8 @@ def neighbour_totals(
     on the rim of the reach are opened, to be split again if they are still crowded.
     """
     summed = [f"other_{name}" for name in measures]
-    visits = _visits(probes, reach)
-    members = _members(targets.select(*POSITION, *measures), reach)
+    visits = _in_cells_around(probes, reach)
+    members = as_other(in_own_cell(targets.select(*POSITION, *measures), reach), "cell")
     side = reach.cell_side() * reach.space.units_per_degree
     shares = []
     crowded = hot_keys(visits, members, ["cell"])
@@ -90,15 +102,20 @@ def neighbour_totals(
     return everything.groupBy(*probes.columns).agg(*sums(summed))
 
 
-def _visits(probes: DataFrame, reach: Reach, scope: Sequence[str] = ()) -> DataFrame:
+def _in_cells_around(rows: DataFrame, reach: Reach, scope: Sequence[str] = ()) -> DataFrame:
     axes = [item for centre in reach.centres for item in named(reach.space.axes(centre))]
     cells = reach.space.cells_around(double(reach.cell_side()), scope)
-    return probes.selectExpr("*", *axes).selectExpr("*", f"explode({cells}) AS cell")
+    return rows.selectExpr("*", *axes).selectExpr("*", f"explode({cells}) AS cell")
 
 
-def _members(targets: DataFrame, reach: Reach, scope: Sequence[str] = ()) -> DataFrame:
-    cell = reach.space.cell(double(reach.cell_side()), scope)
-    return as_other(targets.selectExpr("*", *named(reach.space.axes()), f"{cell} AS cell"), "cell")
+def _paired(
+    probes: DataFrame, targets: DataFrame, reach: Reach, scope: Sequence[str], may_crowd: bool
+) -> DataFrame:
+    targets = as_other(targets, "cell")
+    crowded = hot_keys(probes, targets, ["cell"]) if may_crowd else None
+    # A plain equality would become a further join key, and undo a partitioning by cell.
+    tests = [reach.holds(), *(f"{name} - other_{name} = 0" for name in scope)]
+    return salted_join(probes, targets, ["cell"], crowded).where(" AND ".join(tests))
 
 
 def _split(

@@ -17,14 +17,14 @@ from platemap.functions.businesses import POSITION
 from platemap.functions.geodesy import edge_area_km2
 from platemap.functions.spaces import PLANE, Reach
 from platemap.functions.sql import double, exprs, squared
-from platemap.operators.neighbours import pairs_within
+from platemap.operators.neighbours import in_own_cell, pairs_in_place
 from platemap.operators.rings import outline_wkt
 from platemap.operators.skew import balanced_join
-from platemap.session import materialize, parallelism, spread
+from platemap.session import materialize, parallelism, spread, tasks_for
 
-# Dense places meet their neighbours in waves. The first has about this many per grid cell, and
-# each later one is this many times larger, by when few positions still have a gap.
-FIRST_WAVE_POSITIONS = 32
+# If a grid cell is crowded, neighbours come in waves. The first leaves no cell crowded, and each
+# later one is this many times larger, by when few positions still have a gap.
+CROWDED_POSITIONS = 256
 WAVE_GROWTH = 8
 
 
@@ -32,9 +32,11 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
     """The outline edges of each ``group`` of distinct, materialized positions."""
     reach = Reach(PLANE, 2 * alpha)
     members = members.select(*group, *POSITION)
-    cells = members.groupBy(*exprs(PLANE.cell(double(reach.cell_side()), group))).count()
-    densest = cells.selectExpr("max(count)").first()[0] or 1
-    thinnings = max(0, math.ceil(math.log(densest / FIRST_WAVE_POSITIONS, WAVE_GROWTH)))
+    in_cells = in_own_cell(members, reach, group)
+    densest, count = in_cells.groupBy("cell").count().selectExpr("max(count)", "sum(count)").first()
+    crowding = (densest or 0) / CROWDED_POSITIONS
+    thinnings = 1 + math.ceil(math.log(crowding, WAVE_GROWTH)) if crowding > 1 else 0
+    tasks = tasks_for(members.sparkSession, count or 0)
 
     gaps = members.selectExpr(
         "*", "-pi() AS gap_from", "pi() AS gap_to", "double(NULL) AS x2", "double(NULL) AS y2"
@@ -43,8 +45,10 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
     for wave in range(thinnings + 1):
         end = WAVE_GROWTH**wave
         blockers = members.where(f"{ticket} >= {end // WAVE_GROWTH} AND {ticket} < {end}")
-        pairs = pairs_within(gaps, blockers, reach, group, may_crowd=thinnings > 1)
-        gaps = materialize(_narrow(gaps, pairs, alpha, group))
+        gaps = in_own_cell(materialize(gaps) if wave else gaps, reach, group)
+        gaps = gaps.repartition(tasks, "cell")
+        pairs = pairs_in_place(gaps, blockers, reach, group, may_crowd=crowding > 1)
+        gaps = _narrow(gaps, pairs, alpha, group)
 
     # An edge that is found from both of its ends has no triangle on either side.
     ends = "struct(longitude AS x, latitude AS y), struct(x2 AS x, y2 AS y)"
@@ -62,7 +66,7 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
 
 def _narrow(gaps: DataFrame, pairs: DataFrame, alpha: float, group: Sequence[str]) -> DataFrame:
     """What is left of the gaps once the paired neighbours have blocked their arcs."""
-    gap = [*group, *POSITION, "gap_from"]
+    gap = [*POSITION, "cell", *group, "gap_from"]
     dx, dy = "other_longitude - longitude", "other_latitude - latitude"
     arcs = (
         pairs.where(f"{dx} != 0 OR {dy} != 0")
@@ -83,7 +87,7 @@ def _narrow(gaps: DataFrame, pairs: DataFrame, alpha: float, group: Sequence[str
     )
     far_ends = gaps.selectExpr(*gap, "gap_to AS arc_from", "double('inf') AS arc_to", "x2", "y2")
     blocked_until = (
-        f"max(arc_to) OVER (PARTITION BY {', '.join([*POSITION, *group])}, gap_from"
+        f"max(arc_to) OVER (PARTITION BY {', '.join(gap)}"
         " ORDER BY arc_from, arc_to ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from platemap.functions.sql import sums
 from platemap.schemas import ddl
-from platemap.session import broadcast_limit, estimated_bytes, materialize_sized, parallelism
+from platemap.session import broadcast_limit, estimated_bytes, materialize_for_join, parallelism
 
 ROWS_PER_SALT = 20_000
 PAIRS_PER_SALT = 2_000_000
@@ -42,6 +42,9 @@ def lookup_join(
     if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
         return rows.join(table, list(keys), how)
     if weights is None:
+        table, small = materialize_for_join(table)
+        if small:
+            return rows.join(table, list(keys), how)
         weights = _sizing_rows(rows, keys, "weight").groupBy(*keys).agg(*sums(["weight"]))
     hot = _heaviest(weights.selectExpr(*keys, "weight AS n_left", "1 AS n_right"), keys)
     return salted_join(rows, table, keys, hot, how)
@@ -49,11 +52,8 @@ def lookup_join(
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which either side may be hot. ``right`` is computed once and measured."""
-    right, size = materialize_sized(right)
-    if size <= broadcast_limit(right.sparkSession):
-        return left.join(F.broadcast(right), list(keys))
-    # The hint keeps Spark from broadcasting on its own estimate, which overlooks exploded rows.
-    return salted_join(left, right.hint("merge"), keys, hot_keys(left, right, keys))
+    right, small = materialize_for_join(right)
+    return salted_join(left, right, keys, None if small else hot_keys(left, right, keys))
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -15,7 +15,7 @@ from platemap.functions.text import name_key
 from platemap.operators.containment import Area, parse_areas, points_in_areas
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
 from platemap.operators.skew import lookup_join
-from platemap.session import concurrently, materialize
+from platemap.session import concurrently, materialize, spread
 
 CATCHMENT_RADIUS_M = 200
 
@@ -51,7 +51,7 @@ def surroundings(
             lambda: collapse(located, tallies),
             lambda: collapse(anchors, keys=keys),
         )
-    totals = neighbour_totals(spots.select(*keys), places, reach, list(tallies))
+    totals = neighbour_totals(spread(spots.select(*keys)), places, reach, list(tallies))
     own = anchors.selectExpr(*dict.fromkeys(["id", *kept, *keys]), *named(tallies))
     return lookup_join(own, totals, keys, weights=spots).selectExpr(
         *kept, *(f"other_{name} - {name} AS {name}" for name in tallies)

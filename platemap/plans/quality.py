@@ -7,7 +7,7 @@ from platemap.functions.geodesy import ground_distance, in_range
 from platemap.functions.sql import double, exprs, string
 from platemap.operators.ranking import exact_medians
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize, materialize_counted
+from platemap.session import materialize_counted
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def misplaced_geocodes(
     """Businesses far from their feed's median position, absolutely and for that feed."""
     points = establishments.where(f"{LOCATED} AND url IS NOT NULL").select("id", "url", *POSITION)
     centres = exact_medians(points, POSITION, "url", "id").toDF("url", "centre_lon", "centre_lat")
-    measured = lookup_join(points, materialize(centres), ["url"]).selectExpr(
+    measured = lookup_join(points, centres, ["url"]).selectExpr(
         *points.columns, f"{ground_distance('centre_lon', 'centre_lat', *POSITION)} AS distance_m"
     )
     spreads = exact_medians(measured, ["distance_m"], "url", "id").toDF("url", "median_m")

@@ -63,6 +63,11 @@ def _totals(prefix: str = "") -> str:
     return _items({f"{prefix}{name}": f"sum({tally})" for name, tally in TALLIES.items()})
 
 
+def _scalar(column: str, query: str) -> str:
+    """A select item for a one-row query. As a generator it is not copied into every use."""
+    return f"explode(array((SELECT {column} FROM {query}))) AS {column}"
+
+
 def _viewport() -> str:
     """A query for the argument ``view_extent`` as one struct, of nulls if it is unusable.
 
@@ -88,7 +93,7 @@ def _site_scores(table: str, model: Scorecard) -> str:
     return f"""
         WITH viewport AS ({_viewport()}),
         businesses AS (
-            SELECT * FROM (SELECT *, radius, (SELECT area FROM viewport) AS area FROM {table})
+            SELECT * FROM (SELECT *, radius, {_scalar("area", "viewport")} FROM {table})
             WHERE radius > 0 AND {LOCATED} AND {projectable()} AND {box.box_holds()}),
         extent AS (
             SELECT struct({_items(sites.PROJECTED_EXTENT)},
@@ -96,7 +101,7 @@ def _site_scores(table: str, model: Scorecard) -> str:
             FROM businesses),
         binned AS (
             SELECT *, {_items(grid.cell_columns())}
-            FROM (SELECT *, (SELECT grid FROM extent) AS grid FROM businesses)),
+            FROM (SELECT *, {_scalar("grid", "extent")} FROM businesses)),
         cells AS (
             SELECT radius, cell_row, cell_col, {_totals()} FROM binned GROUP BY ALL),
         busy AS (
@@ -104,7 +109,7 @@ def _site_scores(table: str, model: Scorecard) -> str:
             FROM cells WHERE {sites.BUSY}),
         scored AS (
             SELECT *, {model.raw_score()} AS raw_score
-            FROM (SELECT *, {_items(model.pieces())}, (SELECT grid FROM extent) AS grid FROM busy))
+            FROM (SELECT *, {_items(model.pieces())}, {_scalar("grid", "extent")} FROM busy))
         SELECT {_items(sites.site_layer(grid, "radius"))} FROM scored WHERE {PROMISING}"""
 
 
@@ -115,7 +120,7 @@ def _catchments(table: str, chain: str) -> str:
     return f"""
         WITH viewport AS ({_viewport()}),
         stores AS (
-            SELECT * FROM (SELECT *, radius, (SELECT area FROM viewport) AS area FROM {table})
+            SELECT * FROM (SELECT *, radius, {_scalar("area", "viewport")} FROM {table})
             WHERE radius >= 0 AND {LOCATED} AND {in_chain(chain)} AND {_AREA.holds()}),
         visits AS (
             SELECT *, {_items(GROUND.axes())}

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_COSTLY_ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,10 +61,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return _materialize_observing(rows, "count(*)")
 
 
-def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and add up the bytes that the rows take in memory."""
+def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Like ``materialize``, and mark the rows for broadcast if their measured size allows it.
+
+    Also tells whether it does. Spark's own estimate overlooks both filters and exploded rows.
+    """
     row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)
-    return _materialize_observing(rows, f"coalesce(sum({row_bytes}), 0)")
+    stored, size = _materialize_observing(rows, f"coalesce(sum({row_bytes}), 0)")
+    small = size <= broadcast_limit(rows.sparkSession)
+    return stored.hint("broadcast" if small else "merge"), small
 
 
 def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
@@ -77,6 +84,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The task count for costly work on so many rows, which Spark would size by bytes alone."""
+    return max(parallelism(spark), rows // _COSTLY_ROWS_PER_TASK)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work; leave a large one."""
     tasks = parallelism(rows.sparkSession)

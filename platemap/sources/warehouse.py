@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platemap.functions.sql import exprs, identifier, string
 from platemap.schemas import Columns, ddl
-from platemap.session import concurrently, estimated_bytes, new_folder, parallelism
+from platemap.session import (
+    concurrently,
+    estimated_bytes,
+    materialize_for_join,
+    new_folder,
+    parallelism,
+)
 
 ROWS_PER_FILE = 5_000_000
 SMALL_FILE_BYTES = 8 << 20
@@ -182,6 +188,7 @@ class BucketedTable(PartitionedTable):
 
     def stage_merge(self, rows: DataFrame, outdated: DataFrame) -> StagedChange:
         """Stage ``rows`` in place of the stored rows whose unique key is listed in ``outdated``."""
+        outdated, _ = materialize_for_join(outdated)
         buckets = self.buckets_of(rows, self.read().join(outdated, outdated.columns, "semi"))
         kept = self.read(buckets).join(outdated, outdated.columns, "anti")
         return self.stage(kept.unionByName(rows.select(*self.columns)), buckets)
