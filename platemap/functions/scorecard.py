@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from platemap.functions.features import FEATURES
-from platemap.functions.sql import double
+from platemap.functions.sql import array, double
 from platemap.schemas import MODEL_SEGMENTS, ddl
 
 MAX_SEGMENTS = 5_000
@@ -93,4 +93,4 @@ class Scorecard:
 
 
 def _of_piece(feature: str, values: list[str]) -> str:
-    return f"get(array({', '.join(values)}), piece_{feature})"
+    return f"get({array(values)}, piece_{feature})"

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from platemap.functions.businesses import POSITION
 from platemap.functions.geodesy import EARTH_RADIUS_M, ground_distance
-from platemap.functions.sql import double, squared
+from platemap.functions.sql import array, double, squared
 
 PAIR_DISTANCE_M = ground_distance(*POSITION, "other_longitude", "other_latitude")
 
@@ -41,7 +41,7 @@ class Space(ABC):
 
     @abstractmethod
     def snapped(self, error: float) -> dict[str, str]:
-        """``longitude`` and ``latitude`` moved to a lattice, by less than the distance ``error``."""
+        """``longitude`` and ``latitude`` moved to a lattice, by a distance below ``error``."""
 
     def length_squared(self, difference: str) -> str:
         """The sum of squares of ``difference``, a template in ``{axis}``, over the axes."""
@@ -60,7 +60,7 @@ class Space(ABC):
         """The keys of all cells that a search from the position can touch."""
         shifts = (-_LOOKUP_IN_CELLS, _LOOKUP_IN_CELLS)
         keys = (self.cell(side, scope, north, east) for north in shifts for east in shifts)
-        return f"array_distinct(array({', '.join(keys)}))"
+        return f"array_distinct({array(keys)})"
 
 
 class _Plane(Space):

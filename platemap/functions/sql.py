@@ -26,6 +26,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def array(items: Iterable[object]) -> str:
+    """An array of expressions or integers."""
+    return f"array({', '.join(map(str, items))})"
+
+
 def squared(value: str) -> str:
     """``value`` times itself."""
     return f"(({value}) * ({value}))"

@@ -125,7 +125,7 @@ def _on_grids(points: DataFrame) -> DataFrame:
 def _cover(areas: DataFrame, kept: Sequence[str], bounds_only: bool) -> DataFrame:
     """One row per area and cell that it reaches; ``whole`` if all of the cell is inside."""
     small = f"greatest(xmax - xmin, ymax - ymin) <= {_MAX_FINE_CELLS_ACROSS} * {_FINE_SIDE}"
-    cells = spread(areas).selectExpr("*", f"IF({small}, {_FINE_SIDE}, {_COARSE_SIDE}) AS side")
+    cells = areas.selectExpr("*", f"IF({small}, {_FINE_SIDE}, {_COARSE_SIDE}) AS side")
     for axis in "xy":
         span = f"sequence(floor({axis}min / side), floor({axis}max / side))"
         cells = cells.selectExpr("*", f"explode({span}) AS grid_{axis}")

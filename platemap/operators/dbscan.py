@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from platemap.functions.businesses import POSITION
 from platemap.functions.spaces import Reach
-from platemap.functions.sql import double, exprs, named, squared
+from platemap.functions.sql import array, double, exprs, named, squared
 from platemap.operators.graphs import connected_components
 from platemap.operators.neighbours import (
     MAX_SPLITS,
@@ -31,25 +31,27 @@ from platemap.session import materialize, materialize_counted, tasks_for
 PACKED_POSITIONS = 64
 
 
+def as_places(points: DataFrame) -> DataFrame:
+    """One stored row per position, with the smallest ``id`` and the number (``weight``) there."""
+    return materialize(points.groupBy(*POSITION).agg(*exprs("min(id) AS id", "count(*) AS weight")))
+
+
 def dbscan(
-    points: DataFrame, reach: Reach, min_pts: int | str, scope: Sequence[str] = ()
+    places: DataFrame, reach: Reach, min_pts: int | str, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Cluster ``points`` (``id``, ``longitude``, ``latitude``), each ``scope`` on its own.
+    """Cluster materialized places, with the columns of ``as_places``, each ``scope`` on its own.
 
     ``min_pts`` and the reach's own distance may be expressions over the scope columns.
 
-    Returns one row per position with its ``weight`` in points, ``is_core``, and ``cluster_key``:
-    the smallest core id of its cluster, or null for noise. A border position joins the cluster
-    with the smallest key among its core neighbours, so the result does not depend on row order.
+    Returns the places with ``is_core`` and ``cluster_key``: the smallest core id of the cluster, or
+    null for noise. A border place joins the cluster with the smallest key among its core
+    neighbours, so the result does not depend on row order.
     """
-    places, count = materialize_counted(
-        points.groupBy(*scope, *POSITION).agg(*exprs("count(*) AS weight", "min(id) AS id"))
-    )
+    tasks = tasks_for(places.sparkSession, places.count())
     loose, packed = _set_packed_apart(places, reach, min_pts, scope)
     may_crowd = packed is not None
 
     def neighbours(probes: DataFrame, targets: DataFrame) -> DataFrame:
-        tasks = tasks_for(points.sparkSession, count)
         probes = in_own_cell(probes, reach, scope).repartition(tasks, "cell")
         return pairs_in_place(probes, targets, reach, scope, may_crowd)
 
@@ -100,7 +102,7 @@ def _block(reach: Reach, splits: int = 0) -> str:
     """The position's block, or its part of the block after so many splits."""
     axes = reach.space.axes().values()
     side = f"({reach.straight()} * {double(0.999 / math.sqrt(len(axes)) / SPLIT_FACTOR**splits)})"
-    return f"array({', '.join(f'floor({axis} / {side})' for axis in axes)})"
+    return array(f"floor({axis} / {side})" for axis in axes)
 
 
 def _set_packed_apart(

@@ -7,7 +7,7 @@ fragments of the lengths in use, and the whole prefix is tested on the pairs tha
 
 from pyspark.sql import DataFrame
 
-from platemap.functions.sql import string
+from platemap.functions.sql import array, string
 from platemap.functions.text import has_wildcard, prefix_regex
 from platemap.operators.skew import balanced_join
 from platemap.session import materialize, spread
@@ -40,7 +40,7 @@ def match_names(patterns: DataFrame, names: DataFrame) -> DataFrame:
         distinct = f"array_distinct(CAST({values} AS array<string>))"
         return names.selectExpr("*", f"{at_start} AS at_start", f"explode({distinct}) AS clue")
 
-    index = listed(True, f"array({', '.join(beginnings)})")
+    index = listed(True, array(beginnings))
     if fragments:
         index = index.union(listed(False, f"concat({', '.join(fragments)})"))
     # Compiling a regular expression for a pair costs far more than these two tests.

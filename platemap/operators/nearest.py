@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from platemap.functions.spaces import Space
-from platemap.functions.sql import double, exprs, named, squared
+from platemap.functions.sql import array, double, exprs, named, squared
 from platemap.operators.neighbours import as_other
 from platemap.operators.skew import balanced_join, lookup_join
 from platemap.session import materialize, spread
@@ -91,5 +91,5 @@ def _with_enough(
 
 
 def _on_grids(rows: DataFrame, space: Space, sides: Iterable[float]) -> DataFrame:
-    levels = rows.selectExpr("*", f"explode(array({', '.join(map(double, sides))})) AS side")
+    levels = rows.selectExpr("*", f"explode({array(map(double, sides))}) AS side")
     return levels.selectExpr("*", f"{space.cell('side')} AS cell")

@@ -17,8 +17,10 @@ from platemap.functions.sql import sums
 from platemap.schemas import ddl
 from platemap.session import broadcast_limit, estimated_bytes, materialize_for_join, parallelism
 
-ROWS_PER_SALT = 20_000
-PAIRS_PER_SALT = 2_000_000
+# A key is hot beyond so many rows or pairs, and gets so many salts for each multiple of that.
+HOT_ROWS = 10_000
+HOT_PAIRS = 2_000_000
+_SALTS_PER_MULTIPLE = 3
 
 # Key sizes are estimated from one row in this many. They only steer the plan; all rows are joined.
 SIZING_STEP = 16
@@ -100,8 +102,8 @@ def _sizing_rows(rows: DataFrame, items: Sequence[str], weight: str) -> DataFram
 
 
 def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    by_pairs = f"double(n_left) * n_right / {PAIRS_PER_SALT}"
-    by_rows = f"(n_left + n_right) / {ROWS_PER_SALT}"
+    by_pairs = f"double(n_left) * n_right / {HOT_PAIRS}"
+    by_rows = f"(n_left + n_right) / {HOT_ROWS}"
     heavy = sizes.selectExpr("*", f"greatest({by_pairs}, {by_rows}) AS work").where("work > 1")
     heaviest = heavy.orderBy(F.desc("work")).take(MAX_HOT_KEYS)
     if not heaviest:
@@ -113,8 +115,8 @@ def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def _salt_grid(size: Row, tasks: int) -> dict[str, int]:
-    """The grid that copies the fewest rows. A single right row is never split, as left joins need."""
-    salts = min(math.ceil(size.work), tasks)
+    """The grid that copies the fewest rows. For left joins, a lookup has one right salt."""
+    salts = min(math.ceil(_SALTS_PER_MULTIPLE * size.work), tasks)
     ideal = math.sqrt(salts * (size.n_left + 1) / size.n_right) if size.n_right > 1 else salts
     left_salts = min(math.ceil(ideal), salts)
     return {"left_salts": left_salts, "right_salts": math.ceil(salts / left_salts)}

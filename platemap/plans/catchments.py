@@ -10,7 +10,7 @@ from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, LOW_RATED, POS
 from platemap.functions.features import TALLIES, one_if
 from platemap.functions.geodesy import mercator_x, mercator_y, projectable
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, PLANE, Reach
-from platemap.functions.sql import double, exprs, named
+from platemap.functions.sql import array, double, exprs, named
 from platemap.functions.text import name_key
 from platemap.operators.containment import Area, parse_areas, points_in_areas
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
@@ -106,7 +106,7 @@ def viewport_catchments(
     stores = chain_stores(establishments, chain).select(
         "id", *POSITION, "businesstype", "ratingvalue"
     )
-    areas = parse_areas(viewports.where("radius >= 0"), "view_extent")
+    areas = parse_areas(spread(viewports.where("radius >= 0")), "view_extent")
     anchors = materialize(points_in_areas(areas, ["viewport_id", "radius"], stores))
     reach = Reach(GROUND, math.inf, own_distance="radius", band=BAND_DEGREES)
     return (
@@ -122,9 +122,8 @@ def catchment_rings(
     chain: str = DEFAULT_CHAIN,
 ) -> DataFrame:
     """Each store's features ring by ring, as the differences between ever wider circles."""
-    circles = chain_stores(establishments, chain).selectExpr(
-        "*", f"explode(array({', '.join(map(str, radii))})) AS outer_m"
-    )
+    stores = chain_stores(establishments, chain)
+    circles = stores.selectExpr("*", f"explode({array(radii)}) AS outer_m")
     reach = Reach(GROUND, max(radii), own_distance="outer_m")
     within = surroundings(circles, ["id", "outer_m"], establishments.where(LOCATED), reach)
     inner = "lag({0}, 1, 0) OVER (PARTITION BY id ORDER BY outer_m)"
@@ -192,7 +191,9 @@ def approx_neighbour_counts(
     return surroundings(snapped, ["id"], snapped, Reach(GROUND, radius), tallies)
 
 
-def band_pairs(stores: DataFrame, establishments: DataFrame, band: float = BAND_DEGREES) -> DataFrame:
+def band_pairs(
+    stores: DataFrame, establishments: DataFrame, band: float = BAND_DEGREES
+) -> DataFrame:
     """Each store with the other businesses within ``band`` degrees of longitude and latitude."""
     return _pairs(stores, establishments, Reach(PLANE, 2 * band, band=band)).drop("distance_m")
 

@@ -9,7 +9,7 @@ from platemap.functions.features import SANDWICH_SHOP, of_type
 from platemap.functions.geodesy import EARTH_RADIUS_M
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, Reach
 from platemap.functions.sql import double, exprs
-from platemap.operators.dbscan import dbscan
+from platemap.operators.dbscan import as_places, dbscan
 from platemap.operators.nearest import nearest_candidates
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
 from platemap.operators.skew import balanced_join, lookup_join
@@ -88,7 +88,7 @@ def catchment_overlap(
 def store_networks(stores: DataFrame, link_m: float = 2 * CATCHMENT_RADIUS_M) -> DataFrame:
     """Group stores whose catchments touch, directly or through other stores."""
     stores, reach = stores.select("id", *POSITION), Reach(GROUND, link_m)
-    places = dbscan(stores, reach, min_pts=1)
+    places = dbscan(as_places(stores), reach, min_pts=1)
     sizes = places.groupBy("cluster_key").agg(*exprs("sum(weight) AS n_stores"))
     linked = neighbour_totals(places.select(*POSITION, "cluster_key"), places, reach, ["weight"])
     described = lookup_join(materialize(linked), sizes, ["cluster_key"])

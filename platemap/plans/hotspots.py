@@ -1,7 +1,7 @@
 """Where low-rated businesses cluster."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from platemap.functions.spaces import GROUND, PLANE, Reach
 from platemap.functions.sql import double, exprs, named, sums
 from platemap.operators import outlines
 from platemap.operators.containment import Area, points_in_areas
-from platemap.operators.dbscan import dbscan
+from platemap.operators.dbscan import as_places, dbscan
 from platemap.operators.nearest import nearest_candidates
 from platemap.operators.neighbours import collapse
 from platemap.operators.ranking import equal_count_class, with_rank
@@ -34,9 +34,9 @@ class Density:
     eps: float = 0.00225
     min_pts: int = 20
 
-    def cluster(self, points: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        """The clustered positions of ``points``."""
-        return dbscan(points, Reach(PLANE, self.eps), self.min_pts, scope)
+    def cluster(self, places: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """``dbscan`` at this density."""
+        return dbscan(places, Reach(PLANE, self.eps), self.min_pts, scope)
 
 
 DEFAULT_DENSITY = Density()
@@ -57,27 +57,27 @@ def hygiene_hotspots(
 
     Area and density are those of the bare outline; the shape has a margin for display.
     """
-    return _describe(low_rated(establishments, viewport), density)
+    return _describe(as_places(low_rated(establishments, viewport)), density)
 
 
 def viewport_hotspots(
     establishments: DataFrame, viewports: DataFrame, density: Density = DEFAULT_DENSITY
 ) -> DataFrame:
     """The hotspots of every viewport, each clustered on its own but all in one job."""
-    requests = Requests(viewports)
-    points = points_in_areas(requests.areas, ["request_id"], low_rated(establishments))
-    return requests.reply_with_all(_describe(points, density, ["request_id"]).drop(*BOUNDS))
+    requests, scope = Requests(viewports), ["request_id"]
+    places = points_in_areas(requests.areas, scope, as_places(low_rated(establishments)))
+    return requests.reply_with_all(_describe(materialize(places), density, scope).drop(*BOUNDS))
 
 
 def dbscan_labels(points: DataFrame, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Each point's ``role`` and ``cluster_id``, counted from 1 by smallest core id; 0 is noise."""
-    places = density.cluster(points)
+    places = density.cluster(as_places(points))
     numbers = _numbered(_clusters(places)).select("cluster_key", "cluster_id")
     labelled = lookup_join(places, numbers, _KEY, "left")
     return lookup_join(points, labelled, POSITION, weights=places).selectExpr(
         "id",
         "coalesce(cluster_id, 0) AS cluster_id",
-        "CASE WHEN is_core THEN 'core' WHEN cluster_key IS NULL THEN 'noise' ELSE 'border' END role",
+        "IF(is_core, 'core', IF(cluster_key IS NULL, 'noise', 'border')) AS role",
     )
 
 
@@ -89,7 +89,7 @@ def approx_hotspots(
     Points within ``eps`` are always neighbours, and points beyond ``eps * (1 + slack)`` never.
     """
     snapped = points.selectExpr("id", *named(PLANE.snapped(density.eps * slack / 4)))
-    places = dbscan(snapped, Reach(PLANE, density.eps * (1 + slack / 2)), density.min_pts)
+    places = replace(density, eps=density.eps * (1 + slack / 2)).cluster(as_places(snapped))
     labelled = lookup_join(snapped, places, POSITION, weights=places)
     return labelled.selectExpr("id", "is_core", "cluster_key AS cluster_id")
 
@@ -98,7 +98,7 @@ def ground_distance_hotspots(
     points: DataFrame, distance_m: float = 250, min_pts: int = DEFAULT_DENSITY.min_pts
 ) -> DataFrame:
     """Clusters by distance in metres, which makes north and south comparable."""
-    clusters = _clusters(dbscan(points, Reach(GROUND, distance_m), min_pts))
+    clusters = _clusters(dbscan(as_places(points), Reach(GROUND, distance_m), min_pts))
     return _numbered(clusters).selectExpr(
         "cluster_id", "cluster_key AS first_core_id", "n_core", "cnt", *BOUNDS
     )
@@ -106,7 +106,7 @@ def ground_distance_hotspots(
 
 def hotspot_outlines(points: DataFrame, density: Density = DEFAULT_DENSITY) -> DataFrame:
     """Each cluster's bare outline as WKT, with its area and bounds."""
-    places = density.cluster(points)
+    places = density.cluster(as_places(points))
     edges = _edges(places, density)
     return (
         _numbered(_clusters(places).drop(*BOUNDS))
@@ -131,7 +131,7 @@ def hotspot_exposure(
         "n_low": one_if(LOW_RATED),
         "n_stores": one_if(in_chain(chain)),
     }
-    places = density.cluster(low_rated(establishments, viewport))
+    places = density.cluster(as_places(low_rated(establishments, viewport)))
     everyone = collapse(establishments.where(LOCATED), tallies)
     covered = outlines.places_covered(_edges(places, density), everyone, _MARGIN, _KEY)
     return (
@@ -145,7 +145,9 @@ def hotspot_exposure(
     )
 
 
-def hotspot_changes(old: DataFrame, new: DataFrame, density: Density = DEFAULT_DENSITY) -> DataFrame:
+def hotspot_changes(
+    old: DataFrame, new: DataFrame, density: Density = DEFAULT_DENSITY
+) -> DataFrame:
     """How many points go from each old cluster to each new one; 0 stands for no cluster."""
 
     def members(points: DataFrame, name: str) -> DataFrame:
@@ -173,7 +175,8 @@ def hotspot_parameter_sweep(
     grid = ", ".join(f"({eps}, {n})" for eps in eps_microdeg for n in min_pts)
     each_setting = f"inline(array({grid})) AS (eps_microdeg, min_pts)"
     reach = Reach(PLANE, max(eps_microdeg) / 1e6, own_distance="(eps_microdeg / 1e6)")
-    places = dbscan(points.selectExpr("*", each_setting), reach, "min_pts", setting)
+    copies = materialize(as_places(points).selectExpr("*", each_setting))
+    places = dbscan(copies, reach, "min_pts", setting)
     groups = places.groupBy(*setting, *_KEY).agg(
         *exprs("sum(weight) AS members", "sum(IF(is_core, weight, 0)) AS cores")
     )
@@ -228,7 +231,9 @@ def _clusters(places: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _numbered(clusters: DataFrame, scope: Sequence[str] = (), count: int | None = None) -> DataFrame:
+def _numbered(
+    clusters: DataFrame, scope: Sequence[str] = (), count: int | None = None
+) -> DataFrame:
     ranked = with_rank(clusters, _KEY, scope, count)
     return ranked.selectExpr(*clusters.columns, "rank AS cluster_id")
 
@@ -238,9 +243,9 @@ def _edges(places: DataFrame, density: Density, scope: Sequence[str] = ()) -> Da
     return materialize(outlines.boundary_edges(members, density.eps, [*scope, *_KEY]))
 
 
-def _describe(points: DataFrame, density: Density, scope: Sequence[str] = ()) -> DataFrame:
+def _describe(places: DataFrame, density: Density, scope: Sequence[str] = ()) -> DataFrame:
     cluster = [*scope, *_KEY]
-    places = density.cluster(points, scope)
+    places = density.cluster(places, scope)
     edges = _edges(places, density, scope)
     measured, count = materialize_counted(
         _clusters(places, scope)

@@ -17,7 +17,7 @@ from platemap.functions.businesses import LOCATED, LOW_RATED, POSITION
 from platemap.functions.features import FEATURES, TYPE_COUNTS, one_if
 from platemap.functions.scorecard import Scorecard, Segment
 from platemap.functions.spaces import GROUND, Reach
-from platemap.functions.sql import double, exprs, named, squared
+from platemap.functions.sql import array, double, exprs, named, squared
 from platemap.operators.skew import lookup_join
 from platemap.plans.catchments import surroundings
 from platemap.plans.sites import catchment_inputs, with_scores
@@ -125,10 +125,11 @@ def catchment_segments(profiles: DataFrame, segments: int = 4) -> Learned:
         grouped = lookup_join(stores, mixes.selectExpr(*_SHARES, "first_id AS kind"), list(_SHARES))
     else:
         grouped = _k_means(mixes, stores, segments)
+    means = (f"avg({share}) AS mean_{share}" for share in _SHARES)
     # There is one row per segment from here on, which bounds the window and the broadcast.
     summary = materialize(
         grouped.groupBy("kind")
-        .agg(*exprs("min(id) first_id", "count(*) n_stores", *(f"avg({s}) mean_{s}" for s in _SHARES)))
+        .agg(*exprs("min(id) AS first_id", "count(*) AS n_stores", *means))
         .selectExpr("row_number() OVER (ORDER BY first_id) AS segment", "* EXCEPT (first_id)")
     )
     distance = " + ".join(squared(f"{share} - mean_{share}") for share in _SHARES)
@@ -139,7 +140,7 @@ def catchment_segments(profiles: DataFrame, segments: int = 4) -> Learned:
 
 
 def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(inputs)})")))
+    return rows.withColumn("features", array_to_vector(F.expr(array(inputs))))
 
 
 def _labelled(rows: DataFrame, inputs: Sequence[str], label: str, weight: str = "1D") -> DataFrame:
@@ -148,12 +149,10 @@ def _labelled(rows: DataFrame, inputs: Sequence[str], label: str, weight: str =
 
 
 def _fit_scorecard(training: DataFrame) -> Scorecard:
-    quantiles = ", ".join(map(double, _KNOT_QUANTILES))
-    summary = training.selectExpr(
-        "count_if(is_chain) AS stores",
-        "count_if(NOT is_chain) AS others",
-        *(f"approx_percentile(double({name}), array({quantiles}), 1000) {name}" for name in FEATURES),
-    ).first()
+    quantiles = array(map(double, _KNOT_QUANTILES))
+    sketches = {name: f"approx_percentile(double({name}), {quantiles}, 1000)" for name in FEATURES}
+    labels = ("count_if(is_chain) AS stores", "count_if(NOT is_chain) AS others")
+    summary = training.selectExpr(*labels, *named(sketches)).first()
     if not (summary.stores and summary.others):
         return Scorecard([])
     knots = {name: sorted(set(summary[name] or [0.0])) for name in FEATURES}
@@ -174,19 +173,21 @@ def _ranking_quality(held_out: DataFrame) -> DataFrame:
     rankings = {"auc": "raw_score", "restaurants_only_auc": "double(nb_restaurant)"}
     held_out = materialize(held_out.selectExpr("double(is_chain) AS label", *named(rankings)))
     evaluators = (BinaryClassificationEvaluator(rawPredictionCol=name) for name in rankings)
-    areas = concurrently(held_out.sparkSession, *(partial(e.evaluate, held_out) for e in evaluators))
-    defined = (f"IF(min(label) < max(label), {double(area)}, NULL)" for area in areas)
-    return held_out.selectExpr(
-        "count(*) AS n_held_out", "count_if(label = 1) AS n_stores", *named(dict(zip(rankings, defined)))
-    )
+    steps = (partial(evaluator.evaluate, held_out) for evaluator in evaluators)
+    areas = {
+        name: f"IF(min(label) < max(label), {double(area)}, NULL)"
+        for name, area in zip(rankings, concurrently(held_out.sparkSession, *steps))
+    }
+    sizes = ("count(*) AS n_held_out", "count_if(label = 1) AS n_stores")
+    return held_out.selectExpr(*sizes, *named(areas))
 
 
 def _basis(feature: str, knots: Sequence[float]) -> Iterator[str]:
     """A flag for null, then a ramp from 0 to 1 between each two knots."""
     yield f"double({feature} IS NULL)"
     for low, high in itertools.pairwise(knots):
-        rising = f"(coalesce({feature}, {double(low)}) - {double(low)}) * {double(1 / (high - low))}"
-        yield f"least(greatest({rising}, 0D), 1D)"
+        above = f"(coalesce({feature}, {double(low)}) - {double(low)})"
+        yield f"least(greatest({above} * {double(1 / (high - low))}, 0D), 1D)"
 
 
 def _pieces(knots: Sequence[float], weights: Iterator[float], level: float) -> Iterator[tuple]:
@@ -205,7 +206,7 @@ def _k_means(mixes: DataFrame, stores: DataFrame, k: int) -> DataFrame:
     """The stores with their cluster as ``kind``. A run that leaves a cluster empty is repeated."""
     vectors = _with_vector(mixes, _SHARES)
     for seed in range(_KMEANS_ATTEMPTS):
-        k_means = KMeans(k=k, seed=seed, tol=5e-3, maxIter=200, initSteps=2 + seed)
+        k_means = KMeans(k=k, seed=seed, tol=1e-3, maxIter=200, initSteps=2 + seed)
         model = k_means.setWeightCol("weight").setPredictionCol("kind").fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model.transform(_with_vector(stores, _SHARES)).drop("features")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from platemap.functions.businesses import AWAITING_POINT, LOCATED, LOW_RATED, POSITION
 from platemap.functions.geodesy import ground_distance, in_range
-from platemap.functions.sql import double, exprs, string
+from platemap.functions.sql import array, double, exprs, string
 from platemap.operators.ranking import exact_medians
 from platemap.operators.skew import lookup_join
 from platemap.session import materialize_counted
@@ -12,12 +12,12 @@ from platemap.session import materialize_counted
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's position, name and type, and how many of the rows fill it."""
-    columns = ", ".join(
+    columns = array(
         f"struct({ordinal} AS ordinal, {string(name)} AS column_name, {string(kind)} AS data_type,"
         f" count(*) AS n_rows, count({name}) AS n_filled)"
         for ordinal, (name, kind) in enumerate(rows.dtypes, start=1)
     )
-    return rows.selectExpr(f"array({columns}) AS profile").selectExpr("inline(profile)")
+    return rows.selectExpr(f"{columns} AS profile").selectExpr("inline(profile)")
 
 
 def feed_quality_profile(establishments: DataFrame) -> DataFrame:

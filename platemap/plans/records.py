@@ -77,7 +77,9 @@ def check_deliveries(feed_records: DataFrame) -> DataFrame:
     return check_records(feed_records.dropDuplicates(["record_id"]))
 
 
-def first_valid(checked: DataFrame, order: Sequence[str], per: Sequence[str] = ("id",)) -> DataFrame:
+def first_valid(
+    checked: DataFrame, order: Sequence[str], per: Sequence[str] = ("id",)
+) -> DataFrame:
     """Each business's first record in ``order`` among those that pass the row rules.
 
     This is an aggregate, not a window, so the records of a hot id are reduced where they are read.

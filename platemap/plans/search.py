@@ -99,4 +99,5 @@ def frequent_names(establishments: DataFrame, min_share: float = 0.002) -> DataF
         .agg(*exprs("count(*) AS n_outlets", "count(DISTINCT url) AS n_feeds"))
     )
     named_rows = counted.selectExpr("sum(n_outlets)").first()[0] or 1
-    return counted.where(f"name_key IS NOT NULL AND n_outlets / {named_rows} >= {double(min_share)}")
+    frequent = f"n_outlets / {named_rows} >= {double(min_share)}"
+    return counted.where(f"name_key IS NOT NULL AND {frequent}")

@@ -12,7 +12,7 @@ from platemap.functions.features import COUNTS, FEATURES, MEAN_BAR_RATING, TALLI
 from platemap.functions.geodesy import ground_distance, mercator_x, mercator_y, projectable
 from platemap.functions.hexagons import CELL, FittedGrid, HexGrid, cells_along, nominal_area_km2
 from platemap.functions.scorecard import GRADE, PROMISING, Scorecard
-from platemap.functions.sql import double, exprs, named, sums
+from platemap.functions.sql import array, double, exprs, named, sums
 from platemap.operators.containment import Area, points_in_areas
 from platemap.operators.neighbours import collapse
 from platemap.operators.ranking import equal_count_class, with_rank
@@ -137,7 +137,7 @@ def hex_cell_shapes(grid: SiteGrid) -> DataFrame:
 
 def scorecard_terms(grid: SiteGrid, model: Scorecard) -> DataFrame:
     """For each busy hexagon and feature, the piece of the model that applies and what it adds."""
-    terms = ", ".join(
+    terms = array(
         f"struct('{name}' AS feature, double({name}) AS feature_value,"
         f" {model.segment_id(name)} AS segment_id, {model.term(name)} AS term)"
         for name in FEATURES
@@ -145,7 +145,7 @@ def scorecard_terms(grid: SiteGrid, model: Scorecard) -> DataFrame:
     return (
         grid.busy_cells()
         .selectExpr("*", *named(model.pieces()))
-        .selectExpr("cell_id", f"array({terms}) AS terms")
+        .selectExpr("cell_id", f"{terms} AS terms")
         .selectExpr("*", "aggregate(terms.term, 0D, (total, term) -> total + term) AS raw_score")
         .selectExpr("cell_id", "inline(terms)", "raw_score")
     )
@@ -156,7 +156,7 @@ def hex_zoom_levels(
 ) -> DataFrame:
     """The scored busy hexagons at several radii, from one pass over the businesses."""
     hexagons = grid.hexagons_for("radius")
-    levels = grid.businesses.selectExpr("*", f"explode(array({', '.join(map(str, radii))})) radius")
+    levels = grid.businesses.selectExpr("*", f"explode({array(radii)}) AS radius")
     totals = (
         _binned(levels, hexagons)
         .groupBy("radius", *exprs(f"{hexagons.cell_id()} AS cell_id"))
@@ -224,16 +224,14 @@ def cell_density_classes(grid: SiteGrid, classes: int = 5) -> DataFrame:
 
 def approx_density_breaks(grid: SiteGrid, percents: Sequence[int] = (20, 40, 60, 80)) -> DataFrame:
     """Legend breaks for each density of the busy hexagons, from mergeable quantile sketches."""
-    shares = ", ".join(double(percent / 100) for percent in percents)
-    sketches = (f"approx_percentile({name}, array({shares})) AS {name}" for name in COUNTS)
+    shares = array(double(percent / 100) for percent in percents)
+    sketches = (f"approx_percentile({name}, {shares}) AS {name}" for name in COUNTS)
     return (
         hex_cell_features(grid)
         .selectExpr("count(*) AS n_cells", *sketches)
         .unpivot("n_cells", list(COUNTS), "feature", "breaks")
         .selectExpr("*", "posexplode(breaks) AS (nth, break_value)")
-        .selectExpr(
-            "feature", f"array({', '.join(map(str, percents))})[nth] pct", "n_cells", "break_value"
-        )
+        .selectExpr("feature", f"{array(percents)}[nth] AS pct", "n_cells", "break_value")
     )
 
 

@@ -74,10 +74,8 @@ def upserted(establishments: DataFrame, feed_records: DataFrame) -> DataFrame:
 
 def replace_feed_rows(table: BucketedTable, feed_records: DataFrame) -> None:
     """Replace each delivered feed with the valid records of its latest fetch."""
-    latest = materialize(
-        feed_records.groupBy("url").agg(*exprs("max(fetched_at) AS fetched_at", "count(*) weight"))
-    )
-    snapshots = lookup_join(feed_records, latest, ["url", "fetched_at"], "semi", weights=latest)
+    latest = materialize(feed_records.groupBy("url").agg(*exprs("max(fetched_at) AS fetched_at")))
+    snapshots = lookup_join(feed_records, latest, latest.columns, "semi")
     checked = materialize(check_deliveries(snapshots))
     admission = admit(checked, ["url"], taken=without_feeds(table.read(), latest))
     record_rejects(table, admission.rejected)

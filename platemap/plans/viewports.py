@@ -13,7 +13,7 @@ from platemap.operators.containment import parse_areas, points_in_areas, totals_
 from platemap.operators.neighbours import collapse
 from platemap.operators.rings import grown_area
 from platemap.operators.skew import balanced_join, lookup_join
-from platemap.session import materialize, spread
+from platemap.session import materialize, parallelism, spread
 
 MARGIN_M = 50
 
@@ -30,17 +30,19 @@ class Requests:
         distinct = self._log.groupBy(*asked).agg(
             *exprs("min(viewport_id) AS request_id", "count(*) AS weight")
         )
-        self.areas = materialize(parse_areas(distinct, "view_extent"))
+        distinct = distinct.repartition(parallelism(viewports.sparkSession))
+        self._weights = materialize(parse_areas(distinct, "view_extent", keep_unusable=True))
+        self.areas = self._weights.where("polygons IS NOT NULL").drop("weight")
 
     def reply(self, answers: DataFrame) -> DataFrame:
         """Each usable viewport with its area and its request's one answer, or nulls."""
-        answered = self.areas.drop("weight").join(answers, "request_id", "left")
-        return lookup_join(self._log, answered, self._asked, weights=self.areas)
+        answered = self.areas.join(answers, "request_id", "left")
+        return lookup_join(self._log, answered, self._asked, weights=self._weights)
 
     def reply_with_all(self, answers: DataFrame) -> DataFrame:
         """All rows of ``answers``, once for each viewport that made their request."""
         requests = self.areas.select("request_id", *self._asked)
-        askers = lookup_join(self._log, requests, self._asked, weights=self.areas)
+        askers = lookup_join(self._log, requests, self._asked, weights=self._weights)
         askers = askers.select("viewport_id", "request_id")
         return balanced_join(askers, answers, ["request_id"]).drop("request_id")
 
@@ -90,8 +92,8 @@ def buffered_viewports(viewports: DataFrame, margin_m: float = MARGIN_M) -> Data
 def businesses_in_viewports(establishments: DataFrame, viewports: DataFrame) -> DataFrame:
     """Each usable viewport with each located business inside its polygons."""
     points = establishments.where(LOCATED).select("id", *POSITION)
-    pairs = points_in_areas(parse_areas(viewports, "view_extent"), ["viewport_id"], points)
-    return pairs.select("viewport_id", "id")
+    areas = parse_areas(spread(viewports), "view_extent")
+    return points_in_areas(areas, ["viewport_id"], points).select("viewport_id", "id")
 
 
 def viewport_box_counts(establishments: DataFrame, viewports: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from platemap.sources.warehouse import Warehouse, bucket_count
 JDBC_URL_SETTING = "spark.platemap.jdbc.url"
 JDBC_TABLE_SETTING = "spark.platemap.jdbc.table"
 
-_SMALL_FILES_PER_BUCKET = 8
+_SMALL_FILES_PER_BUCKET = 16
 _BATCH_ROWS = 100_000
 
 

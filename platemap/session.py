@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -90,7 +93,7 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work; leave a large one."""
+    """Give every core a share of a small scan or checkpoint before costly work on its rows."""
     tasks = parallelism(rows.sparkSession)
     return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
 
@@ -117,7 +120,8 @@ def _bytes_of(value: str, data_type: DataType) -> str:
         case StringType() | BinaryType():
             return f"8L + coalesce(octet_length({value}), 0)"
         case StructType(fields=fields):
-            return " + ".join(["16L", *(_bytes_of(f"{value}.{f.name}", f.dataType) for f in fields)])
+            parts = (_bytes_of(f"{value}.{field.name}", field.dataType) for field in fields)
+            return " + ".join(["16L", *parts])
         case ArrayType(elementType=element):
             return f"24L + coalesce(size({value}), 0) * ({_bytes_of(f'get({value}, 0)', element)})"
     return "8L"

@@ -26,7 +26,8 @@ ROWS_PER_FILE = 5_000_000
 SMALL_FILE_BYTES = 8 << 20
 
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
-_MIN_BUCKET_BYTES, _USUAL_BUCKET_BYTES = 2 << 20, 512 << 20
+_MIN_BUCKET_BYTES, _USUAL_BUCKET_BYTES = 8 << 20, 512 << 20
+_WRITERS_PER_BUCKET = 4
 
 
 class SchemaMismatchError(ValueError):
@@ -36,7 +37,7 @@ class SchemaMismatchError(ValueError):
 def bucket_count(rows: DataFrame) -> int:
     """How many buckets suit a table about as large as the scan ``rows``."""
     size = estimated_bytes(rows)
-    for_all_cores = min(size // _MIN_BUCKET_BYTES, 2 * parallelism(rows.sparkSession))
+    for_all_cores = min(size // _MIN_BUCKET_BYTES, parallelism(rows.sparkSession))
     return min(max(size // _USUAL_BUCKET_BYTES, for_all_cores, _MIN_BUCKETS), _MAX_BUCKETS)
 
 
@@ -47,7 +48,8 @@ class Warehouse:
         self.spark, self.schema = spark, schema
         place = f"LOCATION {string(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {place}")
-        self.location = dict(spark.sql(f"DESCRIBE SCHEMA {identifier(schema)}").collect())["Location"]
+        description = dict(spark.sql(f"DESCRIBE SCHEMA {identifier(schema)}").collect())
+        self.location = description["Location"]
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -133,7 +135,8 @@ class StagedChange:
             return
         spark, alter = self.table.spark, f"ALTER TABLE {self.table.qualified}"
         folders = {
-            f"PARTITION (part = {part})": string(f"{self.folder}/part={part}") for part in self.parts
+            f"PARTITION (part = {part})": string(f"{self.folder}/part={part}")
+            for part in self.parts
         }
         additions = " ".join(f"{spec} LOCATION {folder}" for spec, folder in folders.items())
         spark.sql(f"{alter} ADD IF NOT EXISTS {additions}")
@@ -203,17 +206,19 @@ class BucketedTable(PartitionedTable):
         return stored.select("part", "_metadata.file_path", "_metadata.file_size").distinct()
 
     def compact(self) -> None:
-        """Rewrite the buckets that consist of several small files."""
+        """Rewrite the buckets that consist of many small files."""
         fragmented = (
             self.files()
             .groupBy("part")
             .agg(*exprs("count(*) AS n_files", "avg(file_size) AS mean_size"))
-            .where(f"n_files > 1 AND mean_size < {SMALL_FILE_BYTES}")
+            .where(f"n_files > {_WRITERS_PER_BUCKET} AND mean_size < {SMALL_FILE_BYTES}")
         )
         buckets = sorted(row.part for row in fragmented.collect())
         if buckets:
             self.stage(self.read(buckets), buckets).commit()
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers small buckets into few files and splits a huge one over many tasks.
-        return rows.selectExpr(*self.columns, f"{self._bucket} AS part").hint("rebalance", "part")
+        # Rebalancing gathers small buckets into few files and splits a huge one over more tasks.
+        writer = f"pmod(hash({', '.join(self.columns)}), {_WRITERS_PER_BUCKET}) AS writer"
+        tagged = rows.selectExpr(*self.columns, f"{self._bucket} AS part", writer)
+        return tagged.hint("rebalance", "part", "writer").drop("writer")

@@ -23,7 +23,12 @@ _QUALITY = {
     "n_unplaced": "count_if(violation IS NULL AND longitude IS NULL)",
     "n_late": f"count_if(unix_micros(landed_at) - unix_micros(fetched_at) > {_DAY_MICROS})",
 }
-_RATING = {"record_id": "bigint", "id": "bigint", "ratingvalue": "smallint", "fetched_at": "timestamp"}
+_RATING = {
+    "record_id": "bigint",
+    "id": "bigint",
+    "ratingvalue": "smallint",
+    "fetched_at": "timestamp",
+}
 _ALERT = {"record_id": "bigint", "store_id": "bigint", **_RATING, "distance_m": "double"}
 _CHANGE = {
     "id": "bigint",
@@ -118,6 +123,6 @@ def _with_previous(versions: DataFrame) -> DataFrame:
         f"lag(rating) {in_day} AS previous",
         f"lag(rating) {in_day} IS NULL OR lead(rating) {in_day} IS NULL AS at_end",
     )
-    across_days = "lag(rating) OVER (PARTITION BY id ORDER BY fetched_at NULLS FIRST)"
-    ends = daily.where("at_end").withColumn("previous", *exprs(f"coalesce(previous, {across_days})"))
+    across_days = "coalesce(previous, lag(rating) OVER (PARTITION BY id ORDER BY fetched_at))"
+    ends = daily.where("at_end").withColumn("previous", *exprs(across_days))
     return daily.where("NOT at_end").unionByName(ends)

@@ -64,7 +64,8 @@ def _businesses() -> list[dict]:
     block_with_yard = [(round(5 + i * 5e-4, 4), round(45 + j * 5e-4, 4)) for i, j in lattice]
     described = [(*at, "Tavo Edge", RESTAURANT, 5) for at in ends_of_earth[::2] + market[:3]]
     described += [(*at, None, SANDWICH_SHOP, None) for at in ends_of_earth + market[:7]]
-    described += [(*at, "Inn", BAR, n % 4) for n, at in enumerate(market + street + block_with_yard)]
+    hotspots = market + street + block_with_yard
+    described += [(*at, "Inn", BAR, n % 4) for n, at in enumerate(hotspots)]
     described += [(*at, "Inn", BAR, 1) for at in 6 * ends_of_earth[:4]]
     described += [(5.002, 45.002, name, BAR, -1) for name in NAMES]
     described += [(x, y, "tavo lost", BAR, 0) for x, y in [(math.nan, 1), (1, math.nan), (200, 1)]]
@@ -84,6 +85,6 @@ def _records() -> list[dict]:
         record(9201, "8", 1, "-32768", businessname="x" * 181),
         record(9202, "8", 2, url="u" * 513, geocode=None),
         record(9203, "8", 3, scores={"hygiene": "5"}, landed_at=day(4)),
-        record(9204, "8", 4, scores={"hygiene": "5", "structural": ""}, landed_at=day(5, seconds=1)),
+        record(9204, "8", 4, scores={"hygiene": "5", "structural": ""}, landed_at=day(5, hours=1)),
     ]
     return rows + rows[:3]

@@ -55,8 +55,8 @@ def warehouse(spark):
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Lower every size limit, so that a few hundred rows take the paths built for billions."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 150)
-    monkeypatch.setattr(skew, "PAIRS_PER_SALT", 4000)
+    monkeypatch.setattr(skew, "HOT_ROWS", 150)
+    monkeypatch.setattr(skew, "HOT_PAIRS", 4000)
     monkeypatch.setattr(skew, "SIZING_STEP", 1)
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 60)
     monkeypatch.setattr(ranking, "ROWS_PER_SORT", 3)

@@ -75,6 +75,7 @@ def _typed(record):
             return None
         if not _on_globe(x, y):
             return None
-    scores = [_text(record, f"Scores/{t}") for t in ("Hygiene", "Structural", "ConfidenceInManagement")]
+    tags = ("Hygiene", "Structural", "ConfidenceInManagement")
+    scores = [_text(record, f"Scores/{tag}") for tag in tags]
     scores = [None if scores[1] is None else _integer(score, 15) for score in scores]
     return id, name, kind, _integer(_text(record, "RatingValue"), 15), y, x, *scores

@@ -14,7 +14,8 @@ def test_neighbour_estimates_lie_between_the_counts_for_900_and_1100_metres(spar
     located = establishments(spark, awkward_dir).where(LOCATED)
     estimates = catchments.approx_neighbour_counts(spark, awkward_dir)
     rows = located.join(estimates, "id", "full").toPandas()
-    positions, low = rows[["longitude", "latitude"]].to_numpy(), (rows["ratingvalue"] <= 3).to_numpy()
+    positions = rows[["longitude", "latitude"]].to_numpy()
+    low = (rows["ratingvalue"] <= 3).to_numpy()
     distances = brute_force.ground_distances(positions, positions)
     np.fill_diagonal(distances, np.inf)
     for name, counted in (("n_nearby", True), ("n_low", low)):
@@ -39,7 +40,8 @@ def test_the_map_sample_is_repeatable_and_stands_for_all(spark, medium_dir):
     assert set(sample["id"]) == set(reordered["id"])
 
     everyone = located.toPandas()
-    sizes = everyone.groupby([np.floor(everyone[c] * 100) for c in ("longitude", "latitude")]).size()
+    tile = [np.floor(everyone[axis] * 100) for axis in ("longitude", "latitude")]
+    sizes = everyone.groupby(tile).size()
     tiles = sample.groupby(["tile_x", "tile_y"])["weight"]
     assert tiles.size().tolist() == sizes.clip(upper=10).tolist()
     assert tiles.sum().tolist() == pytest.approx(sizes.tolist())

@@ -16,19 +16,20 @@ def test_components_follow_chains_across_ranges_and_keep_scopes_apart(spark, as_
     random = np.random.default_rng(5)
     order = random.permutation(200).tolist()
     graphs = [list(zip(order, order[1:])), random.integers(0, 200, (110, 2)).tolist()]
-    edges = [(scope, a, b, n) for scope, pairs in enumerate(graphs) for n, (a, b) in enumerate(pairs)]
-    expected = []
+    edges, expected = [], []
     for scope, pairs in enumerate(graphs):
+        edges += [(scope, a, b, locality) for locality, (a, b) in enumerate(pairs)]
         linked = np.zeros((200, 200), dtype=bool)
         linked[tuple(np.transpose(pairs))] = True
         labels = brute_force.smallest_connected(linked | linked.T).tolist()
         expected += [(scope, node, labels[node]) for node in np.unique(pairs).tolist()]
     columns = dict.fromkeys(["scope", "a", "b", "locality"], "bigint")
-    assert_same_rows(connected_components(frame(spark, columns, edges), ["scope"]).collect(), expected)
+    components = connected_components(frame(spark, columns, edges), ["scope"])
+    assert_same_rows(components.collect(), expected)
 
 
 def test_greedy_pick_along_a_chain_of_conflicts(spark, as_if_huge):
-    conflicts = [(node, node - back, node) for node in range(100) for back in (1, 2) if back <= node]
+    conflicts = [(node, node - back, node) for back in (1, 2) for node in range(back, 100)]
     columns = dict.fromkeys(["node", "rival", "locality"], "bigint")
     blocked = blocked_nodes(frame(spark, columns, conflicts)).collect()
     assert sorted(row.node for row in blocked) == [node for node in range(100) if node % 3]

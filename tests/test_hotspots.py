@@ -5,7 +5,7 @@ import pytest
 
 from platemap.functions.spaces import GROUND, PLANE, Reach
 from platemap.operators import outlines
-from platemap.operators.dbscan import dbscan
+from platemap.operators.dbscan import as_places, dbscan
 from platemap.plans import hotspots
 from platemap.queries import hotspots as jobs
 from platemap.session import materialize
@@ -15,7 +15,7 @@ from tests.building import POINTS, frame
 
 def clustered(spark, positions, reach, min_pts):
     rows = [(n, *at) for n, at in enumerate(np.asarray(positions, dtype=float).tolist())]
-    places = dbscan(frame(spark, POINTS, rows), reach, min_pts).collect()
+    places = dbscan(as_places(frame(spark, POINTS, rows)), reach, min_pts).collect()
     labels = {(row.longitude, row.latitude): (row.is_core, row.cluster_key) for row in places}
     return [labels[row[1:]] for row in rows]
 
@@ -38,7 +38,8 @@ def test_packed_blocks_are_linked_exactly(spark, as_if_huge, reach, measure):
     street = np.linspace(0, 0.002, 40)[:, None] + random.normal(0, 1e-5, (40, 2))
     just_apart, just_touching = street + (0.00295, 0), street - (0.00283, 0)
     town = random.uniform(-0.012, 0.012, (120, 2)) + (0, 0.0155)
-    positions = random.permutation(np.concatenate([street, just_apart, just_touching, town, town[:9]]))
+    positions = np.concatenate([street, just_apart, just_touching, town, town[:9]])
+    positions = random.permutation(positions)
     expected = brute_force.dbscan(measure(positions, positions) <= reach.distance, 5)
     assert clustered(spark, positions, reach, 5) == expected
 
@@ -52,7 +53,8 @@ def test_outline_is_the_union_of_the_small_delaunay_triangles(spark, as_if_huge)
     triangles = list(brute_force.alpha_triangles(positions, alpha))
     area = sum(abs(brute_force.signed_km2(triangle)) for triangle in triangles)
 
-    members = frame(spark, POINTS, [(1, *at) for at in positions.tolist()]).withColumnRenamed("id", "g")
+    members = frame(spark, POINTS, [(1, *at) for at in positions.tolist()])
+    members = members.withColumnRenamed("id", "g")
     edges = materialize(outlines.boundary_edges(members, alpha, ["g"]))
     assert outlines.outline_measures(edges, ["g"]).first().surface_km == pytest.approx(area)
 

@@ -23,7 +23,8 @@ def test_the_learned_scorecard(spark, medium_dir):
     locations = materialize(catchments.neighbourhood_features(spark, medium_dir))
     model, (scored, report) = learning.fit_site_scorecard(locations, 200)
     stored_model = Scorecard.from_table(model.to_table(spark))
-    reapplied = sites.store_site_scores(locations, 200, stored_model).selectExpr("id", "raw_score again")
+    reapplied = sites.store_site_scores(locations, 200, stored_model)
+    reapplied = reapplied.selectExpr("id", "raw_score AS again")
     rows = scored.join(reapplied, "id").join(locations.drop("is_chain"), "id").toPandas()
     assert (rows["raw_score"] == rows["again"]).all() and np.isfinite(rows["raw_score"]).all()
 

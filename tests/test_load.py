@@ -78,9 +78,10 @@ def test_a_load_repairs_a_half_switched_table_and_reports_once(spark, warehouse)
     assert table.read().count() == 8
     replace(staged, parts=staged.parts[::2]).commit()
 
-    load.load_feeds(pages, files, warehouse.schema, "shops", batch_size=1)
+    load.load_feeds(pages, files, warehouse.schema, "shops")
 
-    kept = [(2, 4, "A"), (3, 5, "A"), (7, 1, "A"), (8, 2, "B"), (4, 0, "broken"), (5, 0, "unlisted")]
+    kept = [(2, 4, "A"), (3, 5, "A"), (7, 1, "A"), (8, 2, "B")]
+    kept += [(4, 0, "broken"), (5, 0, "unlisted")]
     assert_same_rows(
         table.read().select("id", "ratingvalue", "url", "pt.x").collect(),
         [(id, rating, feed(home), None) for id, rating, home in kept] + [(9, None, None, 1.0)],
@@ -93,4 +94,10 @@ def test_a_load_repairs_a_half_switched_table_and_reports_once(spark, warehouse)
     assert (states[feed("missing")], states[feed("broken")]) == ("missing", "unreadable")
     audit = warehouse.read("shops_audit").where("seconds > 0").select("url", "n_rows")
     assert dict(audit.collect()) == {feed("A"): 3, feed("B"): 1, feed("emptied"): 0}
-    assert max(Counter(row.part for row in table.files().collect()).values()) == 1
+
+
+def test_a_load_in_small_batches_is_compacted(spark, warehouse):
+    files = [document(1, "A", 0, listing(*((id, 5) for id in range(12))))]
+    files = frame(spark, schemas.FEED_DOCUMENTS, files)
+    table = load.load_feeds(index_of(spark, "A"), files, warehouse.schema, batch_size=1)
+    assert (table.read().count(), table.files().count()) == (12, 1)

@@ -27,11 +27,13 @@ def plan_of(spark, small_dir, capsys):
 def test_joins_are_equi_joins_inside_the_jvm(plan_of, job):
     plan = plan_of(job)
     assert "Join" in plan
-    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
+    for bottleneck in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
+        assert bottleneck not in plan
 
 
 def test_site_scoring_shuffles_once_and_pushes_its_box_into_the_scan(plan_of):
     plan = plan_of(sites.hex_site_scores)
     assert plan.count("hashpartitioning") == 1 and "Join" not in plan
-    assert "GreaterThanOrEqual(longitude,-20.0)" in plan and "LessThanOrEqual(latitude,65.5)" in plan
+    assert "GreaterThanOrEqual(longitude,-20.0)" in plan
+    assert "LessThanOrEqual(latitude,65.5)" in plan
     assert "businessname" not in plan

@@ -49,7 +49,14 @@ def test_publishing_replaces_all_tables_or_none(spark, warehouse):
 
 @pytest.mark.parametrize(
     "prefix, found",
-    [("", [5, 4, 3, 2, 1]), (None, []), ("É_L", [1]), ("a\\", [2]), ("%'${x}", [3]), ("_\n_b", [4])],
+    [
+        ("", [5, 4, 3, 2, 1]),
+        (None, []),
+        ("É_L", [1]),
+        ("a\\", [2]),
+        ("%'${x}", [3]),
+        ("_\n_b", [4]),
+    ],
 )
 def test_only_percent_and_underscore_are_special_in_a_prefix(spark, prefix, found):
     names = [None, "éclair", "a\\b", "it's '${x}", "🍜\n\nb", ""]

@@ -54,6 +54,8 @@ def test_spaced_selection_equals_the_greedy_walk(spark):
         blocker = next((other for other in chosen if conflicts[cell, other]), None)
         chosen += [cell] if blocker is None else []
         expected.append((cell, blocker is None, blocker))
-    columns = {"cell_id": "bigint", **dict.fromkeys(["raw_score", "centre_lon", "centre_lat"], "double")}
-    cells = frame(spark, columns, zip(range(200), scores + random.normal(0, 1e-13, 200), *centres.T))
+    doubles = dict.fromkeys(["raw_score", "centre_lon", "centre_lat"], "double")
+    noisy_scores = scores + random.normal(0, 1e-13, 200)
+    rows = zip(range(200), noisy_scores, *centres.T)
+    cells = frame(spark, {"cell_id": "bigint", **doubles}, rows)
     assert_same_rows(site_choice.spaced_site_selection(cells).collect(), expected)
