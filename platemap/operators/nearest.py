@@ -5,18 +5,19 @@ them bounds how far the probe has to look, and the probe is joined on the grid t
 bound: metres in a crowded centre, hundreds of kilometres for a stray position.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from platemap.functions.spaces import Space
-from platemap.functions.sql import array, double, exprs, named, squared
+from platemap.functions.sql import array, double, exprs, named
 from platemap.operators.neighbours import as_other
 from platemap.operators.skew import balanced_join, lookup_join
 from platemap.session import materialize, spread
 
 _ZOOM_FACTOR = 3
-_FINEST_DEGREES = 1e-5
+_FINEST_DEGREES, _COARSEST_DEGREES = 1e-5, 405
 
 # No finer grid is used than the first whose cells all have at most this many targets beyond k.
 _SPARE_TARGETS = 32
@@ -34,10 +35,10 @@ def nearest_candidates(
 
     A target stands for ``weight`` of them. The pairs have the probe's columns, the target's as
     ``other_`` and ``straight``, their distance along the axes. A few farther targets come with
-    them: the caller applies the limit and ranks them by its own rule for ties.
+    them: the caller ranks them by its own rule for ties. The limit may be infinite.
     """
     slack = _SLACK_DEGREES * space.units_per_degree
-    distances = [limit + 2 * slack]
+    distances = [min(limit + 2 * slack, _COARSEST_DEGREES * space.units_per_degree)]
     while distances[-1] / _ZOOM_FACTOR > _FINEST_DEGREES * space.units_per_degree:
         distances.append(distances[-1] / _ZOOM_FACTOR)
     grids = {space.cell_side(distance): distance for distance in reversed(distances)}
@@ -52,10 +53,11 @@ def nearest_candidates(
     finest_fit = " ".join(
         f"WHEN bound <= {space.straight(double(grids[side]))} THEN {double(side)}" for side in sides
     )
+    farthest = space.straight(double(limit)) if math.isfinite(limit) else double(limit)
     bounded = materialize(
-        _with_enough(probes, pyramid, space, sides).selectExpr(
+        _with_enough(probes, pyramid, space, k, sides).selectExpr(
             *probes.columns,
-            f"least(enough, {space.straight(double(limit))}) + {double(slack)} AS bound",
+            f"least(enough + {double(slack)}, {farthest}) AS bound",
             f"CASE {finest_fit} ELSE {double(sides[-1])} END AS side",
         )
     )
@@ -64,29 +66,32 @@ def nearest_candidates(
     gap_squared = space.length_squared("other_{axis} - {axis}")
     return (
         balanced_join(visits, members, _CELL)
-        .where(f"{gap_squared} <= {squared('bound')}")
-        .selectExpr("* EXCEPT (cell, side, bound)", f"sqrt({gap_squared}) AS straight")
+        .selectExpr("*", f"sqrt({gap_squared}) AS straight")
+        .where("straight <= bound")
+        .drop(*_CELL, "bound")
     )
 
 
 def _pyramid(targets: DataFrame, space: Space, sides: Iterable[float]) -> DataFrame:
-    """The number, weight and bounds of the targets in each cell of each grid."""
-    extent = [f"min({axis}) AS low_{axis}" for axis in space.axes()]
-    extent += [f"max({axis}) AS high_{axis}" for axis in space.axes()]
-    cells = _on_grids(targets, space, sides).groupBy(*_CELL)
-    return cells.agg(*exprs("count(*) AS n_targets", "sum(weight) AS held", *extent))
+    """The targets' number, weight and bounds in each cell of each grid, and the heaviest one."""
+    summary = ["count(*) AS n_targets", "sum(weight) AS held", "max(weight) AS top_weight"]
+    for axis in space.axes():
+        summary += [f"min({axis}) AS low_{axis}", f"max({axis}) AS high_{axis}"]
+        summary += [f"max_by({axis}, weight) AS top_{axis}"]
+    return _on_grids(targets, space, sides).groupBy(*_CELL).agg(*exprs(*summary))
 
 
 def _with_enough(
-    probes: DataFrame, pyramid: DataFrame, space: Space, sides: Sequence[float]
+    probes: DataFrame, pyramid: DataFrame, space: Space, k: int, sides: Sequence[float]
 ) -> DataFrame:
-    """Add ``enough``: a distance within which the probe has all the targets it needs, or null."""
+    """Add ``enough``: a distance within which the probe has ``k`` targets, or null."""
     in_use = pyramid.where(f"side >= {double(sides[0])}")
     farthest = space.length_squared("greatest({axis} - low_{axis}, high_{axis} - {axis})")
+    to_heaviest = space.length_squared("{axis} - top_{axis}")
     return (
         lookup_join(_on_grids(spread(probes), space, sides), in_use, _CELL, "left")
         .groupBy(*probes.columns)
-        .agg(*exprs(f"sqrt(min({farthest})) AS enough"))
+        .agg(*exprs(f"sqrt(min(IF(top_weight >= {k}, {to_heaviest}, {farthest}))) AS enough"))
     )
 
 

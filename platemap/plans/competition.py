@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, POSITION, in_chain
 from platemap.functions.features import SANDWICH_SHOP, of_type
-from platemap.functions.geodesy import EARTH_RADIUS_M
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, Reach
-from platemap.functions.sql import double, exprs
+from platemap.functions.sql import exprs
 from platemap.operators.dbscan import as_places, dbscan
 from platemap.operators.nearest import nearest_candidates
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
@@ -23,7 +22,7 @@ def nearest_chain_store(establishments: DataFrame, chain: str = DEFAULT_CHAIN) -
     """Every other located business with the chain's nearest store, however far away."""
     others = _others(establishments, chain).select("id", *POSITION)
     places = collapse(others)
-    nearest = _nearest(places, chain_stores(establishments, chain), 1, math.pi * EARTH_RADIUS_M)
+    nearest = _nearest(places, chain_stores(establishments, chain), 1, math.inf)
     matched = lookup_join(others, nearest, POSITION, "left", weights=places)
     return matched.selectExpr("id", "other_id AS store_id", "distance_m")
 
@@ -113,10 +112,10 @@ def _nearest(places: DataFrame, targets: DataFrame, k: int, radius: float) -> Da
 
     # Of the targets on one position, only the k smallest ids can ever be chosen.
     eligible = first_k(targets.selectExpr("id", *POSITION, "ratingvalue", "1 AS weight"), "id")
-    candidates = nearest_candidates(
-        places.select(*POSITION), materialize(eligible.drop("place")), GROUND, k, radius
-    ).selectExpr(
-        *POSITION, "other_id", "other_ratingvalue AS ratingvalue", f"{PAIR_DISTANCE_M} distance_m"
+    eligible = materialize(eligible.drop("place"))
+    candidates = (
+        nearest_candidates(places.select(*POSITION), eligible, GROUND, k, radius)
+        .withColumnRenamed("other_ratingvalue", "ratingvalue")
+        .selectExpr(*POSITION, "other_id", "ratingvalue", f"{PAIR_DISTANCE_M} AS distance_m")
     )
-    within = candidates.where(f"distance_m <= {double(radius)}")
-    return first_k(within, "floor(distance_m * 1000 + 0.5D), other_id")
+    return first_k(candidates, "floor(distance_m * 1000 + 0.5D), other_id")

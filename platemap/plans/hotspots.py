@@ -10,7 +10,7 @@ from platemap.functions.features import one_if
 from platemap.functions.geodesy import METRES_PER_DEGREE
 from platemap.functions.shapes import BOUNDS
 from platemap.functions.spaces import GROUND, PLANE, Reach
-from platemap.functions.sql import double, exprs, named, sums
+from platemap.functions.sql import exprs, named, sums
 from platemap.operators import outlines
 from platemap.operators.containment import Area, points_in_areas
 from platemap.operators.dbscan import as_places, dbscan
@@ -201,7 +201,6 @@ def core_distances(
     outwards = "OVER (PARTITION BY longitude, latitude ORDER BY straight)"
     distances = (
         nearest_candidates(places.select(*POSITION), places, PLANE, min_pts, limit)
-        .where(f"straight <= {double(limit)}")
         .selectExpr(*POSITION, "straight", "other_weight", f"row_number() {outwards} AS place")
         .where(f"place <= {min_pts}")
         .selectExpr("*", f"sum(other_weight) {outwards} AS reached")

@@ -93,7 +93,7 @@ def low_rating_risk(establishments: DataFrame, radius: float = 250) -> Learned:
         "witnesses": one_if("subset = 'train'"),
         "excess": "IF(subset = 'train', int(is_low) - type_share, 0D)",
     }
-    inputs = ["ln(type_share / (1 - type_share))", f"excess / (witnesses + {_PRIOR_RATINGS})"]
+    inputs = f"array(ln(type_share / (1 - type_share)), excess / (witnesses + {_PRIOR_RATINGS}))"
     kept = ["id", "subset", "is_low", "type_share"]
     examples = materialize(surroundings(typed, kept, typed, Reach(GROUND, radius), tallies))
 
@@ -139,11 +139,11 @@ def catchment_segments(profiles: DataFrame, segments: int = 4) -> Learned:
     return Learned(rows, summary.drop("kind"))
 
 
-def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(array(inputs))))
+def _with_vector(rows: DataFrame, inputs: str) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.expr(inputs)))
 
 
-def _labelled(rows: DataFrame, inputs: Sequence[str], label: str, weight: str = "1D") -> DataFrame:
+def _labelled(rows: DataFrame, inputs: str, label: str, weight: str = "1D") -> DataFrame:
     vectors = _with_vector(rows, inputs)
     return vectors.selectExpr("features", f"double({label}) AS label", f"{weight} AS weight")
 
@@ -156,7 +156,7 @@ def _fit_scorecard(training: DataFrame) -> Scorecard:
     if not (summary.stores and summary.others):
         return Scorecard([])
     knots = {name: sorted(set(summary[name] or [0.0])) for name in FEATURES}
-    inputs = [basis for name in FEATURES for basis in _basis(name, knots[name])]
+    inputs = " || ".join(_basis(name, knots[name]) for name in FEATURES)
     balance = f"IF(is_chain, {double(summary.others / summary.stores)}, 1D)"
     regression = GeneralizedLinearRegression(regParam=_RIDGE, weightCol="weight")
     fitted = regression.fit(_labelled(training, inputs, "is_chain", balance))
@@ -182,12 +182,11 @@ def _ranking_quality(held_out: DataFrame) -> DataFrame:
     return held_out.selectExpr(*sizes, *named(areas))
 
 
-def _basis(feature: str, knots: Sequence[float]) -> Iterator[str]:
-    """A flag for null, then a ramp from 0 to 1 between each two knots."""
-    yield f"double({feature} IS NULL)"
-    for low, high in itertools.pairwise(knots):
-        above = f"(coalesce({feature}, {double(low)}) - {double(low)})"
-        yield f"least(greatest({above} * {double(1 / (high - low))}, 0D), 1D)"
+def _basis(feature: str, knots: Sequence[float]) -> str:
+    """An array of a flag for null, then a ramp from 0 to 1 between each two knots."""
+    lows, highs = (array(map(double, ends)) for ends in (knots[:-1], knots[1:]))
+    ramp = f"least(greatest(({feature} - double(low)) / (double(high) - low), 0D), 1D)"
+    return f"array(double({feature} IS NULL)) || zip_with({lows}, {highs}, (low, high) -> {ramp})"
 
 
 def _pieces(knots: Sequence[float], weights: Iterator[float], level: float) -> Iterator[tuple]:
@@ -204,10 +203,10 @@ def _pieces(knots: Sequence[float], weights: Iterator[float], level: float) -> I
 
 def _k_means(mixes: DataFrame, stores: DataFrame, k: int) -> DataFrame:
     """The stores with their cluster as ``kind``. A run that leaves a cluster empty is repeated."""
-    vectors = _with_vector(mixes, _SHARES)
+    vectors = _with_vector(mixes, array(_SHARES))
     for seed in range(_KMEANS_ATTEMPTS):
         k_means = KMeans(k=k, seed=seed, tol=1e-3, maxIter=200, initSteps=2 + seed)
         model = k_means.setWeightCol("weight").setPredictionCol("kind").fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model.transform(_with_vector(stores, _SHARES)).drop("features")
+            return model.transform(_with_vector(stores, array(_SHARES))).drop("features")
     raise RuntimeError(f"k-means found no {k} non-empty segments in {_KMEANS_ATTEMPTS} attempts")

@@ -145,9 +145,8 @@ def scorecard_terms(grid: SiteGrid, model: Scorecard) -> DataFrame:
     return (
         grid.busy_cells()
         .selectExpr("*", *named(model.pieces()))
-        .selectExpr("cell_id", f"{terms} AS terms")
-        .selectExpr("*", "aggregate(terms.term, 0D, (total, term) -> total + term) AS raw_score")
-        .selectExpr("cell_id", "inline(terms)", "raw_score")
+        .selectExpr("*", f"{model.raw_score()} AS raw_score")
+        .selectExpr("cell_id", f"inline({terms})", "raw_score")
     )
 
 

@@ -17,6 +17,7 @@ from platemap.schemas import Columns, ddl
 from platemap.session import (
     concurrently,
     estimated_bytes,
+    make_folder,
     materialize_for_join,
     new_folder,
     parallelism,
@@ -71,10 +72,12 @@ class Warehouse:
     def register(self, name: str, columns: Columns, location: str, clauses: str = "") -> None:
         """Create an external table unless it exists; refuse one that has other columns."""
         table = self.qualified(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet"
-            f" LOCATION {string(location)} {clauses}"
-        )
+        if not self.spark.catalog.tableExists(table):
+            make_folder(self.spark, location)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({ddl(columns)}) USING parquet"
+                f" LOCATION {string(location)} {clauses}"
+            )
         found = dict(self.read(name).dtypes)
         if found != dict(columns):
             raise SchemaMismatchError(f"{table} has ({ddl(found)}), not ({ddl(columns)})")

@@ -73,7 +73,7 @@ def test_neighbour_totals_are_exact_in_crowded_cells(spark, as_if_huge, band):
 @pytest.mark.parametrize(
     "space, measure, k, limit",
     [
-        (GROUND, brute_force.ground_distances, 1, math.pi * brute_force.EARTH_RADIUS_M),
+        (GROUND, brute_force.ground_distances, 1, math.inf),
         (PLANE, brute_force.flat_distances, 7, 0.01),
     ],
 )
