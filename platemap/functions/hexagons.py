@@ -43,6 +43,11 @@ class HexGrid:
         width = f"({_SQRT3} * {radius} / cos(radians(({ymin} + {ymax}) / 2)))"
         return HexGrid(mercator_x(xmin), mercator_y(ymin), width)
 
+    def reaching(self, xmax: str) -> "NumberedGrid":
+        """This grid, with as many columns as it takes to reach the longitude ``xmax``."""
+        across = f"ceil(({mercator_x(xmax)} - {self.x0}) / {self.width})"
+        return NumberedGrid(self.x0, self.y0, self.width, across)
+
     def widths_east(self) -> str:
         """How many cell widths a position lies east of the origin."""
         return f"({mercator_x()} - {self.x0}) / {self.width}"
@@ -80,22 +85,28 @@ class HexGrid:
 
 
 @dataclass(frozen=True)
-class FittedGrid(HexGrid):
-    """A grid stretched so that exactly ``across`` cell widths lead from ``x0`` to ``x1``."""
+class NumberedGrid(HexGrid):
+    """A grid that is ``across`` cell widths wide, so that its cells can be numbered."""
 
-    x1: str
     across: str
 
+    def cell_id(self) -> str:
+        """The cell's number, counted from 1 row by row."""
+        return f"cell_row * ({self.across} + 1) + cell_col + 1"
+
+
+@dataclass(frozen=True)
+class FittedGrid(NumberedGrid):
+    """A grid stretched so that its cell widths lead exactly from ``x0`` to ``x1``."""
+
+    x1: str
+
     @staticmethod
     def spanning(x0: str, x1: str, y0: str, across: str) -> "FittedGrid":
         """The grid over an extent; one without width gets cells of one metre."""
-        return FittedGrid(x0, y0, f"IF({x1} > {x0}, ({x1} - {x0}) / {across}, 1D)", x1, across)
+        return FittedGrid(x0, y0, f"IF({x1} > {x0}, ({x1} - {x0}) / {across}, 1D)", across, x1)
 
     def widths_east(self) -> str:
         """As in any grid, but exact at the eastern end, which lies on a cell border."""
         at_east_end = f"{mercator_x()} = {self.x1} AND {self.x1} > {self.x0}"
         return f"IF({at_east_end}, double({self.across}), {super().widths_east()})"
-
-    def cell_id(self) -> str:
-        """The cell's number, counted from 1 row by row."""
-        return f"cell_row * ({self.across} + 1) + cell_col + 1"

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from platemap.functions import shapes
 from platemap.functions.businesses import POSITION
 from platemap.functions.shapes import BOUNDS
-from platemap.functions.sql import double, named, string, sums
+from platemap.functions.sql import array, double, named, string, sums
 from platemap.operators.skew import balanced_join
-from platemap.session import spread
+from platemap.tasks import spread
 
 # Cell sides in degrees. Powers of two keep the cell borders exact.
 _FINE_SIDE, _COARSE_SIDE = double(2**-6), double(2**-1)
@@ -51,11 +51,9 @@ class Area:
         )
         if parsed.edges is None:
             raise ValueError(f"not a usable POLYGON or MULTIPOLYGON: {wkt!r}")
-        edges = ", ".join(
-            f"struct({', '.join(named({end: double(at) for end, at in edge.asDict().items()}))})"
-            for edge in parsed.edges
-        )
-        return cls(*(double(parsed[end]) for end in BOUNDS), f"array({edges})", str(parsed.is_box))
+        ends = ({end: double(at) for end, at in edge.asDict().items()} for edge in parsed.edges)
+        edges = array(f"struct({', '.join(named(edge))})" for edge in ends)
+        return cls(*(double(parsed[name]) for name in BOUNDS), edges, str(parsed.is_box))
 
     def box_holds(self) -> str:
         """Whether the position lies within the bounds, edges included."""
@@ -117,7 +115,8 @@ def _inside(bounds_only: bool) -> str:
 
 
 def _on_grids(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", f"explode(array({_FINE_SIDE}, {_COARSE_SIDE})) side").selectExpr(
+    both = points.selectExpr("*", f"explode(array({_FINE_SIDE}, {_COARSE_SIDE})) AS side")
+    return both.selectExpr(
         "*", "floor(longitude / side) AS grid_x", "floor(latitude / side) AS grid_y"
     )
 

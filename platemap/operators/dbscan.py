@@ -13,9 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize, materialize_counted
 from platemap.functions.businesses import POSITION
 from platemap.functions.spaces import Reach
-from platemap.functions.sql import array, double, exprs, named, squared
+from platemap.functions.sql import array, double, exprs, squared
 from platemap.operators.graphs import connected_components
 from platemap.operators.neighbours import (
     MAX_SPLITS,
@@ -26,7 +27,7 @@ from platemap.operators.neighbours import (
     pairs_within,
 )
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize, materialize_counted, tasks_for
+from platemap.tasks import tasks_for
 
 PACKED_POSITIONS = 64
 
@@ -49,24 +50,21 @@ def dbscan(
     """
     tasks = tasks_for(places.sparkSession, places.count())
     loose, packed = _set_packed_apart(places, reach, min_pts, scope)
-    may_crowd = packed is not None
 
     def neighbours(probes: DataFrame, targets: DataFrame) -> DataFrame:
         probes = in_own_cell(probes, reach, scope).repartition(tasks, "cell")
-        return pairs_in_place(probes, targets, reach, scope, may_crowd)
+        return pairs_in_place(probes, targets, reach, scope, may_crowd=packed is not None)
 
+    # A core place's node is that of its block. Any other place is a node of its own.
     same_block = ", ".join(["cell", *scope, _block(reach)])
+    node = f"IF(is_core, min(IF(is_core, id, NULL)) OVER (PARTITION BY {same_block}), id)"
     roles = (
         neighbours(loose, places)
         .groupBy("cell", *places.columns)
         .agg(*exprs(f"sum(other_weight) >= {min_pts} AS is_core"))
-        .selectExpr(
-            "* EXCEPT (cell)",
-            f"IF(is_core, min(IF(is_core, id, NULL)) OVER (PARTITION BY {same_block}), id) AS node",
-            "false AS packed",
-        )
+        .selectExpr("* EXCEPT (cell)", f"{node} AS node", "false AS packed")
     )
-    if may_crowd:
+    if packed is not None:
         roles = roles.unionByName(packed.selectExpr("*", "true AS is_core", "true AS packed"))
     roles = materialize(roles)
 
@@ -77,24 +75,27 @@ def dbscan(
         .agg(*exprs(f"min({reach.locality()}) AS locality"))
     )
     edges = contacts.where("is_core").drop("cell", "is_core")
-    if may_crowd:
+    if packed is not None:
         edges = edges.unionByName(_packed_edges(packed, reach, scope))
     components = connected_components(edges, scope)
+    return materialize(_labelled(roles, contacts.where("NOT is_core"), components, scope))
+
 
+def _labelled(
+    roles: DataFrame, border_contacts: DataFrame, components: DataFrame, scope: Sequence[str]
+) -> DataFrame:
+    """The places with their cluster key. A core node without edges is a cluster by itself."""
     borders = (
-        contacts.where("NOT is_core")
-        .join(components.withColumnRenamed("node", "b"), [*scope, "b"], "left")
+        border_contacts.join(components.withColumnRenamed("node", "b"), [*scope, "b"], "left")
         .groupBy(*scope, *exprs("a AS node"))
         .agg(*exprs("min(coalesce(component, b)) AS component"))
     )
-    return materialize(
-        roles.join(components.unionByName(borders), [*scope, "node"], "left").selectExpr(
-            *scope,
-            *POSITION,
-            "weight",
-            "is_core",
-            "coalesce(component, IF(is_core, node, NULL)) AS cluster_key",
-        )
+    return lookup_join(roles, components.unionByName(borders), [*scope, "node"], "left").selectExpr(
+        *scope,
+        *POSITION,
+        "weight",
+        "is_core",
+        "coalesce(component, IF(is_core, node, NULL)) AS cluster_key",
     )
 
 
@@ -129,7 +130,6 @@ def _packed_edges(packed: DataFrame, reach: Reach, scope: Sequence[str]) -> Data
     Two boxes are linked if their sample positions are neighbours, and dismissed if their bounds
     are out of reach. The remaining pairs are split and tried again, down to single positions.
     """
-    axes = list(reach.space.axes())
     pair = [*scope, "node", "other_node"]
     samples = packed.where("id = node").selectExpr(*scope, *POSITION, "node", "0L AS parent")
     three_steps = replace(reach, distance=3 * reach.distance, own_distance=None)
@@ -138,26 +138,15 @@ def _packed_edges(packed: DataFrame, reach: Reach, scope: Sequence[str]) -> Data
         .where("node < other_node")
         .selectExpr(*pair, "parent", "other_parent", f"{reach.locality()} AS locality")
     )
-    summary = [
-        item
-        for axis in axes
-        for item in (
-            f"min({axis}) AS low_{axis}",
-            f"max({axis}) AS high_{axis}",
-            f"min_by({axis}, id) AS {axis}",
-        )
-    ]
     gap_squared = reach.space.length_squared(
         "greatest(low_{axis} - other_high_{axis}, other_low_{axis} - high_{axis}, 0D)"
     )
-    members = packed.selectExpr("*", *named(reach.space.axes()))
     edges = [undecided.select(*pair, "locality").limit(0)]
     parent = "0L"
     for box in [*(f"xxhash64({_block(reach, splits)})" for splits in range(1, MAX_SPLITS)), "id"]:
         if not count:
             break
-        boxes = members.groupBy(*scope, "node", *exprs(f"{parent} AS parent", f"{box} AS box"))
-        boxes = boxes.agg(*exprs(*summary))
+        boxes = _boxes(packed, reach, scope, parent, box)
         near = materialize(
             undecided.join(boxes, [*scope, "node", "parent"])
             .join(as_other(boxes, *scope), [*scope, "other_node", "other_parent"])
@@ -172,3 +161,15 @@ def _packed_edges(packed: DataFrame, reach: Reach, scope: Sequence[str]) -> Data
         )
         parent = box
     return reduce(DataFrame.union, edges).toDF(*scope, "a", "b", "locality")
+
+
+def _boxes(
+    packed: DataFrame, reach: Reach, scope: Sequence[str], parent: str, box: str
+) -> DataFrame:
+    """The bounds and one sample position of each ``box`` within its ``parent``."""
+    summary = []
+    for axis, value in reach.space.axes().items():
+        summary += [f"min({value}) AS low_{axis}", f"max({value}) AS high_{axis}"]
+        summary += [f"min_by({value}, id) AS {axis}"]
+    keys = exprs(*scope, "node", f"{parent} AS parent", f"{box} AS box")
+    return packed.groupBy(*keys).agg(*exprs(*summary))

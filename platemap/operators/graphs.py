@@ -13,9 +13,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize, materialize_counted
 from platemap.functions.sql import exprs
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize, materialize_counted
 
 EDGES_PER_TASK = 500_000
 

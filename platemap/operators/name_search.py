@@ -7,10 +7,11 @@ fragments of the lengths in use, and the whole prefix is tested on the pairs tha
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.sql import array, string
 from platemap.functions.text import has_wildcard, prefix_regex
 from platemap.operators.skew import balanced_join
-from platemap.session import materialize, spread
+from platemap.tasks import spread
 
 _LONGEST_BEGINNING = 12
 _LONGEST_FRAGMENT = 3

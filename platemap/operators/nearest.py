@@ -10,11 +10,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.spaces import Space
 from platemap.functions.sql import array, double, exprs, named
 from platemap.operators.neighbours import as_other
 from platemap.operators.skew import balanced_join, lookup_join
-from platemap.session import materialize, spread
+from platemap.tasks import spread
 
 _ZOOM_FACTOR = 3
 _FINEST_DEGREES, _COARSEST_DEGREES = 1e-5, 405

@@ -9,12 +9,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import POSITION
 from platemap.functions.features import totals
 from platemap.functions.spaces import Reach
 from platemap.functions.sql import double, exprs, named, sums
 from platemap.operators.skew import hot_keys, salted_join
-from platemap.session import materialize
 
 # A crowded cell is cut into this many parts per axis, at most this many times over.
 SPLIT_FACTOR = 4

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import POSITION
 from platemap.functions.geodesy import edge_area_km2
 from platemap.functions.spaces import PLANE, Reach
@@ -20,7 +21,7 @@ from platemap.functions.sql import double, exprs, squared
 from platemap.operators.neighbours import in_own_cell, pairs_in_place
 from platemap.operators.rings import outline_wkt
 from platemap.operators.skew import balanced_join
-from platemap.session import materialize, parallelism, spread, tasks_for
+from platemap.tasks import parallelism, spread, tasks_for
 
 # If a grid cell is crowded, neighbours come in waves. The first leaves no cell crowded, and each
 # later one is this many times larger, by when few positions still have a gap.

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize, materialize_counted
 from platemap.functions.sql import exprs
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize, materialize_counted
 
 # Up to this many rows, sorting in one task is cheaper than ranking range by range.
 ROWS_PER_SORT = 20_000

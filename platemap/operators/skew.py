@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from platemap.checkpoints import materialize_for_join
 from platemap.functions.sql import sums
 from platemap.schemas import ddl
-from platemap.session import broadcast_limit, estimated_bytes, materialize_for_join, parallelism
+from platemap.session import broadcast_limit, estimated_bytes
+from platemap.tasks import parallelism
 
 # A key is hot beyond so many rows or pairs, and gets so many salts for each multiple of that.
 HOT_ROWS = 10_000

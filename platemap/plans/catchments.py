@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions import features, shapes
 from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, LOW_RATED, POSITION, in_chain
 from platemap.functions.features import TALLIES, one_if
@@ -15,7 +16,7 @@ from platemap.functions.text import name_key
 from platemap.operators.containment import Area, parse_areas, points_in_areas
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
 from platemap.operators.skew import lookup_join
-from platemap.session import concurrently, materialize, spread
+from platemap.tasks import concurrently, spread
 
 CATCHMENT_RADIUS_M = 200
 
@@ -70,21 +71,21 @@ def catchment_profile(
     viewport: str,
     radius: float = CATCHMENT_RADIUS_M,
     chain: str = DEFAULT_CHAIN,
-    band: float | None = BAND_DEGREES,
+    true_to_ground: bool = False,
 ) -> DataFrame:
     """The features and the circle of each store in a WKT viewport that has a neighbour.
 
-    The band clips large radii; pass ``band=None`` for the full circle.
+    By default the band clips large radii, and the circle is drawn in Web Mercator metres. With
+    ``true_to_ground`` both the catchment and its shape are the full circle on the ground.
     """
     area = Area.from_wkt(establishments.sparkSession, viewport)
     stores = chain_stores(establishments, chain).where(area.holds())
-    reach = Reach(GROUND, radius, band=band)
+    reach = Reach(GROUND, radius, band=None if true_to_ground else BAND_DEGREES)
+    shape = shapes.ring_wkt(circle(double(radius), true_to_ground))
     return (
         surroundings(stores, ["id", *POSITION], establishments.where(LOCATED), reach)
         .where("total_cnt > 0")
-        .selectExpr(
-            "id", *named(features.profile()), f"{shapes.ring_wkt(circle(double(radius)))} AS shape"
-        )
+        .selectExpr("id", *named(features.profile()), f"{shape} AS shape")
     )
 
 

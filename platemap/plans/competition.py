@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, POSITION, in_chain
 from platemap.functions.features import SANDWICH_SHOP, of_type
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, Reach
@@ -13,7 +14,6 @@ from platemap.operators.nearest import nearest_candidates
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
 from platemap.operators.skew import balanced_join, lookup_join
 from platemap.plans.catchments import CATCHMENT_RADIUS_M, chain_stores
-from platemap.session import materialize
 
 _SECOND = ("second_longitude", "second_latitude")
 

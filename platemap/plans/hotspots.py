@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize, materialize_counted
 from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, LOW_RATED, POSITION, in_chain
 from platemap.functions.features import one_if
 from platemap.functions.geodesy import METRES_PER_DEGREE
@@ -19,7 +20,7 @@ from platemap.operators.neighbours import collapse
 from platemap.operators.ranking import equal_count_class, with_rank
 from platemap.operators.skew import lookup_join
 from platemap.plans.viewports import MARGIN_M, Requests, widened_bounds
-from platemap.session import concurrently, materialize, materialize_counted
+from platemap.tasks import concurrently
 
 DENSITY_CLASSES = 5
 

@@ -13,6 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platemap.checkpoints import materialize, materialize_counted
 from platemap.functions.businesses import LOCATED, LOW_RATED, POSITION
 from platemap.functions.features import FEATURES, TYPE_COUNTS, one_if
 from platemap.functions.scorecard import Scorecard, Segment
@@ -21,7 +22,7 @@ from platemap.functions.sql import array, double, exprs, named, squared
 from platemap.operators.skew import lookup_join
 from platemap.plans.catchments import surroundings
 from platemap.plans.sites import catchment_inputs, with_scores
-from platemap.session import concurrently, materialize, materialize_counted
+from platemap.tasks import concurrently
 
 # Every fifth id is kept out of fitting, to measure quality on. All rows are scored.
 HELD_OUT = "id % 5 = 0"
@@ -93,13 +94,13 @@ def low_rating_risk(establishments: DataFrame, radius: float = 250) -> Learned:
         "witnesses": one_if("subset = 'train'"),
         "excess": "IF(subset = 'train', int(is_low) - type_share, 0D)",
     }
-    inputs = f"array(ln(type_share / (1 - type_share)), excess / (witnesses + {_PRIOR_RATINGS}))"
+    inputs = ["ln(type_share / (1 - type_share))", f"excess / (witnesses + {_PRIOR_RATINGS})"]
     kept = ["id", "subset", "is_low", "type_share"]
     examples = materialize(surroundings(typed, kept, typed, Reach(GROUND, radius), tallies))
 
     risk = "type_share"
     if 0 < low < rated:
-        training = _labelled(examples.where("subset = 'train'"), inputs, "is_low")
+        training = _labelled(examples.where("subset = 'train'"), array(inputs), "is_low")
         fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training)
         terms = (f"{double(weight)} * {x}" for weight, x in zip(fitted.coefficients, inputs))
         risk = f"1 / (1 + exp(-({double(fitted.intercept)} + {' + '.join(terms)})))"

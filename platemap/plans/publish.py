@@ -8,8 +8,8 @@ from platemap.plans.hotspots import hygiene_hotspots
 from platemap.plans.load import load_feeds
 from platemap.plans.sites import SITE_RADIUS_M, hex_site_scores
 from platemap.plans.upkeep import DEFAULT_TABLE
-from platemap.session import concurrently
 from platemap.sources.warehouse import BucketedTable
+from platemap.tasks import concurrently
 
 
 def publish_layers(table: BucketedTable, model: Scorecard, viewport: str, radius: int) -> None:

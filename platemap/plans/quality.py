@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize_counted
 from platemap.functions.businesses import AWAITING_POINT, LOCATED, LOW_RATED, POSITION
 from platemap.functions.geodesy import ground_distance, in_range
 from platemap.functions.sql import array, double, exprs, string
 from platemap.operators.ranking import exact_medians
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize_counted
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

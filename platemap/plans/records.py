@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import POINT
 from platemap.functions.geodesy import in_range
 from platemap.functions.sql import exprs, named
 from platemap.functions.text import lenient_double, lenient_integer
-from platemap.session import materialize
 
 MAX_TEXT_LENGTH = 180
 MAX_URL_LENGTH = 512

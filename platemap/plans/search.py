@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import LOCATED
 from platemap.functions.shapes import point_wkt
 from platemap.functions.sql import double, exprs, string, sums
 from platemap.functions.text import name_key, starts_like, title_case
 from platemap.operators.name_search import match_names, search_pattern
 from platemap.operators.skew import lookup_join
-from platemap.session import materialize
 from platemap.sources.exports import write_layer
 
 SEARCH_RESULT = (

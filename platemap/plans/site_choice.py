@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import POSITION
 from platemap.functions.hexagons import CELL
 from platemap.functions.spaces import GROUND, Reach
 from platemap.functions.sql import exprs
 from platemap.operators.graphs import blocked_nodes, connected_components
 from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
-from platemap.session import materialize
 
 # Best score first, then smallest id. Rounding keeps float noise from deciding a tie.
 _PRECEDENCE = "struct(-round(raw_score, 9) AS shortfall, cell_id) AS precedence"

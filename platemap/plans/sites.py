@@ -10,7 +10,14 @@ from platemap.functions import features, shapes
 from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, LOW_RATED, POSITION, in_chain
 from platemap.functions.features import COUNTS, FEATURES, MEAN_BAR_RATING, TALLIES
 from platemap.functions.geodesy import ground_distance, mercator_x, mercator_y, projectable
-from platemap.functions.hexagons import CELL, FittedGrid, HexGrid, cells_along, nominal_area_km2
+from platemap.functions.hexagons import (
+    CELL,
+    FittedGrid,
+    HexGrid,
+    NumberedGrid,
+    cells_along,
+    nominal_area_km2,
+)
 from platemap.functions.scorecard import GRADE, PROMISING, Scorecard
 from platemap.functions.sql import array, double, exprs, named, sums
 from platemap.operators.containment import Area, points_in_areas
@@ -49,7 +56,7 @@ def model_inputs(radius: str) -> dict[str, str]:
     }
 
 
-def site_layer(grid: FittedGrid, radius: str) -> dict[str, str]:
+def site_layer(grid: NumberedGrid, radius: str) -> dict[str, str]:
     """The columns of the map's site layer, from scored cells."""
     return {
         "id": grid.cell_id(),
@@ -71,27 +78,40 @@ def with_scores(cells: DataFrame, model: Scorecard) -> DataFrame:
 
 
 class SiteGrid:
-    """The located businesses around a WKT viewport, on hexagons stretched over their extent.
+    """The located businesses around a WKT viewport, on hexagons.
 
-    ``radius`` sets the number of cells and their nominal area. Their true size follows from the
-    extent; ``viewport_site_scores`` uses cells that have the radius on the ground.
+    By default the hexagons are stretched over the businesses' extent, and ``radius`` sets only
+    their number and nominal area. With ``true_to_ground`` they cover just the viewport's bounds,
+    and really have that radius.
     """
 
-    def __init__(self, establishments: DataFrame, viewport: str, radius: int = SITE_RADIUS_M):
+    def __init__(
+        self,
+        establishments: DataFrame,
+        viewport: str,
+        radius: int = SITE_RADIUS_M,
+        true_to_ground: bool = False,
+    ):
         if radius <= 0:
             raise ValueError(f"the radius must be positive, not {radius}")
-        self.radius = str(radius)
-        self._box = grid_box(Area.from_wkt(establishments.sparkSession, viewport))
+        area = Area.from_wkt(establishments.sparkSession, viewport)
+        self._box = area if true_to_ground else grid_box(area)
         self.businesses = establishments.where(
             f"{LOCATED} AND {projectable()} AND {self._box.box_holds()}"
         )
-        extent = self.businesses.selectExpr(*named(PROJECTED_EXTENT)).first()
-        self._extent = [double(end or 0) for end in extent]
+        self._extent = None
+        if not true_to_ground:
+            extent = self.businesses.selectExpr(*named(PROJECTED_EXTENT)).first()
+            self._extent = [double(end or 0) for end in extent]
+        self.radius = str(radius)
         self.hexagons = self.hexagons_for(self.radius)
 
-    def hexagons_for(self, radius: str) -> FittedGrid:
-        """The grid over the same businesses for another radius."""
-        return FittedGrid.spanning(*self._extent, cells_across(self._box, radius))
+    def hexagons_for(self, radius: str) -> NumberedGrid:
+        """The grid over the same businesses for any radius."""
+        box = self._box
+        if self._extent is None:
+            return HexGrid.true_to_ground(box.xmin, box.ymin, box.ymax, radius).reaching(box.xmax)
+        return FittedGrid.spanning(*self._extent, cells_across(box, radius))
 
     def assigned(self) -> DataFrame:
         """The businesses with their ``cell_row``, ``cell_col`` and ``cell_id``."""
@@ -111,10 +131,14 @@ class SiteGrid:
 
 
 def hex_site_scores(
-    establishments: DataFrame, viewport: str, radius: int, model: Scorecard
+    establishments: DataFrame,
+    viewport: str,
+    radius: int,
+    model: Scorecard,
+    true_to_ground: bool = False,
 ) -> DataFrame:
     """The promising hexagons around a WKT viewport, with their grade, features and outline."""
-    grid = SiteGrid(establishments, viewport, radius)
+    grid = SiteGrid(establishments, viewport, radius, true_to_ground)
     return grid.promising_cells(model).selectExpr(*named(site_layer(grid.hexagons, grid.radius)))
 
 
@@ -171,11 +195,14 @@ def viewport_site_scores(
     requests = Requests(viewports.where("radius > 0"), ["view_extent", "radius"])
     own_grid = HexGrid.true_to_ground("xmin", "ymin", "ymax", "radius")
     areas = requests.areas.where(f"{projectable('ymin')} AND {projectable('ymax')}")
-    areas = areas.selectExpr("*", *named(vars(own_grid)))
+    grid_columns = {"x0": own_grid.x0, "y0": own_grid.y0, "width": own_grid.width}
+    areas = areas.selectExpr("*", *named(grid_columns))
     places = collapse(establishments.where(LOCATED), TALLIES).select(*POSITION, *TALLIES)
-    kept = ["request_id", "radius", *vars(own_grid)]
+    boxed = points_in_areas(
+        areas, ["request_id", "radius", *grid_columns], places, bounds_only=True
+    )
     totals = (
-        _binned(points_in_areas(areas, kept, places, bounds_only=True), HexGrid(*vars(own_grid)))
+        _binned(boxed, HexGrid("x0", "y0", "width"))
         .groupBy("request_id", "radius", *CELL)
         .agg(*sums(TALLIES))
     )

@@ -6,13 +6,14 @@ a stop and ends in the same table. Records that it refuses go to ``<table>_rejec
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import AWAITING_POINT, POINT
 from platemap.functions.sql import exprs
 from platemap.operators.skew import lookup_join
 from platemap.plans.records import NEWEST_FIRST, admit, as_rejects, check_deliveries, first_valid
 from platemap.schemas import ESTABLISHMENTS
-from platemap.session import materialize, parallelism
 from platemap.sources.warehouse import BucketedTable, StagedChange, Warehouse
+from platemap.tasks import parallelism
 
 DEFAULT_TABLE = "establishments"
 

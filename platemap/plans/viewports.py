@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions import features, shapes
 from platemap.functions.businesses import LOCATED, POSITION
 from platemap.functions.geodesy import METRES_PER_DEGREE, ground_distance, in_range
@@ -13,7 +14,7 @@ from platemap.operators.containment import parse_areas, points_in_areas, totals_
 from platemap.operators.neighbours import collapse
 from platemap.operators.rings import grown_area
 from platemap.operators.skew import balanced_join, lookup_join
-from platemap.session import materialize, parallelism, spread
+from platemap.tasks import parallelism, spread
 
 MARGIN_M = 50
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import materialize
 from platemap.plans import hotspots
 from platemap.plans.upkeep import upserted
 from platemap.queries.common import COUNTRY, establishments
-from platemap.session import materialize
 from platemap.sources.inputs import read_input
 
 

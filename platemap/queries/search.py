@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import new_folder
 from platemap.plans import points, search
 from platemap.queries.common import establishments
-from platemap.session import new_folder
 from platemap.sources.inputs import read_input
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import new_folder
 from platemap.functions.hexagons import CELL
 from platemap.plans import site_choice, sites
 from platemap.plans.catchments import CATCHMENT_RADIUS_M
 from platemap.queries.catchments import catchment_profile
 from platemap.queries.common import COUNTRY, establishments, site_model, stores
-from platemap.session import new_folder
 from platemap.sources.exports import write_layer
 
 

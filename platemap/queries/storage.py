@@ -4,12 +4,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import new_folder
 from platemap.functions.businesses import AWAITING_POINT
 from platemap.functions.sql import exprs
 from platemap.plans import quality, upkeep
 from platemap.queries.common import establishments, with_flat_point, working_copy
 from platemap.queries.ingest import feed_links
-from platemap.session import new_folder
 from platemap.sources import exports
 from platemap.sources.inputs import read_input
 from platemap.sources.warehouse import Warehouse, bucket_count

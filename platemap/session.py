@@ -1,14 +1,8 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and the few things that PySpark can only ask of its JVM directly."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,8 +17,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_COSTLY_ROWS_PER_TASK = 500_000
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,25 +26,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    Only a session on a single machine may leave the setting out and use a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="platemap-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder on any file system that Spark can reach, unless the path exists."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -61,51 +34,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         files.mkdirs(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive a lost executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows on the way at no extra cost."""
-    return _materialize_observing(rows, "count(*)")
-
-
-def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Like ``materialize``, and mark the rows for broadcast if their measured size allows it.
-
-    Also tells whether it does. Spark's own estimate overlooks both filters and exploded rows.
-    """
-    row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)
-    stored, size = _materialize_observing(rows, f"coalesce(sum({row_bytes}), 0)")
-    small = size <= broadcast_limit(rows.sparkSession)
-    return stored.hint("broadcast" if small else "merge"), small
-
-
-def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps side by side, so that one's small stages do not idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep the cluster busy."""
-    return spark.sparkContext.defaultParallelism
-
-
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """The task count for costly work on so many rows, which Spark would size by bytes alone."""
-    return max(parallelism(spark), rows // _COSTLY_ROWS_PER_TASK)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan or checkpoint before costly work on its rows."""
-    tasks = parallelism(rows.sparkSession)
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -114,22 +42,3 @@ def estimated_bytes(rows: DataFrame) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _materialize_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))
-    return stored, observation.get["value"]
-
-
-def _bytes_of(value: str, data_type: DataType) -> str:
-    """A value's size in a row. An array's elements are taken to be as large as its first."""
-    match data_type:
-        case StringType() | BinaryType():
-            return f"8L + coalesce(octet_length({value}), 0)"
-        case StructType(fields=fields):
-            parts = (_bytes_of(f"{value}.{field.name}", field.dataType) for field in fields)
-            return " + ".join(["16L", *parts])
-        case ArrayType(elementType=element):
-            return f"24L + coalesce(size({value}), 0) * ({_bytes_of(f'get({value}, 0)', element)})"
-    return "8L"

@@ -12,16 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import materialize_for_join, new_folder
 from platemap.functions.sql import exprs, identifier, string
 from platemap.schemas import Columns, ddl
-from platemap.session import (
-    concurrently,
-    estimated_bytes,
-    make_folder,
-    materialize_for_join,
-    new_folder,
-    parallelism,
-)
+from platemap.session import estimated_bytes, make_folder
+from platemap.tasks import concurrently, parallelism
 
 ROWS_PER_FILE = 5_000_000
 SMALL_FILE_BYTES = 8 << 20

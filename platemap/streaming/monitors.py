@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions.businesses import LOW_RATED, POSITION
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, Reach
 from platemap.functions.sql import exprs, named
@@ -9,7 +10,6 @@ from platemap.operators.neighbours import pairs_within
 from platemap.operators.skew import lookup_join
 from platemap.plans.catchments import CATCHMENT_RADIUS_M
 from platemap.plans.records import check_deliveries
-from platemap.session import materialize
 from platemap.sources.warehouse import BatchLog, BucketedTable, Warehouse
 from platemap.streaming.runner import StreamJob
 

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from platemap.checkpoints import materialize
 from platemap.functions import features
 from platemap.functions.geodesy import projectable
 from platemap.functions.hexagons import CELL, HexGrid
 from platemap.functions.sql import double, exprs, named
 from platemap.plans.records import NEWEST_FIRST, as_rejects, check_deliveries, first_valid
 from platemap.schemas import ESTABLISHMENTS, FEED_RECORDS
-from platemap.session import concurrently, materialize
 from platemap.sources.inputs import no_rows
 from platemap.sources.warehouse import BatchLog, BucketedTable, StagedChange, Warehouse
 from platemap.streaming.runner import StreamJob
+from platemap.tasks import concurrently
 
 HEX_WIDTH_M = 560
 

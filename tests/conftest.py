@@ -9,6 +9,9 @@ from platemap.session import build_session
 from platemap.sources.warehouse import Warehouse
 from tests.awkward import write_with_awkward_rows
 
+# Small inputs end before the optimizing compiler pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,12 +19,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "2",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_JVM}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

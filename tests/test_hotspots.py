@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
+from platemap.checkpoints import materialize
 from platemap.functions.spaces import GROUND, PLANE, Reach
 from platemap.operators import outlines
 from platemap.operators.dbscan import as_places, dbscan
 from platemap.plans import hotspots
 from platemap.queries import hotspots as jobs
-from platemap.session import materialize
 from tests import brute_force
 from tests.building import POINTS, frame
 

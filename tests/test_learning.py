@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
+from platemap.checkpoints import materialize
 from platemap.functions.features import TYPE_COUNTS
 from platemap.functions.scorecard import Scorecard
 from platemap.plans import learning, sites
 from platemap.queries import catchments
 from platemap.queries import learning as jobs
 from platemap.queries.common import establishments
-from platemap.session import materialize
 from tests import brute_force
 from tests.building import frame
 

@@ -65,14 +65,12 @@ def test_only_percent_and_underscore_are_special_in_a_prefix(spark, prefix, foun
     assert [row.id for row in hits.collect()] == found
 
 
-def test_the_band_clips_a_wide_catchment_unless_it_is_lifted(spark):
+def test_a_wide_catchment_is_clipped_unless_it_is_true_to_the_ground(spark):
     rows = [business(1, 0.0, 51.5, "Tavo A"), business(2, 0.0065, 51.5), business(3, 0.0, 51.504)]
     rows = frame(spark, schemas.ESTABLISHMENTS, rows)
     clipped = catchments.catchment_profile(rows, COUNTRY, 500).first()
-    assert clipped.total_cnt == 1
-    assert catchments.catchment_profile(rows, COUNTRY, 500, band=None).first().total_cnt == 2
-
-    on_ground = catchments.catchment_circles(rows.where("id = 1"), 500, true_to_ground=True).first()
+    on_ground = catchments.catchment_profile(rows, COUNTRY, 500, true_to_ground=True).first()
+    assert (clipped.total_cnt, on_ground.total_cnt) == (1, 2)
     for wkt, radius in ((clipped.shape, 311), (on_ground.shape, 500)):
         (ring,) = brute_force.rings_of(wkt)
         assert len(ring) == 33 and (ring[0] == ring[-1]).all() and brute_force.signed_km2(ring) > 0

@@ -7,8 +7,9 @@ from platemap.functions import scorecard
 from platemap.functions.features import FEATURES
 from platemap.functions.scorecard import Scorecard, Segment
 from platemap.plans import site_choice, sites
+from platemap.schemas import ESTABLISHMENTS
 from tests import brute_force
-from tests.building import frame
+from tests.building import business, frame
 from tests.comparing import assert_same_rows
 
 PIECES = [
@@ -45,6 +46,21 @@ def test_a_table_too_large_to_be_a_model_is_refused(spark, monkeypatch):
         Scorecard.from_table(MODEL.to_table(spark))
 
 
+@pytest.mark.parametrize("true_to_ground", [False, True])
+def test_each_business_lies_in_the_outline_of_its_hexagon(spark, true_to_ground):
+    spots = np.random.default_rng(6).uniform((0, 52), (0.03, 52.02), (300, 2))
+    rows = [business(n, *at) for n, at in enumerate(spots.tolist())]
+    town = "POLYGON((0 52, 0.03 52, 0.03 52.02, 0 52.02, 0 52))"
+    grid = sites.SiteGrid(frame(spark, ESTABLISHMENTS, rows), town, 200, true_to_ground)
+    placed = grid.assigned().join(sites.hex_cell_shapes(grid), "cell_id").collect()
+    assert len(placed) == len(spots)
+    for row in placed:
+        (ring,) = brute_force.rings_of(row.shape)
+        assert len(ring) == 7 and brute_force.signed_km2(ring) == pytest.approx(row.area_km2)
+        assert brute_force.distance_to_region([ring], spots[[row.id]]) < 1e-12
+        assert (row.area_km2 == pytest.approx(0.1039, rel=0.01)) == true_to_ground
+
+
 def test_spaced_selection_equals_the_greedy_walk(spark):
     random = np.random.default_rng(9)
     centres, scores = random.uniform(50, 50.04, (200, 2)), random.integers(2, 6, 200) / 10
