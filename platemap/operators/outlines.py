@@ -23,9 +23,10 @@ from platemap.operators.rings import outline_wkt
 from platemap.operators.skew import balanced_join
 from platemap.tasks import parallelism, spread, tasks_for
 
-# If a grid cell is crowded, neighbours come in waves. The first leaves no cell crowded, and each
-# later one is this many times larger, by when few positions still have a gap.
-CROWDED_POSITIONS = 256
+# Beyond so many pairs in all, neighbours come in waves. The first has at most about so many per
+# grid cell, and each later one is so many times larger, by when few positions still have a gap.
+ONE_WAVE_PAIRS = 2_000_000
+FIRST_WAVE_POSITIONS = 32
 WAVE_GROWTH = 8
 
 
@@ -33,11 +34,12 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
     """The outline edges of each ``group`` of distinct, materialized positions."""
     reach = Reach(PLANE, 2 * alpha)
     members = members.select(*group, *POSITION)
-    in_cells = in_own_cell(members, reach, group)
-    densest, count = in_cells.groupBy("cell").count().selectExpr("max(count)", "sum(count)").first()
-    crowding = (densest or 0) / CROWDED_POSITIONS
-    thinnings = 1 + math.ceil(math.log(crowding, WAVE_GROWTH)) if crowding > 1 else 0
-    tasks = tasks_for(members.sparkSession, count or 0)
+    cells = in_own_cell(members, reach, group).groupBy("cell").count()
+    sizes = cells.selectExpr("sum(count)", "max(count)", "sum(pow(count, 2))")
+    count, densest, n_pairs = sizes.first()
+    tasks, thinnings = tasks_for(members.sparkSession, count or 0), 0
+    if count and n_pairs > ONE_WAVE_PAIRS and densest > FIRST_WAVE_POSITIONS:
+        thinnings = math.ceil(math.log(densest / FIRST_WAVE_POSITIONS, WAVE_GROWTH))
 
     gaps = members.selectExpr(
         "*", "-pi() AS gap_from", "pi() AS gap_to", "double(NULL) AS x2", "double(NULL) AS y2"
@@ -48,7 +50,7 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
         blockers = members.where(f"{ticket} >= {end // WAVE_GROWTH} AND {ticket} < {end}")
         gaps = in_own_cell(materialize(gaps) if wave else gaps, reach, group)
         gaps = gaps.repartition(tasks, "cell")
-        pairs = pairs_in_place(gaps, blockers, reach, group, may_crowd=crowding > 1)
+        pairs = pairs_in_place(gaps, blockers, reach, group, may_crowd=thinnings > 1)
         gaps = _narrow(gaps, pairs, alpha, group)
 
     # An edge that is found from both of its ends has no triangle on either side.

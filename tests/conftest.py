@@ -61,7 +61,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(graphs, "EDGES_PER_TASK", 60)
     monkeypatch.setattr(ranking, "ROWS_PER_SORT", 3)
     monkeypatch.setattr(dbscan, "PACKED_POSITIONS", 5)
-    monkeypatch.setattr(outlines, "CROWDED_POSITIONS", 16)
+    monkeypatch.setattr(outlines, "ONE_WAVE_PAIRS", 0)
+    monkeypatch.setattr(outlines, "FIRST_WAVE_POSITIONS", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
