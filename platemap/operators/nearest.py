@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour search in one join, however uneven the density.
+"""Exact nearest-neighbour search, however uneven the density.
 
 Targets are counted on a pyramid of grids. The smallest cell around a probe that holds ``k`` of
 them bounds how far the probe has to look, and the probe is joined on the grid that suits its
@@ -6,15 +6,18 @@ bound: metres in a crowded centre, hundreds of kilometres for a stray position.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platemap.checkpoints import materialize
+from platemap.functions.businesses import POSITION
 from platemap.functions.spaces import Space
 from platemap.functions.sql import array, double, exprs, named
-from platemap.operators.neighbours import as_other
-from platemap.operators.skew import balanced_join, lookup_join
+from platemap.operators.neighbours import MAX_SPLITS, SPLIT_FACTOR, as_other, descend
+from platemap.operators.skew import hot_keys, lookup_join, quadratic_keys, salted_join
 from platemap.tasks import spread
 
 _ZOOM_FACTOR = 3
@@ -26,7 +29,10 @@ _SPARE_TARGETS = 32
 # Bounds are widened by about two millimetres, so that ties after rounding are all found.
 _SLACK_DEGREES = 2e-8
 
-_CELL = ("cell", "side")
+# Splitting a cell takes several stages, so it must have this many tasks' worth of pairs.
+_TASKS_WORTH_SPLITTING = 16
+
+_CELL = ["cell", "side"]
 
 
 def nearest_candidates(
@@ -38,64 +44,97 @@ def nearest_candidates(
     ``other_`` and ``straight``, their distance along the axes. A few farther targets come with
     them: the caller ranks them by its own rule for ties. The limit may be infinite.
     """
-    slack = _SLACK_DEGREES * space.units_per_degree
-    distances = [min(limit + 2 * slack, _COARSEST_DEGREES * space.units_per_degree)]
-    while distances[-1] / _ZOOM_FACTOR > _FINEST_DEGREES * space.units_per_degree:
-        distances.append(distances[-1] / _ZOOM_FACTOR)
-    grids = {space.cell_side(distance): distance for distance in reversed(distances)}
     axes = named(space.axes())
-    probes, targets = probes.selectExpr("*", *axes), targets.selectExpr("*", *axes)
-
-    pyramid = materialize(_pyramid(targets, space, grids).where(f"held >= {k}"))
+    probes, targets = spread(probes).selectExpr("*", *axes), targets.selectExpr("*", *axes)
+    grids = _grids(space, limit)
+    cells = _summarised(_on_grids(targets, space, grids), space, _CELL)
+    pyramid = materialize(cells.where(f"held >= {k}"))
     too_full = pyramid.where(f"n_targets > {k + _SPARE_TARGETS}").selectExpr("min(side)").first()[0]
     sides = list(grids)
-    sides = sides[max(sides.index(too_full) - 1, 0) if too_full else -1 :]
+    sides = sides[max(sides.index(too_full) - 1, 0) :] if too_full else sides[-1:]
 
+    farthest = space.straight(double(limit)) if math.isfinite(limit) else double(limit)
     finest_fit = " ".join(
         f"WHEN bound <= {space.straight(double(grids[side]))} THEN {double(side)}" for side in sides
     )
-    farthest = space.straight(double(limit)) if math.isfinite(limit) else double(limit)
+    in_use = pyramid.where(f"side >= {double(sides[0])}")
     bounded = materialize(
-        _with_enough(probes, pyramid, space, k, sides).selectExpr(
-            *probes.columns,
-            f"least(enough + {double(slack)}, {farthest}) AS bound",
-            f"CASE {finest_fit} ELSE {double(sides[-1])} END AS side",
-        )
+        lookup_join(_on_grids(probes, space, sides), in_use, _CELL, "left")
+        .groupBy(*probes.columns)
+        .agg(*exprs(f"least(min({_enough(space, k)}), {farthest}) AS bound"))
+        .selectExpr("*", f"CASE {finest_fit} ELSE {double(sides[-1])} END AS side")
     )
     visits = spread(bounded).selectExpr("*", f"explode({space.cells_around('side')}) AS cell")
-    members = as_other(_on_grids(targets, space, sides), *_CELL)
-    gap_squared = space.length_squared("other_{axis} - {axis}")
+    meetings = _meetings(visits, _on_grids(targets, space, sides), space, k)
     return (
-        balanced_join(visits, members, _CELL)
-        .selectExpr("*", f"sqrt({gap_squared}) AS straight")
+        reduce(DataFrame.unionByName, meetings)
+        .selectExpr("*", f"sqrt({space.length_squared('other_{axis} - {axis}')}) AS straight")
         .where("straight <= bound")
         .drop(*_CELL, "bound")
     )
 
 
-def _pyramid(targets: DataFrame, space: Space, sides: Iterable[float]) -> DataFrame:
-    """The targets' number, weight and bounds in each cell of each grid, and the heaviest one."""
+def _grids(space: Space, limit: float) -> dict[float, float]:
+    """The cell side of each grid, finest first, and how far a search on it reaches."""
+    unit = space.units_per_degree
+    distances = [min(limit + 2 * _SLACK_DEGREES * unit, _COARSEST_DEGREES * unit)]
+    while distances[-1] / _ZOOM_FACTOR > _FINEST_DEGREES * unit:
+        distances.append(distances[-1] / _ZOOM_FACTOR)
+    return {space.cell_side(distance): distance for distance in reversed(distances)}
+
+
+def _on_grids(rows: DataFrame, space: Space, sides: Iterable[float]) -> DataFrame:
+    levels = rows.selectExpr("*", f"explode({array(map(double, sides))}) AS side")
+    return levels.selectExpr("*", f"{space.cell('side')} AS cell")
+
+
+def _summarised(targets: DataFrame, space: Space, keys: Sequence[str]) -> DataFrame:
+    """The number, weight and bounds of each group of targets, and its heaviest one."""
     summary = ["count(*) AS n_targets", "sum(weight) AS held", "max(weight) AS top_weight"]
     for axis in space.axes():
         summary += [f"min({axis}) AS low_{axis}", f"max({axis}) AS high_{axis}"]
         summary += [f"max_by({axis}, weight) AS top_{axis}"]
-    return _on_grids(targets, space, sides).groupBy(*_CELL).agg(*exprs(*summary))
+    return targets.groupBy(*keys).agg(*exprs(*summary))
 
 
-def _with_enough(
-    probes: DataFrame, pyramid: DataFrame, space: Space, k: int, sides: Sequence[float]
-) -> DataFrame:
-    """Add ``enough``: a distance within which the probe has ``k`` targets, or null."""
-    in_use = pyramid.where(f"side >= {double(sides[0])}")
-    farthest = space.length_squared("greatest({axis} - low_{axis}, high_{axis} - {axis})")
+def _enough(space: Space, k: int) -> str:
+    """A distance from the probe that takes in ``k`` targets of a summarised group, or null."""
     to_heaviest = space.length_squared("{axis} - top_{axis}")
-    return (
-        lookup_join(_on_grids(spread(probes), space, sides), in_use, _CELL, "left")
-        .groupBy(*probes.columns)
-        .agg(*exprs(f"sqrt(min(IF(top_weight >= {k}, {to_heaviest}, {farthest}))) AS enough"))
-    )
+    to_farthest = space.length_squared("greatest({axis} - low_{axis}, high_{axis} - {axis})")
+    cases = f"WHEN top_weight >= {k} THEN {to_heaviest} WHEN held >= {k} THEN {to_farthest}"
+    return f"sqrt(CASE {cases} END) + {double(_SLACK_DEGREES * space.units_per_degree)}"
 
 
-def _on_grids(rows: DataFrame, space: Space, sides: Iterable[float]) -> DataFrame:
-    levels = rows.selectExpr("*", f"explode({array(map(double, sides))}) AS side")
-    return levels.selectExpr("*", f"{space.cell('side')} AS cell")
+def _meetings(visits: DataFrame, members: DataFrame, space: Space, k: int) -> Iterator[DataFrame]:
+    """The visits joined to their cells' targets, in several parts.
+
+    Where many probes look at one crowd of targets from afar, the crowd is split into boxes. These
+    tighten each probe's bound, and only the boxes still within it are visited.
+    """
+    hot = hot_keys(visits, members, _CELL)
+    for _ in range(MAX_SPLITS):
+        crowded = quadratic_keys(hot, _TASKS_WORTH_SPLITTING)
+        if crowded is None:
+            break
+        calm_visits, calm_members = (s.join(crowded, _CELL, "anti") for s in (visits, members))
+        yield salted_join(calm_visits, as_other(calm_members, *_CELL), _CELL, hot)
+
+        visits, members = (s.join(crowded, _CELL, "semi") for s in (visits, members))
+        members = materialize(_in_boxes(members, space))
+        met = salted_join(visits, _summarised(members, space, [*_CELL, "box"]), _CELL, crowded)
+        best = f"min({_enough(space, k)}) OVER (PARTITION BY {', '.join(POSITION)})"
+        to_nearest = space.length_squared("greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)")
+        tightened = met.withColumn("bound", F.expr(f"least(bound, {best})"))
+        promising = descend(tightened.where(f"sqrt({to_nearest}) <= bound"))
+        visits, members = materialize(promising.select(*visits.columns)), descend(members)
+        hot = hot_keys(visits, members, _CELL)
+    yield salted_join(visits, as_other(members, *_CELL), _CELL, hot)
+
+
+def _in_boxes(members: DataFrame, space: Space) -> DataFrame:
+    """Add ``box``: a part of the extent that the cell's targets really take up."""
+    span = f"greatest({', '.join(f'max({axis}) - min({axis})' for axis in space.axes())}) AS span"
+    corner = array(f"floor(try_divide({axis}, span / {SPLIT_FACTOR}))" for axis in space.axes())
+    # There is one row per crowded cell, and the list of hot keys bounds their number.
+    spans = F.broadcast(members.groupBy(*_CELL).agg(*exprs(span)))
+    return members.join(spans, _CELL).selectExpr(*members.columns, f"xxhash64(cell, {corner}) box")

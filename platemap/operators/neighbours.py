@@ -14,7 +14,7 @@ from platemap.functions.businesses import POSITION
 from platemap.functions.features import totals
 from platemap.functions.spaces import Reach
 from platemap.functions.sql import double, exprs, named, sums
-from platemap.operators.skew import hot_keys, salted_join
+from platemap.operators.skew import hot_keys, quadratic_keys, salted_join
 
 # A crowded cell is cut into this many parts per axis, at most this many times over.
 SPLIT_FACTOR = 4
@@ -36,6 +36,11 @@ def as_other(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.toDF(*(name if name in kept else f"other_{name}" for name in rows.columns))
 
 
+def descend(rows: DataFrame) -> DataFrame:
+    """Go one split deeper: each row's ``box`` becomes its ``cell``."""
+    return rows.drop("cell").withColumnRenamed("box", "cell")
+
+
 def pairs_within(
     probes: DataFrame, targets: DataFrame, reach: Reach, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,12 +85,13 @@ def neighbour_totals(
     members = as_other(in_own_cell(targets.select(*POSITION, *measures), reach), "cell")
     side = reach.cell_side() * reach.space.units_per_degree
     shares = []
-    crowded = hot_keys(visits, members, ["cell"])
+    hot = hot_keys(visits, members, ["cell"])
     for _ in range(MAX_SPLITS):
+        crowded = quadratic_keys(hot)
         if crowded is None:
             break
         calm_visits, calm_members = (s.join(crowded, "cell", "anti") for s in (visits, members))
-        shares.append(calm_visits.join(calm_members, "cell").where(reach.holds()))
+        shares.append(salted_join(calm_visits, calm_members, ["cell"], hot).where(reach.holds()))
 
         side /= SPLIT_FACTOR
         members, boxes = _split(members.join(crowded, "cell", "semi"), reach, side, summed)
@@ -93,10 +99,10 @@ def neighbour_totals(
         shares.append(met.where(reach.covers_box()))
 
         rim = met.where(f"{reach.touches_box()} AND NOT {reach.covers_box()}")
-        visits = materialize(_descend(rim).select(*visits.columns))
-        members = _descend(members)
-        crowded = hot_keys(visits, members, ["cell"])
-    shares.append(salted_join(visits, members, ["cell"], crowded).where(reach.holds()))
+        visits = materialize(descend(rim).select(*visits.columns))
+        members = descend(members)
+        hot = hot_keys(visits, members, ["cell"])
+    shares.append(salted_join(visits, members, ["cell"], hot).where(reach.holds()))
 
     everything = reduce(DataFrame.union, (s.select(*probes.columns, *summed) for s in shares))
     return everything.groupBy(*probes.columns).agg(*sums(summed))
@@ -130,7 +136,3 @@ def _split(
         for extreme, end in (("min", "low"), ("max", "high"))
     ]
     return members, members.groupBy("cell", "box").agg(*exprs(*extent), *sums(summed))
-
-
-def _descend(rows: DataFrame) -> DataFrame:
-    return rows.drop("cell").withColumnRenamed("box", "cell")

@@ -24,6 +24,9 @@ HOT_ROWS = 10_000
 HOT_PAIRS = 2_000_000
 _SALTS_PER_MULTIPLE = 3
 
+# With at most this many rows on one side, a key's work is linear in the other.
+_FEW_ROWS = 48
+
 # Key sizes are estimated from one row in this many. They only steer the plan; all rows are joined.
 SIZING_STEP = 16
 
@@ -68,6 +71,18 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     return _heaviest(sides.groupBy(*keys).agg(*sums(["n_left", "n_right"])), keys)
 
 
+def quadratic_keys(hot: DataFrame | None, tasks: int = 1) -> DataFrame | None:
+    """The hot keys that are large on both sides, with more pairs than ``tasks`` should form.
+
+    Salting only spreads such work. A caller that can avoid forming the pairs should do so.
+    """
+    if hot is None:
+        return None
+    many_pairs = f"double(n_left) * n_right > {tasks * HOT_PAIRS}"
+    quadratic = hot.where(f"{many_pairs} AND least(n_left, n_right) > {_FEW_ROWS}")
+    return None if quadratic.isEmpty() else quadratic
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -81,7 +96,7 @@ def salted_join(
     """
     if hot is None:
         return left.join(right, list(keys), how)
-    hot = hot.withColumnsRenamed({key: f"hot_{key}" for key in keys})
+    hot = hot.selectExpr(*(f"{key} AS hot_{key}" for key in keys), "left_salts", "right_salts")
     is_hot = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in keys))
     salted_keys = [*keys, "left_salt", "right_salt"]
 
@@ -110,9 +125,9 @@ def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     heaviest = heavy.orderBy(F.desc("work")).take(MAX_HOT_KEYS)
     if not heaviest:
         return None
-    tasks, types = _task_count(sizes), dict(sizes.dtypes)
-    hot = [{key: size[key] for key in keys} | _salt_grid(size, tasks) for size in heaviest]
-    columns = {key: types[key] for key in keys} | {"left_salts": "int", "right_salts": "int"}
+    tasks = _task_count(sizes)
+    hot = [size.asDict() | _salt_grid(size, tasks) for size in heaviest]
+    columns = dict(heavy.dtypes) | {"left_salts": "int", "right_salts": "int"}
     return F.broadcast(sizes.sparkSession.createDataFrame(pa.Table.from_pylist(hot), ddl(columns)))
 
 

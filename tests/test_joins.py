@@ -89,6 +89,18 @@ def test_nearest_candidates_hold_the_k_nearest(spark, as_if_huge, space, measure
     assert len(found) == len(set(found)) < distances.size / 2
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_a_crowd_seen_from_afar_is_not_paired_in_full(spark, as_if_huge, k):
+    random = np.random.default_rng(8)
+    probes, targets = (random.normal(at, 1e-3, (500, 2)) for at in [(10, -30), (0.3, 52.2)])
+    weighted = as_points(spark, targets).selectExpr("*", "1 AS weight")
+    candidates = nearest_candidates(as_points(spark, probes), weighted, GROUND, k, math.inf)
+    found = [tuple(row) for row in candidates.select("id", "other_id").collect()]
+    nearest = np.argsort(brute_force.ground_distances(probes, targets))[:, :k].tolist()
+    assert {(probe, target) for probe, row in enumerate(nearest) for target in row} <= set(found)
+    assert len(found) == len(set(found)) < 500 * 500 / 5
+
+
 def test_edges_corners_and_holes_are_outside(spark):
     area = Area.from_wkt(spark, "polygon((0 0, 4 0, 0 4, 0 0), (1 .2, 2 .2, 2 .8, 1 .8, 1 .2))")
     spots = [(1, 1), (0.5, 0.2), (3, 3), (2, 2), (0, 0), (1, 0), (1.5, 0.5), (1.5, 0.8)]
