@@ -23,10 +23,10 @@ from platemap.operators.rings import outline_wkt
 from platemap.operators.skew import balanced_join
 from platemap.tasks import parallelism, spread, tasks_for
 
-# Beyond so many pairs in all, neighbours come in waves. The first has at most about so many per
-# grid cell, and each later one is so many times larger, by when few positions still have a gap.
+# In all but small inputs the neighbours come in waves: first a thin random share, then ever larger
+# ones until all have come. Most positions lose their last gap early, and meet no more neighbours.
 ONE_WAVE_PAIRS = 2_000_000
-FIRST_WAVE_POSITIONS = 32
+FIRST_WAVE_PER_CELL = 32
 WAVE_GROWTH = 8
 
 
@@ -38,8 +38,8 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
     sizes = cells.selectExpr("sum(count)", "max(count)", "sum(pow(count, 2))")
     count, densest, n_pairs = sizes.first()
     tasks, thinnings = tasks_for(members.sparkSession, count or 0), 0
-    if count and n_pairs > ONE_WAVE_PAIRS and densest > FIRST_WAVE_POSITIONS:
-        thinnings = math.ceil(math.log(densest / FIRST_WAVE_POSITIONS, WAVE_GROWTH))
+    if count and n_pairs > ONE_WAVE_PAIRS and densest > FIRST_WAVE_PER_CELL:
+        thinnings = math.ceil(math.log(densest / FIRST_WAVE_PER_CELL, WAVE_GROWTH))
 
     gaps = members.selectExpr(
         "*", "-pi() AS gap_from", "pi() AS gap_to", "double(NULL) AS x2", "double(NULL) AS y2"

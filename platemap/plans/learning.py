@@ -71,25 +71,11 @@ def low_rating_risk(establishments: DataFrame, radius: float = 250) -> Learned:
     businesses = establishments.where(LOCATED).selectExpr(
         "id",
         *POSITION,
-        "xxhash64(businesstype) AS type_key",
+        "businesstype",
         f"IF(ratingvalue IS NULL, 'unrated', IF({HELD_OUT}, 'test', 'train')) AS subset",
         f"{LOW_RATED} AS is_low",
     )
-    by_type = materialize(
-        businesses.where("subset = 'train'")
-        .groupBy("type_key")
-        .agg(*exprs("count(*) AS rated", "count_if(is_low) AS low"))
-    )
-    rated, low = by_type.selectExpr("coalesce(sum(rated), 0)", "coalesce(sum(low), 0)").first()
-    overall = double((low + 1) / (rated + 2))
-    shares = by_type.selectExpr(
-        "type_key", f"(low + {_PRIOR_RATINGS} * {overall}) / (rated + {_PRIOR_RATINGS}) AS share"
-    )
-    typed = materialize(
-        lookup_join(businesses, shares, ["type_key"], "left").selectExpr(
-            "id", *POSITION, "subset", "is_low", f"coalesce(share, {overall}) AS type_share"
-        )
-    )
+    typed, has_both_labels = _with_type_share(businesses)
     tallies = {
         "witnesses": one_if("subset = 'train'"),
         "excess": "IF(subset = 'train', int(is_low) - type_share, 0D)",
@@ -99,7 +85,7 @@ def low_rating_risk(establishments: DataFrame, radius: float = 250) -> Learned:
     examples = materialize(surroundings(typed, kept, typed, Reach(GROUND, radius), tallies))
 
     risk = "type_share"
-    if 0 < low < rated:
+    if has_both_labels:
         training = _labelled(examples.where("subset = 'train'"), array(inputs), "is_low")
         fitted = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training)
         terms = (f"{double(weight)} * {x}" for weight, x in zip(fitted.coefficients, inputs))
@@ -140,6 +126,25 @@ def catchment_segments(profiles: DataFrame, segments: int = 4) -> Learned:
     return Learned(rows, summary.drop("kind"))
 
 
+def _with_type_share(businesses: DataFrame) -> tuple[DataFrame, bool]:
+    """Add the smoothed training share of low ratings for each type, null being a type too.
+
+    Also tells whether the training rows have both low and other ratings.
+    """
+    businesses = businesses.selectExpr("* EXCEPT (businesstype)", "xxhash64(businesstype) AS kind")
+    by_type = materialize(
+        businesses.where("subset = 'train'")
+        .groupBy("kind")
+        .agg(*exprs("count(*) AS rated", "count_if(is_low) AS low"))
+    )
+    rated, low = by_type.selectExpr("coalesce(sum(rated), 0)", "coalesce(sum(low), 0)").first()
+    overall = (low + 1) / (rated + 2)
+    smoothed = f"(low + {double(_PRIOR_RATINGS * overall)}) / (rated + {_PRIOR_RATINGS})"
+    shares = by_type.selectExpr("kind", f"{smoothed} AS type_share")
+    typed = lookup_join(businesses, shares, ["kind"], "left").fillna({"type_share": overall})
+    return materialize(typed.drop("kind")), 0 < low < rated
+
+
 def _with_vector(rows: DataFrame, inputs: str) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(inputs)))
 

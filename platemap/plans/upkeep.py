@@ -1,7 +1,7 @@
 """Changing the stored establishments table.
 
 The table is bucketed by feed, the unit in which it changes. Every job here can be run again after
-a stop and ends in the same table. Records that it refuses go to ``<table>_rejects``.
+a stop and ends in the same table. Refused records go to ``<table>_record_rejects``.
 """
 
 from pyspark.sql import DataFrame
@@ -38,11 +38,6 @@ def without_feeds(establishments: DataFrame, feeds: DataFrame) -> DataFrame:
     return lookup_join(establishments, feeds.select("url"), ["url"], "anti")
 
 
-def record_rejects(table: BucketedTable, rejects: DataFrame) -> None:
-    """Make ``rejects`` the content of the table's list of refused records."""
-    table.warehouse.publish({f"{table.name}_rejects": rejects})
-
-
 def backfill_points(table: BucketedTable) -> None:
     """Fill in missing points, rewriting only the buckets that lack one."""
     buckets = table.buckets_of(table.read().where(AWAITING_POINT))
@@ -52,7 +47,7 @@ def backfill_points(table: BucketedTable) -> None:
 def append_new_records(table: BucketedTable, feed_records: DataFrame) -> None:
     """Insert the first valid record of each business that the table does not hold yet."""
     admission = admit(materialize(check_deliveries(feed_records)), taken=table.read())
-    record_rejects(table, admission.rejected)
+    _publish_rejects(table, admission.rejected)
     table.append(admission.accepted)
 
 
@@ -62,7 +57,7 @@ def upsert_records(table: BucketedTable, feed_records: DataFrame) -> DataFrame:
     known = table.read().selectExpr("id", "'replaced' AS action").distinct()
     newest = first_valid(checked, NEWEST_FIRST).join(known, "id", "left")
     newest = materialize(newest.fillna({"action": "inserted"}))
-    record_rejects(table, as_rejects(checked))
+    _publish_rejects(table, as_rejects(checked))
     table.merge(newest, newest.select("id"))
     return newest.select("id", "action")
 
@@ -79,7 +74,7 @@ def replace_feed_rows(table: BucketedTable, feed_records: DataFrame) -> None:
     snapshots = lookup_join(feed_records, latest, latest.columns, "semi")
     checked = materialize(check_deliveries(snapshots))
     admission = admit(checked, ["url"], taken=without_feeds(table.read(), latest))
-    record_rejects(table, admission.rejected)
+    _publish_rejects(table, admission.rejected)
     _stage_feeds(table, latest, admission.accepted).commit()
 
 
@@ -99,3 +94,7 @@ def _stage_feeds(table: BucketedTable, feeds: DataFrame, rows: DataFrame) -> Sta
     buckets = table.buckets_of(feeds)
     staying = without_feeds(table.read(buckets), feeds)
     return table.stage(staying.unionByName(rows.select(*table.columns)), buckets)
+
+
+def _publish_rejects(table: BucketedTable, rejects: DataFrame) -> None:
+    table.warehouse.publish({f"{table.name}_record_rejects": rejects})

@@ -1,8 +1,11 @@
 """The results of the ready-made jobs, stated independently in plain DuckDB SQL.
 
 ``sql/<name>.sql`` says what the job of that name returns, by brute force and over views named
-after the input tables. ``{other}`` stands for the statement in another file, as a subquery. The
-tests compare each job with its statement; WKT columns, whose text is not fixed, are left out.
+after the input tables. The tests compare each job with its statement; WKT columns, whose text is
+not fixed, are left out.
+
+Statements share text: ``{other}`` stands for another file as a subquery, and ``{snippet(a; b)}``
+for a file's bare text with ``$1`` and ``$2`` filled in.
 """
 
 import re
@@ -16,8 +19,9 @@ def stated_queries() -> list[str]:
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def statement(name: str) -> str:
+def statement(name: str, *arguments: str) -> str:
     """The complete SQL for ``name``."""
     (path,) = _FOLDER.rglob(f"{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    text = re.sub(r"\$(\d)", lambda nth: arguments[int(nth[1]) - 1], path.read_text("utf-8"))
+    text = re.sub(r"\{(\w+)\((.*?)\)\}", lambda use: statement(use[1], *use[2].split("; ")), text)
     return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{statement(other[1])})", text)

@@ -3,7 +3,6 @@ WITH corners AS (
            degrees(atan(sinh(asinh(tan(radians(latitude))) + 200 * sin(k * pi() / 16) / 6378137))) y
     FROM {located}, range(32) steps(k) WHERE is_chain AND abs(latitude) < 90)
 SELECT id, min(x1) AS xmin, max(x1) AS xmax, min(y1) AS ymin, max(y1) AS ymax,
-       abs(sum(radians(x2 - x1) * (sin(radians(y1)) + sin(radians(y2)))
-               * pow(6371.0088e0, 2) / 2)) AS area_km2
+       abs(sum({edge_km2()})) AS area_km2
 FROM corners a(id, k, x1, y1) JOIN corners b(id, k, x2, y2) USING (id)
 WHERE b.k = (a.k + 1) % 32 GROUP BY id

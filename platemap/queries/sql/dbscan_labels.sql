@@ -1,22 +1,5 @@
 WITH RECURSIVE points AS (
     SELECT 0 AS run, *, 225e-5 AS eps, 20 AS min_pts FROM {low_rated_in_country}),
-near AS (
-    SELECT p.run, p.id AS a, q.id AS b, p.min_pts
-    FROM (SELECT *, floor(y * 100) + unnest([-1, 0, 1]) AS strip FROM points) p
-    JOIN points q ON p.run = q.run AND strip = floor(q.y * 100)
-    WHERE (p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) <= p.eps * p.eps),
-cores AS (SELECT run, a FROM near GROUP BY run, a, min_pts HAVING count(*) >= min_pts),
-links AS (SELECT run, a, b FROM near SEMI JOIN cores USING (run, a)),
-reached(run, id, origin) AS (
-    SELECT run, b, b FROM links GROUP BY run, b HAVING min(a) = b
-    UNION
-    SELECT run, b, origin FROM reached JOIN links USING (run) WHERE a = id),
-labels AS (
-    SELECT run, id,
-           if(first_core IS NULL, 0, dense_rank() OVER (PARTITION BY run ORDER BY first_core))
-               AS cluster_id,
-           CASE WHEN (run, id) IN (SELECT (run, a) FROM cores) THEN 'core'
-                WHEN first_core IS NULL THEN 'noise' ELSE 'border' END AS role
-    FROM points
-    LEFT JOIN (SELECT run, id, min(origin) AS first_core FROM reached GROUP BY ALL) USING (run, id))
+{flat_neighbours()},
+{cluster_labels()}
 SELECT id, cluster_id, role FROM labels

@@ -4,23 +4,8 @@ WITH RECURSIVE points AS (
 near AS (
     SELECT p.run, p.id AS a, q.id AS b, p.min_pts
     FROM points p JOIN points q ON q.y BETWEEN p.y - 3e-3 AND p.y + 3e-3
-    WHERE 2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(q.y - p.y) / 2), 2)
-              + cos(radians(p.y)) * cos(radians(q.y))
-              * pow(sin(radians(q.x - p.x) / 2), 2)))) <= 250),
-cores AS (SELECT run, a FROM near GROUP BY run, a, min_pts HAVING count(*) >= min_pts),
-links AS (SELECT run, a, b FROM near SEMI JOIN cores USING (run, a)),
-reached(run, id, origin) AS (
-    SELECT run, b, b FROM links GROUP BY run, b HAVING min(a) = b
-    UNION
-    SELECT run, b, origin FROM reached JOIN links USING (run) WHERE a = id),
-labels AS (
-    SELECT run, id,
-           if(first_core IS NULL, 0, dense_rank() OVER (PARTITION BY run ORDER BY first_core))
-               AS cluster_id,
-           CASE WHEN (run, id) IN (SELECT (run, a) FROM cores) THEN 'core'
-                WHEN first_core IS NULL THEN 'noise' ELSE 'border' END AS role
-    FROM points
-    LEFT JOIN (SELECT run, id, min(origin) AS first_core FROM reached GROUP BY ALL) USING (run, id))
+    WHERE {ground_distance(p.x; p.y; q.x; q.y)} <= 250),
+{cluster_labels()}
 SELECT cluster_id, min(id) FILTER (role = 'core') AS first_core_id,
        (count(*) FILTER (role = 'core'))::INT AS n_core, count(*)::INT AS cnt,
        min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax

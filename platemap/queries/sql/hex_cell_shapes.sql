@@ -7,8 +7,7 @@ corners AS (
     FROM cells, range(6) steps(k))
 SELECT cell_id, degrees(x / 6378137) AS centre_lon, degrees(atan(sinh(y / 6378137))) AS centre_lat,
        min(x1) AS xmin, max(x1) AS xmax, min(y1) AS ymin, max(y1) AS ymax,
-       abs(sum(radians(x2 - x1) * (sin(radians(y1)) + sin(radians(y2)))
-               * pow(6371.0088e0, 2) / 2)) AS area_km2
+       abs(sum({edge_km2()})) AS area_km2
 FROM cells
 JOIN corners a(cell_id, k, x1, y1) USING (cell_id)
 JOIN corners b(cell_id, k, x2, y2) USING (cell_id)

@@ -1,7 +1,6 @@
 WITH outlines AS (
     SELECT cluster_id, min(x1) AS xmin, max(x1) AS xmax, min(y1) AS ymin, max(y1) AS ymax,
-           abs(sum(radians(x2 - x1) * (sin(radians(y1)) + sin(radians(y2)))
-                   * pow(6371.0088e0, 2) / 2)) AS km2
+           abs(sum({edge_km2()})) AS km2
     FROM {outline_edges} GROUP BY cluster_id)
 SELECT cluster_id, count(DISTINCT (x, y))::INT AS n_positions, coalesce(km2, 0) AS surface_km,
        xmin, xmax, ymin, ymax

@@ -3,9 +3,7 @@ WITH centred AS (
     FROM {located} WHERE url IS NOT NULL WINDOW feed AS (PARTITION BY url)),
 measured AS (
     SELECT id, url, longitude, latitude,
-           2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(latitude - y) / 2), 2)
-               + cos(radians(y)) * cos(radians(latitude))
-               * pow(sin(radians(longitude - x) / 2), 2)))) AS distance_m
+           {ground_distance(x; y; longitude; latitude)} AS distance_m
     FROM centred)
 SELECT *, median(distance_m) OVER (PARTITION BY url) AS median_m FROM measured
 QUALIFY distance_m > 5000 AND distance_m > 20 * median_m

@@ -1,8 +1,6 @@
 WITH distances AS (
     SELECT a.id, b.id AS store_id,
-           2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-               + cos(radians(a.latitude)) * cos(radians(b.latitude))
-               * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS m
+           {ground_distance(a.longitude; a.latitude; b.longitude; b.latitude)} AS m
     FROM {located} a, {located} b WHERE NOT a.is_chain AND b.is_chain),
 nearest AS (
     SELECT id, min(struct_pack(mm := round(m, 3), store_id, m)) AS best FROM distances GROUP BY id)

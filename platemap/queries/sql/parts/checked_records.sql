@@ -1,18 +1,13 @@
 -- Delivered records, typed, with the first row rule that they break.
 WITH typed AS (
     SELECT record_id, url, fetched_at, landed_at, businessname, businesstype,
-           try_cast(regexp_extract(fhrsid, '^\s*([+-]?\d+)\s*$', 1)
-                    AS BIGINT) AS id,
-           try_cast(regexp_extract(r.ratingvalue, '^\s*([+-]?\d+)\s*$', 1)
-                    AS SMALLINT) AS ratingvalue,
+           {integer_or_null(fhrsid; BIGINT)} AS id,
+           {integer_or_null(r.ratingvalue; SMALLINT)} AS ratingvalue,
            CASE WHEN r.scores.structural IS NOT NULL
-                THEN try_cast(regexp_extract(r.scores.hygiene, '^\s*([+-]?\d+)\s*$', 1)
-                              AS SMALLINT) END AS scoreh,
-           try_cast(regexp_extract(r.scores.structural, '^\s*([+-]?\d+)\s*$', 1)
-                    AS SMALLINT) AS scores,
+                THEN {integer_or_null(r.scores.hygiene; SMALLINT)} END AS scoreh,
+           {integer_or_null(r.scores.structural; SMALLINT)} AS scores,
            CASE WHEN r.scores.structural IS NOT NULL
-                THEN try_cast(regexp_extract(r.scores.confidenceinmanagement, '^\s*([+-]?\d+)\s*$', 1)
-                              AS SMALLINT) END AS scorem,
+                THEN {integer_or_null(r.scores.confidenceinmanagement; SMALLINT)} END AS scorem,
            geocode.longitude IS NOT NULL AS geocoded,
            try_cast(regexp_extract(geocode.longitude, decimal_form, 1) AS DOUBLE) AS longitude,
            CASE WHEN geocode.longitude IS NOT NULL

@@ -3,6 +3,4 @@ SELECT a.id AS anchor_id, b.*
 FROM {located} a
 JOIN {located} b ON b.latitude BETWEEN a.latitude - 18e-4 AND a.latitude + 18e-4
 WHERE a.id <> b.id
-  AND 2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-          + cos(radians(a.latitude)) * cos(radians(b.latitude))
-          * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 200
+  AND {ground_distance(a.longitude; a.latitude; b.longitude; b.latitude)} <= 200

@@ -9,10 +9,6 @@ scaled AS (
     FROM projected, (SELECT min(x) AS x0, max(x) AS x1, min(y) AS y0 FROM projected),
          (VALUES (100, 15845), (200, 7922), (400, 3961), (800, 1980)) levels(radius, n))
 SELECT *,
-       pow(u - floor(u + 0.5), 2) + 3 * pow(v - floor(v + 0.5), 2)
-           <= pow(u - (floor(u) + 0.5), 2) + 3 * pow(v - (floor(v) + 0.5), 2) AS whole,
-       if(whole, floor(u + 0.5), floor(u) + 0.5) AS cu,
-       if(whole, floor(v + 0.5), floor(v) + 0.5) AS cv,
-       (2 * cv)::BIGINT AS cell_row, floor(cu)::BIGINT AS cell_col,
+       {nearest_centre()},
        cell_row * (n + 1) + cell_col + 1 AS cell_id
 FROM scaled

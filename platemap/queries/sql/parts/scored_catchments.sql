@@ -1,19 +1,3 @@
 -- The stores' catchments with their features and score.
 WITH counted AS (SELECT *, pi() * pow(2e-1, 2) AS km2 FROM {catchment_profile}),
-inputs AS (
-    SELECT COLUMNS(lambda name: name NOT LIKE 'nb%'), floor(COLUMNS('^nb_') / km2),
-           avg_rating_bar AS avg_bar
-    FROM counted),
-terms AS (
-    SELECT id, feature,
-           first(slope * coalesce(x, 0) + intercept ORDER BY seq, segment_id) AS term
-    FROM inputs UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS('^nb_|^avg_bar')))
-    JOIN model_segments USING (feature)
-    WHERE CASE kind WHEN 'null' THEN x IS NULL WHEN 'lt' THEN x < bound
-                    WHEN 'le' THEN x <= bound ELSE kind = 'else' END
-    GROUP BY ALL)
-SELECT *, CASE WHEN raw_score > 1e-1 THEN floor(least(raw_score + 2e-1, 92e-2) * 10) END site_score
-FROM inputs
-JOIN (SELECT id, coalesce(sum(term), 0) AS raw_score
-      FROM inputs LEFT JOIN terms USING (id) GROUP BY ALL)
-    USING (id)
+{scored_by(id)}

@@ -4,33 +4,6 @@ WITH counted AS (
            degrees((x0 + cu * w) / 6378137) AS centre_lon,
            degrees(2 * atan(exp((y0 + cv * w * sqrt(3)) / 6378137)) - pi() / 2) AS centre_lat,
            3 * sqrt(3) / 2 * pow(radius / 1000, 2) AS km2,
-           count(if(businesstype = 'Retailers - supermarkets/hypermarkets', 1, NULL))::INT
-               AS nb_retail_big,
-           count(if(businesstype = 'Retailers - other', 1, NULL))::INT AS nb_retail_small,
-           count(if(businesstype = 'Pub/bar/nightclub', 1, NULL))::INT AS nb_bar,
-           count(if(businesstype = 'Takeaway/sandwich shop', 1, NULL))::INT AS nb_sandwich,
-           count(if(businesstype = 'Restaurant/Cafe/Canteen', 1, NULL))::INT AS nb_restaurant,
-           count(if(ratingvalue <= 3, 1, NULL))::INT AS nb_lt_3,
-           count(if(businesstype = 'Restaurant/Cafe/Canteen' AND ratingvalue = 5, 1, NULL))::INT
-               AS nb_restaurant_5,
-           floor(avg(10e0 * ratingvalue) FILTER (businesstype = 'Pub/bar/nightclub')) / 10
-               AS avg_rating_bar,
-           count(id)::INT AS total_cnt
+           {features()}
     FROM {hexagon_members} GROUP BY ALL HAVING total_cnt > 5),
-inputs AS (
-    SELECT COLUMNS(lambda name: name NOT LIKE 'nb%'), floor(COLUMNS('^nb_') / km2),
-           avg_rating_bar AS avg_bar
-    FROM counted),
-terms AS (
-    SELECT radius, cell_id, feature,
-           first(slope * coalesce(x, 0) + intercept ORDER BY seq, segment_id) AS term
-    FROM inputs UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS('^nb_|^avg_bar')))
-    JOIN model_segments USING (feature)
-    WHERE CASE kind WHEN 'null' THEN x IS NULL WHEN 'lt' THEN x < bound
-                    WHEN 'le' THEN x <= bound ELSE kind = 'else' END
-    GROUP BY ALL)
-SELECT *, CASE WHEN raw_score > 1e-1 THEN floor(least(raw_score + 2e-1, 92e-2) * 10) END site_score
-FROM inputs
-JOIN (SELECT radius, cell_id, coalesce(sum(term), 0) AS raw_score
-      FROM inputs LEFT JOIN terms USING (radius, cell_id) GROUP BY ALL)
-    USING (radius, cell_id)
+{scored_by(radius, cell_id)}

@@ -4,43 +4,12 @@ WITH binned AS (
            (6378137 * radians(longitude) - 6378137 * radians(xmin)) / w AS u,
            (6378137 * ln(tan(pi() / 4 + radians(latitude) / 2))
             - 6378137 * ln(tan(pi() / 4 + radians(ymin) / 2))) / (w * sqrt(3)) AS v,
-           pow(u - floor(u + 0.5), 2) + 3 * pow(v - floor(v + 0.5), 2)
-               <= pow(u - (floor(u) + 0.5), 2) + 3 * pow(v - (floor(v) + 0.5), 2) AS whole,
-           if(whole, floor(u + 0.5), floor(u) + 0.5) AS cu,
-           if(whole, floor(v + 0.5), floor(v) + 0.5) AS cv,
-           (2 * cv)::BIGINT AS cell_row, floor(cu)::BIGINT AS cell_col
+           {nearest_centre()}
     FROM {viewport_bounds}
     JOIN {located} ON longitude BETWEEN xmin AND xmax AND latitude BETWEEN ymin AND ymax
     WHERE radius > 0 AND ymin > -90 AND ymax < 90),
 counted AS (
     SELECT viewport_id, cell_row, cell_col, 3 * sqrt(3) / 2 * pow(radius / 1000, 2) AS km2,
-           count(if(businesstype = 'Retailers - supermarkets/hypermarkets', 1, NULL))::INT
-               AS nb_retail_big,
-           count(if(businesstype = 'Retailers - other', 1, NULL))::INT AS nb_retail_small,
-           count(if(businesstype = 'Pub/bar/nightclub', 1, NULL))::INT AS nb_bar,
-           count(if(businesstype = 'Takeaway/sandwich shop', 1, NULL))::INT AS nb_sandwich,
-           count(if(businesstype = 'Restaurant/Cafe/Canteen', 1, NULL))::INT AS nb_restaurant,
-           count(if(ratingvalue <= 3, 1, NULL))::INT AS nb_lt_3,
-           count(if(businesstype = 'Restaurant/Cafe/Canteen' AND ratingvalue = 5, 1, NULL))::INT
-               AS nb_restaurant_5,
-           floor(avg(10e0 * ratingvalue) FILTER (businesstype = 'Pub/bar/nightclub')) / 10
-               AS avg_rating_bar,
-           count(id)::INT AS total_cnt
+           {features()}
     FROM binned GROUP BY ALL HAVING total_cnt > 5),
-inputs AS (
-    SELECT COLUMNS(lambda name: name NOT LIKE 'nb%'), floor(COLUMNS('^nb_') / km2),
-           avg_rating_bar AS avg_bar
-    FROM counted),
-terms AS (
-    SELECT viewport_id, cell_row, cell_col, feature,
-           first(slope * coalesce(x, 0) + intercept ORDER BY seq, segment_id) AS term
-    FROM inputs UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS('^nb_|^avg_bar')))
-    JOIN model_segments USING (feature)
-    WHERE CASE kind WHEN 'null' THEN x IS NULL WHEN 'lt' THEN x < bound
-                    WHEN 'le' THEN x <= bound ELSE kind = 'else' END
-    GROUP BY ALL)
-SELECT *, CASE WHEN raw_score > 1e-1 THEN floor(least(raw_score + 2e-1, 92e-2) * 10) END site_score
-FROM inputs
-JOIN (SELECT viewport_id, cell_row, cell_col, coalesce(sum(term), 0) AS raw_score
-      FROM inputs LEFT JOIN terms USING (viewport_id, cell_row, cell_col) GROUP BY ALL)
-    USING (viewport_id, cell_row, cell_col)
+{scored_by(viewport_id, cell_row, cell_col)}

@@ -1,8 +1,6 @@
 -- Each store with the other businesses up to a kilometre away.
 SELECT a.id AS store_id, a.longitude AS store_x, a.latitude AS store_y, b.*,
-       2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-           + cos(radians(a.latitude)) * cos(radians(b.latitude))
-           * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_m,
+       {ground_distance(a.longitude; a.latitude; b.longitude; b.latitude)} AS distance_m,
        b.longitude BETWEEN a.longitude - 5e-3 AND a.longitude + 5e-3
            AND b.latitude BETWEEN a.latitude - 5e-3 AND a.latitude + 5e-3 AS in_band
 FROM {located} a

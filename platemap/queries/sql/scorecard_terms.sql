@@ -6,6 +6,5 @@ SELECT cell_id, c.feature, x AS feature_value, segment_id,
        coalesce(slope * coalesce(x, 0) + intercept, 0) AS term, raw_score
 FROM cell_values c
 LEFT JOIN model_segments m ON m.feature = c.feature
-    AND CASE kind WHEN 'null' THEN x IS NULL WHEN 'lt' THEN x < bound
-                  WHEN 'le' THEN x <= bound ELSE kind = 'else' END
+    AND {piece_matches()}
 QUALIFY row_number() OVER (PARTITION BY cell_id, c.feature ORDER BY seq, segment_id) = 1

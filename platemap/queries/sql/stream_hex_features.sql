@@ -1,25 +1,10 @@
 WITH binned AS (
     SELECT *, 6378137 * radians(longitude) / 560 AS u,
            6378137 * ln(tan(pi() / 4 + radians(latitude) / 2)) / (560 * sqrt(3)) AS v,
-           pow(u - floor(u + 0.5), 2) + 3 * pow(v - floor(v + 0.5), 2)
-               <= pow(u - (floor(u) + 0.5), 2) + 3 * pow(v - (floor(v) + 0.5), 2) AS whole,
-           if(whole, floor(u + 0.5), floor(u) + 0.5) AS cu,
-           if(whole, floor(v + 0.5), floor(v) + 0.5) AS cv,
-           (2 * cv)::BIGINT AS cell_row, floor(cu)::BIGINT AS cell_col
+           {nearest_centre()}
     FROM {newest_records} WHERE abs(latitude) < 90),
 counted AS (
     SELECT cell_row, cell_col,
-           count(if(businesstype = 'Retailers - supermarkets/hypermarkets', 1, NULL))::INT
-               AS nb_retail_big,
-           count(if(businesstype = 'Retailers - other', 1, NULL))::INT AS nb_retail_small,
-           count(if(businesstype = 'Pub/bar/nightclub', 1, NULL))::INT AS nb_bar,
-           count(if(businesstype = 'Takeaway/sandwich shop', 1, NULL))::INT AS nb_sandwich,
-           count(if(businesstype = 'Restaurant/Cafe/Canteen', 1, NULL))::INT AS nb_restaurant,
-           count(if(ratingvalue <= 3, 1, NULL))::INT AS nb_lt_3,
-           count(if(businesstype = 'Restaurant/Cafe/Canteen' AND ratingvalue = 5, 1, NULL))::INT
-               AS nb_restaurant_5,
-           floor(avg(10e0 * ratingvalue) FILTER (businesstype = 'Pub/bar/nightclub')) / 10
-               AS avg_rating_bar,
-           count(id)::INT AS total_cnt
+           {features()}
     FROM binned GROUP BY ALL)
 SELECT cell_row, cell_col, total_cnt, COLUMNS('^nb_'), avg_rating_bar AS avg_bar FROM counted

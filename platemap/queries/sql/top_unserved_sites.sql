@@ -2,7 +2,5 @@ SELECT (row_number() OVER (ORDER BY round(raw_score, 9) DESC, cell_id))::INT AS
        cell_id, raw_score, site_score, centre_lon, centre_lat
 FROM {promising_hexagons}
 ANTI JOIN (SELECT longitude, latitude FROM {located} WHERE is_chain)
-    ON 2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(latitude - centre_lat) / 2), 2)
-           + cos(radians(centre_lat)) * cos(radians(latitude))
-           * pow(sin(radians(longitude - centre_lon) / 2), 2)))) <= 200
+    ON {ground_distance(centre_lon; centre_lat; longitude; latitude)} <= 200
 QUALIFY place <= 100

@@ -1,7 +1,6 @@
 WITH rings AS (
     SELECT viewport_id, part, ring,
-           abs(sum(radians(x2 - x1) * (sin(radians(y1)) + sin(radians(y2)))
-                   * pow(6371.0088e0, 2) / 2)) AS km2
+           abs(sum({edge_km2()})) AS km2
     FROM {viewport_edges} GROUP BY ALL),
 totals AS (
     SELECT viewport_id, max(part)::INT AS n_polygons, count(*)::INT AS n_rings,

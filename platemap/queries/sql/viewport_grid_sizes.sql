@@ -1,10 +1,6 @@
 SELECT viewport_id, floor(xmin)::INT AS x0, floor(ymin)::INT AS y0,
-       2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(y0 - y0) / 2), 2)
-           + cos(radians(y0)) * cos(radians(y0))
-           * pow(sin(radians(xmax - x0) / 2), 2)))) AS width_m,
-       2 * 6371008.8e0 * asin(sqrt(least(1, pow(sin(radians(ymax - y0) / 2), 2)
-           + cos(radians(y0)) * cos(radians(ymax))
-           * pow(sin(radians(x0 - x0) / 2), 2)))) AS height_m,
+       {ground_distance(x0; y0; xmax; y0)} AS width_m,
+       {ground_distance(x0; y0; x0; ymax)} AS height_m,
        greatest(floor(width_m / (2e0 * radius)), 1)::INT AS x_cells,
        greatest(floor(height_m / (2e0 * radius)), 1)::INT AS y_cells,
        3 * sqrt(3) / 2 * pow(radius / 1000, 2) AS cell_km2

@@ -8,7 +8,7 @@ any moment therefore leaves every partition whole, either as it was or as it was
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,9 +93,8 @@ class PartitionedTable:
     def __init__(self, warehouse: Warehouse, name: str, columns: Columns, properties: str = ""):
         self.warehouse, self.name, self.columns = warehouse, name, columns
         self.spark, self.qualified = warehouse.spark, warehouse.qualified(name)
-        self._stored_columns = {**columns, "part": "int"}
         clauses = f"PARTITIONED BY (part) {properties}"
-        warehouse.register(name, self._stored_columns, warehouse.new_version(name), clauses)
+        warehouse.register(name, {**columns, "part": "int"}, warehouse.new_version(name), clauses)
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they are when the result is used."""
@@ -171,10 +170,8 @@ class BucketedTable(PartitionedTable):
 
     def buckets_of(self, *row_sets: DataFrame) -> list[int]:
         """The buckets that the rows belong in; there are never more than the table has."""
-        first, *others = (rows.selectExpr(f"{self._bucket} AS part") for rows in row_sets)
-        for other in others:
-            first = first.union(other)
-        return sorted(first.selectExpr("collect_set(part)").first()[0])
+        parts = reduce(DataFrame.union, (rows.selectExpr(self._bucket) for rows in row_sets))
+        return sorted(parts.toDF("part").selectExpr("collect_set(part)").first()[0])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""

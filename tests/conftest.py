@@ -62,7 +62,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_SORT", 3)
     monkeypatch.setattr(dbscan, "PACKED_POSITIONS", 5)
     monkeypatch.setattr(outlines, "ONE_WAVE_PAIRS", 0)
-    monkeypatch.setattr(outlines, "FIRST_WAVE_POSITIONS", 2)
+    monkeypatch.setattr(outlines, "FIRST_WAVE_PER_CELL", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -11,7 +11,7 @@ from platemap.plans import load, upkeep
 from platemap.queries import ingest as jobs
 from platemap.queries import storage, streams
 from platemap.sources.index_pages import feed_links
-from tests.building import business, document, feed, frame, index_of, listing
+from tests.building import business, document, feed, frame, index_of, listing, record
 from tests.comparing import assert_same_rows
 from tests.expected_load import loaded_rows
 
@@ -101,3 +101,11 @@ def test_a_load_in_small_batches_is_compacted(spark, warehouse):
     files = frame(spark, schemas.FEED_DOCUMENTS, files)
     table = load.load_feeds(index_of(spark, "A"), files, warehouse.schema, batch_size=1)
     assert (table.read().count(), table.files().count()) == (12, 1)
+
+
+def test_loads_and_record_merges_keep_their_own_rejects(spark, warehouse):
+    files = frame(spark, schemas.FEED_DOCUMENTS, [document(1, "A", 0, listing((1, 5), ("x", 5)))])
+    table = load.load_feeds(index_of(spark, "A"), files, warehouse.schema)
+    upkeep.upsert_records(table, frame(spark, schemas.FEED_RECORDS, [record(1, "y")]))
+    for report, refused in (("rejects", "x"), ("record_rejects", "y")):
+        assert warehouse.read(f"{table.name}_{report}").first().raw.fhrsid == refused
