@@ -53,7 +53,7 @@ def dbscan(
 
     def neighbours(probes: DataFrame, targets: DataFrame) -> DataFrame:
         probes = in_own_cell(probes, reach, scope).repartition(tasks, "cell")
-        return pairs_in_place(probes, targets, reach, scope, may_crowd=packed is not None)
+        return pairs_in_place(probes, targets, reach, scope, tasks, may_crowd=packed is not None)
 
     # A core place's node is that of its block. Any other place is a node of its own.
     same_block = ", ".join(["cell", *scope, _block(reach)])

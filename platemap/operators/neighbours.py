@@ -54,14 +54,19 @@ def pairs_within(
 
 
 def pairs_in_place(
-    probes: DataFrame, targets: DataFrame, reach: Reach, scope: Sequence[str], may_crowd: bool
+    probes: DataFrame,
+    targets: DataFrame,
+    reach: Reach,
+    scope: Sequence[str],
+    tasks: int,
+    may_crowd: bool,
 ) -> DataFrame:
     """Like ``pairs_within``, but the targets are copied to probes that are ``in_own_cell``.
 
-    If the probes are partitioned by ``cell``, the pairs can be grouped or windowed by it without
-    ever being shuffled. A caller that knows that no cell is crowded saves the check for that.
+    If the probes are in ``tasks`` partitions by ``cell``, the pairs can be grouped or windowed by
+    it without ever being shuffled. A caller that knows that no cell is crowded saves the check.
     """
-    copies = _in_cells_around(targets, reach, scope).hint("merge")
+    copies = _in_cells_around(targets, reach, scope).repartition(tasks, "cell").hint("merge")
     return _paired(probes, copies, reach, scope, may_crowd)
 
 

@@ -50,7 +50,7 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
         blockers = members.where(f"{ticket} >= {end // WAVE_GROWTH} AND {ticket} < {end}")
         gaps = in_own_cell(materialize(gaps) if wave else gaps, reach, group)
         gaps = gaps.repartition(tasks, "cell")
-        pairs = pairs_in_place(gaps, blockers, reach, group, may_crowd=thinnings > 1)
+        pairs = pairs_in_place(gaps, blockers, reach, group, tasks, may_crowd=thinnings > 1)
         gaps = _narrow(gaps, pairs, alpha, group)
 
     # An edge that is found from both of its ends has no triangle on either side.
