@@ -79,13 +79,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.diff(totals[offsets_of(counts)])
 
 
-def gram_hashes(tokens: np.ndarray, places: Sequence[int], seed: int = 0) -> np.ndarray:
-    """For each start, a 64-bit hash of the hashed ``tokens`` that lie at ``places`` from it.
-
-    Places beyond the last token count as zero.
-    """
+def gram_hashes(
+    tokens: np.ndarray, starts: np.ndarray, places: Sequence[int], seed: int = 0
+) -> np.ndarray:
+    """For each start, a 64-bit hash of the hashed ``tokens`` that lie at ``places`` from it."""
     factors = mix(np.array(places, np.uint64) + np.uint64(seed << 32)) | 1
-    total = np.zeros(len(tokens), np.uint64)
+    total = np.zeros(len(starts), np.uint64)
     for place, factor in zip(places, factors):
-        total[: len(tokens[place:])] += tokens[place:] * factor
+        total += tokens[place:].take(starts) * factor
     return mix(total)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from platemap.llm.feistel import MAX_DIGITS, let, permute
 from platemap.llm.texts import doc_id
 
-type Cipher = Callable[[Column, Column], Column]
+Cipher = Callable[[Column, Column], Column]
 
 # A character of a mailbox name or phone number is replaced within its alphabet; others stay.
 _ALPHABETS = (

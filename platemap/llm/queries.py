@@ -7,7 +7,17 @@ reports long outputs, such as texts and token ids, by their SHA-256.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemap.llm import bpe, licenses, pii, secret_scan
+from platemap.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    licenses,
+    pii,
+    secret_scan,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from platemap.llm.inputs import pseudonym_key, read_table, standard_vocabulary
 
 
@@ -22,6 +32,42 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that occurred earlier."""
+    docs = read_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeated_passages(docs, keep_layout=False).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by the Jaccard index of 5-word shingles."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document overlaps the benchmark, with which items, and for how many words."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, items).selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(array_distinct(overlaps.item_id))) AS n_items",
+        "array_join(array_distinct(overlaps.item_id), ',') AS items",
+        "coalesce(array_max(transform(overlaps, one -> one.end - one.start)), 0) AS longest_overlap",
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document mentions, or whose notice it carries."""
 
@@ -67,3 +113,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*secret_scan.SHAPES)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a quarter of them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = toxicity.ToxicityModel.fit(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,17 @@ SLICE_BYTES = 1 << 20
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 ALPHANUMERIC = np.array([bytes([byte]).isalnum() or byte > 127 for byte in range(256)])
 
+# The Latin-1, general and CJK punctuation, including their spaces.
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
-def whole_text(name: str = "text") -> Column:
+def whole_text(text: Column | str = "text") -> Column:
     """A text column as the operators read it: valid UTF-8, and empty instead of null."""
-    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
+    if isinstance(text, str):
+        return whole_text(F.col(text)).alias(text)
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
 def doc_id() -> Column:
@@ -114,11 +120,25 @@ class Words:
         """The words at which ``width`` consecutive words of one text start."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return span_hashes(self.data, self.starts, self.ends)
 
+    def hashes_apart(self, gap: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``hashes`` with ``gap`` zeros around every text, and where each text then begins."""
+        firsts = self.offsets[:-1] + gap * np.arange(1, len(self.offsets))
+        tokens = np.zeros(len(self.starts) + gap * len(self.offsets), np.uint64)
+        tokens[ranges(firsts, self.counts)] = self.hashes
+        return tokens, firsts
+
     def values(self) -> pa.BinaryArray:
         """The words themselves."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return binary_array(self.data, edges)[::2]
+
+
+def folded_words(texts: pa.StringArray) -> Words:
+    """The words of some texts without case and punctuation."""
+    spaced = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    return Words.of(pc.utf8_lower(spaced), ALPHANUMERIC)
