@@ -45,10 +45,16 @@ def materialize_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
 
     Also tells whether it does. Spark's own estimate overlooks both filters and exploded rows.
     """
+    stored, size = materialize_sized(rows)
+    return stored, size <= broadcast_limit(rows.sparkSession)
+
+
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize_for_join``, but tell the size in bytes, which is 0 only without rows."""
     row_bytes = " + ".join(_bytes_of(field.name, field.dataType) for field in rows.schema)
     stored, size = _materialize_observing(rows, f"coalesce(sum({row_bytes}), 0)")
     small = size <= broadcast_limit(rows.sparkSession)
-    return stored.hint("broadcast" if small else "merge"), small
+    return stored.hint("broadcast" if small else "merge"), size
 
 
 def _materialize_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:

@@ -6,11 +6,14 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import materialize_for_join
 from platemap.functions.features import FEATURES
-from platemap.functions.sql import array, double
+from platemap.functions.sql import array, double, exprs, named
 from platemap.schemas import MODEL_SEGMENTS, ddl
+from platemap.tasks import parallelism
 
-MAX_SEGMENTS = 5_000
+# A model of up to this many segments is written into the plan; a larger one is joined.
+INLINE_SEGMENTS = 1_000
 
 # A site is promising above this raw score. Its grade is the shifted, capped score in tenths.
 PROMISING = "raw_score > 0.1D"
@@ -50,19 +53,23 @@ class Scorecard:
     def __init__(self, segments: Iterable[Segment]):
         self.segments = sorted(segments, key=lambda piece: (piece.seq, piece.segment_id))
 
-    @classmethod
-    def from_table(cls, model: DataFrame) -> "Scorecard":
-        """Read a table of segments, refusing one too large to be a model."""
-        rows = model.select(*Segment._fields).take(MAX_SEGMENTS + 1)
-        if len(rows) > MAX_SEGMENTS:
-            raise ValueError(f"a site model may have at most {MAX_SEGMENTS} segments")
-        return cls(Segment(*row) for row in rows)
+    @staticmethod
+    def from_table(model: DataFrame) -> "Scorecard":
+        """The model in a table of segments, of any size."""
+        rows = model.select(*Segment._fields).take(INLINE_SEGMENTS + 1)
+        if len(rows) > INLINE_SEGMENTS:
+            return JoinedScorecard(model)
+        return Scorecard(Segment(*row) for row in rows)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as a table of segments."""
         columns = {name: [getattr(s, name) for s in self.segments] for name in Segment._fields}
         return spark.createDataFrame(pa.table(columns), ddl(MODEL_SEGMENTS)).coalesce(1)
 
+    def with_pieces(self, cells: DataFrame) -> DataFrame:
+        """Add the ``pieces`` columns to rows of features."""
+        return cells.selectExpr("*", *named(self.pieces()))
+
     def pieces(self) -> dict[str, str]:
         """The columns that the other expressions need: each feature's first matching piece."""
         columns = {}
@@ -92,5 +99,47 @@ class Scorecard:
         return [piece for piece in self.segments if piece.feature == feature]
 
 
+class JoinedScorecard(Scorecard):
+    """A model that stays in Spark, as one ordered array of segments per feature.
+
+    ``lookup`` repeats those arrays for some *lanes*, and a row of features joins the lane that its
+    values hash to. So the join is spread out even if the model is too large to broadcast.
+    """
+
+    def __init__(self, model: DataFrame):
+        self._table, lanes = model, parallelism(model.sparkSession)
+        segment = "struct(seq, segment_id, kind, bound, slope, intercept)"
+        arrays = (
+            f"sort_array(collect_list({segment}) FILTER (WHERE feature = '{name}')) segments_{name}"
+            for name in FEATURES
+        )
+        self.lookup, _ = materialize_for_join(
+            model.agg(*exprs(*arrays)).selectExpr("*", f"explode(sequence(1, {lanes})) AS lane")
+        )
+        self.same_lane = f"lane = pmod(hash({', '.join(FEATURES)}), {lanes}) + 1"
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return self._table
+
+    def with_pieces(self, cells: DataFrame) -> DataFrame:
+        joined = cells.join(self.lookup, *exprs(self.same_lane))
+        return joined.selectExpr(*cells.columns, *named(self.pieces()))
+
+    def pieces(self) -> dict[str, str]:
+        matches = """CASE piece.kind WHEN 'null' THEN {0} IS NULL WHEN 'lt' THEN {0} < piece.bound
+            WHEN 'le' THEN {0} <= piece.bound WHEN 'else' THEN true END"""
+        return {
+            f"piece_{name}": f"get(filter(segments_{name}, piece -> {matches.format(name)}), 0)"
+            for name in FEATURES
+        }
+
+    def segment_id(self, feature: str) -> str:
+        return f"piece_{feature}.segment_id"
+
+    def term(self, feature: str) -> str:
+        piece = f"piece_{feature}"
+        return f"coalesce({piece}.slope * coalesce({feature}, 0) + {piece}.intercept, 0D)"
+
+
 def _of_piece(feature: str, values: list[str]) -> str:
     return f"get({array(values)}, piece_{feature})"

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemap.checkpoints import materialize
+from platemap.checkpoints import materialize, materialize_for_join
 from platemap.functions.businesses import POSITION
 from platemap.functions.spaces import Space
 from platemap.functions.sql import array, double, exprs, named
@@ -135,6 +135,5 @@ def _in_boxes(members: DataFrame, space: Space) -> DataFrame:
     """Add ``box``: a part of the extent that the cell's targets really take up."""
     span = f"greatest({', '.join(f'max({axis}) - min({axis})' for axis in space.axes())}) AS span"
     corner = array(f"floor(try_divide({axis}, span / {SPLIT_FACTOR}))" for axis in space.axes())
-    # There is one row per crowded cell, and the list of hot keys bounds their number.
-    spans = F.broadcast(members.groupBy(*_CELL).agg(*exprs(span)))
+    spans, _ = materialize_for_join(members.groupBy(*_CELL).agg(*exprs(span)))
     return members.join(spans, _CELL).selectExpr(*members.columns, f"xxhash64(cell, {corner}) box")

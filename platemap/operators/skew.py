@@ -6,16 +6,13 @@ one grid column (Okcan and Riedewald, 2011). Every pair still meets exactly once
 without hot keys is a plain join.
 """
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemap.checkpoints import materialize_for_join
+from platemap.checkpoints import materialize_for_join, materialize_sized
 from platemap.functions.sql import sums
-from platemap.schemas import ddl
 from platemap.session import broadcast_limit, estimated_bytes
 from platemap.tasks import parallelism
 
@@ -30,10 +27,6 @@ _FEW_ROWS = 48
 # Key sizes are estimated from one row in this many. They only steer the plan; all rows are joined.
 SIZING_STEP = 16
 
-# The size bound of the broadcast list of hot keys. A key that misses the list has less than
-# 1 / MAX_HOT_KEYS of the work, and is joined unsalted.
-MAX_HOT_KEYS = 20_000
-
 
 def lookup_join(
     rows: DataFrame,
@@ -53,7 +46,7 @@ def lookup_join(
         if small:
             return rows.join(table, list(keys), how)
         weights = _sizing_rows(rows, keys, "weight").groupBy(*keys).agg(*sums(["weight"]))
-    hot = _heaviest(weights.selectExpr(*keys, "weight AS n_left", "1 AS n_right"), keys)
+    hot = _with_salts(weights.selectExpr(*keys, "weight AS n_left", "1 AS n_right"))
     return salted_join(rows, table, keys, hot, how)
 
 
@@ -64,11 +57,11 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows or pairs for one task, ready to broadcast; None if none."""
+    """The keys with too many rows or pairs for one task, sized for joining; None if none."""
     sides = _sizing_rows(left, [*keys, "0 AS n_right"], "n_left").unionByName(
         _sizing_rows(right, [*keys, "0 AS n_left"], "n_right")
     )
-    return _heaviest(sides.groupBy(*keys).agg(*sums(["n_left", "n_right"])), keys)
+    return _with_salts(sides.groupBy(*keys).agg(*sums(["n_left", "n_right"])))
 
 
 def quadratic_keys(hot: DataFrame | None, tasks: int = 1) -> DataFrame | None:
@@ -118,25 +111,22 @@ def _sizing_rows(rows: DataFrame, items: Sequence[str], weight: str) -> DataFram
     return rows.selectExpr(*items, f"{SIZING_STEP} AS {weight}").sample(1 / SIZING_STEP, seed=0)
 
 
-def _heaviest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _with_salts(sizes: DataFrame) -> DataFrame | None:
+    """Every hot key with the grid of salts that copies the fewest rows.
+
+    For the sake of left joins, a lookup has one right salt.
+    """
     by_pairs = f"double(n_left) * n_right / {HOT_PAIRS}"
     by_rows = f"(n_left + n_right) / {HOT_ROWS}"
-    heavy = sizes.selectExpr("*", f"greatest({by_pairs}, {by_rows}) AS work").where("work > 1")
-    heaviest = heavy.orderBy(F.desc("work")).take(MAX_HOT_KEYS)
-    if not heaviest:
-        return None
-    tasks = _task_count(sizes)
-    hot = [size.asDict() | _salt_grid(size, tasks) for size in heaviest]
-    columns = dict(heavy.dtypes) | {"left_salts": "int", "right_salts": "int"}
-    return F.broadcast(sizes.sparkSession.createDataFrame(pa.Table.from_pylist(hot), ddl(columns)))
-
-
-def _salt_grid(size: Row, tasks: int) -> dict[str, int]:
-    """The grid that copies the fewest rows. For left joins, a lookup has one right salt."""
-    salts = min(math.ceil(_SALTS_PER_MULTIPLE * size.work), tasks)
-    ideal = math.sqrt(salts * (size.n_left + 1) / size.n_right) if size.n_right > 1 else salts
-    left_salts = min(math.ceil(ideal), salts)
-    return {"left_salts": left_salts, "right_salts": math.ceil(salts / left_salts)}
+    ideal = "IF(n_right > 1, sqrt(salts * (n_left + 1) / n_right), salts)"
+    hot, size = materialize_sized(
+        sizes.selectExpr("*", f"greatest({by_pairs}, {by_rows}) AS work")
+        .where("work > 1")
+        .selectExpr("*", f"least(ceil({_SALTS_PER_MULTIPLE} * work), {_task_count(sizes)}) salts")
+        .selectExpr("*", f"int(least(ceil({ideal}), salts)) AS left_salts")
+        .selectExpr(*sizes.columns, "left_salts", "int(ceil(salts / left_salts)) AS right_salts")
+    )
+    return hot if size else None
 
 
 def _task_count(rows: DataFrame) -> int:

@@ -71,7 +71,7 @@ def site_layer(grid: NumberedGrid, radius: str) -> dict[str, str]:
 def with_scores(cells: DataFrame, model: Scorecard) -> DataFrame:
     """Add ``raw_score``, and the grade ``site_score`` where the raw score is promising."""
     return (
-        cells.selectExpr("*", *named(model.pieces()))
+        model.with_pieces(cells)
         .selectExpr(*cells.columns, f"{model.raw_score()} AS raw_score")
         .selectExpr("*", f"{GRADE} AS site_score")
     )
@@ -167,8 +167,7 @@ def scorecard_terms(grid: SiteGrid, model: Scorecard) -> DataFrame:
         for name in FEATURES
     )
     return (
-        grid.busy_cells()
-        .selectExpr("*", *named(model.pieces()))
+        model.with_pieces(grid.busy_cells())
         .selectExpr("*", f"{model.raw_score()} AS raw_score")
         .selectExpr("cell_id", f"inline({terms})", "raw_score")
     )

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from platemap.functions import scorecard
-from platemap.functions.features import FEATURES
+from platemap.functions.features import FEATURES, RESTAURANT
 from platemap.functions.scorecard import Scorecard, Segment
 from platemap.plans import site_choice, sites
 from platemap.schemas import ESTABLISHMENTS
@@ -25,7 +25,11 @@ PIECES = [
 MODEL = Scorecard(Segment(n, name, 0, *piece) for n, (name, *piece) in enumerate(PIECES))
 
 
-def test_the_first_matching_piece_scores_and_the_raw_score_decides_the_grade(spark):
+@pytest.mark.parametrize("inlined", [len(PIECES), 0])
+def test_the_first_matching_piece_scores_and_the_raw_score_decides_the_grade(
+    spark, monkeypatch, inlined
+):
+    monkeypatch.setattr(scorecard, "INLINE_SEGMENTS", inlined)
     cases = [
         (0, 0, None, -0.265625, None),
         (9, 44, 4.0, 0.09375, None),
@@ -40,10 +44,12 @@ def test_the_first_matching_piece_scores_and_the_raw_score_decides_the_grade(spa
     assert scored.select("raw_score", "site_score").collect() == [case[3:] for case in cases]
 
 
-def test_a_table_too_large_to_be_a_model_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(scorecard, "MAX_SEGMENTS", len(PIECES) - 1)
-    with pytest.raises(ValueError, match="at most"):
-        Scorecard.from_table(MODEL.to_table(spark))
+def test_a_model_of_6000_segments_scores(spark, as_if_huge):
+    steps = [Segment(n, "nb_bar", n, "lt", n + 1.0, 0.0, n / 8192) for n in range(6000)]
+    model = Scorecard.from_table(Scorecard(steps).to_table(spark))
+    cells = frame(spark, dict.fromkeys(FEATURES, "double"), [{"nb_bar": n} for n in (0, 4096, 6000)])
+    scored = sites.with_scores(cells, model).select("nb_bar", "raw_score")
+    assert dict(scored.collect()) == {0: 0, 4096: 0.5, 6000: 0}
 
 
 @pytest.mark.parametrize("true_to_ground", [False, True])
@@ -75,3 +81,24 @@ def test_spaced_selection_equals_the_greedy_walk(spark):
     rows = zip(range(200), noisy_scores, *centres.T)
     cells = frame(spark, {"cell_id": "bigint", **doubles}, rows)
     assert_same_rows(site_choice.spaced_site_selection(cells).collect(), expected)
+
+
+def test_zones_join_hexagons_that_share_an_edge_and_no_others(spark):
+    columns = dict.fromkeys(["cell_id", "cell_row", "cell_col", "n_businesses"], "bigint")
+    cells = [(1, 0, 0, 6, 3.0), (2, 0, 1, 7, 5.0), (12, 1, 1, 8, 5.0), (23, 2, 2, 9, 4.0)]
+    cells += [(21, 2, 0, 6, 9.0), (4, 0, 3, 6, 3.0)]
+    zones = site_choice.site_zones(frame(spark, {**columns, "site_score": "double"}, cells))
+    assert_same_rows(zones.collect(), [(1, 4, 30, 5.0, 2), (21, 1, 6, 9.0, 21), (4, 1, 6, 3.0, 4)])
+
+
+def test_lift_worked_by_hand(spark):
+    """Four hexagons: two of restaurants, both with a store, and two others, one with a store."""
+    towns = [(RESTAURANT, "Tavo A"), (RESTAURANT, "Tavo B"), (None, "Tavo C"), (None, "Shop")]
+    rows = [
+        business(100 * n + k, n / 10, 0.5, name, kind)
+        for n, (kind, name) in enumerate(towns)
+        for k in range(20)
+    ]
+    grid = sites.SiteGrid(frame(spark, ESTABLISHMENTS, rows), "POLYGON((0 0, 1 0, 1 1, 0 0))")
+    expected = [(9, 2, 2, 1.0, 4 / 3, 2 / 3), (0, 2, 1, 0.5, 2 / 3, 1.0)]
+    assert_same_rows(sites.scorecard_lift(grid, MODEL).collect(), expected)
