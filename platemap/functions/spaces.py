@@ -21,6 +21,11 @@ _REACH_IN_CELLS = 0.49999
 _LOOKUP_IN_CELLS = 0.499999
 _SMALLEST_CELL_DEGREES = 1e-6
 
+# How far it is along an axis from a probe to another position, and to either end of a box.
+_TO_OTHER = "other_{axis} - {axis}"
+_TO_NEAREST = "greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)"
+_TO_FARTHEST = "greatest({axis} - low_{axis}, high_{axis} - {axis})"
+
 
 class Space(ABC):
     """A way of measuring distance, with a grid to match."""
@@ -126,14 +131,14 @@ class Reach:
         distance: the largest distance that any probe reaches.
         own_distance: an expression over the probe, if probes differ in how far they reach.
         band: a further limit, in degrees, on the difference in longitude and in latitude.
-        centres: column prefixes of the probe's positions; a neighbour must be near all of them.
+        rings: smaller distances, ascending, at which the reach is cut into rings counted from 0.
     """
 
     space: Space
     distance: float
     own_distance: str | None = None
     band: float | None = None
-    centres: tuple[str, ...] = ("",)
+    rings: tuple[float, ...] = ()
 
     def __post_init__(self):
         if self.distance < 0:
@@ -154,26 +159,52 @@ class Reach:
         """A sort key under which neighbours usually end up in the same range of rows."""
         return f"floor(latitude / {double(128 * self.cell_side())}) * 360 + longitude"
 
+    def around(self, xmin: str, xmax: str, ymin: str, ymax: str) -> str:
+        """Whether a position may be the neighbour of one in a box.
+
+        For a constant box this folds to plain bounds, which are pushed down to the scan.
+        """
+        if self.band is not None:
+            north = east = double(self.band + _SMALLEST_CELL_DEGREES)
+            wraps = "false"
+        else:
+            north = double(self.distance / self.space.units_per_degree + _SMALLEST_CELL_DEGREES)
+            highest = f"least(greatest(abs({ymin}), abs({ymax})) + {north}, 90D)"
+            east = f"{north} / cos(radians({highest}))"
+            wraps = f"{xmin} - {east} < -180 OR {xmax} + {east} > 180"
+        return (
+            f"latitude >= {ymin} - {north} AND latitude <= {ymax} + {north}"
+            f" AND ({wraps} OR longitude >= {xmin} - {east} AND longitude <= {xmax} + {east})"
+        )
+
     def holds(self) -> str:
         """Whether the position ``other_`` is a neighbour."""
-        return self._test("other_{axis} - {centre}{axis}", "other_", "other_")
+        return self._test(_TO_OTHER, "other_", "other_")
+
+    def ring(self) -> str:
+        """The ring of the neighbour ``other_``."""
+        return self._ring(_TO_OTHER)
 
     def covers_box(self) -> str:
-        """Whether every position in the box from ``low_`` to ``high_`` is a neighbour."""
-        farthest = "greatest({centre}{axis} - low_{axis}, high_{axis} - {centre}{axis})"
-        return self._test(farthest, "low_", "high_")
+        """Whether all of the box from ``low_`` to ``high_`` is within reach, and in one ring."""
+        in_reach = self._test(_TO_FARTHEST, "low_", "high_")
+        return f"({in_reach} AND {self._ring(_TO_NEAREST)} = {self.ring_of_box()})"
+
+    def ring_of_box(self) -> str:
+        """The ring of a box that is covered."""
+        return self._ring(_TO_FARTHEST)
 
     def touches_box(self) -> str:
         """Whether some position in the box from ``low_`` to ``high_`` may be a neighbour."""
-        nearest = "greatest(low_{axis} - {centre}{axis}, {centre}{axis} - high_{axis}, 0D)"
-        return self._test(nearest, "high_", "low_")
+        return self._test(_TO_NEAREST, "high_", "low_")
+
+    def _ring(self, difference: str) -> str:
+        length = self.space.length_squared(difference)
+        limits = (squared(self.space.straight(double(inner))) for inner in self.rings)
+        return f"({' + '.join(['0', *(f'int({length} > {limit})' for limit in limits)])})"
 
     def _test(self, difference: str, not_below: str, not_above: str) -> str:
-        tests = [
-            f"{self.space.length_squared(difference.replace('{centre}', centre))}"
-            f" <= {squared(self.straight())}"
-            for centre in self.centres
-        ]
+        tests = [f"{self.space.length_squared(difference)} <= {squared(self.straight())}"]
         if self.band is not None:
             band = double(self.band)
             tests += [f"{not_below}{name} >= {name} - {band}" for name in POSITION]

@@ -55,6 +55,10 @@ class Area:
         edges = array(f"struct({', '.join(named(edge))})" for edge in ends)
         return cls(*(double(parsed[name]) for name in BOUNDS), edges, str(parsed.is_box))
 
+    def bounds(self) -> tuple[str, str, str, str]:
+        """``xmin``, ``xmax``, ``ymin`` and ``ymax``."""
+        return self.xmin, self.xmax, self.ymin, self.ymax
+
     def box_holds(self) -> str:
         """Whether the position lies within the bounds, edges included."""
         return self._within_bounds("<=")

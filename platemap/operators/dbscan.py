@@ -38,11 +38,16 @@ def as_places(points: DataFrame) -> DataFrame:
 
 
 def dbscan(
-    places: DataFrame, reach: Reach, min_pts: int | str, scope: Sequence[str] = ()
+    places: DataFrame,
+    reach: Reach,
+    min_pts: int | str,
+    scope: Sequence[str] = (),
+    counted: str | None = None,
 ) -> DataFrame:
     """Cluster materialized places, with the columns of ``as_places``, each ``scope`` on its own.
 
-    ``min_pts`` and the reach's own distance may be expressions over the scope columns.
+    ``min_pts`` and the reach's own distance may be expressions over the scope columns. ``counted``
+    names a column that already holds the weight within reach of each place, which saves a join.
 
     Returns the places with ``is_core`` and ``cluster_key``: the smallest core id of the cluster, or
     null for noise. A border place joins the cluster with the smallest key among its core
@@ -58,12 +63,13 @@ def dbscan(
     # A core place's node is that of its block. Any other place is a node of its own.
     same_block = ", ".join(["cell", *scope, _block(reach)])
     node = f"IF(is_core, min(IF(is_core, id, NULL)) OVER (PARTITION BY {same_block}), id)"
-    roles = (
-        neighbours(loose, places)
-        .groupBy("cell", *places.columns)
-        .agg(*exprs(f"sum(other_weight) >= {min_pts} AS is_core"))
-        .selectExpr("* EXCEPT (cell)", f"{node} AS node", "false AS packed")
-    )
+    if counted:
+        roles = in_own_cell(loose, reach, scope)
+        roles = roles.selectExpr("cell", *places.columns, f"{counted} >= {min_pts} AS is_core")
+    else:
+        by_place = neighbours(loose, places).groupBy("cell", *places.columns)
+        roles = by_place.agg(*exprs(f"sum(other_weight) >= {min_pts} AS is_core"))
+    roles = roles.selectExpr("* EXCEPT (cell)", f"{node} AS node", "false AS packed")
     if packed is not None:
         roles = roles.unionByName(packed.selectExpr("*", "true AS is_core", "true AS packed"))
     roles = materialize(roles)

@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from platemap.checkpoints import materialize
+from platemap.checkpoints import materialize, materialize_for_join
 from platemap.functions.businesses import POSITION
 from platemap.functions.features import totals
 from platemap.functions.spaces import Reach
@@ -76,6 +76,14 @@ def in_own_cell(rows: DataFrame, reach: Reach, scope: Sequence[str] = ()) -> Dat
     return rows.selectExpr("*", *named(reach.space.axes()), f"{cell} AS cell")
 
 
+def near_any(targets: DataFrame, probes: DataFrame, reach: Reach) -> DataFrame:
+    """The targets less those in cells that no probe visits, if that takes no shuffle."""
+    visited, few = materialize_for_join(_in_cells_around(probes, reach).select("cell").distinct())
+    if not few:
+        return targets
+    return in_own_cell(targets, reach).join(visited, "cell", "semi").select(*targets.columns)
+
+
 def neighbour_totals(
     probes: DataFrame, targets: DataFrame, reach: Reach, measures: Sequence[str]
 ) -> DataFrame:
@@ -84,8 +92,17 @@ def neighbour_totals(
     A probe without a target in reach gives no row. Crowded cells are never paired point by point.
     They are split into boxes: a box wholly within reach adds its totals at once, and only boxes
     on the rim of the reach are opened, to be split again if they are still crowded.
+
+    If the reach has rings, there is one row for each probe and occupied ``ring``.
     """
     summed = [f"other_{name}" for name in measures]
+
+    def shares_of(met: DataFrame, condition: str, ring: str) -> DataFrame:
+        return met.where(condition).selectExpr(*probes.columns, f"{ring} AS ring", *summed)
+
+    def paired(visits: DataFrame, members: DataFrame, hot: DataFrame | None) -> DataFrame:
+        return shares_of(salted_join(visits, members, ["cell"], hot), reach.holds(), reach.ring())
+
     visits = _in_cells_around(probes, reach)
     members = as_other(in_own_cell(targets.select(*POSITION, *measures), reach), "cell")
     side = reach.cell_side() * reach.space.units_per_degree
@@ -96,25 +113,25 @@ def neighbour_totals(
         if crowded is None:
             break
         calm_visits, calm_members = (s.join(crowded, "cell", "anti") for s in (visits, members))
-        shares.append(salted_join(calm_visits, calm_members, ["cell"], hot).where(reach.holds()))
+        shares.append(paired(calm_visits, calm_members, hot))
 
         side /= SPLIT_FACTOR
         members, boxes = _split(members.join(crowded, "cell", "semi"), reach, side, summed)
         met = salted_join(visits.join(crowded, "cell", "semi"), boxes, ["cell"], crowded)
-        shares.append(met.where(reach.covers_box()))
+        shares.append(shares_of(met, reach.covers_box(), reach.ring_of_box()))
 
         rim = met.where(f"{reach.touches_box()} AND NOT {reach.covers_box()}")
         visits = materialize(descend(rim).select(*visits.columns))
         members = descend(members)
         hot = hot_keys(visits, members, ["cell"])
-    shares.append(salted_join(visits, members, ["cell"], hot).where(reach.holds()))
+    shares.append(paired(visits, members, hot))
 
-    everything = reduce(DataFrame.union, (s.select(*probes.columns, *summed) for s in shares))
-    return everything.groupBy(*probes.columns).agg(*sums(summed))
+    keys = [*probes.columns, "ring"] if reach.rings else probes.columns
+    return reduce(DataFrame.union, shares).groupBy(*keys).agg(*sums(summed))
 
 
 def _in_cells_around(rows: DataFrame, reach: Reach, scope: Sequence[str] = ()) -> DataFrame:
-    axes = [item for centre in reach.centres for item in named(reach.space.axes(centre))]
+    axes = named(reach.space.axes())
     cells = reach.space.cells_around(double(reach.cell_side()), scope)
     return rows.selectExpr("*", *axes).selectExpr("*", f"explode({cells}) AS cell")
 

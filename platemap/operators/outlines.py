@@ -19,9 +19,8 @@ from platemap.functions.geodesy import edge_area_km2
 from platemap.functions.spaces import PLANE, Reach
 from platemap.functions.sql import double, exprs, squared
 from platemap.operators.neighbours import in_own_cell, pairs_in_place
-from platemap.operators.rings import outline_wkt
 from platemap.operators.skew import balanced_join
-from platemap.tasks import parallelism, spread, tasks_for
+from platemap.tasks import spread, tasks_for
 
 # In all but small inputs the neighbours come in waves: first a thin random share, then ever larger
 # ones until all have come. Most positions lose their last gap early, and meet no more neighbours.
@@ -116,19 +115,6 @@ def outline_measures(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def outline_shapes(edges: DataFrame, group: Sequence[str], margin: float = 0) -> DataFrame:
-    """Each outline as WKT ``shape``, grown by ``margin`` degrees.
-
-    A task gathers an outline's edges only, which the one row that it returns must hold anyway.
-    """
-    gathered = (
-        edges.repartition(parallelism(edges.sparkSession), *group)
-        .groupBy(*group)
-        .agg(*exprs("flatten(sort_array(collect_list(array(x1, y1, x2, y2)))) AS edges"))
-    )
-    return gathered.select(*group, outline_wkt("edges", margin).alias("shape"))
-
-
 def places_covered(
     edges: DataFrame, places: DataFrame, margin: float, group: Sequence[str]
 ) -> DataFrame:

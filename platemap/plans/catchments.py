@@ -11,10 +11,10 @@ from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, LOW_RATED, POS
 from platemap.functions.features import TALLIES, one_if
 from platemap.functions.geodesy import mercator_x, mercator_y, projectable
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, PLANE, Reach
-from platemap.functions.sql import array, double, exprs, named
+from platemap.functions.sql import array, double, exprs, named, sums
 from platemap.functions.text import name_key
 from platemap.operators.containment import Area, parse_areas, points_in_areas
-from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
+from platemap.operators.neighbours import collapse, near_any, neighbour_totals, pairs_within
 from platemap.operators.skew import lookup_join
 from platemap.tasks import concurrently, spread
 
@@ -49,7 +49,7 @@ def surroundings(
     else:
         places, spots = concurrently(
             located.sparkSession,
-            lambda: collapse(located, tallies),
+            lambda: collapse(near_any(located, anchors, reach), tallies),
             lambda: collapse(anchors, keys=keys),
         )
     totals = neighbour_totals(spread(spots.select(*keys)), places, reach, list(tallies))
@@ -82,8 +82,9 @@ def catchment_profile(
     stores = chain_stores(establishments, chain).where(area.holds())
     reach = Reach(GROUND, radius, band=None if true_to_ground else BAND_DEGREES)
     shape = shapes.ring_wkt(circle(double(radius), true_to_ground))
+    nearby = establishments.where(f"{LOCATED} AND {reach.around(*area.bounds())}")
     return (
-        surroundings(stores, ["id", *POSITION], establishments.where(LOCATED), reach)
+        surroundings(stores, ["id", *POSITION], nearby, reach)
         .where("total_cnt > 0")
         .selectExpr("id", *named(features.profile()), f"{shape} AS shape")
     )
@@ -122,19 +123,23 @@ def catchment_rings(
     radii: Sequence[int] = (100, 200, 500, 1000),
     chain: str = DEFAULT_CHAIN,
 ) -> DataFrame:
-    """Each store's features ring by ring, as the differences between ever wider circles."""
-    stores = chain_stores(establishments, chain)
-    circles = stores.selectExpr("*", f"explode({array(radii)}) AS outer_m")
-    reach = Reach(GROUND, max(radii), own_distance="outer_m")
-    within = surroundings(circles, ["id", "outer_m"], establishments.where(LOCATED), reach)
-    inner = "lag({0}, 1, 0) OVER (PARTITION BY id ORDER BY outer_m)"
-    rings = within.selectExpr(
+    """Each store's features ring by ring, from one join at the widest of the distinct radii."""
+    radii = sorted(set(radii))
+    reach = Reach(GROUND, radii[-1], rings=tuple(radii[:-1]))
+    stores = chain_stores(establishments, chain).selectExpr("id", *POSITION, *named(TALLIES))
+    spots, summed = collapse(stores), [f"other_{name}" for name in TALLIES]
+    places = collapse(near_any(establishments.where(LOCATED), spots, reach), TALLIES)
+    occupied = neighbour_totals(spread(spots.select(*POSITION)), places, reach, list(TALLIES))
+    every_ring = spots.selectExpr(*POSITION, f"explode(sequence(0, {len(radii) - 1})) AS ring")
+    totals = every_ring.unionByName(occupied, allowMissingColumns=True).fillna(0)
+    totals = totals.groupBy(*POSITION, "ring").agg(*sums(summed))
+    rings = lookup_join(stores, totals, POSITION, weights=spots).selectExpr(
         "id",
-        "outer_m",
-        "int(total_cnt) AS within_cnt",
-        *(f"{name} - {inner.format(name)} AS {name}" for name in TALLIES),
+        f"{array(radii)}[ring] AS outer_m",
+        *(f"other_{name} - IF(ring = 0, {name}, 0) AS {name}" for name in TALLIES),
     )
-    return rings.selectExpr("id", "outer_m", *named(features.profile()), "within_cnt")
+    within = "int(sum(total_cnt) OVER (PARTITION BY id ORDER BY outer_m)) AS within_cnt"
+    return rings.selectExpr("id", "outer_m", *named(features.profile())).selectExpr("*", within)
 
 
 def neighbourhood_features(

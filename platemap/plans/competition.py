@@ -8,14 +8,25 @@ from platemap.checkpoints import materialize
 from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, POSITION, in_chain
 from platemap.functions.features import SANDWICH_SHOP, of_type
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, Reach
-from platemap.functions.sql import exprs
+from platemap.functions.sql import exprs, sums
 from platemap.operators.dbscan import as_places, dbscan
 from platemap.operators.nearest import nearest_candidates
-from platemap.operators.neighbours import collapse, neighbour_totals, pairs_within
+from platemap.operators.neighbours import (
+    as_other,
+    collapse,
+    in_own_cell,
+    near_any,
+    neighbour_totals,
+    pairs_within,
+)
+from platemap.operators.ranking import with_rank
 from platemap.operators.skew import balanced_join, lookup_join
 from platemap.plans.catchments import CATCHMENT_RADIUS_M, chain_stores
+from platemap.tasks import spread
 
-_SECOND = ("second_longitude", "second_latitude")
+# A bitmap has so many 64-bit words, and stands for one block of positions.
+_BITMAP_WORDS = 8
+_BLOCK = ("tile", "plane", "block")
 
 
 def nearest_chain_store(establishments: DataFrame, chain: str = DEFAULT_CHAIN) -> DataFrame:
@@ -49,29 +60,30 @@ def catchment_overlap(
 ) -> DataFrame:
     """Pairs of stores whose catchments share businesses, with the Jaccard overlap.
 
-    The businesses in the lens between two circles are totalled per pair of store positions; a
-    position paired with itself gives the size of its own catchment.
+    Stores are joined to businesses once, which gives each store position a few bitmaps. What two
+    positions share is the number of bits that their bitmaps have in common; a position paired with
+    itself gives the size of its own catchment.
     """
     stores = materialize(chain_stores(establishments, chain).select("id", *POSITION))
-    spots = collapse(stores).select(*POSITION)
-    lenses = materialize(
-        pairs_within(spots, spots, Reach(GROUND, 2 * radius + 1e-3))
-        .where("(longitude, latitude) <= (other_longitude, other_latitude)")
-        .select(*POSITION, "other_longitude", "other_latitude")
-        .toDF(*POSITION, *_SECOND)
+    spots = as_places(stores).withColumnRenamed("id", "spot")
+    bitmaps = _bitmaps(spots.drop("weight"), _others(establishments, chain), Reach(GROUND, radius))
+    common = " + ".join(f"bit_count(bits{n} & other_bits{n})" for n in range(_BITMAP_WORDS))
+    shared = materialize(
+        balanced_join(spread(bitmaps), as_other(bitmaps, *_BLOCK), _BLOCK)
+        .where("spot <= other_spot")
+        .selectExpr("spot", "other_spot", f"shiftleft(bigint({common}), plane) AS n_shared")
+        .where("n_shared > 0")
+        .groupBy("spot", "other_spot")
+        .agg(*sums(["n_shared"]))
     )
-    in_both = Reach(GROUND, radius, centres=("", "second_"))
-    shared = neighbour_totals(lenses, collapse(_others(establishments, chain)), in_both, ["weight"])
-    shared = materialize(shared.withColumnRenamed("other_weight", "n_shared"))
-
-    same_spot = "longitude = second_longitude AND latitude = second_latitude"
-    sizes = shared.where(same_spot).selectExpr(*POSITION, "n_shared AS n")
-    sized = lookup_join(stores, sizes, POSITION).selectExpr(*POSITION, "struct(id, n) AS store")
-    sized = materialize(sized)
-    halves = balanced_join(shared, sized, POSITION)
+
+    sizes = shared.where("spot = other_spot").join(spots, "spot")
+    sized = lookup_join(stores, sizes, POSITION, weights=spots)
+    sized = materialize(sized.selectExpr("spot", "struct(id, n_shared AS n) AS store"))
+    halves = balanced_join(shared, sized, ["spot"])
     return (
-        balanced_join(halves, sized.toDF(*_SECOND, "second"), _SECOND)
-        .where(f"store.id < second.id OR NOT ({same_spot})")
+        balanced_join(halves, sized.toDF("other_spot", "second"), ["other_spot"])
+        .where("store.id < second.id OR spot != other_spot")
         .selectExpr("least(store, second) AS a", "greatest(store, second) AS b", "n_shared")
         .selectExpr(
             "a.id AS store_a",
@@ -103,6 +115,27 @@ def _others(establishments: DataFrame, chain: str) -> DataFrame:
     return establishments.where(f"{LOCATED} AND NOT {in_chain(chain)}")
 
 
+def _bitmaps(spots: DataFrame, businesses: DataFrame, reach: Reach) -> DataFrame:
+    """For each ``spot`` and block of neighbouring positions, which of them are within reach.
+
+    A position appears in one ``plane`` for each binary one in its number of businesses, so that
+    every bit of a plane stands for equally many.
+    """
+    places = collapse(near_any(businesses.select(*POSITION), spots, reach))
+    planes = (
+        in_own_cell(places, reach)
+        .selectExpr("*", "explode(sequence(0, length(bin(weight)) - 1)) AS plane")
+        .where("getbit(weight, plane) = 1")
+        .selectExpr(*POSITION, "cell AS tile", "plane")
+    )
+    numbered = materialize(with_rank(planes, POSITION, ["tile", "plane"]).drop("group_size"))
+    word, bit = f"other_rank DIV 64 % {_BITMAP_WORDS}", "shiftleft(1L, int(other_rank % 64))"
+    block = ("other_tile tile", "other_plane plane", f"other_rank DIV {64 * _BITMAP_WORDS} block")
+    words = (f"bit_or(IF({word} = {n}, {bit}, 0L)) AS bits{n}" for n in range(_BITMAP_WORDS))
+    members = pairs_within(spread(spots), numbered, reach)
+    return materialize(members.groupBy("spot", *exprs(*block)).agg(*exprs(*words)))
+
+
 def _nearest(places: DataFrame, targets: DataFrame, k: int, radius: float) -> DataFrame:
     """Each place's ``k`` nearest targets, by distance in whole millimetres and then by id."""
 

@@ -11,16 +11,17 @@ from platemap.functions.features import one_if
 from platemap.functions.geodesy import METRES_PER_DEGREE
 from platemap.functions.shapes import BOUNDS
 from platemap.functions.spaces import GROUND, PLANE, Reach
-from platemap.functions.sql import exprs, named, sums
+from platemap.functions.sql import array, exprs, named, sums
 from platemap.operators import outlines
 from platemap.operators.containment import Area, points_in_areas
 from platemap.operators.dbscan import as_places, dbscan
+from platemap.operators.drawing import outline_shapes
 from platemap.operators.nearest import nearest_candidates
-from platemap.operators.neighbours import collapse
+from platemap.operators.neighbours import collapse, neighbour_totals
 from platemap.operators.ranking import equal_count_class, with_rank
 from platemap.operators.skew import lookup_join
 from platemap.plans.viewports import MARGIN_M, Requests, widened_bounds
-from platemap.tasks import concurrently
+from platemap.tasks import concurrently, spread
 
 DENSITY_CLASSES = 5
 
@@ -65,9 +66,17 @@ def viewport_hotspots(
     establishments: DataFrame, viewports: DataFrame, density: Density = DEFAULT_DENSITY
 ) -> DataFrame:
     """The hotspots of every viewport, each clustered on its own but all in one job."""
-    requests, scope = Requests(viewports), ["request_id"]
+    requests = Requests(viewports)
+    return requests.reply_with_all(requested_hotspots(establishments, requests, density).drop(*BOUNDS))
+
+
+def requested_hotspots(
+    establishments: DataFrame, requests: Requests, density: Density = DEFAULT_DENSITY
+) -> DataFrame:
+    """Each ``request_id`` with the rows that ``hygiene_hotspots`` gives for its extent."""
+    scope = ["request_id"]
     places = points_in_areas(requests.areas, scope, as_places(low_rated(establishments)))
-    return requests.reply_with_all(_describe(materialize(places), density, scope).drop(*BOUNDS))
+    return _describe(materialize(places), density, scope)
 
 
 def dbscan_labels(points: DataFrame, density: Density = DEFAULT_DENSITY) -> DataFrame:
@@ -112,7 +121,7 @@ def hotspot_outlines(points: DataFrame, density: Density = DEFAULT_DENSITY) -> D
     return (
         _numbered(_clusters(places).drop(*BOUNDS))
         .join(outlines.outline_measures(edges, _KEY), _KEY, "left")
-        .join(outlines.outline_shapes(edges, _KEY), _KEY, "left")
+        .join(outline_shapes(edges, _KEY), _KEY, "left")
         .selectExpr(
             "cluster_id", "n_positions", "coalesce(surface_km, 0) AS surface_km", "shape", *BOUNDS
         )
@@ -171,13 +180,26 @@ def hotspot_parameter_sweep(
     eps_microdeg: Sequence[int] = (1500, 2250, 3000),
     min_pts: Sequence[int] = (10, 20, 40),
 ) -> DataFrame:
-    """Clusters and roles under every combination of the settings, all clustered in one job."""
-    setting = ["eps_microdeg", "min_pts"]
-    grid = ", ".join(f"({eps}, {n})" for eps in eps_microdeg for n in min_pts)
+    """Clusters and roles under every combination of the settings, all clustered in one job.
+
+    One join at the widest distance counts the neighbours for all of them.
+    """
+    setting, distances = ["eps_microdeg", "min_pts"], sorted(set(eps_microdeg))
+    grid = ", ".join(f"({eps}, {n})" for eps in distances for n in min_pts)
     each_setting = f"inline(array({grid})) AS (eps_microdeg, min_pts)"
-    reach = Reach(PLANE, max(eps_microdeg) / 1e6, own_distance="(eps_microdeg / 1e6)")
-    copies = materialize(as_places(points).selectExpr("*", each_setting))
-    places = dbscan(copies, reach, "min_pts", setting)
+    places, widest = as_places(points), distances[-1] / 1e6
+    ringed = Reach(PLANE, widest, rings=tuple(eps / 1e6 for eps in distances))
+    within = array(f"sum(IF(ring <= {ring}, other_weight, 0))" for ring in range(len(distances)))
+    own_count = f"within[array_position({array(distances)}, eps_microdeg) - 1]"
+    copies = materialize(
+        neighbour_totals(spread(places), places, ringed, ["weight"])
+        .groupBy(*places.columns)
+        .agg(*exprs(f"{within} AS within"))
+        .selectExpr("*", each_setting)
+        .selectExpr(*places.columns, *setting, f"{own_count} AS n_within")
+    )
+    reach = Reach(PLANE, widest, own_distance="(eps_microdeg / 1e6)")
+    places = dbscan(copies, reach, "min_pts", setting, counted="n_within")
     groups = places.groupBy(*setting, *_KEY).agg(
         *exprs("sum(weight) AS members", "sum(IF(is_core, weight, 0)) AS cores")
     )
@@ -261,7 +283,7 @@ def _describe(places: DataFrame, density: Density, scope: Sequence[str] = ()) ->
     numbered = _numbered(measured, scope, count)
     return (
         with_rank(numbered, ["level", "cluster_id"], [*scope, "has_area"], count)
-        .join(outlines.outline_shapes(edges, cluster, _MARGIN), cluster, "left")
+        .join(outline_shapes(edges, cluster, _MARGIN), cluster, "left")
         .selectExpr(
             *scope,
             "cluster_id AS id",

@@ -11,8 +11,8 @@ from platemap.functions.geodesy import METRES_PER_DEGREE, ground_distance, in_ra
 from platemap.functions.hexagons import cells_along, nominal_area_km2
 from platemap.functions.sql import double, exprs, named
 from platemap.operators.containment import parse_areas, points_in_areas, totals_in_areas
+from platemap.operators.drawing import grown_area
 from platemap.operators.neighbours import collapse
-from platemap.operators.rings import grown_area
 from platemap.operators.skew import balanced_join, lookup_join
 from platemap.tasks import parallelism, spread
 
@@ -82,11 +82,10 @@ def viewport_grid_sizes(viewports: DataFrame) -> DataFrame:
 
 def buffered_viewports(viewports: DataFrame, margin_m: float = MARGIN_M) -> DataFrame:
     """Each usable viewport grown by a margin in the flat degree plane, and the area this adds."""
-    margin = margin_m / METRES_PER_DEGREE
-    return (
-        parse_areas(spread(viewports), "view_extent")
-        .withColumn("grown", grown_area("flatten(polygons)", margin))
-        .selectExpr("viewport_id", "grown.shape", *widened_bounds(margin), "grown.added_km2")
+    margin, requests = margin_m / METRES_PER_DEGREE, Requests(viewports)
+    grown = requests.areas.withColumn("grown", grown_area("flatten(polygons)", margin))
+    return requests.reply(grown.select("request_id", "grown.*")).selectExpr(
+        "viewport_id", "shape", *widened_bounds(margin), "added_km2"
     )
 
 

@@ -3,14 +3,18 @@
 import numpy as np
 import pytest
 
+from platemap import tasks
 from platemap.checkpoints import materialize
 from platemap.functions.spaces import GROUND, PLANE, Reach
 from platemap.operators import outlines
 from platemap.operators.dbscan import as_places, dbscan
+from platemap.operators.drawing import outline_shapes
 from platemap.plans import hotspots
 from platemap.queries import hotspots as jobs
+from platemap.schemas import ESTABLISHMENTS, VIEWPORTS
 from tests import brute_force
-from tests.building import POINTS, frame
+from tests.building import POINTS, business, frame
+from tests.comparing import assert_same_rows
 
 
 def clustered(spark, positions, reach, min_pts):
@@ -58,7 +62,7 @@ def test_outline_is_the_union_of_the_small_delaunay_triangles(spark, as_if_huge)
     edges = materialize(outlines.boundary_edges(members, alpha, ["g"]))
     assert outlines.outline_measures(edges, ["g"]).first().surface_km == pytest.approx(area)
 
-    wkt = outlines.outline_shapes(edges, ["g"]).first().shape
+    wkt = outline_shapes(edges, ["g"]).first().shape
     ring_areas = [brute_force.signed_km2(ring) for ring in brute_force.rings_of(wkt)]
     assert wkt.startswith("MULTIPOLYGON") and np.sign(ring_areas).tolist() == [1, 1, -1]
     assert sum(ring_areas) == pytest.approx(area)
@@ -97,3 +101,65 @@ def test_preview_clusters_stay_within_their_slack(spark):
     assert core.any() and (chained == label)[core].all()
     assert not np.isnan(label[(near & core).any(axis=1)]).any()
     assert (loosely & together & core).any(axis=1)[~np.isnan(label)].all()
+
+
+def along_a_street(spark, places):
+    """Points from ids and their longitudes in thousandths of a degree."""
+    return frame(spark, POINTS, [(id, x / 1000, 0.0) for id, x in places])
+
+
+def test_a_sweep_worked_by_hand(spark):
+    points = along_a_street(spark, enumerate([0, 1, 2, 4, 5, 5, 20]))
+    sweep = hotspots.hotspot_parameter_sweep(points, eps_microdeg=(2500, 1500), min_pts=(3, 4))
+    expected = [
+        (1500, 3, 2, 4, 2, 1, 3),
+        (1500, 4, 0, 0, 0, 7, 0),
+        (2500, 3, 1, 6, 0, 1, 6),
+        (2500, 4, 1, 2, 4, 1, 6),
+    ]
+    assert_same_rows(sweep.collect(), expected)
+
+
+def test_a_sweep_over_a_crowd_equals_brute_force(spark, as_if_huge):
+    positions = np.random.default_rng(3).standard_t(2, (400, 2)) / 1000
+    points = frame(spark, POINTS, [(n, *at) for n, at in enumerate(positions.tolist())])
+    for eps, min_pts, *found in hotspots.hotspot_parameter_sweep(points, min_pts=(4, 40)).collect():
+        near = brute_force.flat_distances(positions, positions) <= eps / 1e6
+        cores, keys = zip(*brute_force.dbscan(near, min_pts))
+        sizes, noise = [keys.count(key) for key in set(keys) - {None}], keys.count(None)
+        assert found == [len(sizes), sum(cores), sum(sizes) - sum(cores), noise, max(sizes)]
+
+
+def test_changes_show_a_split_and_a_newcomer(spark):
+    old = along_a_street(spark, enumerate(range(7)))
+    new = along_a_street(spark, [(0, 0), (1, 1), (2, 2), (4, 4), (5, 5), (6, 6), (9, 7)])
+    changes = hotspots.hotspot_changes(old, new, hotspots.Density(0.0015, 3))
+    assert_same_rows(changes.collect(), [(1, 1, 3), (1, 2, 3), (1, 0, 1), (0, 2, 1)])
+
+
+def test_each_viewport_clusters_and_draws_only_what_it_shows(spark):
+    corners = [(0, 0), (0.001, 0), (0, 0.001), (0.0012, 0.0011)]
+    rows = [business(n, float(x), float(y), rating=1) for n, (x, y) in enumerate(corners)]
+    extents = [f"POLYGON((-1 -1, {east} -1, {east} 1, -1 1, -1 -1))" for east in (1, 0.0011, 0.0005)]
+    log = frame(spark, VIEWPORTS, [(n, None, extents[n % 3], None) for n in range(4)])
+    density = hotspots.Density(min_pts=3)
+    found = hotspots.viewport_hotspots(frame(spark, ESTABLISHMENTS, rows), log, density).collect()
+    assert sorted((row.viewport_id, row.id, row.cnt) for row in found) == [(0, 1, 4), (1, 1, 3), (3, 1, 4)]
+    for row in found:
+        ring = np.array(corners)[[0, 1, 3, 2, 0] if row.cnt == 4 else [0, 1, 2, 0]]
+        brute_force.assert_grown_by(row.shape, [ring], 50 / 111_195.08)
+        assert row.surface_km == pytest.approx(brute_force.signed_km2(ring))
+
+
+def test_a_very_long_outline_is_drawn_and_the_tasks_follow_the_edges(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_COSTLY_ROWS_PER_TASK", 5000)
+    bank = np.array([(n / 1000, n % 2 / 5000) for n in range(20_000)])
+    ring = np.concatenate([bank, bank[::-1] + (0, 0.001), bank[:1]])
+    columns = dict.fromkeys(["x1", "y1", "x2", "y2"], "double")
+    edges = frame(spark, columns, np.hstack([ring[:-1], ring[1:]]).tolist()).selectExpr("*", "1 g")
+    edges = materialize(edges)
+    shapes = outline_shapes(edges, ["g"], margin=0.0005)
+    assert shapes.rdd.getNumPartitions() == 8
+    (grown,) = brute_force.rings_of(shapes.first().shape)
+    distances = brute_force.distance_to_region([ring], grown[:: len(grown) // 40])
+    assert distances == pytest.approx(0.0005, rel=0.01)

@@ -10,8 +10,11 @@ from platemap.operators import skew
 from platemap.operators.containment import Area, parse_areas, points_in_areas, totals_in_areas
 from platemap.operators.nearest import nearest_candidates
 from platemap.operators.neighbours import neighbour_totals, pairs_within
+from platemap.plans.catchments import catchment_rings
+from platemap.plans.competition import catchment_overlap
+from platemap.schemas import ESTABLISHMENTS
 from tests import brute_force
-from tests.building import POINTS, frame
+from tests.building import POINTS, business, frame
 from tests.comparing import assert_same_rows
 
 
@@ -50,6 +53,12 @@ def test_balanced_join_spreads_a_key_that_is_hot_on_both_sides(spark, as_if_huge
     assert pairs["task"].value_counts().max() < len(pairs) / 2
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    rows = spark.range(60_000).selectExpr("id", "id DIV 2 AS k")
+    assert skew.hot_keys(rows, rows, ["k"]).where("left_salts * right_salts > 1").count() == 30_000
+
+
 @pytest.mark.parametrize("radius", [0, 200, 3e7])
 def test_pairs_within_finds_each_pair_once_anywhere(spark, as_if_huge, radius):
     positions = uneven_positions()[::2]
@@ -127,3 +136,53 @@ def test_areas_of_any_size_get_their_points_and_totals(spark, as_if_huge):
     assert sorted(map(list, pairs.collect())) == np.argwhere(held).tolist()
     totals = totals_in_areas(areas, "area", points, ["id"])
     assert dict(totals.collect()) == dict(enumerate(held @ np.arange(len(positions))))
+
+
+def on_the_equator(spark, stores, others):
+    """Businesses so many metres east of longitude 0, numbered from 1 with the stores first."""
+    named = [(at, "Tavo X") for at in stores] + [(at, None) for at in others]
+    rows = [business(n, at / 111_195.08, 0.0, name) for n, (at, name) in enumerate(named, start=1)]
+    return frame(spark, ESTABLISHMENTS, rows)
+
+
+def crowded_town(spark):
+    """Up to five businesses on each uneven position, and every ninth of them a store."""
+    positions = uneven_positions()
+    positions = np.repeat(positions, np.arange(len(positions)) % 5 + 1, axis=0)
+    is_store = np.arange(len(positions)) % 9 == 0
+    rows = [business(n, *at, "Tavo X" * (n % 9 == 0)) for n, at in enumerate(positions.tolist())]
+    distances = brute_force.ground_distances(positions[is_store], positions)
+    return frame(spark, ESTABLISHMENTS, rows), is_store, distances
+
+
+def test_overlap_worked_by_hand(spark):
+    rows = on_the_equator(spark, [0, 0, 300, 690], [-150, 150, 150, 150, 450, 880])
+    expected = [(1, 2, 4, 4, 4, 1.0), (1, 3, 4, 4, 3, 0.6), (2, 3, 4, 4, 3, 0.6)]
+    assert_same_rows(catchment_overlap(rows).collect(), expected)
+
+
+def test_overlap_in_a_crowd_equals_brute_force(spark, as_if_huge):
+    rows, is_store, distances = crowded_town(spark)
+    catchments = (distances[:, ~is_store] <= 200).astype(int)
+    shared = (catchments @ catchments.T).tolist()
+    expected = [
+        (9 * a, 9 * b, shared[a][a], shared[b][b], shared[a][b])
+        for a, b in np.argwhere(np.triu(shared, 1)).tolist()
+    ]
+    assert_same_rows(catchment_overlap(rows).drop("overlap").collect(), expected)
+
+
+def test_rings_worked_by_hand(spark):
+    rings = catchment_rings(on_the_equator(spark, [0], [0, -99, 201, 499, -999, 1001]))
+    expected = [(100, 2, 2), (200, 0, 2), (500, 2, 4), (1000, 1, 5)]
+    assert_same_rows(rings.select("outer_m", "total_cnt", "within_cnt").collect(), expected)
+
+
+def test_rings_in_a_crowd_equal_brute_force(spark, as_if_huge):
+    rows, _, distances = crowded_town(spark)
+    expected = [
+        (9 * store, radius, count - 1)
+        for radius in (100, 200, 500, 1000)
+        for store, count in enumerate((distances <= radius).sum(axis=1).tolist())
+    ]
+    assert_same_rows(catchment_rings(rows).select("id", "outer_m", "within_cnt").collect(), expected)
