@@ -6,13 +6,13 @@ a stop and ends in the same table. Refused records go to ``<table>_record_reject
 
 from pyspark.sql import DataFrame
 
-from platemap.checkpoints import materialize
+from platemap.checkpoints import materialize, materialize_for_join
 from platemap.functions.businesses import AWAITING_POINT, POINT
 from platemap.functions.sql import exprs
 from platemap.operators.skew import lookup_join
 from platemap.plans.records import NEWEST_FIRST, admit, as_rejects, check_deliveries, first_valid
 from platemap.schemas import ESTABLISHMENTS
-from platemap.sources.warehouse import BucketedTable, StagedChange, Warehouse
+from platemap.sources.warehouse import BucketedTable, PlainTable, StagedChange, Warehouse
 from platemap.tasks import parallelism
 
 DEFAULT_TABLE = "establishments"
@@ -22,8 +22,11 @@ def ensure_table(
     warehouse: Warehouse, name: str = DEFAULT_TABLE, buckets: int | None = None
 ) -> BucketedTable:
     """The establishments table: created if missing, checked and probed, and never dropped."""
-    buckets = buckets or parallelism(warehouse.spark)
-    table = BucketedTable(warehouse, name, ESTABLISHMENTS, "url", buckets)
+    if PlainTable.exists(warehouse, name):
+        table = PlainTable(warehouse, name, ESTABLISHMENTS, ["id"])
+    else:
+        buckets = buckets or parallelism(warehouse.spark)
+        table = BucketedTable(warehouse, name, ESTABLISHMENTS, ["id"], "url", buckets)
     table.probe()
     return table
 
@@ -54,12 +57,11 @@ def append_new_records(table: BucketedTable, feed_records: DataFrame) -> None:
 def upsert_records(table: BucketedTable, feed_records: DataFrame) -> DataFrame:
     """Store the newest valid record of each business. Returns their ``id`` and ``action``."""
     checked = materialize(check_deliveries(feed_records))
-    known = table.read().selectExpr("id", "'replaced' AS action").distinct()
-    newest = first_valid(checked, NEWEST_FIRST).join(known, "id", "left")
-    newest = materialize(newest.fillna({"action": "inserted"}))
+    newest, _ = materialize_for_join(first_valid(checked, NEWEST_FIRST))
+    known = table.read().join(newest, "id", "semi").selectExpr("id", "'replaced' AS action")
     _publish_rejects(table, as_rejects(checked))
-    table.merge(newest, newest.select("id"))
-    return newest.select("id", "action")
+    table.merge(newest)
+    return newest.select("id").join(known.distinct(), "id", "left").fillna({"action": "inserted"})
 
 
 def upserted(establishments: DataFrame, feed_records: DataFrame) -> DataFrame:

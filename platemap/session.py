@@ -1,7 +1,9 @@
 """The Spark session, and the few things that PySpark can only ask of its JVM directly."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -42,3 +44,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+@contextmanager
+def jdbc_transaction(spark: SparkSession, options: Mapping[str, object]) -> Iterator[JavaObject]:
+    """A connection for Spark's JDBC ``options``, committed only if the block succeeds."""
+    sql, texts = spark._jvm.org.apache.spark.sql, {k: str(v) for k, v in options.items()}
+    parsed = sql.execution.datasources.jdbc.JDBCOptions(spark._jvm.PythonUtils.toScalaMap(texts))
+    connection = sql.jdbc.JdbcDialects.get(parsed.url()).createConnectionFactory(parsed).apply(-1)
+    try:
+        connection.setAutoCommit(False)
+        yield connection
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()

@@ -1,19 +1,21 @@
-"""Stored tables: external Parquet tables in the session catalog.
+"""Stored tables: external Parquet tables and views in the session catalog.
 
-Files are never overwritten or deleted. A change is written to a new folder first, and the table or
-its partitions are then pointed there with ``ALTER TABLE ... SET LOCATION``. A job that stops at
-any moment therefore leaves every partition whole, either as it was or as it was meant to become.
+Files are never overwritten or deleted. A change is written to a new folder first, and a single
+catalog statement then puts it to use. Readers therefore see a table either as it was or as it was
+meant to become, wherever a job stops.
 """
 
+import re
+import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemap.checkpoints import materialize_for_join, new_folder
-from platemap.functions.sql import exprs, identifier, string
+from platemap.checkpoints import new_folder
+from platemap.functions.sql import array, exprs, identifier, string
 from platemap.schemas import Columns, ddl
 from platemap.session import estimated_bytes, make_folder
 from platemap.tasks import concurrently, parallelism
@@ -21,10 +23,18 @@ from platemap.tasks import concurrently, parallelism
 ROWS_PER_FILE = 5_000_000
 SMALL_FILE_BYTES = 8 << 20
 
+# Beyond so many change sets they are combined, into the buckets if they are this share of all rows.
+MAX_CHANGE_SETS = 16
+_SHARE_WORTH_FOLDING = 0.2
+
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 4096
 _MIN_BUCKET_BYTES, _USUAL_BUCKET_BYTES = 8 << 20, 512 << 20
 _WRITERS_PER_BUCKET = 4
 
+# A partition's slot number ends in six digits for its bucket, or for being a change set.
+_SLOTS_PER_VERSION = 1_000_000
+_CHANGE_SET = _SLOTS_PER_VERSION - 1
+
 
 class SchemaMismatchError(ValueError):
     """A table of that name exists with other columns. It has been left as it is."""
@@ -60,20 +70,38 @@ class Warehouse:
         """The table or view ``name``."""
         return self.spark.table(self.qualified(name))
 
+    def sql(self, query: str) -> DataFrame:
+        """A query in which bare names mean this schema's, as those of table functions must."""
+        catalog = self.spark.catalog
+        current = catalog.currentDatabase()
+        catalog.setCurrentDatabase(identifier(self.schema))
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(current)
+
     def new_version(self, name: str) -> str:
         """An unused folder for the next content of a table."""
         return f"{self.location}/{name}/version-{uuid.uuid4().hex}"
 
+    def has(self, name: str) -> bool:
+        """Whether there is a table or view ``name``."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def register(self, name: str, columns: Columns, location: str, clauses: str = "") -> None:
         """Create an external table unless it exists; refuse one that has other columns."""
-        table = self.qualified(name)
-        if not self.spark.catalog.tableExists(table):
-            make_folder(self.spark, location)
-            self.spark.sql(
-                f"CREATE TABLE {table} ({ddl(columns)}) USING parquet"
-                f" LOCATION {string(location)} {clauses}"
-            )
-        found = dict(self.read(name).dtypes)
+        if self.has(name):
+            self.require(name, columns)
+            return
+        make_folder(self.spark, location)
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({ddl(columns)}) USING parquet"
+            f" LOCATION {string(location)} {clauses}"
+        )
+
+    def require(self, name: str, columns: Columns) -> None:
+        """Refuse a table that does not have exactly these columns, in whatever order."""
+        table, found = self.qualified(name), dict(self.read(name).dtypes)
         if found != dict(columns):
             raise SchemaMismatchError(f"{table} has ({ddl(found)}), not ({ddl(columns)})")
 
@@ -87,121 +115,131 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {string(folder)}")
 
 
-class PartitionedTable:
-    """A table with a hidden partition column ``part``, created if it is missing."""
+class BatchLog:
+    """A table with one partition per micro-batch, so that a replayed batch doubles nothing."""
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: Columns, properties: str = ""):
+    def __init__(self, warehouse: Warehouse, name: str, columns: Columns):
         self.warehouse, self.name, self.columns = warehouse, name, columns
-        self.spark, self.qualified = warehouse.spark, warehouse.qualified(name)
-        clauses = f"PARTITIONED BY (part) {properties}"
-        warehouse.register(name, {**columns, "part": "int"}, warehouse.new_version(name), clauses)
+        location = warehouse.new_version(name)
+        warehouse.register(name, {**columns, "part": "int"}, location, "PARTITIONED BY (part)")
 
-    def read(self, parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions, as they are when the result is used."""
-        rows = self.spark.table(self.qualified)
-        if parts is not None:
-            rows = rows.where(f"part IN ({', '.join(map(str, parts))})" if parts else "false")
-        return rows.select(*self.columns)
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Make ``rows`` the content of this batch."""
+        folder = self.warehouse.new_version(self.name)
+        rows.select(*self.columns).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+        alter = f"ALTER TABLE {self.warehouse.qualified(self.name)}"
+        partition, location = f"PARTITION (part = {batch_id})", f"LOCATION {string(folder)}"
+        self.warehouse.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} {location}")
+        self.warehouse.spark.sql(f"{alter} {partition} SET {location}")
 
-    def probe(self) -> None:
-        """Read one row, so that an unreadable table fails a job before it starts to work."""
-        self.read().limit(1).collect()
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of some."""
+        return self._where(_among("part", batch_ids))
 
-    def _stage(self, rows: DataFrame, parts: Sequence[int], rows_per_file: int) -> "StagedChange":
-        folder = self.warehouse.new_version(self.name)
-        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy("part").parquet(folder)
-        return StagedChange(self, folder, tuple(parts))
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self._where(f"part < {batch_id}")
+
+    def _where(self, condition: str) -> DataFrame:
+        return self.warehouse.read(self.name).where(condition).select(*self.columns)
 
 
 @dataclass(frozen=True)
 class StagedChange:
-    """New content for some partitions of a table, written but not yet in use."""
+    """New content for some buckets of a table, written but not yet in use."""
 
-    table: PartitionedTable
+    table: "BucketedTable"
     folder: str
     parts: tuple[int, ...]
 
-    def read(self) -> DataFrame:
-        """The new content."""
-        columns = self.table.columns
-        return self.table.spark.read.schema(ddl(columns)).parquet(self.folder).select(*columns)
-
     def commit(self) -> None:
-        """Point the partitions at their new content; one that got no rows becomes empty."""
-        if not self.parts:
-            return
-        spark, alter = self.table.spark, f"ALTER TABLE {self.table.qualified}"
-        folders = {
-            f"PARTITION (part = {part})": string(f"{self.folder}/part={part}")
-            for part in self.parts
-        }
-        additions = " ".join(f"{spec} LOCATION {folder}" for spec, folder in folders.items())
-        spark.sql(f"{alter} ADD IF NOT EXISTS {additions}")
-        for spec, folder in folders.items():
-            spark.sql(f"{alter} {spec} SET LOCATION {folder}")
-
-
-class BatchLog(PartitionedTable):
-    """A table with one partition per micro-batch, so that a replayed batch doubles nothing."""
+        """Put all of it to use at once. A bucket that got no rows becomes empty."""
+        if self.parts:
+            self.table.switch(self.folder, self.parts)
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Make ``rows`` the content of this batch."""
-        tagged = rows.selectExpr(*self.columns, f"{batch_id} AS part")
-        self._stage(tagged, [batch_id], ROWS_PER_FILE).commit()
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self.spark.table(self.qualified).where(f"part < {batch_id}").select(*self.columns)
 
+class BucketedTable:
+    """A table with a unique ``key``, in which a change costs about as much as it changes.
 
-class BucketedTable(PartitionedTable):
-    """A table partitioned by a hash of ``bucket_by``; a change rewrites only its own buckets.
+    ``name`` is a view over the current partitions of the table ``<name>_parts``. These are the
+    buckets, by a hash of ``bucket_by``, which are replaced whole; and the *change sets* that merges
+    have appended, which the view lays over the buckets until they are folded in.
 
     ``buckets`` applies to a new table. An existing one keeps the count that it was created with.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, columns: Columns, bucket_by: str, buckets: int
+        self,
+        warehouse: Warehouse,
+        name: str,
+        columns: Columns,
+        key: Sequence[str],
+        bucket_by: str,
+        buckets: int,
     ):
-        super().__init__(warehouse, name, columns, f"TBLPROPERTIES (buckets = {buckets})")
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified}").collect())
-        self.buckets = int(properties["buckets"])
-        self._bucket = f"int(pmod(xxhash64({bucket_by}), {self.buckets}))"
+        self.warehouse, self.spark = warehouse, warehouse.spark
+        self.name, self.columns, self.key = name, columns, list(key)
+        self.buckets = self._open(buckets)
+        self.bucket = f"int(pmod(xxhash64({bucket_by}), {self.buckets}))"
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the table, or of some buckets, as they are now."""
+        condition = "true" if buckets is None else _among(self.bucket, buckets)
+        return self.spark.sql(self._query(self._slots(buckets), condition))
+
+    def probe(self) -> None:
+        """Read one row, so that an unreadable table fails a job before it starts to work."""
+        self.read().limit(1).collect()
 
     def buckets_of(self, *row_sets: DataFrame) -> list[int]:
         """The buckets that the rows belong in; there are never more than the table has."""
-        parts = reduce(DataFrame.union, (rows.selectExpr(self._bucket) for rows in row_sets))
+        parts = reduce(DataFrame.union, (rows.selectExpr(self.bucket) for rows in row_sets))
         return sorted(parts.toDF("part").selectExpr("collect_set(part)").first()[0])
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        in_table_order = self._bucketed(rows).select(*self.spark.table(self.qualified).columns)
-        in_table_order.write.insertInto(self.qualified)
+        """Add rows with new keys, matching columns by name."""
+        in_buckets, change_sets = _apart(self._slots())
+        if change_sets:
+            self.merge(rows)
+            return
+        slot = f"{array(sorted(in_buckets, key=_part_of))}[part]"
+        slotted = self._bucketed(rows).selectExpr(*self.columns, "false", slot)
+        slotted.write.insertInto(self._storage)
 
     def stage(
         self, rows: DataFrame, buckets: Sequence[int], rows_per_file: int = ROWS_PER_FILE
     ) -> StagedChange:
         """Write ``rows`` as the future content of ``buckets``."""
-        return self._stage(self._bucketed(rows), buckets, rows_per_file)
-
-    def stage_merge(self, rows: DataFrame, outdated: DataFrame) -> StagedChange:
-        """Stage ``rows`` in place of the stored rows whose unique key is listed in ``outdated``."""
-        outdated, _ = materialize_for_join(outdated)
-        buckets = self.buckets_of(rows, self.read().join(outdated, outdated.columns, "semi"))
-        kept = self.read(buckets).join(outdated, outdated.columns, "anti")
-        return self.stage(kept.unionByName(rows.select(*self.columns)), buckets)
-
-    def merge(self, rows: DataFrame, outdated: DataFrame) -> None:
-        """``stage_merge`` and commit."""
-        self.stage_merge(rows, outdated).commit()
+        self._fold()
+        return StagedChange(self, self._write(self._bucketed(rows), rows_per_file), tuple(buckets))
+
+    def merge(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of those with their keys, and delete any other ``outdated`` keys.
+
+        Only these rows and keys are written, and no stored row is read.
+        """
+        changes = rows.selectExpr(*self.columns, "false AS deleted")
+        if outdated is not None:
+            deletions = outdated.selectExpr(*self.key, "true AS deleted")
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self._add_change_set(changes)
+        change_sets = _apart(self._slots())[1]
+        if len(change_sets) > MAX_CHANGE_SETS:
+            pending, total = (self._stored(some).count() for some in (change_sets, self._slots()))
+            if pending > _SHARE_WORTH_FOLDING * total:
+                self._fold()
+            else:
+                self._add_change_set(self.spark.sql(self._latest(change_sets)), change_sets)
 
     def files(self) -> DataFrame:
         """``part``, ``file_path`` and ``file_size`` of the files that hold the table's rows."""
-        stored = self.spark.table(self.qualified)
-        return stored.select("part", "_metadata.file_path", "_metadata.file_size").distinct()
+        part, about = f"int(slot % {_SLOTS_PER_VERSION}) AS part", ("file_path", "file_size")
+        stored = self._stored(self._slots())
+        return stored.selectExpr(part, *(f"_metadata.{name}" for name in about)).distinct()
 
     def compact(self) -> None:
-        """Rewrite the buckets that consist of many small files."""
+        """Fold in the change sets, and rewrite the buckets that consist of many small files."""
+        self._fold()
         fragmented = (
             self.files()
             .groupBy("part")
@@ -212,8 +250,159 @@ class BucketedTable(PartitionedTable):
         if buckets:
             self.stage(self.read(buckets), buckets).commit()
 
+    def switch(self, folder: str, parts: Sequence[int], retired: Sequence[int] = ()) -> None:
+        """Register the ``parts`` of a written folder, and redefine the view to use them."""
+        slots, replaced = self._slots(), set(parts) - {_CHANGE_SET}
+        version = max(time.time_ns() // 10**6, max(slots) // _SLOTS_PER_VERSION + 1)
+        new = [version * _SLOTS_PER_VERSION + part for part in parts]
+        additions = " ".join(
+            f"PARTITION (slot = {slot}) LOCATION {string(f'{folder}/part={_part_of(slot)}')}"
+            for slot in new
+        )
+        if new:
+            self.spark.sql(f"ALTER TABLE {self._storage} ADD {additions}")
+        kept = [slot for slot in slots if slot not in retired and _part_of(slot) not in replaced]
+        view = self.warehouse.qualified(self.name)
+        self.spark.sql(f"ALTER VIEW {view} AS {self._query(kept + new)}")
+
+    @property
+    def _storage(self) -> str:
+        return self.warehouse.qualified(f"{self.name}_parts")
+
+    def _open(self, buckets: int) -> int:
+        """Create what is missing, and tell the number of buckets."""
+        if self.warehouse.has(self.name):
+            self.warehouse.require(self.name, self.columns)
+        self.warehouse.register(
+            f"{self.name}_parts",
+            {**self.columns, "deleted": "boolean", "slot": "bigint"},
+            self.warehouse.new_version(self.name),
+            f"PARTITIONED BY (slot) TBLPROPERTIES (buckets = {buckets})",
+        )
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._storage}").collect())
+        buckets, view = int(properties["buckets"]), self.warehouse.qualified(self.name)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {self._query(range(buckets))}")
+        return buckets
+
+    def _slots(self, buckets: Sequence[int] | None = None) -> list[int]:
+        """The partitions that the view names: all change sets, and all or some buckets."""
+        view = self.spark.sql(f"SHOW CREATE TABLE {self.warehouse.qualified(self.name)}").first()[0]
+        slots = sorted({int(slot) for slot in re.findall(r"\b(\d+)L\b", view)})
+        wanted = {_CHANGE_SET, *(range(self.buckets) if buckets is None else buckets)}
+        return [slot for slot in slots if _part_of(slot) in wanted]
+
+    def _stored(self, slots: Sequence[int]) -> DataFrame:
+        return self.spark.table(self._storage).where(_among("slot", slots))
+
+    def _query(self, slots: Iterable[int], changes_wanted: str = "true") -> str:
+        in_buckets, change_sets = _apart(slots)
+        columns = ", ".join(self.columns)
+        stored = f"SELECT {columns} FROM {self._storage} WHERE {_among('slot', in_buckets)}"
+        if not change_sets:
+            return stored
+        same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in self.key)
+        return f"""
+            SELECT * FROM ({stored}) AS stored ANTI JOIN {self._storage} AS changed
+                ON {_among("slot", change_sets)} AND {same_key}
+            UNION ALL
+            SELECT {columns} FROM ({self._latest(change_sets)})
+            WHERE NOT deleted AND {changes_wanted}"""
+
+    def _latest(self, change_sets: Sequence[int]) -> str:
+        """A query for the last word that the change sets have on each key."""
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY slot DESC, deleted)"
+        aged = f"SELECT *, {age} AS age FROM {self._storage} WHERE {_among('slot', change_sets)}"
+        return f"SELECT * EXCEPT (slot, age) FROM ({aged}) WHERE age = 1"
+
+    def _add_change_set(self, changes: DataFrame, retired: Sequence[int] = ()) -> None:
+        tagged = changes.hint("rebalance", *self.key).selectExpr("*", f"{_CHANGE_SET} AS part")
+        self.switch(self._write(tagged), [_CHANGE_SET], retired)
+
+    def _fold(self) -> None:
+        """Rewrite the buckets that the change sets touch, and retire the change sets."""
+        in_buckets, change_sets = _apart(self._slots())
+        if change_sets:
+            changes, stored = self._stored(change_sets), self._stored(in_buckets)
+            same_key = [stored[name].eqNullSafe(changes[name]) for name in self.key]
+            superseded = stored.join(changes, same_key, "semi")
+            buckets = self.buckets_of(changes.where("NOT deleted"), superseded)
+            self.switch(self._write(self._bucketed(self.read(buckets))), buckets, change_sets)
+
+    def _write(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> str:
+        folder = self.warehouse.new_version(self.name)
+        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy("part").parquet(folder)
+        return folder
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers small buckets into few files and splits a huge one over more tasks.
         writer = f"pmod(hash({', '.join(self.columns)}), {_WRITERS_PER_BUCKET}) AS writer"
-        tagged = rows.selectExpr(*self.columns, f"{self._bucket} AS part", writer)
+        tagged = rows.selectExpr(*self.columns, f"{self.bucket} AS part", writer)
         return tagged.hint("rebalance", "part", "writer").drop("writer")
+
+
+class PlainTable(BucketedTable):
+    """An ordinary table that was created elsewhere, handled as a single bucket.
+
+    Any change but an append writes all rows to a new folder and moves the table there, which only
+    an unpartitioned Parquet table allows. Its earlier files stay where they are.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, columns: Columns, key: Sequence[str]):
+        super().__init__(warehouse, name, columns, key, bucket_by="0", buckets=1)
+
+    @staticmethod
+    def exists(warehouse: Warehouse, name: str) -> bool:
+        """Whether ``name`` is taken, and not by a ``BucketedTable``."""
+        return warehouse.has(name) and not warehouse.has(f"{name}_parts")
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        return self._stored(self._slots(buckets)).select(*self.columns)
+
+    def append(self, rows: DataFrame) -> None:
+        in_table_order = rows.select(*self.warehouse.read(self.name).columns)
+        in_table_order.write.insertInto(self.warehouse.qualified(self.name))
+
+    def merge(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        keys = rows.select(*self.key).union((outdated or rows).select(*self.key))
+        kept = self.read().join(keys, self.key, "anti")
+        self.stage(kept.unionByName(rows.select(*self.columns)), [0]).commit()
+
+    def switch(self, folder: str, parts: Sequence[int], retired: Sequence[int] = ()) -> None:
+        table, location = self.warehouse.qualified(self.name), f"{folder}/part=0"
+        about = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        divided = about.keys() & {"# Partition Information", "Num Buckets"}
+        if divided or about.get("Provider", "").lower() != "parquet":
+            raise ValueError(f"{table} is not a plain Parquet table, so it can only be appended to")
+        make_folder(self.spark, location)
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {string(location)}")
+
+    def _open(self, buckets: int) -> int:
+        self.warehouse.require(self.name, self.columns)
+        return buckets
+
+    def _slots(self, buckets: Sequence[int] | None = None) -> list[int]:
+        return [0] if buckets is None else list(buckets)
+
+    def _stored(self, slots: Sequence[int]) -> DataFrame:
+        slotted = self.warehouse.read(self.name).selectExpr("*", "0L AS slot")
+        return slotted.where(_among("slot", slots))
+
+
+def _among(value: str, choices: Iterable[int] | None) -> str:
+    """Whether ``value`` is one of the ``choices``; None stands for any."""
+    if choices is None:
+        return "true"
+    listed = ", ".join(f"{choice}L" for choice in choices)
+    return f"{value} IN ({listed})" if listed else "false"
+
+
+def _part_of(slot: int) -> int:
+    return slot % _SLOTS_PER_VERSION
+
+
+def _apart(slots: Iterable[int]) -> tuple[list[int], list[int]]:
+    """The slots of buckets, and those of change sets."""
+    in_buckets, change_sets = [], []
+    for slot in slots:
+        (change_sets if _part_of(slot) == _CHANGE_SET else in_buckets).append(slot)
+    return in_buckets, change_sets

@@ -1,6 +1,7 @@
 """Watching the incoming records: daily quality, low ratings near stores, and rating changes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platemap.checkpoints import materialize
 from platemap.functions.businesses import LOW_RATED, POSITION
@@ -9,7 +10,7 @@ from platemap.functions.sql import exprs, named
 from platemap.operators.neighbours import pairs_within
 from platemap.operators.skew import lookup_join
 from platemap.plans.catchments import CATCHMENT_RADIUS_M
-from platemap.plans.records import check_deliveries
+from platemap.plans.records import check_deliveries, check_records
 from platemap.sources.warehouse import BatchLog, BucketedTable, Warehouse
 from platemap.streaming.runner import StreamJob
 
@@ -45,7 +46,7 @@ def record_quality(warehouse: Warehouse, buckets: int) -> StreamJob:
     """
     day = {"url": "string", "fetch_day": "date"}
     columns = {**day, **dict.fromkeys(_QUALITY, "bigint")}
-    table = BucketedTable(warehouse, "record_quality", columns, "fetch_day", buckets)
+    table = BucketedTable(warehouse, "record_quality", columns, list(day), "fetch_day", buckets)
 
     def count(records: DataFrame) -> DataFrame:
         return (
@@ -54,11 +55,7 @@ def record_quality(warehouse: Warehouse, buckets: int) -> StreamJob:
             .agg(*exprs(*named(_QUALITY)))
         )
 
-    def store(counts: DataFrame, batch_id: int) -> None:
-        counts = materialize(counts)
-        table.merge(counts, counts.select(*day))
-
-    return StreamJob(store, table.read, count)
+    return StreamJob(lambda counts, batch_id: table.merge(counts), table.read, count)
 
 
 def low_rating_alerts(
@@ -70,7 +67,9 @@ def low_rating_alerts(
 
     def low_ratings(records: DataFrame) -> DataFrame:
         alarming = f"violation IS NULL AND longitude IS NOT NULL AND {LOW_RATED}"
-        return check_deliveries(records).where(alarming).select(*_RATING, *POSITION)
+        # Repeated deliveries are copies, so only the ids of alarming records need remembering.
+        ratings = check_records(records).where(alarming).select(*_RATING, *POSITION)
+        return ratings.dropDuplicates(["record_id"])
 
     def store(ratings: DataFrame, batch_id: int) -> None:
         alerts = (
@@ -87,17 +86,32 @@ def rating_changes(warehouse: Warehouse, establishments: DataFrame, buckets: int
     """Keep ``rating_changes`` current: each fetch that rates a business unlike the one before.
 
     All valid ratings are kept in ``rating_history``. A batch restates the log of its businesses
-    from their earliest new fetch onwards, which puts a late fetch in its place.
+    from their earliest new fetch onwards, which puts a late fetch in its place. The state store
+    remembers the days on which each business was fetched, so the history is read only from the
+    day of the fetch before that one.
     """
-    history = BatchLog(warehouse, "rating_history", _RATING)
-    table = BucketedTable(warehouse, "rating_changes", _CHANGE, _UTC_DAY, buckets)
+    history = BatchLog(warehouse, "rating_history", {**_RATING, "day": "int"})
+    key = ["id", "fetched_at"]
+    table = BucketedTable(warehouse, "rating_changes", _CHANGE, key, _UTC_DAY, buckets)
     stored = establishments.selectExpr("id", "timestamp(NULL) AS fetched_at", "ratingvalue")
 
-    def store(records: DataFrame, batch_id: int) -> None:
-        history.write(batch_id, check_deliveries(records).where("violation IS NULL"))
-        affected = history.read([batch_id]).groupBy("id").agg(*exprs("min(fetched_at) AS since"))
+    def ratings_and_days(records: DataFrame) -> DataFrame:
+        valid = check_records(records).where("violation IS NULL")
+        ratings = valid.selectExpr(*_RATING, f"{_UTC_DAY} AS day")
+        days = ratings.groupBy("id").agg(*exprs("collect_set(day) AS days"))
+        return ratings.unionByName(days, allowMissingColumns=True)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        history.write(batch_id, batch.where("days IS NULL"))
+        earliest = exprs("min(fetched_at) AS since", "min(day) AS first_day", "max(days) AS days")
+        affected = materialize(batch.groupBy("id").agg(*earliest))
+        day_before = "coalesce(array_max(filter(days, day -> day < first_day)), first_day)"
+        days = affected.selectExpr(f"{day_before} AS day_before", "explode(days) AS day")
+        days = days.where("day >= day_before").selectExpr("collect_set(day)").first()[0]
+        recent, affected = history.read().where(F.col("day").isin(days)), affected["id", "since"]
         fetches = (
-            lookup_join(history.read(), affected, ["id"])
+            lookup_join(recent, affected, ["id"])
             .groupBy("id", "fetched_at", "since")
             .agg(*exprs("min_by(ratingvalue, record_id) AS ratingvalue"))
         )
@@ -106,9 +120,9 @@ def rating_changes(warehouse: Warehouse, establishments: DataFrame, buckets: int
         changes = restated.where("previous IS NOT NULL AND previous != rating").selectExpr(
             "id", "fetched_at", "previous.ratingvalue AS old_rating", "ratingvalue AS new_rating"
         )
-        table.merge(changes, restated.select("id", "fetched_at"))
+        table.merge(changes, restated)
 
-    return StreamJob(store, table.read)
+    return StreamJob(store, table.read, ratings_and_days)
 
 
 def _with_previous(versions: DataFrame) -> DataFrame:

@@ -1,30 +1,36 @@
-"""Tables that follow the current version of each business as its records arrive."""
+"""Tables that follow the current version of each business as its records arrive.
+
+Spark's state store holds the newest version of every id, and hands a micro-batch only those of the
+ids that it mentions. They are merged into the tables as they are.
+"""
 
 from pyspark.sql import DataFrame
 
-from platemap.checkpoints import materialize
+from platemap.checkpoints import materialize, materialize_for_join
 from platemap.functions import features
+from platemap.functions.businesses import POINT
 from platemap.functions.geodesy import projectable
 from platemap.functions.hexagons import CELL, HexGrid
 from platemap.functions.sql import double, exprs, named
-from platemap.plans.records import NEWEST_FIRST, as_rejects, check_deliveries, first_valid
+from platemap.plans.records import NEWEST_FIRST, as_rejects, check_records
 from platemap.schemas import ESTABLISHMENTS, FEED_RECORDS
 from platemap.sources.inputs import no_rows
-from platemap.sources.warehouse import BatchLog, BucketedTable, StagedChange, Warehouse
+from platemap.sources.warehouse import BucketedTable, Warehouse
 from platemap.streaming.runner import StreamJob
 from platemap.tasks import concurrently
 
 HEX_WIDTH_M = 560
 
 _VERSION = {"fetched_at": "timestamp", "record_id": "bigint"}
+_NEWEST = f"min_by(struct(*), struct({', '.join(NEWEST_FIRST)})) AS newest"
 
-# Cells are stored by region, so that a batch from a few feeds rewrites few buckets.
+# Cells are stored by region, so that a batch from a few feeds reads few buckets.
 _REGION = "shiftright(cell_row, 6), shiftright(cell_col, 6)"
 
 
 def versioned_table(warehouse: Warehouse, name: str, buckets: int) -> BucketedTable:
     """An establishments table that also remembers which record each row came from."""
-    return BucketedTable(warehouse, name, {**ESTABLISHMENTS, **_VERSION}, "url", buckets)
+    return BucketedTable(warehouse, name, {**ESTABLISHMENTS, **_VERSION}, ["id"], "url", buckets)
 
 
 def unversioned(establishments: DataFrame) -> DataFrame:
@@ -37,68 +43,72 @@ def record_upsert(table: BucketedTable) -> StreamJob:
 
     Records that break a row rule go to ``<table>_rejects``.
     """
-    template = as_rejects(check_deliveries(no_rows(table.spark, FEED_RECORDS)))
-    rejects = BatchLog(table.warehouse, f"{table.name}_rejects", dict(template.dtypes))
-
-    def store(records: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_deliveries(records))
-        faulty = as_rejects(checked).join(rejects.before(batch_id), "record_id", "anti")
+    columns = dict(as_rejects(check_records(no_rows(table.spark, FEED_RECORDS))).dtypes)
+    name = f"{table.name}_rejects"
+    rejects = BucketedTable(table.warehouse, name, columns, ["record_id"], "url", table.buckets)
+
+    def newest(records: DataFrame) -> DataFrame:
+        checked = check_records(records).withColumn("raw", *exprs("nvl2(violation, raw, NULL)"))
+        subject = exprs("violation IS NULL AS valid", "nvl2(violation, record_id, id) AS subject")
+        return checked.groupBy(*subject).agg(*exprs(_NEWEST)).select("newest.*")
+
+    def store(checked: DataFrame, batch_id: int) -> None:
+        checked = materialize(checked)
+        versions = checked.where("violation IS NULL").selectExpr("*", f"{POINT} AS pt")
         concurrently(
-            table.spark,
-            lambda: rejects.write(batch_id, faulty),
-            lambda: _stage_newer(table, first_valid(checked, NEWEST_FIRST)).commit(),
+            table.spark, lambda: rejects.merge(as_rejects(checked)), lambda: table.merge(versions)
         )
 
-    return StreamJob(store, table.read)
+    return StreamJob(store, table.read, newest)
 
 
 def hex_features(warehouse: Warehouse, buckets: int, width_m: float = HEX_WIDTH_M) -> StreamJob:
     """Keep ``hex_features``, the features of each occupied cell of a fixed grid, current.
 
     ``hex_members`` holds each business's current version and cell. Both tables are bucketed by
-    region, and a batch recounts the buckets that a business has entered or left.
+    region. The state also remembers the buckets that each business has been in, so a batch reads
+    only those, and rewrites only the cells that a business has entered or left.
     """
     cell = dict.fromkeys(CELL, "bigint")
     member = {name: ESTABLISHMENTS[name] for name in ("id", "businesstype", "ratingvalue")}
     counts = dict.fromkeys(("total_cnt", *features.COUNTS), "int")
     members, cells = (
-        BucketedTable(warehouse, name, {**cell, **columns}, _REGION, buckets)
-        for name, columns in (
-            ("hex_members", {**member, **_VERSION}),
-            ("hex_features", {**counts, "avg_bar": "double"}),
+        BucketedTable(warehouse, name, {**cell, **columns}, key, _REGION, buckets)
+        for name, columns, key in (
+            ("hex_members", {**member, **_VERSION}, ["id"]),
+            ("hex_features", {**counts, "avg_bar": "double"}, CELL),
         )
     )
     grid = HexGrid("0D", "0D", double(width_m))
 
-    def store(records: DataFrame, batch_id: int) -> None:
-        versions = (
-            first_valid(materialize(check_deliveries(records).drop("raw")), NEWEST_FIRST)
+    def newest(records: DataFrame) -> DataFrame:
+        return (
+            check_records(records)
+            .where("violation IS NULL")
             .selectExpr("*", *named(grid.cell_columns()))
             .selectExpr(*member, *_VERSION, *(f"IF({projectable()}, {c}, NULL) {c}" for c in CELL))
+            .groupBy("id")
+            .agg(*exprs(_NEWEST, f"collect_set({members.bucket}) AS homes"))
+            .select("newest.*", "homes")
         )
-        moves = _stage_newer(members, versions)
+
+    def store(versions: DataFrame, batch_id: int) -> None:
+        versions, _ = materialize_for_join(versions)
+        homes = versions.selectExpr("explode(homes) AS home").selectExpr("collect_set(home)")
+        versions, nearby = versions.select(*members.columns), members.read(homes.first()[0])
+        moving = nearby.join(versions, "id", "semi").unionByName(versions)
+        touched, _ = materialize_for_join(moving.select(*CELL).distinct())
         recounted = (
-            moves.read()
-            .where("cell_row IS NOT NULL")
+            nearby.join(versions, "id", "anti")
+            .unionByName(versions)
             .groupBy(*CELL)
             .agg(*features.totals())
+            .join(touched, list(CELL), "semi")
             .selectExpr(*CELL, *named(features.profile()))
             .withColumnRenamed("avg_rating_bar", "avg_bar")
         )
         # Cells go first: once the members have moved, a replay would not know what they left.
-        cells.stage(recounted, moves.parts).commit()
-        moves.commit()
+        cells.merge(recounted, touched)
+        members.merge(versions)
 
-    return StreamJob(store, cells.read)
-
-
-def _stage_newer(table: BucketedTable, versions: DataFrame) -> StagedChange:
-    """Stage the versions, one per id, that no stored version of their business is newer than."""
-    stored = table.read().selectExpr("id", f"struct({', '.join(NEWEST_FIRST)}) AS age")
-    is_newer = f"stored.id = offered.id AND age < struct({', '.join(NEWEST_FIRST)})"
-    current = materialize(
-        versions.select(*table.columns)
-        .alias("offered")
-        .join(stored.where("age.record_id IS NOT NULL").alias("stored"), *exprs(is_newer), "anti")
-    )
-    return table.stage_merge(current, current.select("id"))
+    return StreamJob(store, cells.read, newest)

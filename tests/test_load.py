@@ -1,13 +1,13 @@
 """Loading and refreshing the stored table."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from platemap import schemas
-from platemap.plans import load, upkeep
+from platemap.plans import load, quality, upkeep
 from platemap.queries import ingest as jobs
 from platemap.queries import storage, streams
 from platemap.sources.index_pages import feed_links
@@ -37,8 +37,14 @@ def test_refresh(spark, medium_dir, inputs, job):
 
 
 def test_recovery_drill(spark, medium_dir, inputs):
-    resumed = jobs.resume_feed_load(spark, medium_dir).select("url", "n_rows")
-    assert dict(resumed.collect()) == Counter(row[9] for row in loaded_rows(*inputs))
+    by_feed = defaultdict(list)
+    for row in loaded_rows(*inputs):
+        by_feed[row[9]].append((row[0], row[3], row[10]))
+    expected = []
+    for url, rows in by_feed.items():
+        ids, ratings, points = ([v for v in column if v is not None] for column in zip(*rows))
+        expected.append((url, len(ids), len(points), len(ratings), sum(ratings), min(ids), max(ids)))
+    assert_same_rows(jobs.resume_feed_load(spark, medium_dir).collect(), expected)
 
 
 def test_change_set(spark, medium_dir, inputs):
@@ -109,3 +115,11 @@ def test_loads_and_record_merges_keep_their_own_rejects(spark, warehouse):
     upkeep.upsert_records(table, frame(spark, schemas.FEED_RECORDS, [record(1, "y")]))
     for report, refused in (("rejects", "x"), ("record_rejects", "y")):
         assert warehouse.read(f"{table.name}_{report}").first().raw.fhrsid == refused
+
+
+def test_a_geocode_is_misplaced_only_if_far_both_absolutely_and_for_its_feed(spark):
+    feeds = {"town": [0, 0.001, 0.002, 0.003, 1], "county": [0, 0.1, 0.2, 0.3, 1], "mall": [0, 0, 0.01]}
+    places = [(url, float(x)) for url, longitudes in feeds.items() for x in longitudes]
+    rows = [business(n, x, 0.0, url=url) for n, (url, x) in enumerate(places)]
+    (stray,) = quality.misplaced_geocodes(frame(spark, schemas.ESTABLISHMENTS, rows)).collect()
+    assert stray == pytest.approx((4, "town", 1, 0, 0.998 * 111_195.08, 111.19508))

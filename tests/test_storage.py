@@ -1,5 +1,6 @@
 """The stored table's guarantees, and the exports."""
 
+from math import inf, nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from platemap.plans import search, upkeep
 from platemap.queries import storage as jobs
 from platemap.queries.common import establishments
 from platemap.sources import exports
+from platemap.sources import warehouse as tables
 from platemap.sources.warehouse import SchemaMismatchError, StagedChange
 from tests.building import business, feed, frame, record
 from tests.comparing import assert_same_rows
@@ -89,6 +91,51 @@ def test_applying_the_same_records_again_changes_nothing(spark, warehouse, chang
     assert_same_rows(table.read().collect(), once)
 
 
+@pytest.mark.parametrize("count", [30, 3000])
+def test_an_upsert_of_one_record_writes_one_row(spark, warehouse, count):
+    table = upkeep.ensure_table(warehouse)
+    table.append(shops(spark, count))
+    before = {file.file_path for file in table.files().collect()}
+    upkeep.upsert_records(table, frame(spark, schemas.FEED_RECORDS, [record(1, "4", rating="2")]))
+    written = {file.file_path for file in table.files().collect()} - before
+    assert spark.read.parquet(*written).count() == 1
+    by_name = spark.newSession().table(warehouse.qualified(table.name))
+    assert by_name.selectExpr("count(*)", "sum(ratingvalue)").first() == (count, 2)
+
+
+def test_change_sets_are_combined_while_small_and_folded_in_when_large(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 1)
+    table = upkeep.ensure_table(warehouse, buckets=8)
+    table.append(shops(spark, 90))
+    expected = dict(table.read().select("id", "url").collect())
+    steps = [([1, 95], [2], 1), ([2], [1], 1), (range(5, 40), [3, 95], 0), ([3], [4], 1)]
+    for nth, (moved, deleted, pending) in enumerate(steps):
+        rows = frame(spark, schemas.ESTABLISHMENTS, [business(id, url=feed(nth)) for id in moved])
+        table.merge(rows, frame(spark, {"id": "bigint"}, zip(deleted)))
+        expected = {id: url for id, url in expected.items() if id not in deleted}
+        expected |= dict.fromkeys(moved, feed(nth))
+        assert_same_rows(warehouse.read(table.name).select("id", "url").collect(), expected.items())
+        assert table.files().where("part >= 8").count() == pending
+    table.append(frame(spark, schemas.ESTABLISHMENTS, [business(4, url="back")]))
+    upkeep.delete_feeds(table, frame(spark, {"url": "string"}, [(feed(3),)]))
+    del expected[3]
+    assert_same_rows(table.read().select("id", "url").collect(), [*expected.items(), (4, "back")])
+
+
+def test_an_existing_plain_table_is_used_and_its_files_are_left_alone(spark, warehouse):
+    rows = shops(spark, 6)
+    rows.select(*reversed(rows.columns)).write.saveAsTable(warehouse.qualified("establishments"))
+    original_files = warehouse.read("establishments").inputFiles()
+    table = upkeep.ensure_table(warehouse)
+    assert_same_rows(table.read().collect(), rows.collect())
+    upkeep.append_new_records(table, frame(spark, schemas.FEED_RECORDS, [record(1, "8")]))
+    upkeep.upsert_records(table, frame(spark, schemas.FEED_RECORDS, [record(2, "1")]))
+    upkeep.delete_feeds(table, frame(spark, {"url": "string"}, [("",)]))
+    table.compact()
+    assert sorted(row.id for row in warehouse.read(table.name).collect()) == [0, 1, 2, 3, 5, 8]
+    assert spark.read.parquet(*original_files).count() == 6
+
+
 def test_latitude_files_do_not_overlap(spark, small_dir, tmp_path):
     exports.write_by_latitude(establishments(spark, small_dir), str(tmp_path / "copy"))
     files = column_by_file(tmp_path / "copy", "latitude")
@@ -117,3 +164,35 @@ def test_a_refused_batch_is_reported(spark):
     with pytest.raises(exports.ExportError, match="batches of 3000"):
         url = "jdbc:derby:memory:narrow;create=true"
         exports.export_to_database(shops(spark), url, "shops", options=too_narrow)
+
+
+def test_a_refused_batch_leaves_the_earlier_rows_whole(spark):
+    url = "jdbc:derby:memory:kept;create=true"
+    narrow = {"createTableColumnTypes": "businessname VARCHAR(9)"}
+    stored = exports.export_to_database(shops(spark, 40), url, "shops", options=narrow)
+    too_long = frame(spark, schemas.ESTABLISHMENTS, [business(99, name="x" * 10)])
+    for options in (narrow, None):
+        with pytest.raises(exports.ExportError):
+            exports.export_to_database(shops(spark).union(too_long), url, "shops", 5, options=options)
+        assert_same_rows(stored.collect(), shops(spark, 40).drop("pt").collect())
+    catalog = spark.read.jdbc(url, "SYS.SYSTABLES").where("tabletype = 'T'")
+    assert catalog.select("tablename").collect() == [("SHOPS",)]
+
+
+def test_extreme_coordinates_come_back_as_sent_and_other_clients_see_no_false_ones(spark):
+    url, extremes = "jdbc:derby:memory:extreme;create=true", [nan, inf, -inf, 1e307, 1e308, -1e308, None]
+    rows = [business(n, x, extremes[n - 1]) for n, x in enumerate(extremes)]
+    for sent in (shops(spark), frame(spark, schemas.ESTABLISHMENTS, rows)):
+        stored = exports.export_to_database(sent, url, "shops")
+        assert_same_rows(stored.collect(), sent.drop("pt").collect())
+    assert {row.longitude for row in spark.read.jdbc(url, "shops").collect()} == set(extremes[3:])
+
+
+def test_single_feeds_are_refreshed_in_the_database(spark):
+    def export(homes, **more):
+        rows = frame(spark, schemas.ESTABLISHMENTS, [business(n, url=u) for n, u in homes.items()])
+        return exports.export_to_database(rows, "jdbc:derby:memory:some;create=true", "shops", **more)
+
+    export({1: "a_", 2: "ab", 3: "c", 4: None})
+    stored = export({5: "a_", 6: "ab"}, feeds=["a_", "c"])
+    assert dict(stored.select("id", "url").collect()) == {2: "ab", 4: None, 5: "a_"}
