@@ -44,6 +44,16 @@ def bounds(vertices: str) -> dict[str, str]:
     return {name: f"array_{name[1:]}({vertices}.{name[0]})" for name in BOUNDS}
 
 
+def text_bounds(wkt: str) -> dict[str, str]:
+    """The ``bounds`` of usable WKT, read without parsing it, so that a literal gives constants."""
+    vertex = string(r"([-+.\d][^\s(),]*)\s+([^\s(),]+)")
+    coordinates = {
+        axis: f"try_cast(regexp_extract_all({wkt}, {vertex}, {group}) AS array<double>)"
+        for group, axis in enumerate("xy", start=1)
+    }
+    return {name: f"array_{name[1:]}({coordinates[name[0]]})" for name in BOUNDS}
+
+
 def ring_area_km2(ring: str) -> str:
     """The ground area of a ring, whichever way it winds."""
     corners = (f"{ring}[{index}].{axis}" for index in ("i - 1", "i") for axis in "xy")

@@ -8,13 +8,24 @@ from platemap.plans.hotspots import hygiene_hotspots
 from platemap.plans.load import load_feeds
 from platemap.plans.sites import SITE_RADIUS_M, hex_site_scores
 from platemap.plans.upkeep import DEFAULT_TABLE
+from platemap.sources.exports import by_latitude
 from platemap.sources.warehouse import BucketedTable
 from platemap.tasks import concurrently
 
 
+def publish_served_copy(table: BucketedTable) -> str:
+    """Replace the copy of a table from which viewports are cheap to read, and tell its name."""
+    name = f"{table.name}_by_latitude"
+    table.warehouse.publish({name: by_latitude(table.read())})
+    return name
+
+
 def publish_layers(table: BucketedTable, model: Scorecard, viewport: str, radius: int) -> None:
-    """Replace the tables ``hotspots``, ``sites`` and ``catchments`` once all three are written."""
-    establishments = table.read()
+    """Replace the tables ``hotspots``, ``sites`` and ``catchments`` once all three are written.
+
+    They are computed from a fresh served copy, and so describe the same state of the table.
+    """
+    establishments = table.warehouse.read(publish_served_copy(table))
     layers = {
         "hotspots": lambda: hygiene_hotspots(establishments, viewport),
         "sites": lambda: hex_site_scores(establishments, viewport, radius, model),

@@ -4,55 +4,72 @@ The bodies are put together from the same formulas as the DataFrame jobs.
 """
 
 import math
+from collections.abc import Sequence
 
 from platemap.functions import features, shapes
 from platemap.functions.businesses import DEFAULT_CHAIN, LOCATED, in_chain
 from platemap.functions.features import TALLIES
 from platemap.functions.geodesy import projectable
 from platemap.functions.hexagons import FittedGrid
-from platemap.functions.scorecard import PROMISING, Scorecard
+from platemap.functions.scorecard import PROMISING, JoinedScorecard, Scorecard
 from platemap.functions.spaces import GROUND, Reach
-from platemap.functions.sql import double, named
+from platemap.functions.sql import array, double, named, string
 from platemap.functions.text import starts_like
 from platemap.operators.containment import AREA_COLUMNS, Area
 from platemap.plans import sites
 from platemap.plans.catchments import BAND_DEGREES, circle
-from platemap.plans.hotspots import hygiene_hotspots
+from platemap.plans.hotspots import requested_hotspots
 from platemap.plans.search import SEARCH_RESULT
+from platemap.plans.viewports import Requests
 from platemap.sources.warehouse import Warehouse
 
-# One statement cannot count first and split afterwards, so it salts every grid cell alike.
-_SALTS = 16
+# A grid cell is split into one part for so many of its businesses.
+ROWS_PER_SALT = 2000
 
 _ARGUMENTS = "view_extent STRING, radius INT"
-_AREA = Area(**{name: f"area.{name}" for name in AREA_COLUMNS})
+
+# The bounds fold to constants and reach the scans. The edges come from the query ``viewport``.
+_AREA = Area(**shapes.text_bounds("view_extent"), edges="area.edges", is_box="area.is_box")
 
 
 def register_sql_functions(
     warehouse: Warehouse,
     table_name: str,
     model: Scorecard,
-    hotspot_viewport: str,
+    hotspot_viewports: str | Sequence[str],
     chain: str = DEFAULT_CHAIN,
 ) -> None:
-    """Make the four analyses of a stored table available to this session's SQL.
+    """Make the four analyses of a stored table functions of its schema, for any session to call.
+
+    They are ``find_businesses(prefix DEFAULT '')``, ``hex_site_scores(view_extent, radius)``,
+    ``catchment_profile(view_extent, radius)`` and ``hygiene_hotspots(view_extent)``. Clustering
+    iterates, which a single statement cannot, so the last one knows only the viewports that were
+    given here or to ``publish_hotspots``.
 
-    ``find_businesses(prefix DEFAULT '')``, ``hex_site_scores(view_extent, radius)`` and
-    ``catchment_profile(view_extent, radius)`` are functions. Clustering iterates, which a single
-    statement cannot, so ``hygiene_hotspots`` is a table of the schema, computed now for
-    ``hotspot_viewport``.
+    Spark takes no schema in the call of a table function, so a client starts with ``USE``.
     """
-    table = warehouse.qualified(table_name)
+    publish_hotspots(warehouse, table_name, hotspot_viewports)
+    table, hotspots = warehouse.qualified(table_name), warehouse.qualified("published_hotspots")
+    of_viewport = f"SELECT * EXCEPT (viewport) FROM {hotspots} WHERE viewport = view_extent"
     for name, arguments, body in (
         ("find_businesses", "prefix STRING DEFAULT ''", _search(table)),
-        ("hex_site_scores", _ARGUMENTS, _site_scores(table, model)),
+        ("hex_site_scores", _ARGUMENTS, _site_scores(table, model, warehouse)),
         ("catchment_profile", _ARGUMENTS, _catchments(table, chain)),
+        ("hygiene_hotspots", "view_extent STRING", of_viewport),
     ):
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS TABLE RETURN {body}"
-        )
-    hotspots = hygiene_hotspots(warehouse.read(table_name), hotspot_viewport)
-    warehouse.publish({"hygiene_hotspots": hotspots})
+        function = f"{warehouse.qualified(name)}({arguments})"
+        warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {function} RETURNS TABLE RETURN {body}")
+
+
+def publish_hotspots(warehouse: Warehouse, table_name: str, viewports: str | Sequence[str]) -> None:
+    """Replace the table ``published_hotspots`` with the hotspots of each WKT ``viewport``."""
+    extents = array(map(string, [viewports] if isinstance(viewports, str) else [None, *viewports]))
+    log = warehouse.spark.sql(f"SELECT posexplode({extents}) AS (viewport_id, view_extent)")
+    requests = Requests(log)
+    named_extents = requests.areas.selectExpr("request_id", "view_extent AS viewport")
+    hotspots = requested_hotspots(warehouse.read(table_name), requests)
+    published = hotspots.join(named_extents, "request_id").drop("request_id")
+    warehouse.publish({"published_hotspots": published})
 
 
 def _items(columns: dict[str, str]) -> str:
@@ -87,14 +104,19 @@ def _search(table: str) -> str:
         ORDER BY longitude, id"""
 
 
-def _site_scores(table: str, model: Scorecard) -> str:
+def _site_scores(table: str, model: Scorecard, warehouse: Warehouse) -> str:
+    with_model = "busy"
+    if isinstance(model, JoinedScorecard):
+        warehouse.publish({"site_model": model.lookup})
+        with_model += f" JOIN {warehouse.qualified('site_model')} ON {model.same_lane}"
     box = sites.grid_box(_AREA)
     grid = FittedGrid.spanning("grid.x0", "grid.x1", "grid.y0", "grid.across")
     return f"""
         WITH viewport AS ({_viewport()}),
         businesses AS (
-            SELECT * FROM (SELECT *, radius, {_scalar("area", "viewport")} FROM {table})
-            WHERE radius > 0 AND {LOCATED} AND {projectable()} AND {box.box_holds()}),
+            SELECT * FROM (SELECT *, view_extent, radius FROM {table})
+            WHERE radius > 0 AND {LOCATED} AND {projectable()} AND {box.box_holds()}
+                AND (SELECT area.edges IS NOT NULL FROM viewport)),
         extent AS (
             SELECT struct({_items(sites.PROJECTED_EXTENT)},
                           max({sites.cells_across(box, "radius")}) AS across) AS grid
@@ -109,7 +131,8 @@ def _site_scores(table: str, model: Scorecard) -> str:
             FROM cells WHERE {sites.BUSY}),
         scored AS (
             SELECT *, {model.raw_score()} AS raw_score
-            FROM (SELECT *, {_items(model.pieces())}, {_scalar("grid", "extent")} FROM busy))
+            FROM (SELECT *, {_items(model.pieces())}, {_scalar("grid", "extent")}
+                  FROM {with_model}))
         SELECT {_items(sites.site_layer(grid, "radius"))} FROM scored WHERE {PROMISING}"""
 
 
@@ -119,19 +142,26 @@ def _catchments(table: str, chain: str) -> str:
     without_self = {name: f"other_{name} - {tally}" for name, tally in TALLIES.items()}
     return f"""
         WITH viewport AS ({_viewport()}),
+        located AS (SELECT *, view_extent, radius FROM {table} WHERE {LOCATED}),
         stores AS (
-            SELECT * FROM (SELECT *, radius, {_scalar("area", "viewport")} FROM {table})
-            WHERE radius >= 0 AND {LOCATED} AND {in_chain(chain)} AND {_AREA.holds()}),
+            SELECT * FROM (SELECT *, {_scalar("area", "viewport")} FROM located)
+            WHERE radius >= 0 AND {in_chain(chain)} AND {_AREA.holds()}),
+        probes AS (
+            SELECT *, explode({GROUND.cells_around(side)}) AS cell
+            FROM (SELECT DISTINCT longitude, latitude, radius FROM stores)),
+        nearby AS (
+            SELECT *, {GROUND.cell(side)} AS cell
+            FROM located WHERE {reach.around(*_AREA.bounds())}),
+        visited AS (
+            SELECT cell, int(ceil(count(*) / {ROWS_PER_SALT})) AS salts
+            FROM nearby JOIN (SELECT DISTINCT cell FROM probes) USING (cell) GROUP BY cell),
         visits AS (
-            SELECT *, {_items(GROUND.axes())}
-            FROM (SELECT DISTINCT longitude, latitude, radius FROM stores)
-            LATERAL VIEW explode({GROUND.cells_around(side)}) AS cell
-            LATERAL VIEW explode(sequence(0, {_SALTS - 1})) AS salt),
+            SELECT *, {_items(GROUND.axes())}, explode(sequence(0, salts - 1)) AS salt
+            FROM probes JOIN visited USING (cell)),
         places AS (
-            SELECT longitude AS other_longitude, latitude AS other_latitude,
-                   {GROUND.cell(side)} AS cell, pmod(hash(longitude, latitude), {_SALTS}) AS salt,
-                   {_totals("other_")}
-            FROM {table} WHERE {LOCATED} GROUP BY longitude, latitude),
+            SELECT longitude AS other_longitude, latitude AS other_latitude, cell,
+                   pmod(hash(longitude, latitude), salts) AS salt, {_totals("other_")}
+            FROM nearby JOIN visited USING (cell) GROUP BY longitude, latitude, cell, salts),
         around AS (
             SELECT longitude, latitude, {_items({f"other_{n}": f"sum(other_{n})" for n in TALLIES})}
             FROM visits JOIN (SELECT *, {_items(GROUND.axes("other_"))} FROM places)

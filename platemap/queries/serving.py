@@ -28,14 +28,14 @@ def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.register(DEFAULT_TABLE, ESTABLISHMENTS, input_path(data_dir, "establishments"))
     register_sql_functions(warehouse, DEFAULT_TABLE, site_model(spark, data_dir), COUNTRY)
 
-    def select(source: str) -> DataFrame:
-        return spark.sql(f"SELECT * FROM {source}")
+    def select(call: str) -> DataFrame:
+        return warehouse.sql(f"SELECT * FROM {call}")
 
     in_country = f"{string(COUNTRY)}, {SITE_RADIUS_M}"
     results = {
         "find_businesses": (select("find_businesses('tavo')"), "ratingvalue"),
         "find_all": (select("find_businesses()"), "ratingvalue"),
-        "hygiene_hotspots": (select(warehouse.qualified("hygiene_hotspots")), "cnt"),
+        "hygiene_hotspots": (select(f"hygiene_hotspots({string(COUNTRY)})"), "cnt"),
         "hex_site_scores": (select(f"hex_site_scores({in_country})"), "site_score"),
         "catchment_profile": (select(f"catchment_profile({in_country})"), "total_cnt"),
     }

@@ -1,23 +1,52 @@
 """The plans have the shape that large tables need."""
 
+import re
+
 import pytest
 
+from platemap.plans.catchments import catchment_profile
+from platemap.plans.publish import publish_layers
+from platemap.plans.sql_functions import register_sql_functions
 from platemap.queries import catchments, search, sites, viewports
+from platemap.queries.common import establishments, site_model, working_copy
+
+STREET = "POLYGON((0.25 52.5, 0.26 52.5, 0.26 52.51, 0.25 52.51, 0.25 52.5))"
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
+def plan_of(spark, small_dir, capsys, monkeypatch):
+    """The plan of a job's result, after those of all that it checkpoints on the way."""
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def explained_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
     def explain(job):
+        capsys.readouterr()
         job(spark, small_dir).explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(frames, "checkpoint", explained_checkpoint)
     return explain
 
 
+def assert_scans_end_near_the_street(plan):
+    scans = re.findall(r"(?:PushedFilters: .*\n)?ReadSchema: .*latitude", plan)
+    assert scans
+    for scan in scans:
+        assert re.search(r"LessThan\w*\(latitude,52\.51", scan), scan
+        assert re.search(r"GreaterThan\w*\(latitude,52\.", scan), scan
+        assert re.search(r"LessThan\w*\(longitude,0\.26", scan), scan
+
+
 @pytest.mark.parametrize(
     "job",
     [
         catchments.catchment_profile,
+        catchments.catchment_overlap,
+        catchments.catchment_rings,
         catchments.radius_pairs,
         catchments.nearest_chain_store,
         viewports.businesses_in_viewports,
@@ -37,3 +66,25 @@ def test_site_scoring_shuffles_once_and_pushes_its_box_into_the_scan(plan_of):
     assert "GreaterThanOrEqual(longitude,-20.0)" in plan
     assert "LessThanOrEqual(latitude,65.5)" in plan
     assert "businessname" not in plan
+
+
+@pytest.mark.parametrize("true_to_ground", [False, True])
+def test_a_small_viewport_prunes_every_scan_of_a_catchment(plan_of, true_to_ground):
+    def job(*folder):
+        return catchment_profile(establishments(*folder), STREET, true_to_ground=true_to_ground)
+
+    assert_scans_end_near_the_street(plan_of(job))
+
+
+def test_layers_and_sql_functions_read_only_their_viewport_of_the_ordered_copy(
+    spark, small_dir, plan_of
+):
+    table, model = working_copy(spark, small_dir), site_model(spark, small_dir)
+    plan = plan_of(lambda *_: publish_layers(table, model, STREET, 200) or spark.range(0))
+    assert_scans_end_near_the_street(plan)
+    assert "establishments_by_latitude" in plan and "establishments_parts" not in plan
+
+    register_sql_functions(table.warehouse, "establishments_by_latitude", model, [])
+    for function in ("catchment_profile", "hex_site_scores"):
+        call = table.warehouse.sql(f"SELECT * FROM {function}('{STREET}', 200)")
+        assert_scans_end_near_the_street(plan_of(lambda *_, call=call: call))

@@ -3,39 +3,95 @@
 import pytest
 
 from platemap import cli, schemas
-from platemap.plans import catchments, search, sites
-from platemap.plans.sql_functions import register_sql_functions
+from platemap.functions import scorecard
+from platemap.plans import catchments, hotspots, search, sites, sql_functions
+from platemap.plans.publish import refresh_and_publish
 from platemap.queries import serving as jobs
-from platemap.queries.common import COUNTRY, establishments, site_model
+from platemap.queries.common import COUNTRY, establishments, site_model, working_copy
+from platemap.queries.ingest import feed_links
+from platemap.sources.inputs import read_input
 from tests import brute_force
 from tests.building import business, frame
 from tests.comparing import assert_same_rows
+from tests.expected_load import loaded_rows
 
 TRIANGLE = "POLYGON((-19 38, 40.5 38, -19 80, -19 38))"
+WEST = "multipolygon(((-1.9e1 38,.5 38 , .5 +65,-19 65,-19 38)))"
 
 
-def test_sql_functions_return_what_the_dataframe_calls_do(spark, warehouse, awkward_dir):
+def analyses(rows, model):
+    """The three map layers of the country, each with the column that the overviews report."""
+    return [
+        (hotspots.hygiene_hotspots(rows, COUNTRY), "cnt"),
+        (sites.hex_site_scores(rows, COUNTRY, 200, model), "site_score"),
+        (catchments.catchment_profile(rows, COUNTRY, 200), "total_cnt"),
+    ]
+
+
+def overview_of(names, results):
+    return [
+        (name, *row)
+        for name, (rows, measure) in zip(names, results, strict=True)
+        for row in rows.selectExpr("id", f"double({measure})").collect()
+    ]
+
+
+@pytest.mark.parametrize("inlined", [1000, 0])
+def test_sql_functions_return_in_any_session_what_the_dataframe_calls_do(
+    spark, warehouse, awkward_dir, monkeypatch, inlined
+):
     rows, model = establishments(spark, awkward_dir), site_model(spark, awkward_dir)
     warehouse.publish({"shops": rows})
-    register_sql_functions(warehouse, "shops", model, COUNTRY)
+    monkeypatch.setattr(scorecard, "INLINE_SEGMENTS", inlined)
+    monkeypatch.setattr(sql_functions, "ROWS_PER_SALT", 20)
+    served_model = site_model(spark, awkward_dir)
+    sql_functions.register_sql_functions(warehouse, "shops", served_model, [COUNTRY, WEST])
     calls = {
         "find_businesses()": search.find_businesses(rows),
         "find_businesses(prefix => 'T_V%')": search.find_businesses(rows, "t_v"),
         f"hex_site_scores('{TRIANGLE}', 300)": sites.hex_site_scores(rows, TRIANGLE, 300, model),
         f"catchment_profile('{TRIANGLE}', 600)": catchments.catchment_profile(rows, TRIANGLE, 600),
+        f"catchment_profile('{WEST}', 200)": catchments.catchment_profile(rows, WEST, 200),
+        f"hygiene_hotspots('{WEST}')": hotspots.hygiene_hotspots(rows, WEST),
     }
+    elsewhere = spark.newSession()
+    elsewhere.sql(f"USE {warehouse.schema}")
     for call, direct in calls.items():
-        through_sql, expected = spark.sql(f"SELECT * FROM {call}"), direct.collect()
-        assert expected and through_sql.dtypes == direct.dtypes
+        through_sql = elsewhere.sql(f"SELECT * FROM {call}")
+        assert (expected := direct.collect()) and through_sql.dtypes == direct.dtypes
         assert_same_rows(through_sql.collect(), expected)
-    assert warehouse.read("hygiene_hotspots").count() > 0
-    assert spark.sql("SELECT * FROM catchment_profile('POINT(1 1)', 200)").isEmpty()
+    unclosed = TRIANGLE.replace("38))", "39))")
+    for call in ("catchment_profile('POINT(1 x)', 200)", f"hex_site_scores('{unclosed}', 300)"):
+        assert elsewhere.sql(f"SELECT * FROM {call}").isEmpty()
+
 
+def test_the_overview_through_sql_equals_the_direct_calls(spark, small_dir):
+    rows = establishments(spark, small_dir)
+    searches = [(search.find_businesses(rows, prefix), "ratingvalue") for prefix in ("tavo", "")]
+    names = "find_businesses find_all hygiene_hotspots hex_site_scores catchment_profile".split()
+    expected = overview_of(names, searches + analyses(rows, site_model(spark, small_dir)))
+    assert_same_rows(jobs.sql_table_functions(spark, small_dir).collect(), expected)
 
-def test_the_whole_run_publishes_three_layers(spark, small_dir):
-    layers = jobs.refresh_and_publish_layers(spark, small_dir).toPandas()
-    assert set(layers["layer"]) == {"hotspots", "sites", "catchments"}
-    assert not layers.duplicated(["layer", "id"]).any()
+
+def test_the_whole_run_publishes_the_analyses_of_the_refreshed_table(spark, small_dir):
+    pages, files = (read_input(spark, small_dir, name) for name in ("index_pages", "feed_documents"))
+    loaded = loaded_rows(
+        establishments(spark, small_dir).toArrow().to_pylist(),
+        {row.url for row in feed_links(spark, small_dir).collect()},
+        files.toArrow().to_pylist(),
+    )
+    refreshed = [business(0, *row[10:]) | dict(zip(schemas.BUSINESS, row)) for row in loaded]
+    model, layers = site_model(spark, small_dir), ["hotspots", "sites", "catchments"]
+    expected = analyses(frame(spark, schemas.ESTABLISHMENTS, refreshed), model)
+    published = jobs.refresh_and_publish_layers(spark, small_dir).collect()
+    assert {row.layer for row in published} == set(layers)
+    assert_same_rows(published, overview_of(layers, expected))
+
+    warehouse = working_copy(spark, small_dir).warehouse
+    for _ in range(2):
+        refresh_and_publish(pages, files, model, warehouse.schema, COUNTRY)
+    for layer, (rows, _) in zip(layers, expected):
+        assert_same_rows(warehouse.read(layer).collect(), rows.collect())
 
 
 def test_publishing_replaces_all_tables_or_none(spark, warehouse):
@@ -77,6 +133,16 @@ def test_a_wide_catchment_is_clipped_unless_it_is_true_to_the_ground(spark):
         assert brute_force.ground_distances(ring, [(0, 51.5)]) == pytest.approx(radius, rel=0.005)
 
 
+@pytest.mark.parametrize("true_to_ground, neighbours", [(False, 2), (True, 3)])
+def test_neighbours_just_outside_the_viewport_count(spark, true_to_ground, neighbours):
+    around = [(179.997, 60.0), (179.9995, 60.0015), (-179.999, 60.0), (179.9995, 60.002)]
+    rows = [business(9, 179.9995, 60.0, "Tavo A"), *(business(n, *at) for n, at in enumerate(around))]
+    door = "POLYGON((179.9994 59.9999, 179.9996 59.9999, 179.9995 60.0001, 179.9994 59.9999))"
+    rows = frame(spark, schemas.ESTABLISHMENTS, rows)
+    profile = catchments.catchment_profile(rows, door, true_to_ground=true_to_ground)
+    assert profile.first().total_cnt == neighbours
+
+
 def test_the_command_line_runs_a_job_into_a_folder(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")
     cli.main(["run", "feed_features", "--data", small_dir, "--output", output])
