@@ -8,6 +8,7 @@ Nothing is shuffled, and only the vocabulary travels to the tasks.
 
 import base64
 import heapq
+import sys
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemap.llm.arrays import lists, offsets_of, ranges, span_hashes
+from platemap.llm.arrays import lists, offsets_of, ranges, runs, span_hashes
 from platemap.llm.perfect_hash import PerfectHash
 from platemap.llm.texts import byte_view, map_texts
 
@@ -33,6 +34,7 @@ _WIDTHS = (8, 16, 32, 64, 128)
 _LOCKSTEP_BYTES = 1 << 17
 
 _NO_RANK = (1 << 31) - 1
+_UNASSIGNED = "\uffff"
 
 
 class Vocabulary:
@@ -154,6 +156,32 @@ class Vocabulary:
         return ids[filled]
 
 
+class _Splitter:
+    """Cuts texts into the matches of a pattern.
+
+    The ``regex`` package knows letters and numbers that are newer than the Unicode tables of Arrow
+    and of the tiktoken library. They are matched as unassigned characters, as they are there.
+    """
+
+    def __init__(self, pattern: str) -> None:
+        everything = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        classed = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+        newer = classed.filter(pc.invert(pc.utf8_is_printable(classed))).to_pylist()
+        codes = np.array([ord(character) for character in (*newer, _UNASSIGNED)])
+        firsts, sizes = runs(codes - np.arange(len(codes)))
+        spans = (f"{chr(code)}-{chr(code + size - 1)}" for code, size in zip(codes[firsts], sizes))
+        self._pattern, self._newer = regex.compile(pattern), f"[{''.join(spans)}]"
+
+    def split(self, texts: pa.StringArray) -> Iterator[list[str]]:
+        """The pre-tokens of each text."""
+        for text, masked in zip(texts, pc.replace_substring_regex(texts, self._newer, _UNASSIGNED)):
+            text, masked = text.as_py(), masked.as_py()
+            if text == masked:
+                yield self._pattern.findall(text)
+            else:
+                yield [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Each row's ``doc_id`` and the token ``ids`` of its whole text, without special tokens.
 
@@ -161,10 +189,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     or empty text has no ids. Repeated rows and null ids are encoded like any other, further
     columns are ignored, and no rows give no rows.
     """
-    splitter = regex.compile(pattern)
+    splitter = _Splitter(pattern)
 
     def encoded(texts: pa.StringArray) -> list[pa.Array]:
-        split = [pa.array(splitter.findall(text), pa.string()) for text in texts.to_pylist()]
+        split = [pa.array(text_pieces, pa.string()) for text_pieces in splitter.split(texts)]
         pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         ids = vocabulary.encode(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of([len(text_pieces) for text_pieces in split])
