@@ -69,8 +69,10 @@ def _email(value: Column, cipher: Cipher) -> Column:
 def _phone(value: Column, cipher: Cipher) -> Column:
     """A number has 8 to 15 digits. Its country code stays, or its first digit if run together."""
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|\+\d|)", 1)
-    national = _characters(F.substr(value, F.length(country) + 1), cipher)
-    return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, 15), F.concat(country, national))
+    digits = F.regexp_replace(value, r"\D", "")
+    kept = F.greatest(F.length(country) - 1, F.lit(0))
+    image = F.concat(F.left(digits, kept), _characters(F.substr(digits, kept + 1), cipher))
+    return F.when(F.length(digits).between(8, 15), _in_layout(value, image))
 
 
 def _account(value: Column, cipher: Cipher) -> Column:
@@ -197,7 +199,8 @@ FORMATS = (
         "phone",
         _number(
             r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-            r"|\+\d(?:[ .-]?\(\d\)[ .-]?\d|[ .-]?\(?\d|\)[ .-]?\d){7,14}"
+            r"|\+\d(?:[ .-]?\(\d\)[ .-]?\d|[ .-]?\(?\d|\)[ .-]?\d){7,14}",
+            end=r"(?![A-Za-z0-9]|[-./]\d)",
         ),
         _phone,
     ),
