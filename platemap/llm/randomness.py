@@ -11,6 +11,9 @@ import numpy as np
 
 from platemap.llm.arrays import offsets_of, ranges, runs
 
+# A string must be longer than each of the distances at which correlation is tested.
+LAGS = (1, 2)
+
 
 def uniformity(values: np.ndarray, sizes: np.ndarray, radix: int) -> np.ndarray:
     """Pearson's chi-squared test that all symbols are equally frequent.
@@ -38,10 +41,13 @@ def run_count(values: np.ndarray, sizes: np.ndarray, radix: int) -> np.ndarray:
 
 
 def serial_correlation(values: np.ndarray, sizes: np.ndarray, radix: int) -> np.ndarray:
-    """The test that a symbol is uncorrelated with the next one."""
+    """The test that a symbol is uncorrelated with each of the next two, by Bonferroni's rule."""
     standard = (values - (radix - 1) / 2) / math.sqrt((radix**2 - 1) / 12)
-    products = step_totals(standard[1:] * standard[:-1], sizes)
-    return 2 * _upper_tail(np.abs(products) / np.sqrt(sizes - 1))
+    scores = [
+        np.abs(step_totals(standard[lag:] * standard[:-lag], sizes, lag)) / np.sqrt(sizes - lag)
+        for lag in LAGS
+    ]
+    return 2 * len(LAGS) * _upper_tail(np.max(scores, axis=0))
 
 
 def battery(values: np.ndarray, sizes: np.ndarray, radix: int) -> np.ndarray:
@@ -67,11 +73,11 @@ def discoveries(
     return adjusted <= cutoffs[families]
 
 
-def step_totals(steps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per string, the sum of a measure of each character and the next one in the same string."""
+def step_totals(steps: np.ndarray, sizes: np.ndarray, lag: int = 1) -> np.ndarray:
+    """Per string, the sum of a measure of each character and the one ``lag`` further on in it."""
     offsets = offsets_of(sizes)
-    steps = np.append(steps, 0.0)
-    steps[offsets[1:] - 1] = 0
+    steps = np.append(steps, np.zeros(lag))
+    steps[offsets[1:, None] - np.arange(1, lag + 1)] = 0
     return np.add.reduceat(steps, offsets[:-1])
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from platemap.llm.randomness import battery, discoveries, step_totals
+from platemap.llm.randomness import LAGS, battery, discoveries, step_totals
 from platemap.llm.texts import byte_view, map_texts
 
 # The well-known shapes: a pattern, and the least length of its last group.
@@ -65,8 +65,8 @@ def scan_secrets(
     listed. A null or empty text has none. Repeated rows and null ids are scanned like any other,
     further columns are ignored, and no rows give no rows.
     """
-    if min_length < 2:
-        raise ValueError("the randomness tests need at least two characters")
+    if min_length <= max(LAGS):
+        raise ValueError(f"the randomness tests need more than {max(LAGS)} characters")
     candidate = rf"[A-Za-z0-9+/_-]{{{min_length},}}"
     anything = "|".join([candidate, *(pattern for pattern, _ in SHAPES.values())])
 
