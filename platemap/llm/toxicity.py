@@ -35,6 +35,8 @@ _SLICE_BYTES = 2 << 20
 # A telling subword is about a thousandth of its bag, so embeddings are learned in thousands.
 _UNIT = 1000
 
+_WARM_UP_STEPS = 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -48,8 +50,9 @@ class Training:
     subwords: int = 2048
     dimensions: int = 8
     steps: int = 400
-    learning_rate: float = 0.02
+    learning_rate: float = 0.04
     sparsity: float = 1.0
+    dropout: float = 0.25
 
 
 @dataclass(frozen=True)
@@ -239,7 +242,8 @@ def _telling_subwords(sample: DataFrame, size: int) -> np.ndarray:
 def _descend(bags: _Bags, labels: np.ndarray, size: int, how: Training) -> list[np.ndarray]:
     """Embeddings, weights and biases that minimise the cross-entropy, by full-batch Adam.
 
-    Each step also shrinks every embedding's length, which silences subwords that only fit noise.
+    Each step leaves out a random share of the subwords, as a misspelling would. It also shrinks
+    every embedding's length, which silences subwords that only fit noise.
     """
     generator = np.random.default_rng(0)
     embeddings = generator.normal(0, 0.01, (size, how.dimensions))
@@ -248,15 +252,17 @@ def _descend(bags: _Bags, labels: np.ndarray, size: int, how: Training) -> list[
     parameters, targets = [embeddings, weights, biases], np.eye(2)[labels]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, how.steps + 1):
+        rate = how.learning_rate * min(step / _WARM_UP_STEPS, 1 - step / how.steps)
+        gains = _UNIT * (generator.random((size, 1)) >= how.dropout) / (1 - how.dropout)
         # Averaging is linear, so the embeddings may go through the output layer first.
-        errors = _softmax(bags.mean_of(_UNIT * embeddings @ weights) + biases) - targets
+        errors = _softmax(bags.mean_of(gains * embeddings @ weights) + biases) - targets
         blame = np.repeat(errors[:, 1], np.diff(bags.offsets)) * bags.shares
-        by_subword = _UNIT * np.outer(np.bincount(bags.subwords, blame, size), [-1, 1])
+        by_subword = gains * np.outer(np.bincount(bags.subwords, blame, size), [-1, 1])
         gradients = by_subword @ weights.T, embeddings.T @ by_subword + weights, errors.sum(axis=0)
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (np.mean(gradient**2, axis=-1, keepdims=True) - square)
-            pace = how.learning_rate / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            pace = rate / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             parameter -= pace * mean / (1 - 0.9**step)
             if parameter is embeddings:
                 lengths = np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-12

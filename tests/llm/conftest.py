@@ -1,5 +1,7 @@
 """Fixtures for the corpus operators."""
 
+import os
+
 import pytest
 
 from platemap.llm import corpus
@@ -10,3 +12,8 @@ def small_blocks(monkeypatch):
     """Cut a small corpus into many blocks and buckets."""
     monkeypatch.setattr(corpus, "BLOCK_BYTES", 1 << 18)
     monkeypatch.setattr(corpus, "_MAX_BLOCK_ROWS", 8)
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
