@@ -6,30 +6,35 @@ that one sender has for one receiver.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from platemap.checkpoints import new_folder
-from platemap.llm.arrays import ranges, runs
+from platemap.llm.arrays import offsets_of, ranges, runs
 from platemap.llm.texts import arrow_schema, binary_array, byte_view, doc_id, whole_text
 from platemap.tasks import parallelism
 
 # A task holds one block of texts in memory, or one bucket of the records derived from as many.
 BLOCK_BYTES = 8 << 20
-_MAX_BLOCK_ROWS = 1 << 14
+
+# A row's number is its input partition, then how much text precedes it there, in 16,384ths of a
+# block. Without the last 14 bits, it is the number of its block.
+_ROW_BITS, _PARTITION_SHIFT = 14, 36
 
 # Spark's default limit for a bucketed table. Beyond it, a task handles several blocks in turn.
-_MAX_TABLE_BUCKETS = 100_000
+_MAX_TASKS = 100_000
 
 PACKETS = "receiver bigint, sender bigint, records binary"
 
-_TALLY = np.dtype([("key", "<u4"), ("count", "u1")])
+# A count travels as its digits to base 32, each in the low bits of a byte below its place.
+_TALLY = np.dtype([("key", "<u4"), ("digit", "u1")])
 _VERDICT = np.dtype([("key", "<u4"), ("octave", "u1")])
 
 Octaves = Callable[[np.ndarray], np.ndarray]
@@ -46,11 +51,11 @@ def stored(rows: DataFrame) -> DataFrame:
 class Corpus:
     """``rows`` has ``block``, a unique ``row`` number, ``doc_id`` and ``text``.
 
-    A block is a run of consecutive rows, so no value of any column can make it large.
+    A block is a run of consecutive rows, so no value of any column can make it large: it exceeds
+    ``BLOCK_BYTES`` by less than its last text.
     """
 
     rows: DataFrame
-    row_bits: int
     buckets: int
 
     @classmethod
@@ -66,20 +71,29 @@ class Corpus:
     def store(cls, texts: DataFrame, text: str = "text") -> "Corpus":
         """Number and store rows as they are; their ``text`` may also be binary."""
         spark = texts.sparkSession
-        n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length(text))).first()
-        blocks = max(parallelism(spark), (n_bytes or 0) // BLOCK_BYTES + 1)
-        row_bits = round(np.log2(np.clip(n_rows / blocks, 1, _MAX_BLOCK_ROWS)))
-        numbered = texts.withColumn("row", F.monotonically_increasing_id())
+        sized = texts.withColumn("row", F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"))
+        n_bytes = sized.agg(F.sum("row")).first()[0] or 0
+        blocks = max(parallelism(spark), n_bytes // BLOCK_BYTES + 1)
+        block_bytes = n_bytes // blocks + 1
+
+        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = TaskContext.get().partitionId() << _PARTITION_SHIFT
+            for batch in batches:
+                rows = first + offsets_of((batch["row"].to_numpy() << _ROW_BITS) // block_bytes + 1)
+                yield batch.drop_columns("row").append_column("row", pa.array(rows[:-1]))
+                first = rows[-1]
+
         table = f"corpus_{uuid.uuid4().hex}"
         (
-            numbered.withColumn("block", F.shiftright("row", row_bits))
-            .write.bucketBy(min(blocks, _MAX_TABLE_BUCKETS), "block")
+            sized.mapInArrow(numbered, sized.schema)
+            .select("*", _block_of_row())
+            .write.bucketBy(min(blocks, _MAX_TASKS), "block")
             .saveAsTable(table, "parquet", path=new_folder(spark, "corpus"), compression="zstd")
         )
         # Only a catalog table can be bucketed. The DataFrame and its files outlive the entry.
         rows = spark.table(table)
         spark.sql(f"DROP TABLE {table}")
-        return cls(rows, row_bits, blocks)
+        return cls(rows, blocks)
 
     def documents(self) -> DataFrame:
         """The remaining rows as they were given to ``of`` with ``keep_columns``."""
@@ -88,7 +102,7 @@ class Corpus:
     def without(self, unwanted: DataFrame) -> "Corpus":
         """This corpus less the ``row`` numbers in ``unwanted``."""
         by_block = stored(
-            unwanted.groupBy(self._block_of("row")).agg(F.collect_set("row").alias("unwanted"))
+            unwanted.groupBy(_block_of_row()).agg(F.collect_set("row").alias("unwanted"))
         )
         marked = self.rows.join(by_block.hint("shuffle_hash"), "block", "left")
         kept = marked.where("unwanted IS NULL OR NOT array_contains(unwanted, row)")
@@ -131,15 +145,16 @@ class Corpus:
 
         def tally(block: pa.RecordBatch) -> list:
             distinct, counts = np.unique(slots(keys_of(block)), return_counts=True)
-            parts = (counts + 254) // 255
-            distinct = np.repeat(distinct, parts)
-            counts = np.minimum(np.repeat(counts, parts) - 255 * ranges(0, parts), 255)
-            return pack(block_number(block), distinct >> 32, _TALLY, distinct, counts)
+            n_digits = (np.frexp(counts)[1] + 4) // 5
+            distinct, places = np.repeat(distinct, n_digits), ranges(0, n_digits)
+            digits = places << 5 | (np.repeat(counts, n_digits) >> 5 * places) & 31
+            return pack(block_number(block), distinct >> 32, _TALLY, distinct, digits)
 
         def total(mail: pa.Table) -> list:
             senders, tallies = unpack(mail, _TALLY)
             numbers = pa.array(tallies["key"]).dictionary_encode().indices.to_numpy()
-            counts = np.bincount(numbers, tallies["count"])[numbers]
+            amounts = (tallies["digit"] & 31) * 32.0 ** (tallies["digit"] >> 5)
+            counts = np.bincount(numbers, amounts)[numbers]
             shared = counts > 1
             verdicts = tallies["key"][shared], np.ceil(np.log2(counts[shared]))
             return pack(mail["receiver"][0].as_py(), senders[shared], _VERDICT, *verdicts)
@@ -155,10 +170,7 @@ class Corpus:
 
         return self.revisit(answered(self.visit(tally, PACKETS), total), informed, columns)
 
-    def _block_of(self, row: str) -> Column:
-        return F.shiftright(row, self.row_bits).alias("block")
-
-    def _blocks(self):
+    def _blocks(self) -> GroupedData:
         # Fresh names keep the visits in one plan from looking like an ambiguous self-join.
         names = ("block", "row", "doc_id", "text")
         return self.rows.select(*(F.col(name).alias(name) for name in names)).groupBy("block")
@@ -203,5 +215,9 @@ def unpack(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]
     return senders, data.view(layout)
 
 
+def _block_of_row() -> Column:
+    return F.shiftright("row", _ROW_BITS).alias("block")
+
+
 def _in_order(block: pa.Table) -> pa.RecordBatch:
     return block.sort_by("row").combine_chunks().to_batches()[0]

@@ -10,8 +10,8 @@ from platemap.llm import corpus
 @pytest.fixture
 def small_blocks(monkeypatch):
     """Cut a small corpus into many blocks and buckets."""
-    monkeypatch.setattr(corpus, "BLOCK_BYTES", 1 << 18)
-    monkeypatch.setattr(corpus, "_MAX_BLOCK_ROWS", 8)
+    monkeypatch.setattr(corpus, "BLOCK_BYTES", 1 << 11)
+    monkeypatch.setattr(corpus, "_MAX_TASKS", 5)
 
 
 @pytest.fixture(scope="session")
