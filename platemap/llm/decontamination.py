@@ -90,7 +90,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all their columns."""
+    """The whole rows of ``docs`` in which ``find_contamination`` finds nothing."""
     corpus = Corpus.of(docs, keep_columns=True)
     return corpus.without(_windows(corpus, benchmark, rule)).documents()
 
@@ -116,12 +116,11 @@ def _windows(corpus: Corpus, benchmark: DataFrame, rule: OverlapRule) -> DataFra
         ["seed"],
     )
     # A place outside either text costs more than any window may.
-    costs = f"zip_with(context, item_context, (a, b) -> if(a = 0 OR b = 0, {rule.window}, int(a != b)))"
-    matching = f"""filter(
-        sequence(0, {rule.lead}),
-        at -> aggregate(slice(costs, at + 1, width), 0, (total, cost) -> total + cost) <= allowed)"""
+    cost = f"if(a = 0 OR b = 0, {rule.window}, int(a != b))"
+    window_cost = "aggregate(slice(costs, at + 1, width), 0, (total, cost) -> total + cost)"
+    matching = f"filter(sequence(0, {rule.lead}), at -> {window_cost} <= allowed)"
     return (
-        hits.selectExpr("*", f"{costs} AS costs")
+        hits.selectExpr("*", f"zip_with(context, item_context, (a, b) -> {cost}) AS costs")
         .selectExpr("*", f"explode({matching}) AS shift")
         .selectExpr("row", "item_id", f"bigint(place - {rule.lead} + shift) AS start", "width")
         .selectExpr("row", "item_id", "start", "start + width AS end")

@@ -44,6 +44,10 @@ class PrefixHashes:
         self._prefixes = np.zeros((len(_MODULI), len(code_points) + 1), np.uint64)
         np.cumsum(terms, axis=1, out=self._prefixes[:, 1:])
 
+    def bounds(self, columns: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and the ends of texts that were given as so many columns end to end."""
+        return self.offsets[:-1].reshape(columns, -1), self.offsets[1:].reshape(columns, -1)
+
     def spans(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The 64-bit hash of each span, which does not depend on where it lies."""
         sums = (self._prefixes[:, starts + lengths] - self._prefixes[:, starts]) % _MODULI
@@ -141,7 +145,7 @@ def compare_versions(docs: DataFrame, versions: list[str], keep: tuple[str, ...]
 
     def compared(part: pa.RecordBatch) -> Iterator[pa.Array]:
         hashes = PrefixHashes(pa.concat_arrays([part[name] for name in names]), powers)
-        starts, ends = (side.reshape(len(names), -1) for side in (hashes.offsets[:-1], hashes.offsets[1:]))
+        starts, ends = hashes.bounds(len(names))
         prints, lengths = hashes.fingerprints(), ends - starts
         yield from (*part.drop_columns(names).columns, lengths[0], prints[: len(part)])
         for version in range(1, len(names)):
@@ -173,7 +177,7 @@ def common_extension(text: Column, start: Column, other: Column, other_start: Co
 
     def extended(part: pa.RecordBatch) -> np.ndarray:
         hashes = PrefixHashes(pa.concat_arrays([part["text"], part["other"]]), powers)
-        origins, ends = hashes.offsets[:-1].reshape(2, -1), hashes.offsets[1:].reshape(2, -1)
+        origins, ends = hashes.bounds(2)
         places = np.stack([part[name].fill_null(-1) for name in ("start", "other_start")])
         places = np.where((places < 0) | (places > ends - origins), ends, origins + places)
         return hashes.extensions(*places, (ends - places).min(axis=0))

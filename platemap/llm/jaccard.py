@@ -174,7 +174,8 @@ def _shingles(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray
         words = Words.of(pc.ascii_lower(part["text"]))
         tokens, firsts = words.hashes_apart(width - 1)
         counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-        grams, offsets = gram_hashes(tokens, ranges(firsts, counts), range(width)), offsets_of(counts)
+        grams = gram_hashes(tokens, ranges(firsts, counts), range(width))
+        offsets = offsets_of(counts)
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             grams[start:end].sort()
         distinct, _ = runs(np.repeat(np.arange(len(counts)), counts), grams)

@@ -10,6 +10,7 @@ import hashlib
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def _characters(value: Column, cipher: Cipher) -> Column:
 
     def rewritten(own: Column) -> Column:
         digits = F.zip_with(characters, own, lambda one, alphabet: F.position(one, alphabet) - 1)
-        image = let(F.transform(own, lambda one: F.length(one)), lambda sizes: cipher(digits, sizes))
+        radices = F.transform(own, lambda alphabet: F.length(alphabet))
+        image = let(radices, lambda sizes: cipher(digits, sizes))
         spelled = F.zip_with(own, image, lambda alphabet, at: F.substring(alphabet, at + 1, 1))
         return F.array_join(spelled, "")
 
@@ -182,28 +184,23 @@ def _number(pattern: str, end: str = r"(?![A-Za-z0-9]|\.\d)") -> str:
     return rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{pattern}){end}"
 
 
-_MAILBOX = r"[\p{L}\d._%+-]"
+_EMAIL = rf"[\p{{L}}\d._%+-]{{1,{MAX_DIGITS}}}+" + r"@[\p{L}\d.-]{1,253}\.\p{L}{2,}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
+_NORTH_AMERICAN = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_INTERNATIONAL = r"\+\d(?:[ .-]?\(\d\)[ .-]?\d|[ .-]?\(?\d|\)[ .-]?\d){7,14}(?![-/]\d)"
 
 # The shapes of personal data, in the order in which they are tried at each place of a text.
 FORMATS = (
-    Format("email", rf"{_MAILBOX}{{1,{MAX_DIGITS}}}+@[\p{{L}}\d.-]{{1,253}}\.\p{{L}}{{2,}}", _email),
+    Format("email", _EMAIL, _email),
     Format("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?"), _iban),
     Format("ip_address", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
     Format("social_security", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("date", _number(rf"{_YEAR}[-/]\d\d[-/]\d\d", r"(?!\d)"), _date("yyyy", "MM", "dd")),
     Format("date", _number(rf"\d\d/\d\d/{_YEAR}"), _date("MM", "dd", "yyyy")),
     Format("date", _number(rf"\d\d[.-]\d\d[.-]{_YEAR}"), _date("dd", "MM", "yyyy")),
-    Format("account", _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _account),
-    Format(
-        "phone",
-        _number(
-            r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-            r"|\+\d(?:[ .-]?\(\d\)[ .-]?\d|[ .-]?\(?\d|\)[ .-]?\d){7,14}",
-            end=r"(?![A-Za-z0-9]|[-./]\d)",
-        ),
-        _phone,
-    ),
+    Format("account", _number(_CARD), _account),
+    Format("phone", _number(f"{_NORTH_AMERICAN}|{_INTERNATIONAL}"), _phone),
 )
 
 
@@ -238,8 +235,8 @@ def _rewritten(text: Column, key: str, inverse: bool) -> Column:
 
     def replacement(value: Column) -> Column:
         def as_format(form: Format) -> Column:
-            own_key = F.lit(f"{secret}|{form.kind}")
-            new = form.rewrite(value, lambda digits, sizes: permute(digits, sizes, own_key, inverse))
+            cipher = partial(permute, key=F.lit(f"{secret}|{form.kind}"), inverse=inverse)
+            new = form.rewrite(value, cipher)
             found = F.struct(F.lit(form.kind).alias("kind"), new.alias("pseudonym"))
             return F.when(value.rlike(f"^(?:{form.pattern})$"), found)
 

@@ -64,7 +64,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         "bigint(size(array_distinct(overlaps.item_id))) AS n_items",
         "array_join(array_distinct(overlaps.item_id), ',') AS items",
-        "coalesce(array_max(transform(overlaps, one -> one.end - one.start)), 0) AS longest_overlap",
+        "coalesce(array_max(transform(overlaps, o -> o.end - o.start)), 0) AS longest_overlap",
     )
 
 

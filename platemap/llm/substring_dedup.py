@@ -110,7 +110,7 @@ def _later_claims(mail: pa.Table) -> list:
 
 
 def _not_earliest(fingerprints: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which windows are preceded, by id and then by distinct place, by one with their fingerprint."""
+    """Which windows follow one with their fingerprint, by id and then by distinct place."""
     kinds = pa.array(fingerprints).dictionary_encode().indices.to_numpy()
     least_id, least_place = np.full((2, len(kinds)), _LAST_ID)
     np.minimum.at(least_id, kinds, ids)

@@ -105,7 +105,9 @@ class ToxicityModel:
         return scored(whole_text(text))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each row's ``doc_id``, its ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the text counts, all of it. Null and empty texts score alike, as a text without any known

@@ -90,6 +90,6 @@ def test_the_ready_made_job_matches_the_library(spark, medium_dir, vocabulary):
 
     encode = library_encoder(vocabulary)
     assert bag(queries.bpe_round_trip(spark, medium_dir)) == bag(
-        (row.doc_id, len(ids := encode(row.text)), digest(",".join(map(str, ids))), digest(row.text))
-        for row in read_table(spark, medium_dir, "documents").collect()
+        (doc_id, len(ids := encode(text)), digest(",".join(map(str, ids))), digest(text))
+        for doc_id, text, *_ in read_table(spark, medium_dir, "documents").collect()
     )

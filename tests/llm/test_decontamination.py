@@ -70,10 +70,8 @@ def test_overlaps_match_brute_force(spark, small_blocks, as_if_huge):
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     cases = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    rows = [
-        (number, " ".join("x" if at in case else word for at, word in enumerate(ITEMS[2][1].split())))
-        for number, case in enumerate(cases)
-    ]
+    words = ITEMS[2][1].split()
+    rows = enumerate(" ".join(words[at] + "z" * (at in case) for at in range(13)) for case in cases)
     result = find_contamination(table(spark, rows), benchmark(spark)).collect()
     assert all(row.contaminated == (len(cases[row.doc_id]) == 2) for row in result)
 

@@ -50,7 +50,8 @@ def test_versions_are_compared_exactly_and_by_fingerprint(spark):
     long = prose("long", 200_000) + "🙂"
     pairs = [(None, ""), ("a", None), ("aa", "aaa"), ("abc", "xbc"), ("é🙂z", "é🙂"), (long, long)]
     pairs += [(long, long[:at] + "?" + long[at + 1 :]) for at in (1, 9, 1000, 900_000)]
-    docs = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], ["doc_id", "text", "v"])
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    docs = spark.createDataFrame(numbered, ["doc_id", "text", "v"])
     rows = compare_versions(docs, ["v"]).collect()
     assert bag(row[:3] for row in rows) == bag(fingerprint(docs))
     for row in rows:

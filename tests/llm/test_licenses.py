@@ -69,7 +69,10 @@ def test_mandatory_wording_must_match_and_the_rest_may_vary(spark):
         "Licensed under the Apache License, Version 2.0.": (["apache-2.0"], 1),
         "Licensed under the Apache License, Version 1.1.": ([], 0.5),
         "licensed under the GNU Lesser General Public License version 3": (["lgpl-3.0"], 1),
-        "Licensed under CC BY-NC 4.0. All rights reserved": (["cc-by-nc", "all-rights-reserved"], 1),
+        "Licensed under CC BY-NC 4.0. All rights reserved": (
+            ["cc-by-nc", "all-rights-reserved"],
+            1,
+        ),
         ISC: (["isc"], 1),
         ISC.replace("and/or", "and"): (["isc"], 1),
         ISC.replace("modify, ", ""): ([], 0),
@@ -90,11 +93,9 @@ def test_a_replaceable_region_takes_a_bounded_number_of_words(spark):
 
 
 def test_mentions_in_odd_rows_match_brute_force(spark):
-    rows = [
-        (1, "MIT mit\nLICENSE;apache_license general general public license mit licenses émit license"),
-        (2, "mit license " * 5000),
-        *ODD_ROWS,
-    ]
+    near_misses = "general general public license mit licenses émit license"
+    rows = [(1, f"MIT mit\nLICENSE;apache_license {near_misses}"), (2, "mit license " * 5000)]
+    rows += ODD_ROWS
     scans = scan_licenses(table(spark, rows)).select("doc_id", "n_words", "mentions")
     assert bag(scans) == bag((doc_id, *words_and_mentions(text)) for doc_id, text in rows)
 
@@ -110,5 +111,6 @@ def test_the_ready_made_job_matches_brute_force(spark, medium_dir):
     for row in scans:
         n_words, mentions = words_and_mentions(texts[row.doc_id])
         starts, labels = [at for _, at, _ in mentions], sorted({label for label, *_ in mentions})
-        assert row[1:5] == (n_words, len(starts), min(starts, default=None), max(starts, default=None))
+        ends = min(starts, default=None), max(starts, default=None)
+        assert row[1:5] == (n_words, len(starts), *ends)
         assert row.base_labels == ",".join(labels) and set(labels) <= set(row.labels.split(","))

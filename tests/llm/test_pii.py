@@ -29,7 +29,7 @@ def is_iban(number):
 
 
 def layout(value):
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in value)
+    return [(c.isdigit(), c.isupper()) if c.isalnum() else c for c in value]
 
 
 VALUES = [
@@ -88,7 +88,8 @@ def test_values_side_by_side_are_each_replaced(spark):
 def test_equal_values_stay_linked_however_they_are_written(spark):
     texts = ["4111111111111111", "4111-1111-1111-1111", "ann.b@example.com", "ANN.B@example.org"]
     texts += ["1980-12-31", "12/31/1980", "+1 (202) 555-0143", "202.555.0143"]
-    card, spaced, mail, shouted, iso, american, phone, local = (r.text for r in rewritten(spark, texts))
+    rows = rewritten(spark, texts)
+    card, spaced, mail, shouted, iso, american, phone, local = (row.text for row in rows)
     assert card == spaced.replace("-", "") and mail[:5] == shouted[:5].lower()
     assert datetime.fromisoformat(iso) == datetime.strptime(american, "%m/%d/%Y")
     assert re.findall(r"\d", phone)[1:] == re.findall(r"\d", local)
@@ -103,7 +104,8 @@ def test_different_days_get_different_days(spark):
 
 
 def test_invalid_values_and_ordinary_numbers_stay(spark):
-    text = "2023-02-30 256.1.1.1 1.2.3.4.5 666-12-3456 DE00370400440532013000 3.1415926535897932 a@b 1,250"
+    text = "2023-02-30 256.1.1.1 1.2.3.4.5 666-12-3456 DE00370400440532013000"
+    text += " 3.1415926535897932 a@b 1,250"
     assert rewritten(spark, [text])[0][1:3] == (text, [])
 
 

@@ -35,7 +35,8 @@ def data_folder(spark, folder, rows):
     marks = [(n, int(n < 20)) for n, _ in TOXIC + CLEAN]
     table(spark, rows).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(marks, ["doc_id", "toxic"]).write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame([(1, ITEM)], ["item_id", "text"])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -56,8 +57,8 @@ def test_each_stage_takes_effect_and_keeps_the_rest(session, tmp_path):
     assert "ann.smith" not in masked[0] and masked[1] == PLANTED[3][1]
 
     tokens = corpus_pipeline.run(session, folder)
-    decoded = tokens.select("doc_id", bpe.decode(F.col("ids"), standard_vocabulary()).cast("string"))
-    assert bag(decoded) == bag(docs.selectExpr("doc_id", "coalesce(text, '')"))
+    text = bpe.decode(F.col("ids"), standard_vocabulary()).cast("string")
+    assert bag(tokens.select("doc_id", text)) == bag(docs.selectExpr("doc_id", "coalesce(text, '')"))
 
 
 def test_no_rows_give_no_rows(session, tmp_path):

@@ -92,6 +92,6 @@ def test_the_ready_made_job_matches_plain_patterns(spark, medium_dir):
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
         spans = [":".join(map(str, span)) for span in shaped(texts[row.doc_id])]
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [sum(kind in span for span in spans) for kind in ("assign", "access", "hex")]
         assert row[1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert set(spans) <= set(row.spans.split(","))

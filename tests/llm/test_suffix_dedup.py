@@ -86,7 +86,8 @@ def test_repeats_of_400_bytes_go_and_shorter_ones_stay(spark, small_blocks):
 def test_texts_of_two_letters_match_brute_force(spark, small_blocks, window):
     generator = random.Random(window)
     rows = [(n, "".join(generator.choices("ab", k=generator.randrange(60)))) for n in range(60)]
-    assert bag(remove_repeated_bytes(table(spark, rows), window)) == bag(by_brute_force(rows, window))
+    result = remove_repeated_bytes(table(spark, rows), window)
+    assert bag(result) == bag(by_brute_force(rows, window))
 
 
 def test_crowded_anchors_are_dealt_again_without_loss(spark, small_blocks, monkeypatch):
@@ -96,7 +97,7 @@ def test_crowded_anchors_are_dealt_again_without_loss(spark, small_blocks, monke
     def flank():
         return "".join(generator.choices("ab", k=generator.randrange(150)))
 
-    rows = [(n, flank() + passage[: generator.choice([390, 396, 520])] + flank()) for n in range(90)]
+    rows = [(n, flank() + passage[: (390, 396, 520)[n % 3]] + flank()) for n in range(90)]
     rows += [(100 + n, "z" * 600) for n in range(3)]
     assert bag(remove_repeated_bytes(table(spark, rows))) == bag(by_brute_force(rows, 400))
 

@@ -77,5 +77,5 @@ def test_held_out_labels_do_not_reach_the_scores(spark, small_dir, tmp_path):
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
     marks = read_table(spark, small_dir, "labels").selectExpr("doc_id", flipped)
     marks.write.parquet(f"{tmp_path}/labels.parquet")
-    runs = (queries.toxicity_scores(spark, folder).collect() for folder in (small_dir, str(tmp_path)))
-    np.testing.assert_allclose(*map(sorted, runs))
+    runs = (queries.toxicity_scores(spark, folder) for folder in (small_dir, str(tmp_path)))
+    np.testing.assert_allclose(*(sorted(run.collect()) for run in runs))
