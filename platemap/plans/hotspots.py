@@ -67,7 +67,8 @@ def viewport_hotspots(
 ) -> DataFrame:
     """The hotspots of every viewport, each clustered on its own but all in one job."""
     requests = Requests(viewports)
-    return requests.reply_with_all(requested_hotspots(establishments, requests, density).drop(*BOUNDS))
+    hotspots = requested_hotspots(establishments, requests, density)
+    return requests.reply_with_all(hotspots.drop(*BOUNDS))
 
 
 def requested_hotspots(

@@ -140,11 +140,12 @@ def test_changes_show_a_split_and_a_newcomer(spark):
 def test_each_viewport_clusters_and_draws_only_what_it_shows(spark):
     corners = [(0, 0), (0.001, 0), (0, 0.001), (0.0012, 0.0011)]
     rows = [business(n, float(x), float(y), rating=1) for n, (x, y) in enumerate(corners)]
-    extents = [f"POLYGON((-1 -1, {east} -1, {east} 1, -1 1, -1 -1))" for east in (1, 0.0011, 0.0005)]
+    extents = [f"POLYGON((-1 -1, {x} -1, {x} 1, -1 1, -1 -1))" for x in (1, 0.0011, 0.0005)]
     log = frame(spark, VIEWPORTS, [(n, None, extents[n % 3], None) for n in range(4)])
     density = hotspots.Density(min_pts=3)
     found = hotspots.viewport_hotspots(frame(spark, ESTABLISHMENTS, rows), log, density).collect()
-    assert sorted((row.viewport_id, row.id, row.cnt) for row in found) == [(0, 1, 4), (1, 1, 3), (3, 1, 4)]
+    sizes = sorted((row.viewport_id, row.id, row.cnt) for row in found)
+    assert sizes == [(0, 1, 4), (1, 1, 3), (3, 1, 4)]
     for row in found:
         ring = np.array(corners)[[0, 1, 3, 2, 0] if row.cnt == 4 else [0, 1, 2, 0]]
         brute_force.assert_grown_by(row.shape, [ring], 50 / 111_195.08)

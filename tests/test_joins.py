@@ -185,4 +185,5 @@ def test_rings_in_a_crowd_equal_brute_force(spark, as_if_huge):
         for radius in (100, 200, 500, 1000)
         for store, count in enumerate((distances <= radius).sum(axis=1).tolist())
     ]
-    assert_same_rows(catchment_rings(rows).select("id", "outer_m", "within_cnt").collect(), expected)
+    rings = catchment_rings(rows).select("id", "outer_m", "within_cnt")
+    assert_same_rows(rings.collect(), expected)

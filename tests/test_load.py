@@ -43,7 +43,8 @@ def test_recovery_drill(spark, medium_dir, inputs):
     expected = []
     for url, rows in by_feed.items():
         ids, ratings, points = ([v for v in column if v is not None] for column in zip(*rows))
-        expected.append((url, len(ids), len(points), len(ratings), sum(ratings), min(ids), max(ids)))
+        counts = map(len, (ids, points, ratings))
+        expected.append((url, *counts, sum(ratings), min(ids), max(ids)))
     assert_same_rows(jobs.resume_feed_load(spark, medium_dir).collect(), expected)
 
 
@@ -118,7 +119,8 @@ def test_loads_and_record_merges_keep_their_own_rejects(spark, warehouse):
 
 
 def test_a_geocode_is_misplaced_only_if_far_both_absolutely_and_for_its_feed(spark):
-    feeds = {"town": [0, 0.001, 0.002, 0.003, 1], "county": [0, 0.1, 0.2, 0.3, 1], "mall": [0, 0, 0.01]}
+    feeds = {"town": [0, 0.001, 0.002, 0.003, 1], "county": [0, 0.1, 0.2, 0.3, 1]}
+    feeds["mall"] = [0, 0, 0.01]
     places = [(url, float(x)) for url, longitudes in feeds.items() for x in longitudes]
     rows = [business(n, x, 0.0, url=url) for n, (url, x) in enumerate(places)]
     (stray,) = quality.misplaced_geocodes(frame(spark, schemas.ESTABLISHMENTS, rows)).collect()

@@ -74,7 +74,7 @@ def test_the_overview_through_sql_equals_the_direct_calls(spark, small_dir):
 
 
 def test_the_whole_run_publishes_the_analyses_of_the_refreshed_table(spark, small_dir):
-    pages, files = (read_input(spark, small_dir, name) for name in ("index_pages", "feed_documents"))
+    pages, files = (read_input(spark, small_dir, n) for n in ("index_pages", "feed_documents"))
     loaded = loaded_rows(
         establishments(spark, small_dir).toArrow().to_pylist(),
         {row.url for row in feed_links(spark, small_dir).collect()},
@@ -136,7 +136,8 @@ def test_a_wide_catchment_is_clipped_unless_it_is_true_to_the_ground(spark):
 @pytest.mark.parametrize("true_to_ground, neighbours", [(False, 2), (True, 3)])
 def test_neighbours_just_outside_the_viewport_count(spark, true_to_ground, neighbours):
     around = [(179.997, 60.0), (179.9995, 60.0015), (-179.999, 60.0), (179.9995, 60.002)]
-    rows = [business(9, 179.9995, 60.0, "Tavo A"), *(business(n, *at) for n, at in enumerate(around))]
+    rows = [business(9, 179.9995, 60.0, "Tavo A")]
+    rows += [business(n, *at) for n, at in enumerate(around)]
     door = "POLYGON((179.9994 59.9999, 179.9996 59.9999, 179.9995 60.0001, 179.9994 59.9999))"
     rows = frame(spark, schemas.ESTABLISHMENTS, rows)
     profile = catchments.catchment_profile(rows, door, true_to_ground=true_to_ground)

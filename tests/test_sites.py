@@ -47,7 +47,8 @@ def test_the_first_matching_piece_scores_and_the_raw_score_decides_the_grade(
 def test_a_model_of_6000_segments_scores(spark, as_if_huge):
     steps = [Segment(n, "nb_bar", n, "lt", n + 1.0, 0.0, n / 8192) for n in range(6000)]
     model = Scorecard.from_table(Scorecard(steps).to_table(spark))
-    cells = frame(spark, dict.fromkeys(FEATURES, "double"), [{"nb_bar": n} for n in (0, 4096, 6000)])
+    bars = [{"nb_bar": n} for n in (0, 4096, 6000)]
+    cells = frame(spark, dict.fromkeys(FEATURES, "double"), bars)
     scored = sites.with_scores(cells, model).select("nb_bar", "raw_score")
     assert dict(scored.collect()) == {0: 0, 4096: 0.5, 6000: 0}
 

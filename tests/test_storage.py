@@ -103,7 +103,9 @@ def test_an_upsert_of_one_record_writes_one_row(spark, warehouse, count):
     assert by_name.selectExpr("count(*)", "sum(ratingvalue)").first() == (count, 2)
 
 
-def test_change_sets_are_combined_while_small_and_folded_in_when_large(spark, warehouse, monkeypatch):
+def test_change_sets_are_combined_while_small_and_folded_in_when_large(
+    spark, warehouse, monkeypatch
+):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 1)
     table = upkeep.ensure_table(warehouse, buckets=8)
     table.append(shops(spark, 90))
@@ -170,17 +172,18 @@ def test_a_refused_batch_leaves_the_earlier_rows_whole(spark):
     url = "jdbc:derby:memory:kept;create=true"
     narrow = {"createTableColumnTypes": "businessname VARCHAR(9)"}
     stored = exports.export_to_database(shops(spark, 40), url, "shops", options=narrow)
-    too_long = frame(spark, schemas.ESTABLISHMENTS, [business(99, name="x" * 10)])
+    faulty = shops(spark).union(frame(spark, schemas.ESTABLISHMENTS, [business(99, name="x" * 10)]))
     for options in (narrow, None):
         with pytest.raises(exports.ExportError):
-            exports.export_to_database(shops(spark).union(too_long), url, "shops", 5, options=options)
+            exports.export_to_database(faulty, url, "shops", 5, options=options)
         assert_same_rows(stored.collect(), shops(spark, 40).drop("pt").collect())
     catalog = spark.read.jdbc(url, "SYS.SYSTABLES").where("tabletype = 'T'")
     assert catalog.select("tablename").collect() == [("SHOPS",)]
 
 
 def test_extreme_coordinates_come_back_as_sent_and_other_clients_see_no_false_ones(spark):
-    url, extremes = "jdbc:derby:memory:extreme;create=true", [nan, inf, -inf, 1e307, 1e308, -1e308, None]
+    url = "jdbc:derby:memory:extreme;create=true"
+    extremes = [nan, inf, -inf, 1e307, 1e308, -1e308, None]
     rows = [business(n, x, extremes[n - 1]) for n, x in enumerate(extremes)]
     for sent in (shops(spark), frame(spark, schemas.ESTABLISHMENTS, rows)):
         stored = exports.export_to_database(sent, url, "shops")
@@ -191,7 +194,8 @@ def test_extreme_coordinates_come_back_as_sent_and_other_clients_see_no_false_on
 def test_single_feeds_are_refreshed_in_the_database(spark):
     def export(homes, **more):
         rows = frame(spark, schemas.ESTABLISHMENTS, [business(n, url=u) for n, u in homes.items()])
-        return exports.export_to_database(rows, "jdbc:derby:memory:some;create=true", "shops", **more)
+        url = "jdbc:derby:memory:some;create=true"
+        return exports.export_to_database(rows, url, "shops", **more)
 
     export({1: "a_", 2: "ab", 3: "c", 4: None})
     stored = export({5: "a_", 6: "ab"}, feeds=["a_", "c"])
