@@ -3,13 +3,13 @@
 This is the construction of Bauer, Cox, Rosone and Sciortino (2012). A file lists the suffixes seen
 so far in sorted order, each with the symbol before it, which is the Burrows-Wheeler transform, and
 the length of its common prefix with the previous suffix. A round extends every string by one
-symbol to the left: one scan finds where the new suffixes belong, and a second merges them into the
-next file. Only one chunk of a file is in memory at a time.
+symbol to the left. It is a single scan, which merges the new suffixes into the next file and finds
+on the way where their extensions will belong. Only one chunk of a file is in memory at a time.
 """
 
 import io
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -31,30 +31,27 @@ def sorted_suffixes(
     """
     if np.diff(offsets).max(initial=0) > MAX_LENGTH or data.max(initial=0) == 255:
         raise ValueError(f"strings must have at most {MAX_LENGTH} bytes, each below 255")
-    symbols = np.concatenate([np.zeros(1, np.uint8), data + 1])
-
-    def entries(suffixes: np.ndarray, origins: np.ndarray, common: np.ndarray | int) -> np.ndarray:
-        new = np.zeros(len(suffixes), ENTRY)
-        new["before"] = np.where(suffixes > origins, symbols[suffixes], 0)
-        new["common"], new["suffix"] = common, suffixes
-        return new
-
     with _work_file(folder) as current, _work_file(folder) as following:
-        origins, rows = offsets[:-1], np.arange(len(offsets) - 1)
-        newest = entries(offsets[1:], origins, 0)
-        current.write(newest.view(np.uint8))
-        while (growing := newest["before"] > 0).any():
-            newest, origins, rows = newest[growing], origins[growing], rows[growing]
-            ranks, above, below = _locate(current, rows, newest["before"])
+        origins, suffixes, rows = offsets[:-1], offsets[1:], np.arange(len(offsets) - 1)
+        above = below = np.zeros_like(rows)
+        while len(rows):
+            new = np.zeros(len(rows), ENTRY)
+            growing = np.flatnonzero(suffixes > origins)
+            new["suffix"], new["common"] = suffixes, above
+            new["before"][growing] = data[suffixes[growing] - 1] + 1
+            merged = _merged(current, following, rows, new, below)
+            ranks, above, below = _locate(merged, rows[growing], new["before"][growing])
+
             order = np.argsort(ranks)
-            origins, rows = origins[order], ranks[order] + len(offsets) - 1
-            newest = entries(newest["suffix"][order] - 1, origins, above[order])
-            _merge(current, following, rows, newest, below[order])
+            origins, suffixes = origins[growing[order]], suffixes[growing[order]] - 1
+            rows, above, below = ranks[order] + len(offsets) - 1, above[order], below[order]
             current, following = following, current
         yield from _chunks(current, first=len(offsets) - 1)
 
 
-def _locate(file: BinaryIO, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+def _locate(
+    chunks: Iterable[np.ndarray], rows: np.ndarray, symbols: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the suffixes in the ascending ``rows`` sort once they are extended by ``symbols``.
 
     Gives each one's rank among the non-empty suffixes, and its common prefix with the suffixes that
@@ -66,7 +63,7 @@ def _locate(file: BinaryIO, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.n
     # All that matters of earlier chunks: each symbol's last row, and the minima between these rows.
     past_before, past_common = np.zeros(0, np.uint8), np.zeros(0, np.uint16)
     waiting, waiting_at = np.zeros((2, 0), np.int64)
-    for chunk in _chunks(file):
+    for chunk in chunks:
         before = np.concatenate([past_before, chunk["before"]])
         common = np.concatenate([past_common, chunk["common"], np.zeros(1, np.uint16)])
         own = np.arange(*np.searchsorted(rows, [position, position + len(chunk)]))
@@ -102,10 +99,10 @@ def _least(values: np.ndarray, after: np.ndarray, through: np.ndarray) -> np.nda
     return np.minimum.reduceat(values, edges)[::2][::-1]
 
 
-def _merge(
+def _merged(
     source: BinaryIO, target: BinaryIO, rows: np.ndarray, new: np.ndarray, below: np.ndarray
-) -> None:
-    """Copy ``source`` with the ``new`` entries in their ``rows``, updating the entries below."""
+) -> Iterator[np.ndarray]:
+    """Write and yield ``source`` with the ``new`` entries in their ``rows``, updating those below."""
     target.seek(0)
     old_rows, position, done = rows - np.arange(len(rows)), 0, 0
     for chunk in _chunks(source):
@@ -117,8 +114,11 @@ def _merge(
         merged[is_old], merged[at] = chunk.view(np.uint64), new[own].view(np.uint64)
         merged.view(ENTRY)["common"][at + 1] = below[own]
         target.write(merged)
+        yield merged.view(ENTRY)
         position, done = position + len(chunk), own.stop
-    target.write(new[done:].view(np.uint8))
+    if done < len(new):
+        target.write(new[done:].view(np.uint64))
+        yield new[done:]
 
 
 def _chunks(file: BinaryIO, first: int = 0) -> Iterator[np.ndarray]:

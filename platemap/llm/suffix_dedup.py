@@ -3,7 +3,7 @@
 One suffix array over a whole corpus would be one machine's work. So the windows are first dealt
 into independent collections of short strings, which is what a column-wise construction is good at:
 
-1. Each window has an *anchor*, about two thirds of it, chosen by its content alone. Neighbouring
+1. Each window has an *anchor*, about three quarters of it, chosen by its content alone. Neighbouring
    windows with the same anchor form a *piece*. Equal windows lie in pieces with equal anchors.
 2. Anchors are counted over the corpus, and pieces with a unique anchor are done with.
 3. The others meet by the 128-bit name of their anchor, which shrinks to a marker in the piece.
@@ -33,7 +33,7 @@ from platemap.llm.texts import SPANS, binary_array, byte_view
 CROWDED_OCTAVE = 13
 
 # By how many bytes an anchor is shorter than its window, at most, at each depth of dealing.
-_SLACKS = (128, 8, 0)
+_SLACKS = (96, 8, 0)
 
 # No UTF-8 text has this byte or the next few.
 _FIRST_MARKER = 0xF8
