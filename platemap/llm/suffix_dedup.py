@@ -40,12 +40,13 @@ _FIRST_MARKER = 0xF8
 
 _WINDOWS_AT_ONCE = 1 << 16
 
-# ``places`` and ``start`` to ``end`` are starts of windows, counted through the bytes of a block.
+# ``places`` are where a piece's copies begin, counted through the bytes of a block, and ``spans``
+# are the starts of its repeated windows, counted from there.
 _PIECES = (
     "anchor bigint, anchor_rest bigint, piece binary, crowded boolean, "
     "block bigint, places array<int>"
 )
-_REPEATS = "receiver bigint, start bigint, end bigint"
+_REPEATS = f"receiver bigint, places array<int>, spans {SPANS}"
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def remove_repeated_bytes(
 
     def cut(block: pa.RecordBatch, repeats: pa.Table) -> list:
         data, offsets = byte_view(block["text"])
-        starts, ends = repeats["start"].to_numpy(), repeats["end"].to_numpy()
+        starts, ends = _in_block(repeats)
         removed = covered(len(data), starts, ends + (window - 1))
         kept = binary_array(data[~removed], offsets_of(~removed)[offsets])
         return [block["doc_id"], np.diff(offsets), marked_spans(removed, offsets), kept]
@@ -116,24 +117,30 @@ def _repeats(corpus: Corpus, level: _Level, folder: str | None) -> DataFrame:
 def _crowd_repeats(pieces: DataFrame, level: _Level, folder: str | None) -> DataFrame:
     """``_REPEATS`` for crowded anchors. Without slack, all pieces of an anchor are equal."""
     distinct = stored(pieces.groupBy("anchor", "piece").agg(F.sum(F.size("places")).alias("copies")))
-    spans = distinct.where("copies > 1").selectExpr(
-        "anchor", "piece", "0L AS start", f"bigint(length(piece) - {level.slack}) AS end"
-    )
+    every_window = f"array(struct(0L AS start, bigint(length(piece) - {level.slack}) AS end)) spans"
+    spans = distinct.where("copies > 1").selectExpr("anchor", "piece", every_window)
     if level.slack:
 
         def by_piece(block: pa.RecordBatch, repeats: pa.Table) -> list:
             _, offsets = byte_view(block["text"])
-            marked = covered(offsets[-1], repeats["start"].to_numpy(), repeats["end"].to_numpy())
+            marked = covered(offsets[-1], *_in_block(repeats))
             return [block["doc_id"], block["text"], marked_spans(marked, offsets)]
 
         inner = Corpus.store(distinct.selectExpr("anchor AS doc_id", "piece AS text"))
         repeats = _repeats(inner, _Level(level.slack + 1, level.depth + 1), folder)
         found = inner.revisit(repeats, by_piece, f"anchor bigint, piece binary, spans {SPANS}")
-        spans = spans.union(found.select("anchor", "piece", F.inline("spans")))
+        spans = spans.union(found.where("size(spans) > 0"))
     placed = pieces.join(spans.hint("merge"), ["anchor", "piece"])
-    return placed.withColumn("place", F.explode("places")).selectExpr(
-        "block AS receiver", "place + start AS start", "place + end AS end"
-    )
+    return placed.selectExpr("block AS receiver", "places", "spans")
+
+
+def _in_block(repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of all spans at all places of some ``_REPEATS``."""
+    places, spans = (repeats[name].combine_chunks() for name in ("places", "spans"))
+    spans = spans.take(places.value_parent_indices())
+    origins = places.flatten().take(spans.value_parent_indices()).to_numpy()
+    starts, ends = spans.flatten().flatten()
+    return origins + starts.to_numpy(), origins + ends.to_numpy()
 
 
 def _anchors(block: pa.RecordBatch, level: _Level) -> tuple[np.ndarray, ...]:
@@ -206,11 +213,9 @@ def _repeats_among(bucket: pa.Table, level: _Level, folder: str | None) -> list:
     owners, starts = _repeated_windows(pieces.take(indexed), anchors[indexed], level, folder)
     repeated[offsets[indexed[owners]] + starts] = True
 
-    rows, places = bucket["places"].value_parent_indices().to_numpy(), bucket["places"].flatten()
-    spans = marked_spans(repeated, offsets).take(np.repeat(np.arange(len(firsts)), n_rows)[rows])
-    of_span, spans = spans.value_parent_indices().to_numpy(), spans.flatten()
-    bounds = (places.to_numpy()[of_span] + spans.field(end).to_numpy() for end in ("start", "end"))
-    return [bucket["block"].take(rows[of_span]), *bounds]
+    spans = marked_spans(repeated, offsets).take(np.repeat(np.arange(len(firsts)), n_rows))
+    with_repeats = np.flatnonzero(spans.value_lengths())
+    return [column.take(with_repeats) for column in (bucket["block"], bucket["places"], spans)]
 
 
 def _repeated_windows(
