@@ -13,6 +13,9 @@ from platemap.functions.text import DECIMAL
 MAX_WKT_LENGTH = 400
 BOUNDS = ("xmin", "xmax", "ymin", "ymax")
 
+# Corners are rounded with chords that stay within 0.25% of the margin.
+ARC_STEP = math.pi / 24
+
 # Two-dimensional POLYGON and MULTIPOLYGON text whose rings have four or more vertices.
 _VERTEX = rf"\s*{DECIMAL}\s+{DECIMAL}\s*"
 _RING = rf"\s*\({_VERTEX}(?:,{_VERTEX}){{3,}}\)\s*"
@@ -98,6 +101,34 @@ def encloses(edges: str, x: str = "longitude", y: str = "latitude") -> str:
     return f"coalesce(aggregate({edges}, false, (inside, e) -> {step}), false)"
 
 
+def ring_corners(ring: str) -> str:
+    """A ring's corners: ``x``, ``y``, the ``heading`` on arrival and the ``turn`` to the left."""
+    previous = f"{ring}[pmod(i - 1, size({ring}) - 1)]"
+    in_x, in_y = (f"(p.{axis} - {previous}.{axis})" for axis in "xy")
+    out_x, out_y = (f"({ring}[i + 1].{axis} - p.{axis})" for axis in "xy")
+    turn = f"atan2({in_x} * {out_y} - {in_y} * {out_x}, {in_x} * {out_x} + {in_y} * {out_y})"
+    corner = f"struct(p.x AS x, p.y AS y, atan2({in_y}, {in_x}) AS heading, {turn} AS turn)"
+    return f"transform(slice({ring}, 1, size({ring}) - 1), (p, i) -> {corner})"
+
+
+def is_convex(corners: str) -> str:
+    """Whether every corner turns the same way, without doubling back, once around in all."""
+    total = f"aggregate({corners}, 0D, (total, c) -> total + c.turn)"
+    same_way = f"forall({corners}, c -> c.turn * {corners}[0].turn > 0 AND abs(c.turn) < pi())"
+    return f"({same_way} AND abs({total}) < 3 * pi())"
+
+
+def grown_convex_ring(corners: str, margin: float) -> str:
+    """The counter-clockwise ring at ``margin`` from a convex one: an arc around each corner."""
+    steps = f"ceil(abs(c.turn) / {double(ARC_STEP)})"
+    outwards = f"c.heading - signum(c.turn) * pi() / 2 + c.turn * step / {steps}"
+    x, y = (f"c.{a} + {double(margin)} * {f}({outwards})" for a, f in (("x", "cos"), ("y", "sin")))
+    arc = f"transform(sequence(0, {steps}), step -> struct({x} AS x, {y} AS y))"
+    closed = "array_append(path, path[0])"
+    wound = f"IF({corners}[0].turn > 0, {closed}, reverse({closed}))"
+    return f"transform(array(flatten(transform({corners}, c -> {arc}))), path -> {wound})[0]"
+
+
 def regular_ring(x: str, y: str, radius: str, sides: int, first_degrees: float = 0) -> str:
     """A regular counter-clockwise ring drawn in Web Mercator metres, as degrees."""
     first, step = double(math.radians(first_degrees)), double(2 * math.pi / sides)

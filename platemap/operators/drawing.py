@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemap.functions import shapes
 from platemap.functions.sql import exprs
 from platemap.operators import rings
 from platemap.tasks import tasks_for
@@ -23,8 +24,8 @@ def outline_shapes(edges: DataFrame, group: Sequence[str], margin: float = 0) ->
 
     @F.arrow_udf("string")
     def drawn(outlines: pa.Array) -> pa.Array:
-        shapes = [_unless_tangled(rings.outline_wkt, one, margin) for one in _points(outlines)]
-        return pa.array(shapes, pa.string())
+        texts = [_unless_tangled(rings.outline_wkt, one, margin) for one in _points(outlines)]
+        return pa.array(texts, pa.string())
 
     gathered = (
         edges.repartition(tasks_for(edges.sparkSession, edges.count()), *group)
@@ -34,7 +35,26 @@ def outline_shapes(edges: DataFrame, group: Sequence[str], margin: float = 0) ->
     return gathered.select(*group, drawn("edges").alias("shape"))
 
 
-def grown_area(closed_rings: str, margin: float) -> Column:
+def grown_areas(areas: DataFrame, key: str, margin: float) -> DataFrame:
+    """Each ``key`` with the WKT ``shape`` of its ``polygons`` with a margin, and ``added_km2``.
+
+    A convex ring, which most map windows are, cannot cross itself as it grows, so column formulas
+    draw it. Only the other shapes go to Python.
+    """
+    outline = "polygons[0][0]"
+    classed = areas.selectExpr(key, "polygons", f"{shapes.ring_corners(outline)} AS corners")
+    convex = f"(size(flatten(polygons)) = 1 AND {shapes.is_convex('corners')})"
+    added = f"{shapes.ring_area_km2('ring')} - {shapes.ring_area_km2(outline)}"
+    simple = (
+        classed.where(convex)
+        .selectExpr("*", f"{shapes.grown_convex_ring('corners', margin)} AS ring")
+        .selectExpr(key, f"{shapes.ring_wkt('ring')} AS shape", f"{added} AS added_km2")
+    )
+    others = classed.where(f"NOT {convex}").withColumn("grown", _grown("flatten(polygons)", margin))
+    return simple.union(others.select(key, "grown.*"))
+
+
+def _grown(closed_rings: str, margin: float) -> Column:
     """``shape`` and ``added_km2`` of the even-odd inside of any closed rings, with a margin."""
 
     @F.arrow_udf("shape string, added_km2 double")

@@ -11,10 +11,10 @@ from platemap.functions.geodesy import METRES_PER_DEGREE, ground_distance, in_ra
 from platemap.functions.hexagons import cells_along, nominal_area_km2
 from platemap.functions.sql import double, exprs, named
 from platemap.operators.containment import parse_areas, points_in_areas, totals_in_areas
-from platemap.operators.drawing import grown_area
+from platemap.operators.drawing import grown_areas
 from platemap.operators.neighbours import collapse
 from platemap.operators.skew import balanced_join, lookup_join
-from platemap.tasks import parallelism, spread
+from platemap.tasks import spread, tasks_for
 
 MARGIN_M = 50
 
@@ -31,7 +31,7 @@ class Requests:
         distinct = self._log.groupBy(*asked).agg(
             *exprs("min(viewport_id) AS request_id", "count(*) AS weight")
         )
-        distinct = distinct.repartition(parallelism(viewports.sparkSession))
+        distinct = distinct.repartition(tasks_for(viewports.sparkSession, self._log.count()))
         self._weights = materialize(parse_areas(distinct, "view_extent", keep_unusable=True))
         self.areas = self._weights.where("polygons IS NOT NULL").drop("weight")
 
@@ -83,8 +83,7 @@ def viewport_grid_sizes(viewports: DataFrame) -> DataFrame:
 def buffered_viewports(viewports: DataFrame, margin_m: float = MARGIN_M) -> DataFrame:
     """Each usable viewport grown by a margin in the flat degree plane, and the area this adds."""
     margin, requests = margin_m / METRES_PER_DEGREE, Requests(viewports)
-    grown = requests.areas.withColumn("grown", grown_area("flatten(polygons)", margin))
-    return requests.reply(grown.select("request_id", "grown.*")).selectExpr(
+    return requests.reply(grown_areas(requests.areas, "request_id", margin)).selectExpr(
         "viewport_id", "shape", *widened_bounds(margin), "added_km2"
     )
 
