@@ -1,5 +1,6 @@
 """Intermediate results, kept in the shared folder so that they outlive a lost executor."""
 
+import atexit
 import tempfile
 import uuid
 
@@ -13,14 +14,19 @@ from platemap.session import broadcast_limit
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out and use a temporary folder.
+    Only a session on a single machine may leave the setting out. It gets a temporary folder, which
+    lasts until the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="platemap-"))
+        if not folder:
+            temporary = tempfile.TemporaryDirectory(prefix="platemap-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            folder = temporary.name
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
