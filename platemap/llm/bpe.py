@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Larger slices repeat more of their pre-tokens.
 _SLICE_BYTES = 6 << 20
+_DECODED_AT_ONCE = 1 << 20
 
 # Misses shorter than one of these widths are merged side by side, so many bytes at a time.
 _WIDTHS = (8, 16, 32, 64, 128)
@@ -92,6 +93,13 @@ class Vocabulary:
         token_starts = np.flatnonzero(id_at >= 0)
         return lists(np.searchsorted(token_starts, offsets), id_at[token_starts])
 
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for; null if it is null or has an unknown id."""
+        flat, sizes = ids.flatten(), ids.value_lengths().fill_null(0).to_numpy()
+        valid = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
+        tokens = lists(offsets_of(sizes), self.tokens.take(pc.if_else(valid, flat, None)))
+        return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
+
     def _merge_one(self, piece: bytes) -> Iterator[tuple[int, int]]:
         """The start and id of each token of one piece, in O(n log n) however long it is."""
         size, heap = len(piece), []
@@ -182,11 +190,15 @@ class _Splitter:
                 yield [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, round_trip: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` and the token ``ids`` of its whole text, without special tokens.
 
-    Every match of ``pattern``, which must have no capturing group, is encoded on its own. A null
-    or empty text has no ids. Repeated rows and null ids are encoded like any other, further
+    Every match of ``pattern``, which must have no capturing group, is encoded on its own. With
+    ``round_trip``, the same worker also gives the bytes ``decoded`` from the ids.
+
+    A null or empty text has no ids. Repeated rows and null ids are encoded like any other, further
     columns are ignored, and no rows give no rows.
     """
     splitter = _Splitter(pattern)
@@ -194,26 +206,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     def encoded(texts: pa.StringArray) -> list[pa.Array]:
         split = [pa.array(text_pieces, pa.string()) for text_pieces in splitter.split(texts)]
         pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
-        ids = vocabulary.encode(pieces.dictionary).take(pieces.indices)
+        by_piece = vocabulary.encode(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of([len(text_pieces) for text_pieces in split])
-        return [lists(ids.offsets.to_numpy()[first_pieces], ids.values)]
+        ids = lists(by_piece.offsets.to_numpy()[first_pieces], by_piece.values)
+        return [ids, vocabulary.decode(ids)] if round_trip else [ids]
 
-    return map_texts(docs, encoded, "ids array<int>", _SLICE_BYTES)
+    columns = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return map_texts(docs, encoded, columns, _SLICE_BYTES)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that a list of token ids stands for; null if it is null or has an unknown id."""
-    tokens = vocabulary.tokens
+    """``Vocabulary.decode`` as a column."""
 
     @F.arrow_udf("binary")
     def decoded(batch: pa.Array) -> pa.Array:
-        parts = []
-        for first in range(0, len(batch), 256):
-            part = batch.slice(first, 256)
-            flat, sizes = part.flatten(), part.value_lengths().fill_null(0).to_numpy()
-            valid = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-            pieces = lists(offsets_of(sizes), tokens.take(pc.if_else(valid, flat, None)))
-            parts.append(pc.if_else(part.is_valid(), pc.binary_join(pieces, b""), None))
+        firsts, counts = runs(batch.offsets.to_numpy()[:-1] // _DECODED_AT_ONCE)
+        parts = [vocabulary.decode(batch.slice(*rows)) for rows in zip(firsts, counts)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     return decoded(ids)

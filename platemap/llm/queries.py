@@ -23,12 +23,12 @@ from platemap.llm.inputs import pseudonym_key, read_table, standard_vocabulary
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and what they decode to."""
-    vocabulary = standard_vocabulary()
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, standard_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
