@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemap.checkpoints import materialize_for_join
+from platemap.checkpoints import materialize_counted, materialize_for_join
 from platemap.functions.sql import exprs
 from platemap.llm.arrays import gram_hashes, lists, mix, offsets_of, ranges, runs
 from platemap.llm.corpus import Corpus, Octaves, stored
@@ -38,6 +38,7 @@ _FRAGMENT_SHIFT = _HASH_BITS - 1
 
 # After the first round, which has one pivot, each round has so many times the pivots of the last.
 PIVOT_GROWTH = 16
+_LOTS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -199,14 +200,18 @@ def _link(
     found, components = [], segments.selectExpr("row AS node", "row AS component").limit(0)
     for number in count():
         quota = PIVOT_GROWTH**number if number else 0
-        members = stored(_with_pivots(listings, components, quota, measure))
-        found.append(stored(_verified(_candidates(members, measure), segments, measure)))
-        links = reduce(DataFrame.union, found).distinct()
-        if skip_connected:
+        members = _with_pivots(listings, components, quota, measure)
+        verified, n_links = materialize_counted(
+            _verified(_candidates(members, measure), segments, measure)
+        )
+        found.append(verified)
+        links = reduce(DataFrame.union, found)
+        if skip_connected and n_links:
             components = connected_components(links.selectExpr("a", "b", "a AS locality"))
+            components, _ = materialize_for_join(components)
         listings = members.where("NOT (pivot OR finished)").select(listings.columns)
         if listings.isEmpty():
-            return links, components
+            return links.distinct(), components
 
 
 def _with_pivots(
@@ -217,7 +222,8 @@ def _with_pivots(
     Each open pair of a list has a member outside its largest component. It also has a *leader*,
     whose remaining n-grams would do for a partner of its own size. Pivots are drawn from the
     smaller of these two sets, about ``quota`` of them, and a list whose set is used up is
-    ``finished``. The member with the most in common with the corpus is always a pivot.
+    ``finished``. The leader with the most in common with the corpus is always a pivot, and those
+    whose remaining n-grams would not do even for the shortest leader leave at once.
     """
     members = listings.join(components.toDF("row", "component"), "row", "left").selectExpr(
         *listings.columns,
@@ -225,7 +231,9 @@ def _with_pivots(
         f"{measure.enough('remaining', '2 * size')} AS leader",
     )
     parts = members.groupBy("shingle", "component").agg(
-        *exprs("count(*) AS n", "count_if(leader) AS leaders", "max(struct(shared, row)) AS best")
+        *exprs("count(*) AS n", "count_if(leader) AS leaders"),
+        *exprs("max(if(leader, struct(shared, row), NULL)) AS best"),
+        *exprs("min(if(leader, size, NULL)) AS shortest"),
     )
     open_lists = (
         parts.groupBy("shingle")
@@ -236,17 +244,21 @@ def _with_pivots(
                 "sum(n) - max(n) AS outsiders",
                 "max(struct(n, component)).component AS largest",
                 "max(best).row AS best",
+                "min(shortest) AS shortest",
             )
         )
         .where("leaders > 0 AND outsiders > 0")
     )
-    drawn = f"pmod(xxhash64(row), 1e9) / 1e9 * least(leaders, outsiders) < {quota}"
-    return members.join(stored(open_lists), "shingle").selectExpr(
+    eligible = "if(leaders <= outsiders, leader, component != largest)"
+    drawn = f"pmod(xxhash64(row), {_LOTS}) / {_LOTS} * least(leaders, outsiders) < {quota}"
+    in_open_lists = members.join(materialize_for_join(open_lists)[0], "shingle")
+    marked = in_open_lists.where(measure.enough("remaining", "size + shortest")).selectExpr(
         *listings.columns,
         "component",
-        f"row = best OR if(leaders <= outsiders, leader, component != largest) AND {drawn} AS pivot",
+        f"row = best OR {eligible} AND {drawn} AS pivot",
         f"length = 2 OR least(leaders, outsiders) <= {quota} AS finished",
     )
+    return stored(marked)
 
 
 def _candidates(members: DataFrame, measure: _Measure) -> DataFrame:
@@ -256,18 +268,17 @@ def _candidates(members: DataFrame, measure: _Measure) -> DataFrame:
     )
     possible = measure.enough("least(remaining, other.remaining)", "size + other.size")
     pairs = members.join(pivots, "shingle").where(f"component != other.component AND {possible}")
-    return pairs.selectExpr("least(row, other.row) AS a", "greatest(row, other.row) AS b").distinct()
+    ordered = pairs.selectExpr("least(row, other.row) AS a", "greatest(row, other.row) AS b")
+    return ordered.distinct()
 
 
 def _verified(pairs: DataFrame, segments: DataFrame, measure: _Measure) -> DataFrame:
     """The similar ``pairs``, with the ``overlap`` summed over fragments and its ``jaccard``."""
-    pairs = stored(pairs)
-    involved, few = materialize_for_join(pairs.selectExpr("explode(array(a, b)) AS row").distinct())
-    if few:
-        segments = segments.join(involved, "row", "semi")
+    pairs, few = materialize_for_join(pairs)
 
     def side(end: str) -> DataFrame:
-        return segments.selectExpr(
+        wanted = segments.join(pairs.select(end).toDF("row"), "row", "semi") if few else segments
+        return wanted.selectExpr(
             f"row AS {end}", "fragment", f"size AS size_{end}", f"shingles AS shingles_{end}"
         )
 
