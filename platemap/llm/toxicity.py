@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemap.functions.sql import exprs
+from platemap.functions.sql import double, exprs
 from platemap.llm.arrays import lists, mix, offsets_of, ranges, span_hashes
 from platemap.llm.corpus import stored
 from platemap.llm.texts import arrow_schema, byte_view, doc_id, folded_words, slices, whole_text
@@ -32,6 +32,10 @@ _GRAM_LENGTHS = range(3, 7)
 
 _SLICE_BYTES = 2 << 20
 
+# In a large sample even a slight difference is significant. A subword is telling only if one label
+# uses it at least so many times as often as the other.
+_LEAST_RATIO = 1.5
+
 # A telling subword is about a thousandth of its bag, so embeddings are learned in thousands.
 _UNIT = 1000
 
@@ -233,11 +237,12 @@ def _telling_subwords(sample: DataFrame, size: int) -> np.ndarray:
     overall = uses.agg(*totals).first().asDict()
     if not all(overall.values()):
         return np.zeros(0, np.int32)
-    statistic = " + ".join(
-        f"if({label} > 0, {label} * ln({label} / (clean + toxic) / {total / sum(overall.values())}), 0)"
-        for label, total in overall.items()
-    )
-    best = uses.orderBy(F.expr(statistic).desc(), "bucket").limit(size)
+    shares = {label: double(total / sum(overall.values())) for label, total in overall.items()}
+    rates = {label: f"{label} / (clean + toxic) / {share}" for label, share in shares.items()}
+    statistic = " + ".join(f"coalesce({label} * ln({rate}), 0)" for label, rate in rates.items())
+    both = ", ".join(rates.values())
+    lopsided = uses.where(f"greatest({both}) >= {_LEAST_RATIO} * least({both})")
+    best = lopsided.orderBy(F.expr(statistic).desc(), "bucket").limit(size)
     return np.sort(best.toArrow()["bucket"].to_numpy())
 
 
