@@ -125,6 +125,17 @@ class Corpus:
             lambda block, own: pa.table(step(_in_order(block), own), schema=schema), columns
         )
 
+    def answer(
+        self, mail: DataFrame, step: Callable[[pa.Table], list], columns: str = PACKETS
+    ) -> DataFrame:
+        """The ``columns`` that ``step`` makes of the ``mail`` for each bucket, one to a task."""
+        schema = arrow_schema(columns)
+        addressed = mail.withColumn("receiver", F.col("receiver").cast("int"))
+        dealt = addressed.repartitionById(min(self.buckets, _MAX_TASKS), "receiver")
+        return dealt.groupBy("receiver").applyInArrow(
+            lambda own: pa.table(step(own), schema=schema), columns
+        )
+
     def visit_counted(
         self,
         keys_of: Callable[[pa.RecordBatch], np.ndarray],
@@ -168,7 +179,7 @@ class Corpus:
 
             return step(block, octaves)
 
-        return self.revisit(answered(self.visit(tally, PACKETS), total), informed, columns)
+        return self.revisit(self.answer(self.visit(tally, PACKETS), total), informed, columns)
 
     def _blocks(self) -> GroupedData:
         # Fresh names keep the visits in one plan from looking like an ambiguous self-join.
@@ -176,16 +187,6 @@ class Corpus:
         return self.rows.select(*(F.col(name).alias(name) for name in names)).groupBy("block")
 
 
-def answered(
-    mail: DataFrame, step: Callable[[pa.Table], list], columns: str = PACKETS
-) -> DataFrame:
-    """The ``columns`` that ``step`` makes of the rows for each ``receiver``."""
-    schema = arrow_schema(columns)
-    return mail.groupBy("receiver").applyInArrow(
-        lambda own: pa.table(step(own), schema=schema), columns
-    )
-
-
 def block_number(block: pa.RecordBatch) -> int:
     """The address under which a block receives mail."""
     return block["block"][0].as_py()

@@ -16,16 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from platemap.llm.arrays import covered, gram_hashes, lists, marked_spans, offsets_of, ranges, runs
-from platemap.llm.corpus import (
-    PACKETS,
-    Corpus,
-    Octaves,
-    answered,
-    block_number,
-    bucket_of,
-    pack,
-    unpack,
-)
+from platemap.llm.corpus import PACKETS, Corpus, Octaves, block_number, bucket_of, pack, unpack
 from platemap.llm.recompression import window_symbols
 from platemap.llm.texts import SPANS, Words, binary_array, byte_view, slices
 
@@ -62,7 +53,7 @@ def remove_repeated_passages(
         PACKETS,
     )
     return corpus.revisit(
-        answered(claims, _later_claims),
+        corpus.answer(claims, _later_claims),
         lambda block, mail: _cut(block, mail, window, keep_layout),
         f"doc_id bigint, n_words bigint, n_removed bigint, removed {SPANS}, text string",
     )

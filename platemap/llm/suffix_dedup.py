@@ -3,7 +3,7 @@
 One suffix array over a whole corpus would be one machine's work. So the windows are first dealt
 into independent collections of short strings, which is what a column-wise construction is good at:
 
-1. Each window has an *anchor*, about three quarters of it, chosen by its content alone. Neighbouring
+1. Each window has an *anchor*, about three quarters of it, chosen by its content alone. Adjacent
    windows with the same anchor form a *piece*. Equal windows lie in pieces with equal anchors.
 2. Anchors are counted over the corpus, and pieces with a unique anchor are done with.
 3. The others meet by the 128-bit name of their anchor, which shrinks to a marker in the piece.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from platemap.checkpoints import shared_root
 from platemap.llm.arrays import covered, marked_spans, offsets_of, ranges, runs
-from platemap.llm.corpus import Corpus, Octaves, answered, block_number, stored
+from platemap.llm.corpus import Corpus, Octaves, block_number, stored
 from platemap.llm.suffix_array import sorted_suffixes
 from platemap.llm.texts import SPANS, binary_array, byte_view
 
@@ -96,7 +96,8 @@ def remove_repeated_bytes(
 
     corpus = Corpus.of(docs)
     repeats = _repeats(corpus, _Level(window), work_folder or _mounted_folder(docs.sparkSession))
-    return corpus.revisit(repeats, cut, f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary")
+    columns = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary"
+    return corpus.revisit(repeats, cut, columns)
 
 
 def _repeats(corpus: Corpus, level: _Level, folder: str | None) -> DataFrame:
@@ -109,14 +110,15 @@ def _repeats(corpus: Corpus, level: _Level, folder: str | None) -> DataFrame:
         )
     )
     dealt = pieces.where("NOT crowded").withColumn("receiver", F.pmod("anchor", corpus.buckets))
-    repeats = answered(dealt, lambda bucket: _repeats_among(bucket, level, folder), _REPEATS)
+    repeats = corpus.answer(dealt, lambda bucket: _repeats_among(bucket, level, folder), _REPEATS)
     crowded = pieces.where("crowded")
     return repeats if crowded.isEmpty() else repeats.union(_crowd_repeats(crowded, level, folder))
 
 
 def _crowd_repeats(pieces: DataFrame, level: _Level, folder: str | None) -> DataFrame:
     """``_REPEATS`` for crowded anchors. Without slack, all pieces of an anchor are equal."""
-    distinct = stored(pieces.groupBy("anchor", "piece").agg(F.sum(F.size("places")).alias("copies")))
+    copies = F.sum(F.size("places")).alias("copies")
+    distinct = stored(pieces.groupBy("anchor", "piece").agg(copies))
     every_window = f"array(struct(0L AS start, bigint(length(piece) - {level.slack}) AS end)) spans"
     spans = distinct.where("copies > 1").selectExpr("anchor", "piece", every_window)
     if level.slack:
