@@ -133,7 +133,7 @@ def _crowd_repeats(pieces: DataFrame, level: _Level, folder: str | None) -> Data
         found = inner.revisit(repeats, by_piece, f"anchor bigint, piece binary, spans {SPANS}")
         spans = spans.union(found.where("size(spans) > 0"))
     placed = pieces.join(spans.hint("merge"), ["anchor", "piece"])
-    return placed.selectExpr("block AS receiver", "places", "spans")
+    return stored(placed.selectExpr("block AS receiver", "places", "spans"))
 
 
 def _in_block(repeats: pa.Table) -> tuple[np.ndarray, np.ndarray]:
