@@ -93,7 +93,7 @@ def _locate(
 
 
 def _least(values: np.ndarray, after: np.ndarray, through: np.ndarray) -> np.ndarray:
-    """The minimum over each of some ascending, possibly overlapping, ranges ``(after, through]``."""
+    """The minima over some ascending, possibly overlapping, ranges ``(after, through]``."""
     # Taken backwards, the stretches between the ranges are empty and cost nothing.
     edges = np.column_stack([after, through])[::-1].ravel() + 1
     return np.minimum.reduceat(values, edges)[::2][::-1]
@@ -102,7 +102,7 @@ def _least(values: np.ndarray, after: np.ndarray, through: np.ndarray) -> np.nda
 def _merged(
     source: BinaryIO, target: BinaryIO, rows: np.ndarray, new: np.ndarray, below: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """Write and yield ``source`` with the ``new`` entries in their ``rows``, updating those below."""
+    """Write and yield ``source`` with ``new`` entries in their ``rows``, updating those below."""
     target.seek(0)
     old_rows, position, done = rows - np.arange(len(rows)), 0, 0
     for chunk in _chunks(source):

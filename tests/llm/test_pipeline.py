@@ -58,7 +58,7 @@ def test_each_stage_takes_effect_and_keeps_the_rest(session, tmp_path):
 
     tokens = corpus_pipeline.run(session, folder)
     text = bpe.decode(F.col("ids"), standard_vocabulary()).cast("string")
-    assert bag(tokens.select("doc_id", text)) == bag(docs.selectExpr("doc_id", "coalesce(text, '')"))
+    assert bag(tokens.select("doc_id", text)) == bag(docs.select("doc_id", "text").fillna(""))
 
 
 def test_no_rows_give_no_rows(session, tmp_path):
