@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows
 from tests.expected_load import loaded_rows
 
 TRIANGLE = "POLYGON((-19 38, 40.5 38, -19 80, -19 38))"
-WEST = "multipolygon(((-1.9e1 38,.5 38 , .5 +65,-19 65,-19 38)))"
+WEST = "multipolygon(((-1.9e1 38,.5e1 38 , 5. +65,-19 65,-19 38)))"
 
 
 def analyses(rows, model):
@@ -57,8 +57,8 @@ def test_sql_functions_return_in_any_session_what_the_dataframe_calls_do(
     elsewhere = spark.newSession()
     elsewhere.sql(f"USE {warehouse.schema}")
     for call, direct in calls.items():
-        through_sql = elsewhere.sql(f"SELECT * FROM {call}")
-        assert (expected := direct.collect()) and through_sql.dtypes == direct.dtypes
+        through_sql, expected = elsewhere.sql(f"SELECT * FROM {call}"), direct.collect()
+        assert expected and through_sql.dtypes == direct.dtypes, call
         assert_same_rows(through_sql.collect(), expected)
     unclosed = TRIANGLE.replace("38))", "39))")
     for call in ("catchment_profile('POINT(1 x)', 200)", f"hex_site_scores('{unclosed}', 300)"):
