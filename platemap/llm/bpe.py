@@ -9,6 +9,7 @@ Nothing is shuffled, and only the vocabulary travels to the tasks.
 import base64
 import heapq
 import sys
+from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -103,22 +104,27 @@ class Vocabulary:
     def _merge_one(self, piece: bytes) -> Iterator[tuple[int, int]]:
         """The start and id of each token of one piece, in O(n log n) however long it is."""
         size, heap = len(piece), []
-        after, before = list(range(1, size + 2)), list(range(-1, size))
+        after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
+        # The rank of the pair that now starts at each place. Heap entries with another are stale.
+        current = array("i", [_NO_RANK]) * size
 
         def offer(left: int) -> None:
-            if left >= 0 and after[left] < size:
-                end = after[after[left]]
-                if (rank := self._ranks.get(piece[left:end])) is not None:
-                    heapq.heappush(heap, (rank, left, after[left], end))
+            pair = piece[left : after[after[left]]] if after[left] < size else None
+            current[left] = rank = self._ranks.get(pair, _NO_RANK)
+            if rank != _NO_RANK:
+                heapq.heappush(heap, rank << 32 | left)
 
         for place in range(size):
             offer(place)
         while heap:
-            _, left, right, end = heapq.heappop(heap)
-            if after[left] == right and after[right] == end:
-                after[left], after[right], before[end] = end, -1, left
-                offer(before[left])
+            rank, left = divmod(heapq.heappop(heap), 1 << 32)
+            if current[left] == rank:
+                right = after[left]
+                after[left], before[after[right]] = after[right], left
+                after[right], current[right] = -1, _NO_RANK
                 offer(left)
+                if left:
+                    offer(before[left])
         return ((at, self._ranks[piece[at : after[at]]]) for at in range(size) if after[at] >= 0)
 
     def _merge_many(self, data: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
