@@ -35,6 +35,11 @@ def name_key(name: str) -> str:
     return f"trim(regexp_replace(lower({name}), ' {{2,}}', ' '))"
 
 
+def caseless(text: str) -> str:
+    """Text as searches compare it: in lower case, with a final sigma like any other."""
+    return f"replace(lower({text}), 'ς', 'σ')"
+
+
 def prefix_regex(prefix: str) -> str:
     """The regular expression for a prefix in which only ``%`` and ``_`` are special.
 
@@ -53,7 +58,7 @@ def has_wildcard(prefix: str) -> str:
 
 def starts_like(name: str, prefix: str) -> str:
     """Whether ``name`` starts with ``prefix``, wildcards honoured and case ignored."""
-    name, prefix = f"lower({name})", f"lower({prefix})"
+    name, prefix = caseless(name), caseless(prefix)
     return (
         f"IF({has_wildcard(prefix)}, {name} RLIKE {prefix_regex(prefix)},"
         f" startswith({name}, {prefix}))"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from platemap.checkpoints import materialize_counted
+from platemap.checkpoints import materialize, materialize_counted
 from platemap.functions.businesses import AWAITING_POINT, LOCATED, LOW_RATED, POSITION
 from platemap.functions.geodesy import ground_distance, in_range
 from platemap.functions.sql import array, double, exprs, string
@@ -98,3 +98,26 @@ def load_audit(establishments: DataFrame, timings: DataFrame) -> DataFrame:
         "CASE WHEN micros > 0 THEN bigint(rint(n_rows * 1e6 / micros)) END AS rows_per_s",
         f"{count}L AS n_feeds",
     )
+
+
+def inspection_strictness(establishments: DataFrame) -> DataFrame:
+    """Each feed's mean rating and penalties, beside what its mix of business types would give.
+
+    A type's *norm* is its mean over all feeds. Businesses without a type form one type.
+    """
+    by_type = materialize(
+        establishments.where("url IS NOT NULL")
+        .withColumn("kind", *exprs("struct(businesstype)"))
+        .unpivot(["url", "kind"], ["ratingvalue", "scoreh", "scores", "scorem"], "measure", "value")
+        .where("value IS NOT NULL")
+        .groupBy("url", "kind", "measure")
+        .agg(*exprs("count(*) AS n", "sum(value) AS total"))
+    )
+    norms = by_type.groupBy("kind", "measure").agg(*exprs("sum(total) / sum(n) AS norm"))
+    means = exprs("sum(total) / sum(n) AS observed", "sum(n * norm) / sum(n) AS expected")
+    return (
+        lookup_join(by_type, norms, ["kind", "measure"])
+        .groupBy("url", "measure")
+        .agg(*exprs("sum(n) AS n_rows"), *means)
+        .selectExpr("*", "IF(expected > 0, observed / expected, NULL) AS ratio")
+    )

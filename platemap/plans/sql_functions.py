@@ -36,34 +36,36 @@ def register_sql_functions(
     warehouse: Warehouse,
     table_name: str,
     model: Scorecard,
-    hotspot_viewports: str | Sequence[str],
+    hotspot_viewports: str | Sequence[str] = (),
     chain: str = DEFAULT_CHAIN,
 ) -> None:
     """Make the four analyses of a stored table functions of its schema, for any session to call.
 
     They are ``find_businesses(prefix DEFAULT '')``, ``hex_site_scores(view_extent, radius)``,
     ``catchment_profile(view_extent, radius)`` and ``hygiene_hotspots(view_extent)``. Clustering
-    iterates, which a single statement cannot, so the last one knows only the viewports that were
-    given here or to ``publish_hotspots``.
+    iterates, which a single statement cannot, so the last one is installed only with
+    ``hotspot_viewports``, and knows only these or those last given to ``publish_hotspots``.
 
     Spark takes no schema in the call of a table function, so a client starts with ``USE``.
     """
-    publish_hotspots(warehouse, table_name, hotspot_viewports)
     table, hotspots = warehouse.qualified(table_name), warehouse.qualified("published_hotspots")
-    of_viewport = f"SELECT * EXCEPT (viewport) FROM {hotspots} WHERE viewport = view_extent"
-    for name, arguments, body in (
+    functions = [
         ("find_businesses", "prefix STRING DEFAULT ''", _search(table)),
         ("hex_site_scores", _ARGUMENTS, _site_scores(table, model, warehouse)),
         ("catchment_profile", _ARGUMENTS, _catchments(table, chain)),
-        ("hygiene_hotspots", "view_extent STRING", of_viewport),
-    ):
+    ]
+    if hotspot_viewports:
+        publish_hotspots(warehouse, table_name, hotspot_viewports)
+        of_viewport = f"SELECT * EXCEPT (viewport) FROM {hotspots} WHERE viewport = view_extent"
+        functions.append(("hygiene_hotspots", "view_extent STRING", of_viewport))
+    for name, arguments, body in functions:
         function = f"{warehouse.qualified(name)}({arguments})"
         warehouse.spark.sql(f"CREATE OR REPLACE FUNCTION {function} RETURNS TABLE RETURN {body}")
 
 
 def publish_hotspots(warehouse: Warehouse, table_name: str, viewports: str | Sequence[str]) -> None:
     """Replace the table ``published_hotspots`` with the hotspots of each WKT ``viewport``."""
-    extents = array(map(string, [viewports] if isinstance(viewports, str) else [None, *viewports]))
+    extents = array(map(string, [viewports] if isinstance(viewports, str) else viewports))
     log = warehouse.spark.sql(f"SELECT posexplode({extents}) AS (viewport_id, view_extent)")
     requests = Requests(log)
     named_extents = requests.areas.selectExpr("request_id", "view_extent AS viewport")

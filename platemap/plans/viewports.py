@@ -98,8 +98,14 @@ def businesses_in_viewports(establishments: DataFrame, viewports: DataFrame) ->
 def viewport_box_counts(establishments: DataFrame, viewports: DataFrame) -> DataFrame:
     """The businesses within each usable viewport's bounding box, and how many have a point."""
     tallies = {"n_in_box": "1", "n_located": features.one_if("pt IS NOT NULL")}
-    counted = _totals(establishments.where(in_range()), viewports, tallies, bounds_only=True)
-    return counted.selectExpr("viewport_id", *(f"coalesce({name}, 0) {name}" for name in tallies))
+    return _box_totals(establishments, viewports, tallies)
+
+
+def viewport_box_ratings(establishments: DataFrame, viewports: DataFrame) -> DataFrame:
+    """The rows in each usable viewport's bounding box, those with a point, and their ratings."""
+    located, rating = features.one_if("pt IS NOT NULL"), "coalesce(ratingvalue, 0)"
+    tallies = {"n_rows": "1", "n_located": located, "rating_sum": rating}
+    return _box_totals(establishments, viewports, tallies)
 
 
 def viewport_profiles(establishments: DataFrame, viewports: DataFrame) -> DataFrame:
@@ -112,6 +118,13 @@ def viewport_profiles(establishments: DataFrame, viewports: DataFrame) -> DataFr
     )
 
 
+def _box_totals(
+    establishments: DataFrame, viewports: DataFrame, tallies: Mapping[str, str]
+) -> DataFrame:
+    counted = _totals(establishments.where(in_range()), viewports, tallies, bounds_only=True)
+    return counted.selectExpr("viewport_id", *(f"coalesce({name}, 0) {name}" for name in tallies))
+
+
 def _totals(
     businesses: DataFrame, viewports: DataFrame, tallies: Mapping[str, str], bounds_only=False
 ) -> DataFrame:

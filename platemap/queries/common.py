@@ -14,6 +14,11 @@ from platemap.sources.inputs import read_input
 from platemap.sources.warehouse import BucketedTable, Warehouse, bucket_count
 
 COUNTRY = "POLYGON((-19.5 37.5, 20.5 37.5, 20.5 65.5, -19.5 65.5, -19.5 37.5))"
+QUARTERS = {
+    row + column: f"POLYGON(({x0} {y0}, {x1} {y0}, {x1} {y1}, {x0} {y1}, {x0} {y0}))"
+    for row, y0, y1 in (("s", 37.5, 52), ("n", 52, 65.5))
+    for column, x0, x1 in (("w", -19.5, 0), ("e", 0, 20.5))
+}
 
 
 def establishments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,3 +28,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     timings, warehouse = read_input(spark, data_dir, "load_timings"), Warehouse.scratch(spark)
     warehouse.publish({"load_audit": quality.load_audit(establishments(spark, data_dir), timings)})
     return warehouse.read("load_audit")
+
+
+def inspection_strictness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's ratings and penalties against what its business types lead one to expect."""
+    return quality.inspection_strictness(establishments(spark, data_dir))

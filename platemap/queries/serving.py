@@ -1,16 +1,32 @@
 """Serving the analyses to the map: as stored layers, and through SQL."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import materialize
+from platemap.functions.scorecard import Scorecard
 from platemap.functions.sql import string
-from platemap.plans.publish import refresh_and_publish
+from platemap.plans.load import load_feeds
+from platemap.plans.publish import publish_served_copy, refresh_and_publish
 from platemap.plans.sites import SITE_RADIUS_M
 from platemap.plans.sql_functions import register_sql_functions
-from platemap.plans.upkeep import DEFAULT_TABLE
-from platemap.queries.common import COUNTRY, overview, site_model, working_copy
+from platemap.plans.upkeep import DEFAULT_TABLE, ensure_table
+from platemap.plans.viewports import viewport_box_ratings
+from platemap.queries.common import (
+    COUNTRY,
+    QUARTERS,
+    establishments,
+    overview,
+    site_model,
+    working_copy,
+)
 from platemap.schemas import ESTABLISHMENTS
 from platemap.sources.inputs import input_path, read_input
-from platemap.sources.warehouse import Warehouse
+from platemap.sources.warehouse import BucketedTable, Warehouse
+from platemap.tasks import concurrently
+
+_PANE_RADIUS_M = 150
 
 
 def refresh_and_publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +56,39 @@ def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         "catchment_profile": (select(f"catchment_profile({in_country})"), "total_cnt"),
     }
     return overview("analysis", results)
+
+
+def shared_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install the SQL functions, and call them from another session for each quarter of the map."""
+    warehouse = working_copy(spark, data_dir).warehouse
+    warehouse.publish({"model_segments": read_input(spark, data_dir, "model_segments")})
+    model = Scorecard.from_table(warehouse.read("model_segments"))
+    register_sql_functions(warehouse, DEFAULT_TABLE, model)
+    client = spark.newSession()
+    client.sql(f"USE {warehouse.schema}")
+
+    def call(analysis: str, pane: str, arguments: str, measure: str) -> DataFrame:
+        columns = f"'{analysis}' AS analysis, '{pane}' AS pane, id, double({measure}) AS measure"
+        return materialize(client.sql(f"SELECT {columns} FROM {analysis}({arguments})"))
+
+    calls = [partial(call, "find_businesses", "all", "'tavo'", "ratingvalue")]
+    for pane, extent in QUARTERS.items():
+        arguments = f"{string(extent)}, {_PANE_RADIUS_M}"
+        calls.append(partial(call, "hex_site_scores", pane, arguments, "site_score"))
+        calls.append(partial(call, "catchment_profile", pane, arguments, "total_cnt"))
+    warehouse.publish({"answers": reduce(DataFrame.union, concurrently(client, *calls))})
+    return warehouse.read("answers")
+
+
+def adopt_and_serve_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over an ordinary table, and answer all viewports before and after refreshing it."""
+    warehouse, viewports = Warehouse.scratch(spark), read_input(spark, data_dir, "viewports")
+    establishments(spark, data_dir).write.saveAsTable(warehouse.qualified(DEFAULT_TABLE), "parquet")
+    pages, documents = (read_input(spark, data_dir, t) for t in ("index_pages", "feed_documents"))
+
+    def serve(stage: str, table: BucketedTable) -> DataFrame:
+        answers = viewport_box_ratings(warehouse.read(publish_served_copy(table)), viewports)
+        return materialize(answers.selectExpr(f"{string(stage)} AS stage", "*"))
+
+    before = serve("before", ensure_table(warehouse))
+    return before.union(serve("after", load_feeds(pages, documents, warehouse.schema)))

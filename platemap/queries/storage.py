@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platemap.checkpoints import new_folder
 from platemap.functions.businesses import AWAITING_POINT
 from platemap.functions.sql import exprs
-from platemap.plans import quality, upkeep
+from platemap.plans import load, quality, upkeep
 from platemap.queries.common import establishments, with_flat_point, working_copy
 from platemap.queries.ingest import feed_links
 from platemap.sources import exports
@@ -105,7 +105,22 @@ def export_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     Without the setting an in-memory Derby database is used. Only its own process can see that
     one, so it serves in local mode alone.
     """
+    return exports.export_to_database(establishments(spark, data_dir), *_database(spark))
+
+
+def refresh_database_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported businesses after the downloaded feeds have been refreshed in the database.
+
+    It works on a new table in the database that ``export_to_database`` uses.
+    """
+    (url, _), table = _database(spark), f"businesses_{uuid.uuid4().hex[:16]}"
+    exports.export_to_database(establishments(spark, data_dir), url, table)
+    exports.add_primary_key(spark, {"url": url, "dbtable": table})
+    pages, documents = (read_input(spark, data_dir, t) for t in ("index_pages", "feed_documents"))
+    return load.load_database(pages, documents, Warehouse.scratch(spark), url, table_name=table)
+
+
+def _database(spark: SparkSession) -> tuple[str, str]:
     in_memory = f"jdbc:derby:memory:platemap{uuid.uuid4().hex};create=true"
     url = spark.conf.get(JDBC_URL_SETTING, in_memory)
-    table = spark.conf.get(JDBC_TABLE_SETTING, upkeep.DEFAULT_TABLE)
-    return exports.export_to_database(establishments(spark, data_dir), url, table)
+    return url, spark.conf.get(JDBC_TABLE_SETTING, upkeep.DEFAULT_TABLE)

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from platemap import schemas
-from platemap.plans import load, quality, upkeep
+from platemap.plans import history, load, quality, upkeep
 from platemap.queries import ingest as jobs
-from platemap.queries import storage, streams
+from platemap.queries import serving, storage, streams, viewports
 from platemap.sources.index_pages import feed_links
 from tests.building import business, document, feed, frame, index_of, listing, record
 from tests.comparing import assert_same_rows
@@ -125,3 +125,41 @@ def test_a_geocode_is_misplaced_only_if_far_both_absolutely_and_for_its_feed(spa
     rows = [business(n, x, 0.0, url=url) for n, (url, x) in enumerate(places)]
     (stray,) = quality.misplaced_geocodes(frame(spark, schemas.ESTABLISHMENTS, rows)).collect()
     assert stray == pytest.approx((4, "town", 1, 0, 0.998 * 111_195.08, 111.19508))
+
+
+def test_feeds_are_refreshed_inside_the_database(spark, medium_dir, inputs):
+    status = jobs.feed_status(spark, medium_dir).where("state IN ('ready', 'empty')")
+    refreshed = {row.url for row in status.collect()}
+    expected = [(*row[:10], row[9] in refreshed) for row in loaded_rows(*inputs)]
+    assert_same_rows(storage.refresh_database_feeds(spark, medium_dir).collect(), expected)
+
+
+def test_an_adopted_table_is_served_before_and_after_its_refresh(spark, medium_dir, inputs):
+    before = [tuple(row[name] for name in schemas.ESTABLISHMENTS) for row in inputs[0]]
+    boxes, expected = viewports.viewport_envelopes(spark, medium_dir).where("usable").collect(), []
+    for stage, rows in (("before", before), ("after", loaded_rows(*inputs))):
+        placed = [(row[5], row[4], row[10] is not None, row[3] or 0) for row in rows]
+        placed = [row for row in placed if None not in row]
+        for id, *_, xmin, xmax, ymin, ymax, _ in boxes:
+            inside = [rest for x, y, *rest in placed if xmin <= x <= xmax and ymin <= y <= ymax]
+            expected.append((stage, id, len(inside), *map(sum, zip((0, 0), *inside))))
+    assert_same_rows(serving.adopt_and_serve_table(spark, medium_dir).collect(), expected)
+
+
+def test_history_worked_by_hand(spark):
+    stored = [business(id, name=None, rating=5, url=feed(of)) for id, of in ((1, "A"), (9, "B"))]
+    bodies = [listing((1, 5)), listing((1, 4), (1, 3), (2, 1)), "<cut", listing(), listing((1, 3))]
+    files = [document(day, "A", day, body) for day, body in enumerate(bodies)] * 2
+    versions = history.listing_history(
+        frame(spark, schemas.ESTABLISHMENTS, stored), frame(spark, schemas.FEED_DOCUMENTS, files)
+    )
+    days = "day(valid_from) - 1", "day(valid_to) - 1"
+    expected = [
+        (1, 1, 5, None, 1, "changed"),
+        (1, 2, 3, 1, 3, "removed"),
+        (1, 3, 3, 4, None, None),
+        (2, 1, 1, 1, 3, "removed"),
+        (9, 1, 5, None, None, None),
+    ]
+    found = versions.selectExpr("id", "version", "ratingvalue", *days, "ended_by")
+    assert_same_rows(found.collect(), expected)

@@ -4,14 +4,14 @@ import pytest
 
 from platemap import cli, schemas
 from platemap.functions import scorecard
-from platemap.plans import catchments, hotspots, search, sites, sql_functions
+from platemap.plans import catchments, hotspots, load, search, sites, sql_functions
 from platemap.plans.publish import refresh_and_publish
 from platemap.queries import serving as jobs
-from platemap.queries.common import COUNTRY, establishments, site_model, working_copy
+from platemap.queries.common import COUNTRY, QUARTERS, establishments, site_model, working_copy
 from platemap.queries.ingest import feed_links
 from platemap.sources.inputs import read_input
 from tests import brute_force
-from tests.building import business, frame
+from tests.building import business, document, frame, index_of
 from tests.comparing import assert_same_rows
 from tests.expected_load import loaded_rows
 
@@ -73,6 +73,32 @@ def test_the_overview_through_sql_equals_the_direct_calls(spark, small_dir):
     assert_same_rows(jobs.sql_table_functions(spark, small_dir).collect(), expected)
 
 
+def test_another_session_pans_over_the_quarters(spark, small_dir):
+    rows, model = establishments(spark, small_dir), site_model(spark, small_dir)
+    calls = {("find_businesses", "all"): (search.find_businesses(rows, "tavo"), "ratingvalue")}
+    for pane, wkt in QUARTERS.items():
+        calls["hex_site_scores", pane] = sites.hex_site_scores(rows, wkt, 150, model), "site_score"
+        calls["catchment_profile", pane] = catchments.catchment_profile(rows, wkt, 150), "total_cnt"
+    expected = [(*call, *row) for call, *row in overview_of(calls, calls.values())]
+    assert_same_rows(jobs.shared_sql_functions(spark, small_dir).collect(), expected)
+
+
+def test_installed_functions_see_later_loads_and_match_either_sigma(spark, warehouse):
+    def load_one(id):
+        place = "<Geocode><Longitude>1</Longitude><Latitude>2</Latitude></Geocode>"
+        details = f"<FHRSID>{id}</FHRSID><BusinessName>ΟΣΑ</BusinessName>{place}"
+        files = [document(1, "A", 0, f"<EstablishmentDetail>{details}</EstablishmentDetail>")]
+        files = frame(spark, schemas.FEED_DOCUMENTS, files)
+        return load.load_feeds(index_of(spark, "A"), files, warehouse.schema)
+
+    sql_functions.register_sql_functions(warehouse, load_one(1).name, scorecard.Scorecard([]))
+    client = spark.newSession()
+    client.sql(f"USE {warehouse.schema}")
+    assert client.sql("SELECT id FROM find_businesses('ΟΣ')").collect() == [(1,)]
+    load_one(2)
+    assert client.sql("SELECT id FROM find_businesses('οσ')").collect() == [(2,)]
+
+
 def test_the_whole_run_publishes_the_analyses_of_the_refreshed_table(spark, small_dir):
     pages, files = (read_input(spark, small_dir, n) for n in ("index_pages", "feed_documents"))
     loaded = loaded_rows(

@@ -198,5 +198,5 @@ def test_single_feeds_are_refreshed_in_the_database(spark):
         return exports.export_to_database(rows, url, "shops", **more)
 
     export({1: "a_", 2: "ab", 3: "c", 4: None})
-    stored = export({5: "a_", 6: "ab"}, feeds=["a_", "c"])
+    stored = export({5: "a_", 6: "ab"}, feeds=frame(spark, {"url": "string"}, zip(["a_", "c"])))
     assert dict(stored.select("id", "url").collect()) == {2: "ab", 4: None, 5: "a_"}
