@@ -33,6 +33,9 @@ _ALPHABETS = (
 _FIRST_DAY, _DAY_RADICES = "1800-01-01", (189, 773)
 _YEAR = r"(?:1[89]|2[01])\d\d"
 
+# Any layout can spell a fifth of all days, so a walk of so many steps misses them once in 10²⁴.
+_LONGEST_WALK = 256
+
 
 @dataclass(frozen=True)
 class Format:
@@ -147,22 +150,51 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
 
 
 def _date(*fields: str) -> Callable[[Column, Cipher], Column]:
-    """A day of the calendar gives another. ``fields`` is the order in which it is written."""
+    """A day of the calendar gives another. ``fields`` is the order in which it is written.
+
+    Before a year, a month above 12 shows that day and month are the other way round. Such a
+    layout cannot spell every day, nor can one with a single digit for day or month. There the
+    permutation is repeated until its result fits (cycle walking; Black and Rogaway, 2002).
+    """
+    year_at, month_at, day_at = (fields.index(field) for field in ("yyyy", "MM", "dd"))
 
     def rewrite(value: Column, cipher: Cipher) -> Column:
-        parts = (F.get(_numbers(value), fields.index(field)) for field in ("yyyy", "MM", "dd"))
-        first, width = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
+        def rewritten(parts: Column) -> Column:
+            swapped = (parts[month_at].cast("int") > 12) & F.lit(year_at > 0)
+            order = F.when(swapped, F.lit([1, 0, 2])).otherwise(F.lit([0, 1, 2]))
+            year, month, day = (F.get(parts, order[at]) for at in (year_at, month_at, day_at))
+
+            def fits(date: Column) -> Column:
+                return (
+                    (F.length(F.month(date)) <= F.length(month))
+                    & (F.length(F.day(date)) <= F.length(day))
+                    & (~swapped | (F.day(date) > 12))
+                )
+
+            def walked(date: Column, step: Column) -> Column:
+                return F.when((step > 1) & fits(date), date).otherwise(_other_day(date, cipher))
+
+            def spelled(date: Column) -> Column:
+                numbers = {"yyyy": F.year(date), "MM": F.month(date), "dd": F.day(date)}
+                new = F.array(*(numbers[field].cast("string") for field in fields))
+                padded = F.zip_with(order, parts, lambda i, old: F.lpad(new[i], F.length(old), "0"))
+                return _in_layout(value, F.array_join(padded, ""))
+
+            date = F.concat_ws("-", year, month, day).try_cast("date")
+            n_steps = F.when(swapped | (F.length(value) < 10), _LONGEST_WALK).otherwise(1)
+            image = F.aggregate(F.sequence(F.lit(1), n_steps), date, walked, spelled)
+            return F.when(date.isNotNull(), image)
+
+        return let(F.split(value, r"\D"), rewritten)
 
-        def rewritten(day: Column) -> Column:
-            image = cipher(F.array(F.floor(day / width), day % width), F.lit(list(_DAY_RADICES)))
-            date = let(image, lambda digits: F.date_add(first, digits[0] * width + digits[1]))
-            iso = F.split(date.cast("string"), "-")
-            digits = F.concat(*(iso[("yyyy", "MM", "dd").index(field)] for field in fields))
-            return F.when(day.isNotNull(), _in_layout(value, digits))
+    return rewrite
 
-        return let(F.datediff(F.concat_ws("-", *parts).try_cast("date"), first), rewritten)
 
-    return rewrite
+def _other_day(date: Column, cipher: Cipher) -> Column:
+    first, width = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
+    day = F.datediff(date, first)
+    image = cipher(F.array(F.floor(day / width), day % width), F.lit(list(_DAY_RADICES)))
+    return let(image, lambda digits: F.date_add(first, digits[0] * width + digits[1]))
 
 
 def _numbers(value: Column, pattern: str = r"\d+") -> Column:
@@ -197,8 +229,8 @@ FORMATS = (
     Format("ip_address", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
     Format("social_security", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("date", _number(rf"{_YEAR}[-/]\d\d[-/]\d\d", r"(?!\d)"), _date("yyyy", "MM", "dd")),
-    Format("date", _number(rf"\d\d/\d\d/{_YEAR}"), _date("MM", "dd", "yyyy")),
-    Format("date", _number(rf"\d\d[.-]\d\d[.-]{_YEAR}"), _date("dd", "MM", "yyyy")),
+    Format("date", _number(rf"\d\d?/\d\d?/{_YEAR}"), _date("MM", "dd", "yyyy")),
+    Format("date", _number(rf"\d\d?[.-]\d\d?[.-]{_YEAR}"), _date("dd", "MM", "yyyy")),
     Format("account", _number(_CARD), _account),
     Format("phone", _number(f"{_NORTH_AMERICAN}|{_INTERNATIONAL}"), _phone),
 )

@@ -47,6 +47,10 @@ VALUES = [
     ("date", "2000-02-29", date.fromisoformat),
     ("date", "12/31/1980", lambda new: datetime.strptime(new, "%m/%d/%Y")),
     ("date", "31.12.1980", lambda new: datetime.strptime(new, "%d.%m.%Y")),
+    ("date", "31/12/1980", lambda new: datetime.strptime(new, "%d/%m/%Y").day > 12),
+    ("date", "12-31-1980", lambda new: datetime.strptime(new, "%m-%d-%Y").day > 12),
+    ("date", "7/4/1976", lambda new: datetime.strptime(new, "%m/%d/%Y")),
+    ("date", "3.10.1990", lambda new: datetime.strptime(new, "%d.%m.%Y")),
 ]
 
 
@@ -103,9 +107,19 @@ def test_different_days_get_different_days(spark):
     assert row.restored.split() == days
 
 
+def test_days_in_narrow_or_reversed_layouts_stay_distinct(spark):
+    days = [date(1999, 1, 1) + timedelta(days) for days in range(731)]
+    layouts = ("{0.month}/{0.day}/{0.year}", "{0.day}/{0.month}/{0.year}", "{0:%d/%m/%Y}")
+    written = sorted({form.format(day) for day in days for form in layouts})
+    (row,) = rewritten(spark, [" ".join(written)])
+    assert len(row.pseudonyms) == len(set(row.text.split())) == len(written)
+    assert list(map(layout, row.text.split())) == list(map(layout, written))
+    assert row.restored.split() == written
+
+
 def test_invalid_values_and_ordinary_numbers_stay(spark):
     text = "2023-02-30 256.1.1.1 1.2.3.4.5 666-12-3456 DE00370400440532013000"
-    text += " 3.1415926535897932 a@b 1,250"
+    text += " 3.1415926535897932 a@b 1,250 13/13/1980 30/2/1980 0/1/1980 2023-13-01"
     assert rewritten(spark, [text])[0][1:3] == (text, [])
 
 
