@@ -6,6 +6,10 @@ masks are chosen so that, wherever the substitutions fall, some seed of the wind
 
 Seeds of documents and items are joined, and the windows around each hit are verified word by word.
 A Bloom filter of bounded size keeps nearly all of the documents' seeds out of that join.
+
+Many items may share a phrase, such as an instruction, and its seeds would pair all of them with
+every document that has it. Around such *crowded* seeds, whole windows are hashed again under every
+mask that ignores just the allowed substitutions, so that only true overlaps meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platemap.functions.sql import exprs
+from platemap.checkpoints import materialize_sized
+from platemap.functions.sql import array, exprs
 from platemap.llm.arrays import gram_hashes, lists, ranges
 from platemap.llm.corpus import Corpus, stored
 from platemap.llm.texts import arrow_schema, folded_words, slices, whole_text
@@ -27,6 +32,9 @@ from platemap.operators.skew import balanced_join
 _BITS_PER_SEED, _MAX_FILTER_BITS = 128, 1 << 28
 _PROBE_SHIFTS = (0, 18, 36)
 
+# A seed is crowded if the benchmark has it in more than so many places.
+CROWDED_SEED = 128
+
 _SEEDS = "owner bigint, n_words int, place int, seed bigint, context array<bigint>"
 
 
@@ -91,7 +99,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The whole rows of ``docs`` in which ``find_contamination`` finds nothing."""
     corpus = Corpus.of(docs, keep_columns=True)
-    return corpus.without(_windows(corpus, benchmark, rule)).documents()
+    # It does not matter which item matches, so what many of them share is matched only once.
+    nameless = benchmark.select(F.lit(0).alias("item_id"), "text")
+    return corpus.without(_windows(corpus, nameless, rule)).documents()
 
 
 def _windows(corpus: Corpus, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -103,6 +113,17 @@ def _windows(corpus: Corpus, benchmark: DataFrame, rule: OverlapRule) -> DataFra
     texts = corpus.rows.selectExpr("row AS owner", "text")
     seeds = stored(_seeds(texts, rule, lambda seeds: _maybe_in(bloom.value, seeds)))
 
+    frequent = item_seeds.groupBy("seed").count().where(f"count > {CROWDED_SEED}")
+    crowded, size = materialize_sized(frequent.select("seed"))
+    if not size:
+        return _verified(seeds, item_seeds, rule).distinct()
+    rare = (side.join(crowded, "seed", "anti") for side in (seeds, item_seeds))
+    common = (side.join(crowded, "seed", "semi") for side in (seeds, item_seeds))
+    return _verified(*rare, rule).union(_rehashed(*common, rule)).distinct()
+
+
+def _verified(seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The matching windows around each pair of equal seeds."""
     hits = balanced_join(
         seeds.selectExpr("owner AS row", "place", "seed", "context"),
         item_seeds.selectExpr(
@@ -123,10 +144,43 @@ def _windows(corpus: Corpus, benchmark: DataFrame, rule: OverlapRule) -> DataFra
         .selectExpr("*", f"explode({matching}) AS shift")
         .selectExpr("row", "item_id", f"bigint(place - {rule.lead} + shift) AS start", "width")
         .selectExpr("row", "item_id", "start", "start + width AS end")
-        .distinct()
     )
 
 
+def _rehashed(seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The matching windows around crowded seeds. Each distinct wording is looked up once."""
+
+    def windows(side: DataFrame, widths: str) -> DataFrame:
+        return (
+            side.selectExpr("*", f"explode(sequence(0, {rule.lead})) AS shift")
+            .selectExpr("*", f"explode({widths}) AS width")
+            .selectExpr("*", "slice(context, shift + 1, width) AS words")
+            .where("NOT array_contains(words, 0L)")
+            .selectExpr("owner", f"bigint(place - {rule.lead} + shift) AS start", "words")
+        )
+
+    cases = combinations(range(rule.window), rule.substitutions)
+    masks = f"CAST({array(map(array, cases))} AS array<array<int>>)"
+    masked = "xxhash64(transform(words, (word, at) -> if(array_contains(ignored, at), 0L, word)))"
+    under_masks = f"transform({masks}, ignored -> {masked})"
+    seed = f"explode(if(size(words) < {rule.window}, array(xxhash64(words)), {under_masks})) seed"
+
+    every_width = f"sequence({min(rule.min_words, rule.window)}, {rule.window})"
+    own = stored(windows(seeds, every_width).distinct())
+    items = windows(item_seeds, f"array(least(n_words, {rule.window}))").drop("start").distinct()
+    matches = balanced_join(
+        stored(own.select("words").distinct().selectExpr("xxhash64(words) AS wording", seed)),
+        stored(items.selectExpr("owner AS item_id", seed).distinct()),
+        ["seed"],
+    )
+    placed = balanced_join(
+        own.selectExpr("owner", "start", "size(words) AS width", "xxhash64(words) AS wording"),
+        stored(matches.select("wording", "item_id").distinct()),
+        ["wording"],
+    )
+    return placed.selectExpr("owner AS row", "item_id", "start", "start + width AS end")
+
+
 def _stretches(windows: DataFrame) -> DataFrame:
     """Windows of one document and item merged where they overlap or touch."""
     along = Window.partitionBy("row", "item_id").orderBy("start", "end")

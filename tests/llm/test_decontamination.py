@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from platemap.llm import queries
+from platemap.llm import decontamination, queries
 from platemap.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from platemap.llm.inputs import read_table
 from tests.llm.documents import CLASHING, ODD_ROWS, bag, prose, spans_of, table
@@ -76,7 +76,9 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     assert all(row.contaminated == (len(cases[row.doc_id]) == 2) for row in result)
 
 
-def test_texts_of_few_words_match_brute_force(spark):
+@pytest.mark.parametrize("crowded_from", [0, 2, 1000])
+def test_texts_of_few_words_match_brute_force(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr(decontamination, "CROWDED_SEED", crowded_from)
     sizes = random.Random(0)
     items = [(n, prose(f"item {n}", sizes.randrange(6, 25), vocabulary=2)) for n in range(8)]
     rows = [(n, prose(n, sizes.randrange(60), vocabulary=2)) for n in range(40)]
@@ -84,6 +86,21 @@ def test_texts_of_few_words_match_brute_force(spark):
     assert bag(result) == bag(by_brute_force(rows, items))
 
 
+def test_a_phrase_that_all_items_share_does_not_pair_them_with_all_documents(spark, monkeypatch):
+    phrase, joined, join = prose("instruction", 9), [], decontamination.balanced_join
+
+    def counted_join(*sides):
+        joined.append(join(*sides))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "balanced_join", counted_join)
+    items = [(n, f"{phrase} {prose(f'item {n}', 10)}") for n in range(300)]
+    rows = [(n, f"{prose(n, 10)} {phrase} {prose(1000 + n, 10)}") for n in range(300)]
+    kept = drop_contaminated(table(spark, [*rows, (300, items[7][1])]), benchmark(spark, items))
+    assert bag(kept.select("doc_id", "text")) == bag(rows)
+    assert sum(pairs.count() for pairs in joined) < len(items) * len(rows) / 50
+
+
 def test_clean_rows_stay_whole(spark):
     rows = planted() + ODD_ROWS
     kept = drop_contaminated(table(spark, rows), benchmark(spark))
