@@ -1,9 +1,9 @@
 """Document fingerprints from prefix polynomial hashes (Karp and Rabin, 1987).
 
 One pass gives the hash of every prefix of a text. Any span's hash then takes a subtraction, and the
-longest common extension of two places a binary search. A *fingerprint* keeps a logarithmic sample
-of the prefix array, so that texts can be compared when only their fingerprints are at hand. Nothing
-is shuffled.
+longest common extension of two places a binary search. A *fingerprint* keeps the hashes of a few
+beginnings and endings, and of a sample of the spans between, so that texts can be compared when
+only their fingerprints are at hand. Nothing is shuffled.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemap.llm.arrays import offsets_of, ranges
+from platemap.llm.feistel import let
 from platemap.llm.texts import (
     arrow_schema,
     binary_array,
@@ -29,9 +30,15 @@ from platemap.llm.texts import (
 _MODULI = np.array([[4_294_967_291], [4_294_967_279]], np.uint64)
 _BASES = (2_654_435_761, 3_266_489_917)
 
-# The prefix lengths whose hashes a fingerprint keeps: all up to 8, then four to each doubling.
+# The lengths of the beginnings and endings in a fingerprint: all up to 8, then four per doubling.
 RUNGS = np.array([1, 2, 3, *(step << power for power in range(29) for step in range(4, 8))])
 
+# The hashes of all spans of this length are dealt into bins, and a fingerprint keeps 16 bits of the
+# least in each (one permutation hashing; Li, Owen and Zhang, 2012).
+SPAN, BINS = 24, 64
+_EMPTY_BIN = "ffff"
+_SPANS_AT_ONCE = 1 << 15
+
 
 class PrefixHashes:
     """The modular prefix arrays of some texts. Places count code points through all of them."""
@@ -48,10 +55,11 @@ class PrefixHashes:
         """The starts and the ends of texts that were given as so many columns end to end."""
         return self.offsets[:-1].reshape(columns, -1), self.offsets[1:].reshape(columns, -1)
 
-    def spans(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def spans(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """The 64-bit hash of each span, which does not depend on where it lies."""
-        sums = (self._prefixes[:, starts + lengths] - self._prefixes[:, starts]) % _MODULI
-        upper, lower = sums * self._falling[:, starts] % _MODULI
+        before, through = (self._prefixes.take(at, axis=1) for at in (starts, starts + lengths))
+        inverses = np.stack([powers.take(starts) for powers in self._falling])
+        upper, lower = (through - before) % _MODULI * inverses % _MODULI
         return upper << 32 | lower
 
     def extensions(
@@ -67,13 +75,32 @@ class PrefixHashes:
         return low
 
     def fingerprints(self) -> pa.StringArray:
-        """Per text, ``length:hash:rungs``, with 32 bits for each prefix in ``RUNGS``, in hex."""
-        starts, lengths = self.offsets[:-1], np.diff(self.offsets)
+        """Per text, ``length:hash:beginnings:endings:sample``, with all hashes in hex."""
+        starts, ends, lengths = self.offsets[:-1], self.offsets[1:], np.diff(self.offsets)
         n_rungs = np.searchsorted(RUNGS, lengths, side="right")
-        rungs = self.spans(np.repeat(starts, n_rungs), RUNGS[ranges(0, n_rungs)]).astype(">u4")
-        whole = _hexadecimal(self.spans(starts, lengths).astype(">u8"), np.ones_like(lengths))
-        parts = pa.array(lengths).cast(pa.string()), whole, _hexadecimal(rungs, n_rungs)
-        return pc.binary_join_element_wise(*parts, ":")
+        rungs = RUNGS[ranges(0, n_rungs)]
+        beginnings = self.spans(np.repeat(starts, n_rungs), rungs)
+        endings = self.spans(np.repeat(ends, n_rungs) - rungs, rungs)
+        sampled = lengths >= SPAN
+        return pc.binary_join_element_wise(
+            pa.array(lengths).cast(pa.string()),
+            _hexadecimal(self.spans(starts, lengths).astype(">u8"), np.ones_like(lengths)),
+            _hexadecimal(beginnings.astype(">u4"), n_rungs),
+            _hexadecimal(endings.astype(">u4"), n_rungs),
+            _hexadecimal((self._least_spans()[sampled] // BINS).astype(">u2"), sampled * BINS),
+            ":",
+        )
+
+    def _least_spans(self) -> np.ndarray:
+        """The least hash in each bin of each text, with all bits set where there is none."""
+        least = np.full((len(self.offsets) - 1) * BINS, np.iinfo(np.uint64).max, np.uint64)
+        for first in range(0, self.offsets[-1], _SPANS_AT_ONCE):
+            cuts = np.clip(self.offsets, first, first + _SPANS_AT_ONCE)
+            counts = np.maximum(np.minimum(cuts[1:], self.offsets[1:] - SPAN + 1) - cuts[:-1], 0)
+            hashes = self.spans(ranges(cuts[:-1], counts), SPAN)
+            first_bins = np.repeat(np.arange(0, len(least), BINS), counts)
+            np.minimum.at(least, first_bins + (hashes % BINS).view(np.int64), hashes)
+        return least.reshape(-1, BINS)
 
 
 class Powers:
@@ -109,21 +136,43 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """What share of the longer text two fingerprints show to be a common beginning.
+    """What share of the longer text two fingerprints show the texts to have in common.
 
-    Equal texts have 1, empty ones too. Otherwise the common beginning is rounded down to one of
-    the ``RUNGS``, by less than a fifth. The likeness of a null fingerprint is null.
+    Only equal texts have 1, empty ones too. Otherwise a binary search finds the common beginning
+    and ending, each rounded down to one of the ``RUNGS``, by less than a fifth. Where the sampled
+    spans show more in common, as in texts that differ at both ends, their estimate counts instead;
+    its standard error is at most 0.07. The likeness of a null fingerprint is null.
     """
-    rungs = [F.substring_index(side, ":", -1) for side in (one, other)]
-    longer = F.greatest(*(F.substring_index(side, ":", 1).cast("bigint") for side in (one, other)))
+
+    def share(sides: Column) -> Column:
+        lengths, _, beginnings, endings, samples = ([sides[0][n], sides[1][n]] for n in range(5))
+        lengths = [length.cast("bigint") for length in lengths]
+        shorter, longer = F.least(*lengths), F.greatest(*lengths)
+        at_the_ends = _highest_common_rung(*beginnings) + _highest_common_rung(*endings)
+        anywhere = _shared_spans(*samples) * (shorter + longer) / 2
+        return F.least(F.greatest(at_the_ends, anywhere), shorter, longer - 1) / longer
+
+    both = F.array(F.split(one, ":"), F.split(other, ":"))
+    return F.when(one == other, 1.0).when(one != other, let(both, share))
+
+
+def _highest_common_rung(one: Column, other: Column) -> Column:
+    """The greatest of the ``RUNGS`` at which two lists of 32-bit hashes agree, or 0."""
 
     def climbed(reached: Column, step: Column) -> Column:
-        mine, theirs = (F.substring(side, (reached + step) * 8 - 7, 8) for side in rungs)
+        mine, theirs = (F.substring(side, (reached + step) * 8 - 7, 8) for side in (one, other))
         return F.when((mine != "") & (mine == theirs), reached + step).otherwise(reached)
 
     steps = [1 << power for power in reversed(range(len(RUNGS).bit_length()))]
-    shared = F.get(F.lit([0, *RUNGS.tolist()]), F.aggregate(F.lit(steps), F.lit(0), climbed))
-    return F.when(one == other, 1.0).when(one != other, shared / longer)
+    return F.get(F.lit([0, *RUNGS.tolist()]), F.aggregate(F.lit(steps), F.lit(0), climbed))
+
+
+def _shared_spans(one: Column, other: Column) -> Column:
+    """The Dice coefficient of two texts' sets of spans, estimated from their samples."""
+    bins = (F.regexp_extract_all(side, F.lit("...."), 0) for side in (one, other))
+    agreeing = F.zip_with(*bins, lambda a, b: F.when((a != _EMPTY_BIN) | (a != b), a == b))
+    n_equal = F.size(F.filter(agreeing, lambda equal: equal))
+    return 2 * n_equal / F.greatest(n_equal + F.size(F.array_compact(agreeing)), F.lit(1))
 
 
 def compare_versions(docs: DataFrame, versions: list[str], keep: tuple[str, ...] = ()) -> DataFrame:

@@ -4,12 +4,16 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from platemap.llm import fingerprints
 from platemap.llm.fingerprints import (
+    BINS,
     RUNGS,
+    SPAN,
     Powers,
     PrefixHashes,
     common_extension,
@@ -22,6 +26,29 @@ from tests.llm.documents import ODD_ROWS, bag, prose, table
 THUE_MORSE = "".join("ab"[place.bit_count() % 2] for place in range(4096))
 
 
+def sample_of(printed):
+    sample = printed.rpartition(":")[2]
+    return [sample[at : at + 4] for at in range(0, len(sample), 4)]
+
+
+def expected_likeness(texts, prints):
+    """The likeness of two texts: their ends compared by characters, the rest by their samples."""
+    if texts[0] == texts[1]:
+        return 1.0
+    shorter, longer = sorted(map(len, texts))
+    ends = (len(commonprefix([text[::way] for text in texts])) for way in (1, -1))
+    at_the_ends = sum(RUNGS[RUNGS <= end].max(initial=0) for end in ends)
+    agreeing = [a == b for a, b in zip(*map(sample_of, prints)) if {a, b} != {"ffff"}]
+    anywhere = sum(agreeing) / max(sum(agreeing) + len(agreeing), 1) * (shorter + longer)
+    return pytest.approx(min(max(at_the_ends, anywhere), shorter, longer - 1) / longer, rel=1e-12)
+
+
+def compared(spark, pairs):
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    docs = spark.createDataFrame(numbered, ["doc_id", "text", "v"])
+    return [row.v.likeness for row in sorted(compare_versions(docs, ["v"]).collect())]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("a\x00é🙂", max_size=9), min_size=1, max_size=3))
 def test_spans_hash_alike_exactly_if_they_are_equal(texts):
@@ -60,10 +87,31 @@ def test_versions_are_compared_exactly_and_by_fingerprint(spark):
         suffix = len(commonprefix([one[prefix:][::-1], other[prefix:][::-1]]))
         rung = RUNGS[RUNGS <= prefix].max(initial=0)
         assert (row.v.common_prefix, row.v.common_suffix) == (prefix, suffix)
-        assert row.v.likeness == (one == other or rung / max(len(one), len(other)))
+        prints = row.fingerprint, row.v.fingerprint
+        assert row.v.likeness == expected_likeness((one, other), prints)
         assert rung >= 0.8 * prefix
 
 
+def test_the_sample_holds_the_least_span_of_each_bin(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_SPANS_AT_ONCE", 37)
+    texts = ["", prose(1, 90), "x" * (SPAN - 1), "🙂" * SPAN, "", prose(2, 7)]
+    for text, printed in zip(texts, PrefixHashes(pa.array(texts), Powers()).fingerprints()):
+        starts = np.arange(len(text) - SPAN + 1)
+        spans = PrefixHashes(pa.array([text]), Powers()).spans(starts, SPAN).tolist()
+        least = {span % BINS: f"{span // BINS % 65536:04x}" for span in sorted(spans, reverse=True)}
+        assert sample_of(printed.as_py()) == [least.get(n, "ffff") for n in range(BINS) if spans]
+
+
+def test_likeness_sees_what_is_shared_wherever_it_lies(spark):
+    first, second, third = (prose(seed, 500) for seed in range(3))
+    text = f"{first} {second}"
+    others = [f"?{text}", f"{first}?{second}", f"Menu {text} Share", f"{second} {first}"]
+    others += [f"{second} {third}", prose("unrelated", 1000)]
+    *near, half, unrelated = compared(spark, [(text, other) for other in others])
+    assert all(0.9 < likeness < 1 for likeness in near)
+    assert half == pytest.approx(0.5, abs=0.2) and unrelated < 0.01
+
+
 def test_common_extensions_from_any_places(spark):
     cases = [
         ("banana", 1, "banana", 3, 3),
