@@ -44,7 +44,8 @@ def register_sql_functions(
     They are ``find_businesses(prefix DEFAULT '')``, ``hex_site_scores(view_extent, radius)``,
     ``catchment_profile(view_extent, radius)`` and ``hygiene_hotspots(view_extent)``. Clustering
     iterates, which a single statement cannot, so the last one is installed only with
-    ``hotspot_viewports``, and knows only these or those last given to ``publish_hotspots``.
+    ``hotspot_viewports``, and knows only these or those last given to ``publish_hotspots``. Any
+    other viewport is asked for through ``streaming.requests``.
 
     Spark takes no schema in the call of a table function, so a client starts with ``USE``.
     """

@@ -35,6 +35,14 @@ class Requests:
         self._weights = materialize(parse_areas(distinct, "view_extent", keep_unusable=True))
         self.areas = self._weights.where("polygons IS NOT NULL").drop("weight")
 
+    def envelope_holds(self) -> str:
+        """SQL: a position is in the box around all the areas. As constants, it reaches a scan."""
+        box = self.areas.selectExpr("min(xmin)", "max(xmax)", "min(ymin)", "max(ymax)").first()
+        if box[0] is None:
+            return "false"
+        west, east, south, north = map(double, box)
+        return f"longitude BETWEEN {west} AND {east} AND latitude BETWEEN {south} AND {north}"
+
     def reply(self, answers: DataFrame) -> DataFrame:
         """Each usable viewport with its area and its request's one answer, or nulls."""
         answered = self.areas.join(answers, "request_id", "left")

@@ -4,7 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemap.checkpoints import materialize
+from platemap.checkpoints import materialize, new_folder
 from platemap.functions.scorecard import Scorecard
 from platemap.functions.sql import string
 from platemap.plans.load import load_feeds
@@ -24,6 +24,7 @@ from platemap.queries.common import (
 from platemap.schemas import ESTABLISHMENTS
 from platemap.sources.inputs import input_path, read_input
 from platemap.sources.warehouse import BucketedTable, Warehouse
+from platemap.streaming.requests import ANSWERS, RECEIPTS, REQUESTS, answer_hotspot_requests
 from platemap.tasks import concurrently
 
 _PANE_RADIUS_M = 150
@@ -80,6 +81,23 @@ def shared_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("answers")
 
 
+def sql_hotspots_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask through SQL for the hotspots of each quarter of the map, clustered for that request."""
+    warehouse = working_copy(spark, data_dir).warehouse
+    job = answer_hotspot_requests(warehouse, DEFAULT_TABLE, new_folder(spark, "progress"))
+    requests, receipts, answers = map(warehouse.qualified, (REQUESTS, RECEIPTS, ANSWERS))
+    try:
+        panes = (f"({string(pane)}, {string(extent)})" for pane, extent in QUARTERS.items())
+        spark.sql(f"INSERT INTO {requests} VALUES {', '.join(panes)}")
+        while spark.sql(f"SELECT count(*) FROM {receipts}").first()[0] < len(QUARTERS):
+            if job.awaitTermination(timeout=1):
+                raise RuntimeError("the hotspot job was stopped before it had answered")
+    finally:
+        job.stop()
+    columns = "ticket AS pane, id, bin_num, kpi_per_km2, shape, surface_km, cnt"
+    return spark.sql(f"SELECT {columns} FROM {answers}")
+
+
 def adopt_and_serve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over an ordinary table, and answer all viewports before and after refreshing it."""
     warehouse, viewports = Warehouse.scratch(spark), read_input(spark, data_dir, "viewports")
