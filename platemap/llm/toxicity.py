@@ -10,12 +10,12 @@ pass without a shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemap.functions.sql import double, exprs
@@ -41,6 +41,9 @@ _UNIT = 1000
 
 _WARM_UP_STEPS = 20
 
+_MATRIX = "array<array<double>>"
+_SAVED = f"buckets array<int>, embeddings {_MATRIX}, weights {_MATRIX}, biases array<double>"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -92,6 +95,17 @@ class ToxicityModel:
         bags = _Bags(offsets, *entries)
         return cls(buckets, *_descend(bags, rows["toxic"].to_numpy(), len(buckets), how))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder as one row of Parquet, to score later texts alike."""
+        row = [values.tolist() for values in astuple(self)]
+        spark.createDataFrame([row], _SAVED).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that ``save`` wrote to ``folder``."""
+        buckets, embeddings, weights, biases = map(np.array, spark.read.parquet(folder).first())
+        return cls(buckets.astype(np.int32), embeddings.reshape(-1, len(weights)), weights, biases)
+
     def probabilities(self, texts: pa.StringArray) -> np.ndarray:
         """The probability that each text is toxic."""
         logits = _Bags.of(texts, self.buckets).mean_of(self.embeddings @ self.weights)

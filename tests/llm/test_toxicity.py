@@ -58,6 +58,15 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, rows):
     assert model.probabilities(pa.array(["blockhead", ""])).max() < 0.01
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    texts = pa.array([with_insult(1, "blockhead"), prose(1, 50), ""])
+    blank = ToxicityModel(model.buckets[:0], model.embeddings[:0], model.weights, model.biases)
+    for name, fitted in {"full": model, "blank": blank}.items():
+        fitted.save(spark, f"{tmp_path}/{name}")
+        loaded = ToxicityModel.load(spark, f"{tmp_path}/{name}")
+        assert loaded.probabilities(texts).tolist() == fitted.probabilities(texts).tolist()
+
+
 def test_the_sample_is_bounded_even_if_one_id_has_many_texts(spark):
     docs = table(spark, [(n % 2, prose(n, 5)) for n in range(50)])
     assert toxicity._sample(docs, labels(spark, [(0, 0), (1, 1)]), max_rows=10).count() == 10
