@@ -1,21 +1,16 @@
 """A keyed Feistel permutation of mixed-radix numerals, written in Spark's own functions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platemap.llm.columns import let
+
 ROUNDS = 10
 
 # A round takes sixteen bits of one SHA-512 digest for each digit of the half that it changes.
 MAX_DIGITS = 64
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often it is used."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def permute(digits: Column, radices: Column, key: Column, inverse: bool = False) -> Column:
     """The image of an array of digits, each below its radix, under the permutation for ``key``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemap.llm.arrays import offsets_of, ranges
-from platemap.llm.feistel import let
+from platemap.llm.columns import let
 from platemap.llm.texts import (
     arrow_schema,
     binary_array,
@@ -141,7 +141,7 @@ def likeness(one: Column, other: Column) -> Column:
     Only equal texts have 1, empty ones too. Otherwise a binary search finds the common beginning
     and ending, each rounded down to one of the ``RUNGS``, by less than a fifth. Where the sampled
     spans show more in common, as in texts that differ at both ends, their estimate counts instead;
-    its standard error is at most 0.07. The likeness of a null fingerprint is null.
+    its standard error is about 0.07. The likeness of a null fingerprint is null.
     """
 
     def share(sides: Column) -> Column:

@@ -15,7 +15,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemap.llm.feistel import MAX_DIGITS, let, permute
+from platemap.llm.columns import let
+from platemap.llm.feistel import MAX_DIGITS, permute
 from platemap.llm.texts import doc_id
 
 Cipher = Callable[[Column, Column], Column]
@@ -154,7 +155,8 @@ def _date(*fields: str) -> Callable[[Column, Cipher], Column]:
 
     Before a year, a month above 12 shows that day and month are the other way round. Such a
     layout cannot spell every day, nor can one with a single digit for day or month. There the
-    permutation is repeated until its result fits (cycle walking; Black and Rogaway, 2002).
+    permutation is repeated until its result fits (cycle walking; Black and Rogaway, 2002), so
+    the same day may get another pseudonym than it does in other layouts.
     """
     year_at, month_at, day_at = (fields.index(field) for field in ("yyyy", "MM", "dd"))
 
