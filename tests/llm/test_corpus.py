@@ -47,3 +47,14 @@ def test_texts_are_never_shuffled_and_no_table_is_left(spark, capsys):
     assert shuffled and not any(re.search("text|document", columns) for columns in shuffled)
     assert fewer.documents().count() == 4
     assert spark.sql("SHOW TABLES LIKE 'corpus*'").isEmpty()
+
+
+def test_many_blocks_share_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "BLOCK_BYTES", 200)
+    rows = [(n, prose(n, 40, vocabulary=300)) for n in range(60)]
+    stored = Corpus.of(table(spark, rows))
+    found = word_octaves(stored).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert stored.buckets > 60 and len({row.task for row in found}) <= 16
+    counts = Counter(word for _, text in rows for word in text.split())
+    expected = {(word, math.ceil(math.log2(count))) for word, count in counts.items()}
+    assert {(row.word, row.octave) for row in found} == expected
