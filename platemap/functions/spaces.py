@@ -56,14 +56,22 @@ class Space(ABC):
         """The side, in degrees, of the grid cells for searches up to ``distance``."""
         return max(distance / self.units_per_degree / _REACH_IN_CELLS, _SMALLEST_CELL_DEGREES)
 
-    def cell(self, side: str, scope: Sequence[str] = (), north: float = 0, east: float = 0) -> str:
+    def cell(
+        self, side: str, scope: Sequence[str] = (), north: str = "0D", east: str = "0D"
+    ) -> str:
         """The key of the position's grid cell. Keys may collide, so pairs must still be tested."""
-        row = f"floor(latitude / {side} + {double(north)})"
-        return f"xxhash64({', '.join([*scope, row, self._grid_column(row, side, double(east))])})"
+        row = f"floor(latitude / {side} + {north})"
+        return f"xxhash64({', '.join([*scope, row, self._grid_column(row, side, east)])})"
 
-    def cells_around(self, side: str, scope: Sequence[str] = ()) -> str:
-        """The keys of all cells that a search from the position can touch."""
-        shifts = (-_LOOKUP_IN_CELLS, _LOOKUP_IN_CELLS)
+    def cells_around(self, side: str, scope: Sequence[str] = (), bound: str | None = None) -> str:
+        """The keys of all cells that a search from the position can touch.
+
+        A search with a ``bound`` on its length along the axes may touch fewer of them.
+        """
+        shifts = [double(-_LOOKUP_IN_CELLS), double(_LOOKUP_IN_CELLS)]
+        if bound:
+            reach = self.straight(f"{side} * {double(_REACH_IN_CELLS * self.units_per_degree)}")
+            shifts = [f"{shift} * least({bound} / ({reach}), 1D)" for shift in shifts]
         keys = (self.cell(side, scope, north, east) for north in shifts for east in shifts)
         return f"array_distinct({array(keys)})"
 

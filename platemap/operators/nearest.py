@@ -3,6 +3,9 @@
 Targets are counted on a pyramid of grids. The smallest cell around a probe that holds ``k`` of
 them bounds how far the probe has to look, and the probe is joined on the grid that suits its
 bound: metres in a crowded centre, hundreds of kilometres for a stray position.
+
+If a single target is wanted, the two beside a probe on a space-filling curve give a bound that is
+usually closer, and spare the probe its copy for each grid of the pyramid.
 """
 
 import math
@@ -18,7 +21,7 @@ from platemap.functions.spaces import Space
 from platemap.functions.sql import array, double, exprs, named
 from platemap.operators.neighbours import MAX_SPLITS, SPLIT_FACTOR, as_other, descend
 from platemap.operators.skew import hot_keys, lookup_join, quadratic_keys, salted_join
-from platemap.tasks import spread
+from platemap.tasks import spread, tasks_for
 
 _ZOOM_FACTOR = 3
 _FINEST_DEGREES, _COARSEST_DEGREES = 1e-5, 405
@@ -32,6 +35,9 @@ _SLACK_DEGREES = 2e-8
 # Splitting a cell takes several stages, so it must have this many tasks' worth of pairs.
 _TASKS_WORTH_SPLITTING = 16
 
+# The curve is cut into so many stretches for each task's worth of probes.
+_STRETCHES_PER_TASK = 4
+
 _CELL = ["cell", "side"]
 
 
@@ -44,8 +50,7 @@ def nearest_candidates(
     ``other_`` and ``straight``, their distance along the axes. A few farther targets come with
     them: the caller ranks them by its own rule for ties. The limit may be infinite.
     """
-    axes = named(space.axes())
-    probes, targets = spread(probes).selectExpr("*", *axes), targets.selectExpr("*", *axes)
+    targets = targets.selectExpr("*", *named(space.axes()))
     grids = _grids(space, limit)
     cells = _summarised(_on_grids(targets, space, grids), space, _CELL)
     pyramid = materialize(cells.where(f"held >= {k}"))
@@ -59,12 +64,12 @@ def nearest_candidates(
     )
     in_use = pyramid.where(f"side >= {double(sides[0])}")
     bounded = materialize(
-        lookup_join(_on_grids(probes, space, sides), in_use, _CELL, "left")
-        .groupBy(*probes.columns)
-        .agg(*exprs(f"least(min({_enough(space, k)}), {farthest}) AS bound"))
+        _bounded(probes, targets, in_use, space, sides, k)
+        .withColumn("bound", F.expr(f"least(bound, {farthest})"))
         .selectExpr("*", f"CASE {finest_fit} ELSE {double(sides[-1])} END AS side")
     )
-    visits = spread(bounded).selectExpr("*", f"explode({space.cells_around('side')}) AS cell")
+    around = space.cells_around("side", bound="bound")
+    visits = spread(bounded).selectExpr("*", f"explode({around}) AS cell")
     meetings = _meetings(visits, _on_grids(targets, space, sides), space, k)
     return (
         reduce(DataFrame.unionByName, meetings)
@@ -74,6 +79,65 @@ def nearest_candidates(
     )
 
 
+def _bounded(
+    probes: DataFrame,
+    targets: DataFrame,
+    pyramid: DataFrame,
+    space: Space,
+    sides: Sequence[float],
+    k: int,
+) -> DataFrame:
+    """The probes with their axes and a ``bound`` that takes in ``k`` targets, or null."""
+
+    def by_pyramid(rows: DataFrame) -> DataFrame:
+        found = lookup_join(_on_grids(rows, space, sides), pyramid, _CELL, "left")
+        return found.groupBy(*rows.columns).agg(*exprs(f"min({_enough(space, k)}) AS bound"))
+
+    if k > 1:
+        return by_pyramid(spread(probes).selectExpr("*", *named(space.axes())))
+    curve = materialize(_bounded_on_curve(probes, targets.where("weight >= 1"), space))
+    at_ends = by_pyramid(curve.where("bound IS NULL").drop("bound"))
+    return curve.where("bound IS NOT NULL").unionByName(at_ends)
+
+
+def _bounded_on_curve(probes: DataFrame, targets: DataFrame, space: Space) -> DataFrame:
+    """The probes with their axes, and the nearer of the targets beside them as ``bound``.
+
+    The bound is null for a probe whose stretch of the curve has no target on one side of it.
+    """
+    stretches = _STRETCHES_PER_TASK * tasks_for(probes.sparkSession, probes.count())
+    marked = targets.selectExpr(*POSITION, "true AS is_target")
+    lined_up = (
+        _with_z_order(probes.unionByName(marked, allowMissingColumns=True))
+        .repartitionByRange(stretches, "z")
+        .selectExpr("*", "spark_partition_id() AS stretch")
+        .repartitionById(stretches, "stretch")
+        .selectExpr("*", *named(space.axes()))
+    )
+    target = f"last(IF(is_target, struct({', '.join(space.axes())}), NULL), true)"
+    beside = {
+        name: f"{target} OVER (PARTITION BY stretch ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+        for name, order in (("behind", "z"), ("ahead", "z DESC"))
+    }
+    lengths = ", ".join(space.length_squared(f"{name}.{{axis}} - {{axis}}") for name in beside)
+    nearer = f"sqrt(least({lengths})) + {double(_SLACK_DEGREES * space.units_per_degree)}"
+    bound = f"IF(behind IS NULL OR ahead IS NULL, NULL, {nearer}) AS bound"
+    flanked = lined_up.selectExpr("*", *named(beside)).where("is_target IS NULL")
+    return flanked.selectExpr(*probes.columns, *space.axes(), bound)
+
+
+def _with_z_order(rows: DataFrame) -> DataFrame:
+    """Add ``z``: 30 bits each of longitude and latitude, interleaved."""
+    names = [f"{name}_bits" for name in POSITION]
+    scaled = (f"floor(({name} + 180) / 360 * {1 << 30}) & {(1 << 30) - 1}" for name in POSITION)
+    bits = rows.withColumns(dict(zip(names, exprs(*scaled))))
+    for shift in (16, 8, 4, 2, 1):
+        mask = ((1 << 64) - 1) // ((1 << shift) + 1)
+        apart = (f"({name} | shiftleft({name}, {shift})) & {mask}L" for name in names)
+        bits = bits.withColumns(dict(zip(names, exprs(*apart))))
+    return bits.selectExpr(*rows.columns, f"{names[0]} | shiftleft({names[1]}, 1) AS z")
+
+
 def _grids(space: Space, limit: float) -> dict[float, float]:
     """The cell side of each grid, finest first, and how far a search on it reaches."""
     unit = space.units_per_degree

@@ -98,6 +98,22 @@ def test_nearest_candidates_hold_the_k_nearest(spark, as_if_huge, space, measure
     assert len(found) == len(set(found)) < distances.size / 2
 
 
+def test_a_search_for_one_target_does_not_copy_every_probe_to_every_grid(spark, monkeypatch):
+    copies = []
+
+    def counting(rows, *rest):
+        copies.append(rows.count())
+        return skew.lookup_join(rows, *rest)
+
+    monkeypatch.setattr("platemap.operators.nearest.lookup_join", counting)
+    probes, targets = np.split(np.random.default_rng(5).normal((0, 52), 0.05, (3600, 2)), [3000])
+    weighted = as_points(spark, targets).selectExpr("*", "1 AS weight")
+    candidates = nearest_candidates(as_points(spark, probes), weighted, GROUND, 1, math.inf)
+    found = {tuple(row) for row in candidates.select("id", "other_id").collect()}
+    assert set(enumerate(brute_force.ground_distances(probes, targets).argmin(axis=1))) <= found
+    assert sum(copies) < len(probes)
+
+
 @pytest.mark.parametrize("k", [1, 3])
 def test_a_crowd_seen_from_afar_is_not_paired_in_full(spark, as_if_huge, k):
     random = np.random.default_rng(8)
