@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from platemap import schemas
-from platemap.plans import history, load, quality, upkeep
+from platemap.plans import history, load, quality, records, upkeep
 from platemap.queries import ingest as jobs
 from platemap.queries import serving, storage, streams, viewports
 from platemap.sources.index_pages import feed_links
@@ -103,6 +103,28 @@ def test_a_load_repairs_a_half_switched_table_and_reports_once(spark, warehouse)
     assert dict(audit.collect()) == {feed("A"): 3, feed("B"): 1, feed("emptied"): 0}
 
 
+def test_only_records_with_a_contested_id_are_compared(spark, monkeypatch):
+    compared, first_valid = [], records.first_valid
+
+    def noting(checked, *rest):
+        compared.extend(row.id for row in checked.where("violation IS NULL").collect())
+        return first_valid(checked, *rest)
+
+    monkeypatch.setattr(records, "first_valid", noting)
+    stored = frame(spark, schemas.ESTABLISHMENTS, [business(1), business(2, url=feed("A"))])
+    files = [
+        document(1, "A", 0, listing((4, 0))),
+        document(2, "A", 1, listing(*((id, 5) for id in range(9)), (3, 1))),
+    ]
+    files = frame(spark, schemas.FEED_DOCUMENTS, files)
+    refresh = load.plan_refresh(stored, feed_links(index_of(spark, "A")), files)
+    assert sorted(compared) == [1, 3, 3]
+    expected = [(id, 1 if id == 3 else 5) for id in range(9) if id != 1]
+    assert_same_rows(refresh.accepted.select("id", "ratingvalue").collect(), expected)
+    rejected = refresh.rejected.select("id", "violation").collect()
+    assert_same_rows(rejected, [(1, "id_taken"), (3, "duplicate_id")])
+
+
 def test_a_load_in_small_batches_is_compacted(spark, warehouse):
     files = [document(1, "A", 0, listing(*((id, 5) for id in range(12))))]
     files = frame(spark, schemas.FEED_DOCUMENTS, files)
