@@ -200,3 +200,13 @@ def test_single_feeds_are_refreshed_in_the_database(spark):
     export({1: "a_", 2: "ab", 3: "c", 4: None})
     stored = export({5: "a_", 6: "ab"}, feeds=frame(spark, {"url": "string"}, zip(["a_", "c"])))
     assert dict(stored.select("id", "url").collect()) == {2: "ab", 4: None, 5: "a_"}
+
+
+def test_tables_and_their_served_copies_are_compressed_with_zstd(spark, warehouse):
+    table = upkeep.ensure_table(warehouse, buckets=1)
+    table.stage(shops(spark, 6), [0]).commit()
+    table.append(shops(spark).where("id >= 6"))
+    warehouse.publish({"served": exports.by_latitude(table.read())})
+    files = [file.file_path for file in table.files().collect()]
+    files += warehouse.read("served").inputFiles()
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
