@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 
 from platemap.checkpoints import materialize, materialize_counted
 from platemap.functions.businesses import POSITION
-from platemap.functions.spaces import Reach
-from platemap.functions.sql import array, double, exprs, squared
+from platemap.functions.spaces import PLANE, Reach
+from platemap.functions.sql import array, double, exprs, squared, sums
 from platemap.operators.graphs import connected_components
 from platemap.operators.neighbours import (
     MAX_SPLITS,
+    ROWS_PER_PLACE,
     SPLIT_FACTOR,
     as_other,
     in_own_cell,
@@ -37,6 +38,31 @@ def as_places(points: DataFrame) -> DataFrame:
     return materialize(points.groupBy(*POSITION).agg(*exprs("min(id) AS id", "count(*) AS weight")))
 
 
+def in_patches(places: DataFrame, eps: float, min_pts: int) -> DataFrame:
+    """The places that may be in a cluster of the flat plane, each with its ``patch``.
+
+    A patch joins the cells that could hold a core place with the cells around them. Whichever of
+    the places are clustered, each patch can therefore be clustered without the others.
+    """
+    side = double(PLANE.cell_side(eps) / 2)
+    gridded = places.selectExpr(
+        "*", f"floor(longitude / {side}) AS grid_x", f"floor(latitude / {side}) AS grid_y"
+    )
+    cell, steps = "xxhash64(grid_x, grid_y) AS cell", (-1, 0, 1)
+    around = array(f"xxhash64(grid_x + {x}, grid_y + {y})" for x in steps for y in steps)
+    edges = (
+        gridded.groupBy("grid_x", "grid_y")
+        .agg(*sums(["weight"]))
+        .selectExpr("*", cell, f"explode({around}) AS a")
+        .groupBy("a")
+        .agg(*sums(["weight"]), *exprs("collect_list(cell) AS cells", "min(grid_y) AS locality"))
+        .where(f"weight >= {min_pts} AND array_contains(cells, a)")
+        .selectExpr("a", "explode(cells) AS b", "locality")
+    )
+    patches = connected_components(edges).toDF("cell", "patch")
+    return lookup_join(gridded.selectExpr(*places.columns, cell), patches, ["cell"]).drop("cell")
+
+
 def dbscan(
     places: DataFrame,
     reach: Reach,
@@ -53,7 +79,7 @@ def dbscan(
     null for noise. A border place joins the cluster with the smallest key among its core
     neighbours, so the result does not depend on row order.
     """
-    tasks = tasks_for(places.sparkSession, places.count())
+    tasks = tasks_for(places.sparkSession, ROWS_PER_PLACE * places.count())
     loose, packed = _set_packed_apart(places, reach, min_pts, scope)
 
     def neighbours(probes: DataFrame, targets: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ from platemap.operators.skew import hot_keys, quadratic_keys, salted_join
 SPLIT_FACTOR = 4
 MAX_SPLITS = 8
 
+# A place that is paired in place is sorted once as a probe, and four times as a target.
+ROWS_PER_PLACE = 5
+
 
 def collapse(
     rows: DataFrame, tallies: Mapping[str, str] | None = None, keys: Sequence[str] = POSITION

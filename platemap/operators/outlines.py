@@ -28,6 +28,9 @@ ONE_WAVE_PAIRS = 2_000_000
 FIRST_WAVE_PER_CELL = 32
 WAVE_GROWTH = 8
 
+# A task sorts all the arcs around its positions, so each counts as so many rows.
+_ROWS_PER_POSITION = 8
+
 
 def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> DataFrame:
     """The outline edges of each ``group`` of distinct, materialized positions."""
@@ -36,7 +39,7 @@ def boundary_edges(members: DataFrame, alpha: float, group: Sequence[str]) -> Da
     cells = in_own_cell(members, reach, group).groupBy("cell").count()
     sizes = cells.selectExpr("sum(count)", "max(count)", "sum(pow(count, 2))")
     count, densest, n_pairs = sizes.first()
-    tasks, thinnings = tasks_for(members.sparkSession, count or 0), 0
+    tasks, thinnings = tasks_for(members.sparkSession, _ROWS_PER_POSITION * (count or 0)), 0
     if count and n_pairs > ONE_WAVE_PAIRS and densest > FIRST_WAVE_PER_CELL:
         thinnings = math.ceil(math.log(densest / FIRST_WAVE_PER_CELL, WAVE_GROWTH))
 

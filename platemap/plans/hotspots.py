@@ -14,12 +14,12 @@ from platemap.functions.spaces import GROUND, PLANE, Reach
 from platemap.functions.sql import array, exprs, named, sums
 from platemap.operators import outlines
 from platemap.operators.containment import Area, points_in_areas
-from platemap.operators.dbscan import as_places, dbscan
+from platemap.operators.dbscan import as_places, dbscan, in_patches
 from platemap.operators.drawing import outline_shapes
 from platemap.operators.nearest import nearest_candidates
 from platemap.operators.neighbours import collapse, neighbour_totals
 from platemap.operators.ranking import equal_count_class, with_rank
-from platemap.operators.skew import lookup_join
+from platemap.operators.skew import balanced_join, lookup_join
 from platemap.plans.viewports import MARGIN_M, Requests, widened_bounds
 from platemap.tasks import concurrently, spread
 
@@ -74,10 +74,27 @@ def viewport_hotspots(
 def requested_hotspots(
     establishments: DataFrame, requests: Requests, density: Density = DEFAULT_DENSITY
 ) -> DataFrame:
-    """Each ``request_id`` with the rows that ``hygiene_hotspots`` gives for its extent."""
-    scope = ["request_id"]
-    places = points_in_areas(requests.areas, scope, as_places(low_rated(establishments)))
-    return _describe(materialize(places), density, scope)
+    """Each ``request_id`` with the rows that ``hygiene_hotspots`` gives for its extent.
+
+    A *view* is what a request shows of one patch of places. All requests that show a whole patch
+    share one view of it, which is clustered and drawn once.
+    """
+    places = as_places(low_rated(establishments))
+    patched = materialize(in_patches(places, density.eps, density.min_pts))
+    shown = materialize(points_in_areas(requests.areas, ["request_id"], patched))
+    part = ["request_id", "patch"]
+    parts = materialize(
+        shown.groupBy(*part)
+        .agg(*exprs("count(*) AS n_shown"))
+        .join(patched.groupBy("patch").agg(*exprs("count(*) AS n_places")), "patch")
+        .selectExpr(*part, "n_shown = n_places AS whole", "monotonically_increasing_id() AS own")
+    )
+    shared = parts.where("whole").groupBy("patch").agg(*exprs("min(own) AS shared"))
+    views = parts.join(shared, "patch", "left").selectExpr("*", "IF(whole, shared, own) AS view")
+    views = materialize(views.select(*part, "own", "view"))
+    viewed = lookup_join(shown, views.where("view = own").drop("own"), part)
+    viewed = materialize(viewed.select("view", *places.columns))
+    return _describe(viewed, density, views.select("request_id", "view"))
 
 
 def dbscan_labels(points: DataFrame, density: Density = DEFAULT_DENSITY) -> DataFrame:
@@ -266,7 +283,9 @@ def _edges(places: DataFrame, density: Density, scope: Sequence[str] = ()) -> Da
     return materialize(outlines.boundary_edges(members, density.eps, [*scope, *_KEY]))
 
 
-def _describe(places: DataFrame, density: Density, scope: Sequence[str] = ()) -> DataFrame:
+def _describe(places: DataFrame, density: Density, views: DataFrame | None = None) -> DataFrame:
+    """The hotspots among the places, or those of each ``request_id`` among its ``views``."""
+    scope, request = ([], []) if views is None else (["view"], ["request_id"])
     cluster = [*scope, *_KEY]
     places = density.cluster(places, scope)
     edges = _edges(places, density, scope)
@@ -281,12 +300,14 @@ def _describe(places: DataFrame, density: Density, scope: Sequence[str] = ()) ->
             "kpi_per_km2 IS NOT NULL AS has_area",
         )
     )
-    numbered = _numbered(measured, scope, count)
+    if views is not None:
+        measured, count = materialize_counted(balanced_join(measured, views, scope))
+    numbered = _numbered(measured, request, count)
     return (
-        with_rank(numbered, ["level", "cluster_id"], [*scope, "has_area"], count)
+        with_rank(numbered, ["level", "cluster_id"], [*request, "has_area"], count)
         .join(outline_shapes(edges, cluster, _MARGIN), cluster, "left")
         .selectExpr(
-            *scope,
+            *request,
             "cluster_id AS id",
             f"IF(has_area, {equal_count_class(DENSITY_CLASSES)}, NULL) AS bin_num",
             "kpi_per_km2",

@@ -152,6 +152,26 @@ def test_each_viewport_clusters_and_draws_only_what_it_shows(spark):
         assert row.surface_km == pytest.approx(brute_force.signed_km2(ring))
 
 
+def test_a_town_that_many_viewports_show_whole_is_clustered_once(spark, monkeypatch):
+    sizes = []
+
+    def counting(places, *rest):
+        sizes.append(places.count())
+        return dbscan(places, *rest)
+
+    monkeypatch.setattr(hotspots, "dbscan", counting)
+    corners = [(0, 0), (0.001, 0), (0, 0.001), (0.0012, 0.0011)]
+    positions = [*((x + 0.5, y) for x, y in corners), *corners, (0.2, 0.2)]
+    rows = [business(n, float(x), float(y), rating=1) for n, (x, y) in enumerate(positions)]
+    extents = [f"POLYGON((-1 -1, {x} -1, {x} 1, -1 1, -1 -1))" for x in (0.3, 0.5011, 1, 2)]
+    log = frame(spark, VIEWPORTS, [(n, None, extent, None) for n, extent in enumerate(extents)])
+    density = hotspots.Density(min_pts=3)
+    found = hotspots.viewport_hotspots(frame(spark, ESTABLISHMENTS, rows), log, density)
+    expected = [(0, 1, 4), (1, 1, 3), (1, 2, 4), (2, 1, 4), (2, 2, 4), (3, 1, 4), (3, 2, 4)]
+    assert_same_rows(found.select("viewport_id", "id", "cnt").collect(), expected)
+    assert sizes == [4 + 4 + 3]
+
+
 def test_a_very_long_outline_is_drawn_and_the_tasks_follow_the_edges(spark, monkeypatch):
     monkeypatch.setattr(tasks, "_COSTLY_ROWS_PER_TASK", 5000)
     bank = np.array([(n / 1000, n % 2 / 5000) for n in range(20_000)])
