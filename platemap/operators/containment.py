@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemap.checkpoints import materialize_for_join
 from platemap.functions import shapes
 from platemap.functions.businesses import POSITION
 from platemap.functions.shapes import BOUNDS
@@ -88,7 +89,7 @@ def points_in_areas(
 
     With ``bounds_only`` an area is its bounding box, edges included.
     """
-    pairs = balanced_join(_on_grids(spread(points)), _cover(areas, kept, bounds_only), _CELL)
+    pairs = _join_cover(_on_grids(spread(points)), _cover(areas, kept, bounds_only), _CELL)
     return pairs.where(_inside(bounds_only)).select(*kept, *points.columns)
 
 
@@ -107,13 +108,25 @@ def totals_in_areas(
     by_cell = singly.groupBy(*_CELL).agg(*sums(measures)).selectExpr("*", "true AS whole")
     shares = singly.unionByName(by_cell, allowMissingColumns=True)
     return (
-        balanced_join(shares, _cover(areas, [key], bounds_only), [*_CELL, "whole"])
+        _join_cover(shares, _cover(areas, [key], bounds_only), [*_CELL, "whole"])
         .where(_inside(bounds_only))
         .groupBy(key)
         .agg(*sums(measures))
     )
 
 
+def _join_cover(points: DataFrame, cover: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large cover is joined grid by grid, as the few large areas seldom need a shuffle."""
+    cover, small = materialize_for_join(cover)
+    if small:
+        return points.join(cover, list(keys))
+    fine, coarse = (
+        balanced_join(points.where(f"side = {side}"), cover.where(f"side = {side}"), keys)
+        for side in (_FINE_SIDE, _COARSE_SIDE)
+    )
+    return fine.union(coarse)
+
+
 def _inside(bounds_only: bool) -> str:
     return f"whole OR ({Area().box_holds() if bounds_only else Area().holds()})"
 

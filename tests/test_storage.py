@@ -138,6 +138,23 @@ def test_an_existing_plain_table_is_used_and_its_files_are_left_alone(spark, war
     assert spark.read.parquet(*original_files).count() == 6
 
 
+def test_a_large_plain_table_is_rewritten_without_a_shuffle(spark, warehouse, monkeypatch, capsys):
+    write = tables.PlainTable._write
+
+    def explained(table, rows, *rest):
+        rows.explain()
+        return write(table, rows, *rest)
+
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 512)
+    monkeypatch.setattr(tables.PlainTable, "_write", explained)
+    shops(spark).write.saveAsTable(warehouse.qualified("establishments"))
+    table = upkeep.ensure_table(warehouse)
+    table.stage(table.read().where("id < 20"), [0]).commit()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Exchange" not in plan
+    assert_same_rows(table.read().collect(), shops(spark, 20).collect())
+
+
 def test_latitude_files_do_not_overlap(spark, small_dir, tmp_path):
     exports.write_by_latitude(establishments(spark, small_dir), str(tmp_path / "copy"))
     files = column_by_file(tmp_path / "copy", "latitude")
