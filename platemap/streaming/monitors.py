@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemap.checkpoints import materialize
+from platemap.checkpoints import materialize, materialize_for_join
 from platemap.functions.businesses import LOW_RATED, POSITION
 from platemap.functions.spaces import GROUND, PAIR_DISTANCE_M, Reach
 from platemap.functions.sql import exprs, named
@@ -109,13 +109,15 @@ def rating_changes(warehouse: Warehouse, establishments: DataFrame, buckets: int
         day_before = "coalesce(array_max(filter(days, day -> day < first_day)), first_day)"
         days = affected.selectExpr(f"{day_before} AS day_before", "explode(days) AS day")
         days = days.where("day >= day_before").selectExpr("collect_set(day)").first()[0]
-        recent, affected = history.read().where(F.col("day").isin(days)), affected["id", "since"]
+        recent = history.read().where(F.col("day").isin(days))
+        # Spark sizes a batch by its compressed files, and would broadcast millions of ids.
+        affected, _ = materialize_for_join(affected["id", "since"])
         fetches = (
             lookup_join(recent, affected, ["id"])
             .groupBy("id", "fetched_at", "since")
             .agg(*exprs("min_by(ratingvalue, record_id) AS ratingvalue"))
         )
-        versions = _with_previous(fetches.unionByName(stored.join(affected, "id")))
+        versions = _with_previous(materialize(fetches.unionByName(stored.join(affected, "id"))))
         restated = materialize(versions.where("fetched_at >= since"))
         changes = restated.where("previous IS NOT NULL AND previous != rating").selectExpr(
             "id", "fetched_at", "previous.ratingvalue AS old_rating", "ratingvalue AS new_rating"

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from platemap import schemas
 from platemap.plans.catchments import catchment_profile
 from platemap.plans.publish import publish_layers
 from platemap.plans.sql_functions import register_sql_functions
 from platemap.queries import catchments, search, sites, viewports
 from platemap.queries.common import establishments, site_model, working_copy
+from platemap.streaming import monitors
+from tests.building import business, frame, record
 
 STREET = "POLYGON((0.25 52.5, 0.26 52.5, 0.26 52.51, 0.25 52.51, 0.25 52.5))"
 
@@ -88,3 +91,21 @@ def test_layers_and_sql_functions_read_only_their_viewport_of_the_ordered_copy(
     for function in ("catchment_profile", "hex_site_scores"):
         call = table.warehouse.sql(f"SELECT * FROM {function}('{STREET}', 200)")
         assert_scans_end_near_the_street(plan_of(lambda *_, call=call: call))
+
+
+def test_a_batch_of_ratings_is_not_broadcast_because_its_files_are_small(
+    spark, warehouse, plan_of, tmp_path
+):
+    landing, limit = str(tmp_path / "landing"), "spark.sql.autoBroadcastJoinThreshold"
+    ratings = [record(n, str(n), rating="2") for n in range(8000)]
+    frame(spark, schemas.FEED_RECORDS, ratings).write.parquet(landing, compression="zstd")
+    stored = frame(spark, schemas.ESTABLISHMENTS, [business(7, rating=5)])
+    job = monitors.rating_changes(warehouse, stored, 2)
+    spark.conf.set(limit, "100k")
+    try:
+        batch = job.prepare(spark.read.parquet(landing))
+        plan = plan_of(lambda *_: job.store(batch, 0) or spark.range(0))
+    finally:
+        spark.conf.unset(limit)
+    assert "Join" in plan and "Broadcast" not in plan
+    assert job.result().select("id", "old_rating", "new_rating").collect() == [(7, 5, 2)]
