shared_sql_functions: halve the table scans of a catchment call

Symptom: Each SQL call of catchment_profile read the table six times.
Evidence: Spark ran the store search again for each of its four uses, and shuffled every nearby row just to count the cells. The four calls made 24 of the job's 35 passes over the businesses.
Fix: One grouped pass now sizes the cells and finds the stores that visit them, and both sides of the join share it. Crowded cells are split as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 948 -> 757 s, shuffle 1.99 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 14.55 -> 10.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2933 -> 2171 s, shuffle 12.34 -> 12.46 GB, spill 0.00 -> 0.00 GB, read 83.90 -> 60.95 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 775 -> 614 MB; with hot keys, at 1 GB of input CPU 952 -> 776 s, shuffle 1.94 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 14.38 -> 10.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -140,27 +140,37 @@ def _site_scores(table: str, model: Scorecard, warehouse: Warehouse) -> str:
 
 
 def _catchments(table: str, chain: str) -> str:
+    """A query that reads the table once each for ``stores``, ``counted`` and ``places``.
+
+    ``counted`` both sizes the cells and tells who visits them: every business counts in its own
+    cell, and those of the chain also leave their position in each cell that they reach.
+    """
     reach = Reach(GROUND, math.inf, own_distance="radius", band=BAND_DEGREES)
     side = double(reach.cell_side())
+    reached = f"IF(of_chain, {GROUND.cells_around(side)}, array(cell))"
     without_self = {name: f"other_{name} - {tally}" for name, tally in TALLIES.items()}
     return f"""
         WITH viewport AS ({_viewport()}),
         located AS (SELECT *, view_extent, radius FROM {table} WHERE {LOCATED}),
+        nearby AS (
+            SELECT *, {GROUND.cell(side)} AS cell, {in_chain(chain)} AS of_chain
+            FROM located WHERE radius >= 0 AND {reach.around(*_AREA.bounds())}),
         stores AS (
-            SELECT * FROM (SELECT *, {_scalar("area", "viewport")} FROM located)
-            WHERE radius >= 0 AND {in_chain(chain)} AND {_AREA.holds()}),
+            SELECT * FROM (SELECT *, {_scalar("area", "viewport")} FROM nearby)
+            WHERE of_chain AND {_AREA.holds()}),
+        counted AS (
+            SELECT reached AS cell, IF(of_chain, longitude, NULL) AS longitude,
+                   IF(of_chain, latitude, NULL) AS latitude, count_if(reached = cell) AS n_rows
+            FROM (SELECT *, explode({reached}) AS reached FROM nearby) GROUP BY ALL),
+        sized AS (
+            SELECT *, int(ceil(sum(n_rows) OVER (PARTITION BY cell) / {ROWS_PER_SALT})) AS salts
+            FROM (SELECT *, view_extent, radius FROM counted)),
         probes AS (
-            SELECT *, explode({GROUND.cells_around(side)}) AS cell
-            FROM (SELECT DISTINCT longitude, latitude, radius FROM stores)),
-        nearby AS (
-            SELECT *, {GROUND.cell(side)} AS cell
-            FROM located WHERE {reach.around(*_AREA.bounds())}),
-        visited AS (
-            SELECT cell, int(ceil(count(*) / {ROWS_PER_SALT})) AS salts
-            FROM nearby JOIN (SELECT DISTINCT cell FROM probes) USING (cell) GROUP BY cell),
+            SELECT * FROM (SELECT *, {_scalar("area", "viewport")} FROM sized)
+            WHERE salts > 0 AND {_AREA.holds()}),
+        visited AS (SELECT DISTINCT cell, salts FROM probes),
         visits AS (
-            SELECT *, {_items(GROUND.axes())}, explode(sequence(0, salts - 1)) AS salt
-            FROM probes JOIN visited USING (cell)),
+            SELECT *, {_items(GROUND.axes())}, explode(sequence(0, salts - 1)) AS salt FROM probes),
         places AS (
             SELECT longitude AS other_longitude, latitude AS other_latitude, cell,
                    pmod(hash(longitude, latitude), salts) AS salt, {_totals("other_")}

@@ -9,7 +9,7 @@ from platemap.plans.catchments import catchment_profile
 from platemap.plans.publish import publish_layers
 from platemap.plans.sql_functions import register_sql_functions
 from platemap.queries import catchments, search, sites, viewports
-from platemap.queries.common import establishments, site_model, working_copy
+from platemap.queries.common import COUNTRY, establishments, site_model, working_copy
 from platemap.streaming import monitors
 from tests.building import business, frame, record
 
@@ -93,6 +93,15 @@ def test_layers_and_sql_functions_read_only_their_viewport_of_the_ordered_copy(
         assert_scans_end_near_the_street(plan_of(lambda *_, call=call: call))
 
 
+def test_a_catchment_call_from_sql_reads_the_table_three_times(spark, small_dir, plan_of):
+    table = working_copy(spark, small_dir)
+    register_sql_functions(table.warehouse, table.name, site_model(spark, small_dir))
+    call = table.warehouse.sql(f"SELECT * FROM catchment_profile('{COUNTRY}', 200)")
+    assert call.collect()
+    as_run = plan_of(lambda *_: call).partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 3
+
+
 def test_a_batch_of_ratings_is_not_broadcast_because_its_files_are_small(
     spark, warehouse, plan_of, tmp_path
 ):

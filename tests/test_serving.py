@@ -65,6 +65,33 @@ def test_sql_functions_return_in_any_session_what_the_dataframe_calls_do(
         assert elsewhere.sql(f"SELECT * FROM {call}").isEmpty()
 
 
+def test_sql_catchments_of_repeated_and_incomplete_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sql_functions, "ROWS_PER_SALT", 2)
+    rows = [
+        *[business(1, 0.0, 50.0, "Tavo A")] * 2,
+        business(None, -0.0, 50.0, "Tavo B"),
+        business(2, 0.0005, 50.0, name=None),
+        business(3, 0.0, 50.0, "Tavo without a point", pt=None),
+        business(4, name="Tavo without a position"),
+        business(1, 0.4999, 50.4999, "Tavo just inside"),
+        business(5, 0.5001, 50.5001, "Tavo just outside"),
+        business(6, -0.5, 49.5, "Tavo on its own"),
+    ]
+    rows = frame(spark, schemas.ESTABLISHMENTS, rows)
+    warehouse.publish({"shops": rows})
+    sql_functions.register_sql_functions(warehouse, "shops", scorecard.Scorecard([]))
+
+    def totals(radius):
+        call = f"catchment_profile('POLYGON((-1 49, 2 49, -1 52, -1 49))', {radius})"
+        return warehouse.sql(f"SELECT id, total_cnt FROM {call}").collect()
+
+    assert_same_rows(totals(100), [(1, 3), (1, 3), (None, 3), (1, 1)])
+    assert_same_rows(totals(0), [(1, 2), (1, 2), (None, 2)])
+    assert totals(-1) == totals("NULL") == []
+    warehouse.publish({"shops": rows.limit(0)})
+    assert totals(100) == []
+
+
 def test_the_overview_through_sql_equals_the_direct_calls(spark, small_dir):
     rows = establishments(spark, small_dir)
     searches = [(search.find_businesses(rows, prefix), "ratingvalue") for prefix in ("tavo", "")]
