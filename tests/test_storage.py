@@ -10,9 +10,10 @@ from platemap import schemas
 from platemap.plans import search, upkeep
 from platemap.queries import storage as jobs
 from platemap.queries.common import establishments
+from platemap.session import setting
 from platemap.sources import exports
 from platemap.sources import warehouse as tables
-from platemap.sources.warehouse import SchemaMismatchError, StagedChange
+from platemap.sources.warehouse import SchemaMismatchError, StagedChange, Warehouse
 from tests.building import business, feed, frame, record
 from tests.comparing import assert_same_rows
 
@@ -66,6 +67,38 @@ def test_a_stopped_compaction_loses_nothing_and_a_finished_one_has_fewer_files(
     assert_same_rows(table.read().collect(), rows.collect())
 
 
+@pytest.mark.parametrize("plain", [False, True])
+def test_compaction_neither_reads_nor_rewrites_files_as_large_as_writers_make_them(
+    spark, warehouse, plain
+):
+    rows = shops(spark, 3000).repartition(8)
+    if plain:
+        rows.write.saveAsTable(warehouse.qualified("establishments"))
+    table = upkeep.ensure_table(warehouse, buckets=1)
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"):
+        table.stage(rows, [0]).commit()
+        written = set(table.files().collect())
+        assert len(written) > 4
+        # This damage is made up for the test: any attempt to read a row would now fail.
+        for file in written:
+            Path(file.file_path.removeprefix("file:")).write_bytes(bytes(file.file_size))
+        table.compact()
+    assert set(table.files().collect()) == written
+
+
+def test_only_current_files_are_listed_also_in_an_oddly_named_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, "oddly_placed", str(tmp_path / "a b[1]{c}=7"))
+    table = upkeep.ensure_table(warehouse, buckets=64)
+    table.compact()
+    assert table.files().isEmpty()
+    table.append(shops(spark, 6).union(shops(spark, 6)))
+    upkeep.delete_feeds(table, frame(spark, {"url": "string"}, [(feed("A"),), ("",)]))
+    table.append(shops(spark, 1))
+    table.compact()
+    assert sorted({file.part for file in table.files().collect()}) == table.buckets_of(table.read())
+    assert sorted(row.id for row in table.read().collect()) == [0, 2, 2, 5, 5]
+
+
 def test_a_deleted_feed_stays_deleted_when_its_bucket_is_filled_again(spark, warehouse):
     table = upkeep.ensure_table(warehouse, buckets=64)
     table.append(shops(spark, 6))
