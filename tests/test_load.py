@@ -103,6 +103,29 @@ def test_a_load_repairs_a_half_switched_table_and_reports_once(spark, warehouse)
     assert dict(audit.collect()) == {feed("A"): 3, feed("B"): 1, feed("emptied"): 0}
 
 
+@pytest.mark.parametrize("buckets, to_search", [(1, []), (64, [2, 3, 3])])
+def test_missing_points_are_sought_only_in_buckets_that_no_feed_rewrites(
+    spark, warehouse, monkeypatch, buckets, to_search
+):
+    table, searched = upkeep.ensure_table(warehouse, buckets=buckets), []
+    homes = [(1, feed("A")), (2, feed("B")), (3, None), (3, None)]
+    stored = [business(id, 1.0, 2.0, pt=None, url=url) for id, url in homes]
+    table.append(frame(spark, schemas.ESTABLISHMENTS, [*stored, business(4, url="")]))
+    buckets_of = table.buckets_of
+
+    def noting(*row_sets):
+        searched.extend(row.id for rows in row_sets for row in rows.collect() if "id" in row)
+        return buckets_of(*row_sets)
+
+    monkeypatch.setattr(table, "buckets_of", noting)
+    files = frame(spark, schemas.FEED_DOCUMENTS, [document(1, "A", 0, listing((5, 5)))])
+    refresh = load.plan_refresh(table.read(), feed_links(index_of(spark, "A")), files)
+    load.stage_refresh(table, refresh).commit()
+    points = table.read().select("id", "pt.x").collect()
+    assert_same_rows(points, [(2, 1.0), (3, 1.0), (3, 1.0), (4, None), (5, None)])
+    assert sorted(searched) == to_search
+
+
 def test_only_records_with_a_contested_id_are_compared(spark, monkeypatch):
     compared, first_valid = [], records.first_valid
 
