@@ -109,8 +109,11 @@ def viewport_box_counts(establishments: DataFrame, viewports: DataFrame) -> Data
     return _box_totals(establishments, viewports, tallies)
 
 
-def viewport_box_ratings(establishments: DataFrame, viewports: DataFrame) -> DataFrame:
-    """The rows in each usable viewport's bounding box, those with a point, and their ratings."""
+def viewport_box_ratings(establishments: DataFrame, viewports: DataFrame | Requests) -> DataFrame:
+    """The rows in each usable viewport's bounding box, those with a point, and their ratings.
+
+    To answer one log several times, pass its ``Requests``, so that it is parsed only once.
+    """
     located, rating = features.one_if("pt IS NOT NULL"), "coalesce(ratingvalue, 0)"
     tallies = {"n_rows": "1", "n_located": located, "rating_sum": rating}
     return _box_totals(establishments, viewports, tallies)
@@ -127,15 +130,19 @@ def viewport_profiles(establishments: DataFrame, viewports: DataFrame) -> DataFr
 
 
 def _box_totals(
-    establishments: DataFrame, viewports: DataFrame, tallies: Mapping[str, str]
+    establishments: DataFrame, viewports: DataFrame | Requests, tallies: Mapping[str, str]
 ) -> DataFrame:
     counted = _totals(establishments.where(in_range()), viewports, tallies, bounds_only=True)
     return counted.selectExpr("viewport_id", *(f"coalesce({name}, 0) {name}" for name in tallies))
 
 
 def _totals(
-    businesses: DataFrame, viewports: DataFrame, tallies: Mapping[str, str], bounds_only=False
+    businesses: DataFrame,
+    viewports: DataFrame | Requests,
+    tallies: Mapping[str, str],
+    bounds_only=False,
 ) -> DataFrame:
-    requests, places = Requests(viewports), collapse(businesses, tallies)
+    requests = viewports if isinstance(viewports, Requests) else Requests(viewports)
+    places = collapse(businesses, tallies)
     totals = totals_in_areas(requests.areas, "request_id", places, list(tallies), bounds_only)
     return requests.reply(totals)

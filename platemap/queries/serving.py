@@ -12,7 +12,7 @@ from platemap.plans.publish import publish_served_copy, refresh_and_publish
 from platemap.plans.sites import SITE_RADIUS_M
 from platemap.plans.sql_functions import register_sql_functions
 from platemap.plans.upkeep import DEFAULT_TABLE, ensure_table
-from platemap.plans.viewports import viewport_box_ratings
+from platemap.plans.viewports import Requests, viewport_box_ratings
 from platemap.queries.common import (
     COUNTRY,
     QUARTERS,
@@ -103,9 +103,10 @@ def adopt_and_serve_table(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, viewports = Warehouse.scratch(spark), read_input(spark, data_dir, "viewports")
     establishments(spark, data_dir).write.saveAsTable(warehouse.qualified(DEFAULT_TABLE), "parquet")
     pages, documents = (read_input(spark, data_dir, t) for t in ("index_pages", "feed_documents"))
+    requests = Requests(viewports)
 
     def serve(stage: str, table: BucketedTable) -> DataFrame:
-        answers = viewport_box_ratings(warehouse.read(publish_served_copy(table)), viewports)
+        answers = viewport_box_ratings(warehouse.read(publish_served_copy(table)), requests)
         return materialize(answers.selectExpr(f"{string(stage)} AS stage", "*"))
 
     before = serve("before", ensure_table(warehouse))

@@ -8,6 +8,7 @@ import pytest
 
 from platemap import schemas
 from platemap.plans import history, load, quality, records, upkeep
+from platemap.plans import viewports as viewport_plans
 from platemap.queries import ingest as jobs
 from platemap.queries import serving, storage, streams, viewports
 from platemap.sources.index_pages import feed_links
@@ -191,6 +192,30 @@ def test_an_adopted_table_is_served_before_and_after_its_refresh(spark, medium_d
     assert_same_rows(serving.adopt_and_serve_table(spark, medium_dir).collect(), expected)
 
 
+def test_viewports_are_parsed_once_for_both_stages_of_an_adoption(spark, tmp_path, monkeypatch):
+    parsed, parse_areas = [], viewport_plans.parse_areas
+
+    def noting(rows, *rest, **options):
+        parsed.append(rows)
+        return parse_areas(rows, *rest, **options)
+
+    monkeypatch.setattr(viewport_plans, "parse_areas", noting)
+    town, sea = "POLYGON((0 0, 3 0, 3 3, 0 0))", "POLYGON((8 8, 9 8, 9 9, 8 8))"
+    extents = [(1, town), (1, town), (2, town), (3, sea), (4, None), (5, "")]
+    tables = {
+        "establishments": [*[business(1, 1.0, 2.0, rating=4, pt=None)] * 2, business(2)],
+        "viewports": [{"viewport_id": id, "view_extent": extent} for id, extent in extents],
+        "index_pages": [],
+        "feed_documents": [],
+    }
+    for name, rows in tables.items():
+        frame(spark, schemas.INPUT_TABLES[name], rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [("before", id, 2, 0, 8) for id in (1, 1, 2)] + [("before", 3, 0, 0, 0)]
+    expected += [("after", id, 2, 2, 8) for id in (1, 1, 2)] + [("after", 3, 0, 0, 0)]
+    assert_same_rows(serving.adopt_and_serve_table(spark, str(tmp_path)).collect(), expected)
+    assert len(parsed) == 1
+
+
 def test_history_worked_by_hand(spark):
     stored = [business(id, name=None, rating=5, url=feed(of)) for id, of in ((1, "A"), (9, "B"))]
     bodies = [listing((1, 5)), listing((1, 4), (1, 3), (2, 1)), "<cut", listing(), listing((1, 3))]
