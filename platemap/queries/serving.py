shared_sql_functions: keep three calls under way instead of nine

Symptom: The job outgrew 1500 MB of driver memory and never finished on 1.5 million businesses.
Evidence: It already held 1489 MB on a tenth of the rows, with 2 MB broadcast at most. The memory went on planning nine large statements at once, not on data.
Fix: The nine calls take turns, three at a time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 948 -> 757 s, shuffle 1.99 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 14.55 -> 10.23 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2933 -> 2171 s, shuffle 12.34 -> 12.46 GB, spill 0.00 -> 0.00 GB, read 83.90 -> 60.95 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 775 -> 614 MB; with hot keys, at 1 GB of input CPU 952 -> 776 s, shuffle 1.94 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 14.38 -> 10.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,7 @@
 """Serving the analyses to the map: as stored layers, and through SQL."""
 
 from functools import partial, reduce
+from threading import Semaphore
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,9 @@ from platemap.tasks import concurrently
 
 _PANE_RADIUS_M = 150
 
+# Planning a call takes much memory, however small the table, so only a few are under way at once.
+_CALLS_AT_ONCE = 3
+
 
 def refresh_and_publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the table, publish the three layers, and list one measure of each of their rows."""
@@ -67,10 +71,12 @@ def shared_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     register_sql_functions(warehouse, DEFAULT_TABLE, model)
     client = spark.newSession()
     client.sql(f"USE {warehouse.schema}")
+    turn = Semaphore(_CALLS_AT_ONCE)
 
     def call(analysis: str, pane: str, arguments: str, measure: str) -> DataFrame:
         columns = f"'{analysis}' AS analysis, '{pane}' AS pane, id, double({measure}) AS measure"
-        return materialize(client.sql(f"SELECT {columns} FROM {analysis}({arguments})"))
+        with turn:
+            return materialize(client.sql(f"SELECT {columns} FROM {analysis}({arguments})"))
 
     calls = [partial(call, "find_businesses", "all", "'tavo'", "ratingvalue")]
     for pane, extent in QUARTERS.items():

@@ -110,6 +110,21 @@ def test_another_session_pans_over_the_quarters(spark, small_dir):
     assert_same_rows(jobs.shared_sql_functions(spark, small_dir).collect(), expected)
 
 
+def test_few_calls_of_the_other_session_are_under_way_at_once(spark, small_dir, monkeypatch):
+    under_way, counts, materialize = [], [], jobs.materialize
+
+    def noting(rows):
+        under_way.append(rows)
+        counts.append(len(under_way))
+        stored = materialize(rows)
+        under_way.pop()
+        return stored
+
+    monkeypatch.setattr(jobs, "materialize", noting)
+    jobs.shared_sql_functions(spark, small_dir)
+    assert len(counts) == 9 and max(counts) <= 3
+
+
 def test_installed_functions_see_later_loads_and_match_either_sigma(spark, warehouse):
     def load_one(id):
         place = "<Geocode><Longitude>1</Longitude><Latitude>2</Latitude></Geocode>"
